@@ -78,7 +78,8 @@ def supersession_location_flags(
     """Retire sold-out replaced items and enable their substitutes, without copying demand."""
     store = open_store(spark, folder, output)
     version = jobs.run_supersession(store, RunSettings(run_at), copy_demand=False)
-    return version.written("inv_loc").drop(*retirement.STOCK_QUANTITIES, "product_group_id")
+    settings = dict.fromkeys([*retirement.FLAGS, *retirement.RETIRED])
+    return version.written("inv_loc").select(*retirement.STOCK_KEY, *settings, "retired", "enabled")
 
 
 def supersession_settled_usage(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotkit.functions.decimals import TOTAL, or_zero, total
+from depotkit.functions.flags import all_present
 from depotkit.functions.lists import find_entry, group_entries, length, list_sum, or_empty
 from depotkit.functions.times import day_of, days_until, moment
 from depotkit.operators.transfers.shipments import (
@@ -83,7 +84,7 @@ def overdue_shipments(erp: Snapshot, as_of: datetime) -> DataFrame:
     pairs. Among equal dates the overdue ones come first, so only strictly later ones count.
     """
     is_overdue = is_unreceived() & (F.col("planned_recpt_date") < moment(as_of))
-    is_received = F.col("shipment_recpt_date").isNotNull()
+    is_received = all_present("ship_date", "shipment_recpt_date")
     shipments = (
         lane_shipments(erp)
         .where(is_overdue | is_received)

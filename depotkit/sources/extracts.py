@@ -38,15 +38,18 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     # Columns are matched by name. The first file sets their order, and the reader holds all other
     # files to the same header.
-    header = csv_reader(spark).csv(path).columns
+    reader = csv_reader(spark).option("mode", "PERMISSIVE")
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line and first_line.value.endswith("\r"):
+        reader = reader.option("lineSep", "\r\n")
+    header = reader.csv(path).columns
     if missing := [column for column in schema.names if column not in header]:
         raise SchemaMismatch(f"the header of {path} lacks {', '.join(missing)}")
     fields = [
         schema[column] if column in schema.names else StructField(column, StringType())
         for column in header
     ]
-    reader = csv_reader(spark).option("mode", "PERMISSIVE").schema(StructType([*fields, unparsed]))
-    return reader.csv(path).select(*schema.names, _UNPARSED)
+    return reader.schema(StructType([*fields, unparsed])).csv(path).select(*schema.names, _UNPARSED)
 
 
 def load_extracts(store: TableStore, folder: str, tables: Iterable[str] = SCHEMAS) -> Version:
