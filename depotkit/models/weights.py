@@ -1,6 +1,6 @@
 """Missing net weights, estimated from what an item is called and what it costs."""
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +33,12 @@ def estimate_weights(erp: Snapshot) -> DataFrame:
             "inv_mast_uid", "item_use", "net_weight", "words", *prices
         )
     )
+    training = items.where(F.col("item_use") == "train").withColumn("label", F.log(weight))
     stages = [
-        CountVectorizer(inputCol="words", outputCol="has_word", vocabSize=VOCABULARY_SIZE),
+        CountVectorizerModel.from_vocabulary(_commonest_words(training), "words", "has_word"),
         VectorAssembler(inputCols=["has_word", *prices], outputCol="features"),
         ridge_regression(1e-2),
     ]
-    training = items.where(F.col("item_use") == "train").withColumn("label", F.log(weight))
     return fit_and_predict(stages, training, items, fallback=F.lit(0.0)).select(
         "inv_mast_uid",
         "item_use",
@@ -69,6 +69,13 @@ def _words() -> Column:
     return F.array_union(or_empty(words), F.array(family))
 
 
+def _commonest_words(items: DataFrame) -> list[str]:
+    """Ties are settled alphabetically, so the model does not depend on how rows are partitioned."""
+    counts = items.select(F.explode("words").alias("word")).groupBy("word").count()
+    commonest = counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
+    return [row.word for row in commonest] or [""]
+
+
 def _price_features(field: str) -> dict[str, Column]:
     """The log of the first positive value that a supplier gives, and whether there is none."""
     value = F.get(F.filter(F.col("suppliers")[field], lambda amount: amount > 0), 0)

@@ -26,21 +26,17 @@ def accessory_closure(erp: Snapshot) -> DataFrame:
     A path contributes the quantity of its last link. The quantity is null for a parent that
     reaches a loop, where it has no end, and where it would not fit 38 digits.
     """
-    reach = F.struct(F.max("min_depth").alias("depth"), F.max("at_full_length").alias("growing"))
-    paths, extent = stage_measured(_direct_links(erp), reach)
+    paths, depth = stage_measured(_direct_links(erp), F.max("min_depth"))
     max_length = 1
-    while extent["depth"] == max_length:
-        paths, extent = stage_measured(_doubled(paths, max_length), reach)
+    while depth == max_length:
+        paths, depth = stage_measured(_doubled(paths, max_length), F.max("min_depth"))
         max_length *= 2
 
     # All pairs are known now. Without loops, detours longer than any shortest path may remain.
-    looped = paths.withColumn("has_loop", F.lit(True)).limit(0)
-    growing = extent["growing"]
-    if growing:
-        marked, growing = stage_measured(
-            _with_loops_marked(paths), F.max(F.col("at_full_length") & ~F.col("has_loop"))
-        )
-        looped, paths = marked.where("has_loop"), marked.where(~F.col("has_loop")).drop("has_loop")
+    marked, growing = stage_measured(
+        _with_loops_marked(paths), F.max(F.col("at_full_length") & ~F.col("has_loop"))
+    )
+    looped, paths = marked.where("has_loop"), marked.where(~F.col("has_loop")).drop("has_loop")
     while growing:
         paths, growing = stage_measured(_doubled(paths, max_length), F.max("at_full_length"))
         max_length *= 2

@@ -19,6 +19,8 @@ MIN_LIFT = 2
 # Orders with more items than this are not expanded into pairs.
 LARGE_BASKET = 64
 
+PAIR = ["item", "other"]
+
 
 def suggest_accessories(erp: Snapshot, large_basket: int = LARGE_BASKET) -> DataFrame:
     """The (parent, accessory) pairs that are ordered together often, and beyond chance."""
@@ -26,8 +28,7 @@ def suggest_accessories(erp: Snapshot, large_basket: int = LARGE_BASKET) -> Data
     basket_count = baskets.count()
     is_large = F.size("items") > large_basket
     items, most_large_orders = stage_measured(
-        baskets.select(is_large.alias("is_large"), "items")
-        .select("is_large", F.explode("items").alias("item"))
+        baskets.select(is_large.alias("is_large"), F.explode("items").alias("item"))
         .groupBy("item")
         .agg(F.count("*").alias("orders"), F.count_if("is_large").alias("large_orders")),
         F.max("large_orders"),
@@ -84,7 +85,7 @@ def _pairs_within(baskets: DataFrame) -> DataFrame:
         spread(baskets.where(F.size("items") > 1), "order_no")
         .select("items", F.posexplode("items").alias("index", "item"))
         .select("item", F.explode(later_items).alias("other"))
-        .groupBy("item", "other")
+        .groupBy(PAIR)
         .agg(F.count("*").alias("joint_orders"))
     )
 
@@ -97,51 +98,44 @@ def _enough(joint_orders: Column, orders: Column) -> Column:
 def _with_large_baskets(joint: DataFrame, large: DataFrame, items: DataFrame) -> DataFrame:
     """Add the large baskets to the counts of every pair that can still qualify.
 
-    A pair qualifies only if small baskets bring it within reach, or if one of its items is in so
-    many large baskets that those alone could support it. Just these pairs are looked up, so the
-    counts that matter are exact and a large basket is never paired with itself wholesale.
+    An item is a regular if it is in so many large baskets that those alone could support a
+    suggestion; its companions there are all counted. Any other pair needs small baskets to bring
+    it within reach, and is looked up in the large baskets of its rarer item. The counts that matter
+    are exact, and one huge order is never paired with itself.
     """
-    pair = ["item", "other"]
-    contents = large.select("order_no", F.explode("items").alias("item"))
+    items = items.where(F.col("orders") >= MIN_JOINT_ORDERS).withColumn(
+        "regular", _enough(F.col("large_orders"), F.col("orders"))
+    )
+    contents = stage(large.select("order_no", F.explode("items").alias("item")).join(items, "item"))
+    companions = contents.select("order_no", "item", "regular").toDF("order_no", "other", "both")
+    with_regulars = tiled_join(
+        contents.where("regular"), companions, "order_no", row_ids=("item", "other")
+    ).where(~F.col("both") | (F.col("item") < F.col("other")))
+
     within_reach = _enough(
         F.col("joint_orders") + F.least("large_orders", "other_large_orders"),
         F.least("orders", "other_orders"),
     )
-    promising = (
-        joint.join(items, "item")
-        .join(items.toDF("other", "other_orders", "other_large_orders"), "other")
+    occasional = items.where(~F.col("regular") & (F.col("large_orders") > 0)).drop("regular")
+    rarer_first = F.when(F.col("large_orders") <= F.col("other_large_orders"), F.array(*PAIR))
+    pair = rarer_first.otherwise(F.array("other", "item"))
+    looked_up = (
+        joint.join(occasional, "item")
+        .join(occasional.toDF("other", "other_orders", "other_large_orders"), "other")
         .where(within_reach)
-        .select(*pair, "joint_orders")
-    )
-    regulars = items.where(_enough(F.col("large_orders"), F.col("orders")))
-    frequent = items.where(F.col("large_orders") >= MIN_JOINT_ORDERS)
-    companions = tiled_join(
-        contents.join(regulars, "item", "left_semi").select("order_no", "item"),
-        contents.join(frequent, "item", "left_semi").select("order_no", F.col("item").alias("other")),
-        ["order_no"],
-        ["other"],
+        .select(pair[0].alias("item"), pair[1].alias("other"))
+        .join(contents, "item")
+        .join(companions, ["order_no", "other"], "left_semi")
     )
-    from_large_alone = (
-        companions.where(F.col("item") != F.col("other"))
-        .groupBy(pair)
-        .count()
-        .where(F.col("count") >= MIN_JOINT_ORDERS)
-        .select(F.least(*pair), F.greatest(*pair), F.lit(0))
-    )
-    candidates = stage(
-        promising.union(from_large_alone)
-        .groupBy(pair)
-        .agg(F.max("joint_orders").alias("joint_orders"))
-    )
-    in_large = (
-        candidates.join(contents, "item")
-        .join(contents.withColumnRenamed("item", "other"), ["order_no", "other"], "left_semi")
-        .select(*pair, F.lit(1))
+    meetings = with_regulars.select(PAIR).union(looked_up.select(PAIR))
+    return (
+        joint.union(meetings.select(F.least(*PAIR), F.greatest(*PAIR), F.lit(1)))
+        .groupBy(PAIR)
+        .agg(F.sum("joint_orders").alias("joint_orders"))
     )
-    return candidates.union(in_large).groupBy(pair).agg(F.sum("joint_orders").alias("joint_orders"))
 
 
 def _current_setup(erp: Snapshot) -> DataFrame:
-    entries = erp.inv_mast.select(F.col("inv_mast_uid").alias("parent_uid"), F.inline("accessories"))
-    setup = F.when(is_yes("mandatory"), "mandatory").otherwise("optional")
-    return entries.select("parent_uid", "accessory_uid", setup.alias("setup"))
+    entries = erp.inv_mast.select("inv_mast_uid", F.inline("accessories"))
+    setup = F.when(is_yes("mandatory"), "mandatory").otherwise("optional").alias("setup")
+    return entries.select(F.col("inv_mast_uid").alias("parent_uid"), "accessory_uid", setup)

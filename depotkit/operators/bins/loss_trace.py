@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from depotkit.functions.flags import all_present
 from depotkit.functions.times import epoch_seconds
 from depotkit.operators.bins.activity import BIN, move_legs
-from depotkit.plans.joins import join_summary
 from depotkit.plans.staging import stage, stage_measured
 from depotkit.sources import Snapshot
 

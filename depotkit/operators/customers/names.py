@@ -28,7 +28,8 @@ def similar_name_pairs(erp: Snapshot, min_similarity: Fraction = MIN_SIMILARITY)
     similar = stage(trigram_pairs(accounts.select("text").distinct(), min_similarity))
     own_names = accounts.withColumns({"other": F.col("text"), "similarity": F.lit(1.0)})
     wanted = accounts.join(similar, "text").unionByName(own_names)
-    pairs = tiled_join(wanted, accounts.toDF("other_id", "other"), ["other"], ["other_id"])
+    others = accounts.toDF("other_id", "other")
+    pairs = tiled_join(wanted, others, "other", row_ids=("customer_id", "other_id"))
     return pairs.where(
         (F.col("text") != F.col("other")) | (F.col("customer_id") < F.col("other_id"))
     ).select(

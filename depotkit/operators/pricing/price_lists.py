@@ -73,14 +73,15 @@ def _offers_with_rules(
         F.struct(*RANGE).alias("range"), F.explode(F.array(*filters)).alias("filter")
     )
     wishes = requests.select("customer_id", F.struct(*RANGE).alias("filter"))
-    wanted = tiled_join(wishes, ranges, ["filter"], ["range"]).select("customer_id", "range")
+    wanted = tiled_join(wishes, ranges, "filter", row_ids=("customer_id", "range")).drop("filter")
     wanted, rules = stage_all(wanted.distinct(), rules_at(erp, priced_at))
 
     wanted = wanted.select("*", "range.*")
     for scope in ("default", "supplier", "group"):
         wanted = with_rule(wanted, rules, scope)
     offers = offers.withColumn("range", F.struct(*RANGE)).drop(*RANGE)
-    return with_rule(tiled_join(wanted, offers, ["range"], ["inv_mast_uid"]), rules, "item")
+    listed = tiled_join(wanted, offers, "range", row_ids=("customer_id", "inv_mast_uid"))
+    return with_rule(listed, rules, "item")
 
 
 def price_lists(erp: Snapshot, requests: DataFrame, priced_at: datetime) -> DataFrame:

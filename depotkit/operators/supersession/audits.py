@@ -80,24 +80,28 @@ def ledger_reconciliation(erp: Snapshot) -> DataFrame:
     Entries are totalled for both cases, link active or not, so that only one row per link has to
     meet the item master.
     """
-    receivers = erp.inv_period_usage.select(*USAGE_KEY, F.lit(True)).distinct()
     copied = [F.col(measure.copied) for measure in MEASURES]
     behind = [or_zero(measure.stored) - or_zero(measure.copied) for measure in MEASURES]
     entries = erp.inv_period_usage.select(
         *USAGE_KEY, *[measure.stored for measure in MEASURES], F.inline("ledger")
     )
     receiver = ["sub_inv_mast_uid", *SLOT]
-    totals = (
-        entries.join(receivers.toDF(*receiver, "received"), receiver, "left")
+    without_target = (
+        entries.where(any_nonzero(copied))
+        .join(erp.inv_period_usage.select(USAGE_KEY).toDF(*receiver), receiver, "left_anti")
         .groupBy(LINK)
+        .agg(F.count("*").alias("orphans"))
+    )
+    totals = (
+        entries.groupBy(LINK)
         .agg(
             F.count("*").alias("entry_count"),
             total("usage_copied").alias("usage_copied"),
             total(behind[0]).alias("usage_behind"),
             F.count_if(any_nonzero(behind)).alias("entries_behind"),
             F.count_if(any_nonzero(copied)).alias("entries_copied"),
-            F.count_if(any_nonzero(copied) & F.col("received").isNull()).alias("targets_missing"),
         )
+        .join(without_target, LINK, "left")
     )
     state = (
         F.when(is_active(), "active").when(F.col("link_mode") == UNDO, "off").otherwise("stranded")
@@ -111,7 +115,7 @@ def ledger_reconciliation(erp: Snapshot) -> DataFrame:
         "usage_copied",
         outstanding.alias("usage_outstanding"),
         stale.alias("stale_entries"),
-        "targets_missing",
+        or_zero("orphans").alias("targets_missing"),
     )
 
 

@@ -12,10 +12,13 @@ from depotkit.operators.supersession.links import (
     MEASURES,
     SLOT,
     UNDO,
+    USAGE_KEY,
     branch_usage,
     is_active,
+    substitute_items,
     substitute_links,
 )
+from depotkit.plans.joins import join_summary
 from depotkit.sources import Snapshot
 
 TARGET = ["new_inv_mast_uid", *SLOT]
@@ -35,13 +38,18 @@ def pending_copies(erp: Snapshot, location_threshold: int = LOCATION_THRESHOLD)
         .alias(measure.delta)
         for measure in MEASURES
     ]
+    links = substitute_links(erp, F.col("item_id").alias("old_item_id"))
+    new_items = erp.inv_mast.select("inv_mast_uid", "inv_mast_uid", "item_id").toDF(
+        "sub_inv_mast_uid", "new_inv_mast_uid", "new_item_id"
+    )
     return (
         branch_usage(erp, location_threshold)
-        .join(_applicable_links(erp), "inv_mast_uid")
+        .join(links.where(F.col("link_mode").isin(*ACTIVE_MODES, UNDO)), "inv_mast_uid")
         .withColumn(
             "ledger_entry", find_entry("ledger", "sub_inv_mast_uid", F.col("sub_inv_mast_uid"))
         )
         .where(is_active() | any_nonzero(entry[measure.copied] for measure in MEASURES))
+        .join(new_items, "sub_inv_mast_uid", "left")
         .select(
             F.col("inv_period_usage_uid").alias("old_usage_uid"),
             "sub_inv_mast_uid",
@@ -65,24 +73,12 @@ def find_candidates(erp: Snapshot, location_threshold: int = LOCATION_THRESHOLD)
     pending = pending_copies(erp, location_threshold)
     targets = (
         branch_usage(erp, location_threshold)
-        .withColumnRenamed("inv_mast_uid", "sub_inv_mast_uid")
-        .join(substitute_links(erp).select("sub_inv_mast_uid").distinct(), "sub_inv_mast_uid")
-        .groupBy("sub_inv_mast_uid", *SLOT)
+        .join(substitute_items(erp), "inv_mast_uid", "left_semi")
+        .groupBy(USAGE_KEY)
         .agg(F.min("inv_period_usage_uid"))
         .toDF(*TARGET, "target_usage_uid")
     )
     amounts = [*DELTAS, "ledger_entry"]
-    return pending.join(targets, TARGET, "left").select(
+    return join_summary(pending, targets, TARGET, "left").select(
         *pending.drop(*amounts).columns, "target_usage_uid", *amounts
     )
-
-
-def _applicable_links(erp: Snapshot) -> DataFrame:
-    new_items = erp.inv_mast.select("inv_mast_uid", "inv_mast_uid", "item_id").toDF(
-        "sub_inv_mast_uid", "new_inv_mast_uid", "new_item_id"
-    )
-    return (
-        substitute_links(erp, F.col("item_id").alias("old_item_id"))
-        .where(F.col("link_mode").isin(*ACTIVE_MODES, UNDO))
-        .join(new_items, "sub_inv_mast_uid", "left")
-    )

@@ -82,6 +82,12 @@ def substitute_links(erp: Snapshot, *item_columns: Column | str) -> DataFrame:
     )
 
 
+def substitute_items(erp: Snapshot) -> DataFrame:
+    """(inv_mast_uid) of the items that some link names as a substitute."""
+    named = F.explode("substitutes.sub_inv_mast_uid").alias("inv_mast_uid")
+    return erp.inv_mast.select(named).distinct()
+
+
 def active_links(erp: Snapshot) -> DataFrame:
     """The links that copy demand to an item that exists."""
     items = erp.inv_mast.select(F.col("inv_mast_uid").alias("sub_inv_mast_uid"))

@@ -24,6 +24,7 @@ from depotkit.operators.supersession.links import (
     active_links,
     branch_usage,
     is_active,
+    substitute_items,
 )
 from depotkit.operators.supersession.retirement import STOCK_KEY
 from depotkit.operators.supersession.usage import (
@@ -35,6 +36,7 @@ from depotkit.operators.supersession.usage import (
     merged_usage,
     with_ledger_entries,
 )
+from depotkit.plans.joins import join_summary
 from depotkit.plans.parallel import concurrently
 from depotkit.plans.staging import stage, stage_counted, stage_measured
 from depotkit.sources import Draft, Snapshot, TableStore, Version
@@ -121,18 +123,16 @@ def _relays(erp: Snapshot, waves: DataFrame, run: RunSettings) -> DataFrame:
     The receiving row either exists, or could be created in a period in which some wave travels.
     """
     links = active_links(erp).select("inv_mast_uid", "sub_inv_mast_uid", "link_mode")
-    substitutes = erp.inv_mast.select(F.explode("substitutes.sub_inv_mast_uid").alias("via"))
-    onward = links.toDF("via", "inv_mast_uid", "link_mode").join(
-        substitutes.distinct(), "via", "left_semi"
+    onward = stage(links.join(substitute_items(erp), "inv_mast_uid", "left_semi")).toDF(
+        "via", "inv_mast_uid", "link_mode"
     )
     rows = branch_usage(erp, run.location_threshold)
 
     periods = waves.groupBy("location_id").agg(F.collect_set("demand_period").alias("periods"))
     receiving_items = onward.select("inv_mast_uid").distinct()
-    creatable = (
-        erp.inv_loc.join(receiving_items, "inv_mast_uid", "left_semi")
-        .join(periods.hint("rebalance"), "location_id")
-        .select(*STOCK_KEY, F.explode("periods").alias("demand_period"))
+    stocked = erp.inv_loc.join(receiving_items, "inv_mast_uid", "left_semi")
+    creatable = join_summary(stocked, periods, "location_id").select(
+        *STOCK_KEY, F.explode("periods").alias("demand_period")
     )
     receivers = (
         rows.join(receiving_items, "inv_mast_uid", "left_semi")

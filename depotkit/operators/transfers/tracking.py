@@ -99,7 +99,7 @@ def overdue_shipments(erp: Snapshot, as_of: datetime) -> DataFrame:
             is_received.cast("int").alias("received"),
         )
     )
-    newest_first = [F.desc_nulls_first("ship_date"), "received"]
+    newest_first = [F.desc_nulls_first("ship_date"), "received", "transfer_shipment_no"]
     counted = with_preceding(
         shipments, LANE, newest_first, overtaken_by=running_sum(F.col("received"))
     )

@@ -24,29 +24,32 @@ def join_summary(
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
-    on: Sequence[str],
-    right_id: Sequence[str],
+    on: str,
+    row_ids: tuple[str, str],
     rows_per_tile: int = ROWS_PER_TILE,
 ) -> DataFrame:
     """A many-to-many inner join whose output is spread evenly, however large one key's share.
 
     Skew detection looks at input bytes and misses keys that are small going in and huge coming
-    out. Here each key's right rows are dealt by `right_id` into tiles of about `rows_per_tile`,
-    and a left row visits each tile of its key. Small keys have one tile and are not copied.
+    out. Here each side's rows of a key are dealt into bands of about `rows_per_tile`, by a hash of
+    that side's column in `row_ids`, and every left band meets every right band in a tile of its
+    own. A key that is small on both sides has one tile, and its rows are not copied.
     """
-    on = list(on)
-    tile_counts = right.groupBy(on).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
-    split_keys = tile_counts.where(F.col("_tiles") > 1)
-    tiles = F.coalesce("_tiles", F.lit(1))
-    dealt = (
-        join_summary(right, split_keys, on, "left")
-        .withColumn("_tile", F.pmod(F.xxhash64(*right_id), tiles))
-        .drop("_tiles")
-    )
-    visits = (
-        join_summary(left, split_keys, on, "left")
-        .withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .drop("_tiles")
-    )
-    keys = [*on, "_tile"]
-    return spread(visits, *keys).join(spread(dealt, *keys), keys).drop("_tile")
+    sides = left.select(on, F.lit(0).alias("side")).union(right.select(on, F.lit(1)))
+    bands = [F.ceil(F.count_if(F.col("side") == side) / rows_per_tile) for side in (0, 1)]
+    sizes = sides.groupBy(on).agg(F.array(*bands).alias("_bands"))
+    split_keys = sizes.where(F.array_max("_bands") > 1)
+    band_counts = [F.greatest(F.col("_bands")[side], F.lit(1)) for side in (0, 1)]
+    tile = ["_left_band", "_right_band"]
+
+    def in_tiles(rows: DataFrame, own: int, other: int) -> DataFrame:
+        placed = (
+            join_summary(rows, split_keys, on, "left")
+            .withColumn(tile[own], F.pmod(F.xxhash64(row_ids[own]), band_counts[own]))
+            .withColumn(tile[other], F.explode(F.sequence(F.lit(0), band_counts[other] - 1)))
+        )
+        return spread(placed.drop("_bands"), on, *tile)
+
+    # Both sides are partitioned alike already, and Spark cannot tell how much they have grown.
+    tiles = in_tiles(left, 0, 1).join(in_tiles(right, 1, 0).hint("merge"), [on, *tile])
+    return tiles.drop(*tile)

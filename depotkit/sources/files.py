@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 class Folder:
@@ -48,23 +52,51 @@ class Folder:
             self._files.delete(pending, False)
         return created
 
-    def make_temporary_folder(self) -> str:
+    def make_application_folder(self) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
         name = f"depotkit-{uuid.uuid4().hex}"
         self._files.mkdirs(self._child(name))
         self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that is removed when the block ends."""
+        name = f"run-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared checkpoint folder, kept until the application ends."""
+    """An unused path in the shared checkpoint folder.
+
+    It is kept until the surrounding `scratch_scope` ends, or else until the application does.
+    """
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch files made in the block at its end, so a stream does not pile them up."""
+    with Folder(spark, _application_folder(spark)).temporary_folder() as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
     root = _checkpoint_root(spark)
-    if root not in _own_folders:
-        _own_folders[root] = Folder(spark, root).make_temporary_folder()
-    return f"{_own_folders[root]}/{label}-{uuid.uuid4().hex}"
+    if root not in _application_folders:
+        _application_folders[root] = Folder(spark, root).make_application_folder()
+    return _application_folders[root]
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

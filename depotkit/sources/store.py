@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from depotkit.plans.parallel import concurrently
-from depotkit.sources.files import Folder, scratch_folder
+from depotkit.sources.files import Folder, scratch_folder, scratch_scope
 from depotkit.sources.schemas import SCHEMAS
 from depotkit.sources.snapshot import Snapshot
 
@@ -178,7 +178,8 @@ class TableStore:
         if run_name and (earlier := self.finished(run_name)):
             return earlier
         draft = Draft(self.version(self.start_number or self._latest_number()))
-        work(draft)
+        with scratch_scope(self.spark):
+            work(draft)
         with _commit_lock:
             return self._commit(draft, run_name)
 

@@ -41,10 +41,13 @@ def test_running_aggregates_equal_a_plain_window(spark, as_if_large, group):
     assert_same_rows(with_preceding(rows, group, order, **results).collect(), expected.collect())
 
 
-def test_tiled_join_equals_a_plain_join_and_spreads_a_hot_key(spark, as_if_large):
-    left = spark.range(90).selectExpr("id as a", "if(id < 60, 0, id) as key")
-    right = spark.range(600).selectExpr("id as b", "if(id > 99, 0, nullif(id, 70)) as key")
-    joined = tiled_join(left, right, ["key"], ["b"], rows_per_tile=10)
+@pytest.mark.parametrize("hot_rows", [(100, 100), (600, 5), (5, 600)])
+def test_tiled_join_equals_a_plain_join_and_spreads_a_hot_key(spark, as_if_large, hot_rows):
+    left, right = (
+        spark.range(-rows, 30).selectExpr(f"id as {name}", "nullif(greatest(id, 0), 7) as key")
+        for name, rows in zip("ab", hot_rows)
+    )
+    joined = tiled_join(left, right, "key", row_ids=("a", "b"), rows_per_tile=10)
     assert_same_rows(joined.collect(), left.join(right, "key").collect())
     sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert max(sizes) < sum(sizes) / 3

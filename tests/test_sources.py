@@ -4,6 +4,7 @@ import json
 import uuid
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from depotkit.defaults import AS_OF
 from depotkit.operators.upkeep import queries as upkeep
 from depotkit.operators.upkeep.maintenance import MAINTAINED_TABLES, maintain_database
+from depotkit.plans.staging import stage, stage_all
 from depotkit.sources import Snapshot, TableStore, open_snapshot
 from depotkit.sources.database import Database, StaleRows, pull_snapshot, quoted, write_back
 from depotkit.sources.extracts import QUARANTINE, load_extracts, write_extracts
@@ -56,6 +58,18 @@ def test_scratch_files_go_to_the_sessions_checkpoint_folder(spark):
     assert path.startswith(configured or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_run_removes_what_it_staged_and_nothing_else(spark, store):
+    outside, inside = stage(spark.range(1)), []
+
+    def work(draft):
+        inside.extend(stage_all(outside, outside))
+        draft.replace(a=inside[0].union(inside[1]))
+
+    assert store.publish(work).table("a").count() == 2 and outside.count() == 1
+    files = [urlparse(file).path for frame in inside for file in frame.inputFiles()]
+    assert files and not any(Path(file).exists() for file in files)
+
+
 def test_a_missing_or_retyped_column_is_reported(spark, small):
     usage = open_snapshot(spark, small).inv_period_usage
     usage = usage.withColumn("ledger", F.transform("ledger", lambda e: e.dropFields("hits_copied")))
