@@ -24,7 +24,7 @@ def fit_and_predict(
     rows: DataFrame,
     fallback: Column,
 ) -> DataFrame:
-    """Add a regression pipeline's `prediction` to the rows; `fallback` if nothing can be learned."""
+    """Add a regression pipeline's `prediction` to the rows; `fallback` without training rows."""
     if training.isEmpty():
         return rows.withColumn("prediction", fallback)
     return Pipeline(stages=list(stages)).fit(training).transform(rows)

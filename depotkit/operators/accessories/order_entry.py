@@ -30,7 +30,8 @@ def lines_with_accessories(erp: Snapshot) -> DataFrame:
     is_added = F.col("position") > 0
     accessory = F.get("required", F.col("position") - 1)
     return (
-        erp.oe_hdr.select("order_no", F.inline("order_lines"))
+        erp.narrowed("oe_hdr", order_lines=["line_no", "inv_mast_uid", "qty_ordered"])
+        .select("order_no", F.inline("order_lines"))
         .join(mandatory_lists(erp), "inv_mast_uid", "left")
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.size(added))))
         .select(
@@ -48,7 +49,8 @@ def lines_with_accessories(erp: Snapshot) -> DataFrame:
 def missing_accessories(erp: Snapshot) -> DataFrame:
     """Per live order, the accessories of which it holds less than its lines call for."""
     lines = (
-        erp.oe_hdr.where(is_live_order())
+        erp.narrowed("oe_hdr", order_lines=["inv_mast_uid", "qty_ordered", "qty_cancelled"])
+        .where(is_live_order())
         .select("order_no", "customer_id", F.inline("order_lines"))
         .withColumn("net", or_zero("qty_ordered") - or_zero("qty_cancelled"))
         .where(F.col("net") > 0)

@@ -13,8 +13,9 @@ GAP = [*DELIVERY, "stop_uid", "pick_ticket_no", "line_number", "reason"]
 def manifest_gaps(erp: Snapshot) -> DataFrame:
     """One row per missing driver, stop, ticket, line, address, order, contact or item."""
     contacts = erp.address.select(F.explode("contacts.contact_id"))
+    stored = erp.narrowed("oe_pick_ticket", ticket_lines=["line_number", "inv_mast_uid"])
     tickets = listed_tickets(erp).join(
-        erp.oe_pick_ticket.withColumn("ticket_found", F.lit(True)), "pick_ticket_no", "left"
+        stored.withColumn("ticket_found", F.lit(True)), "pick_ticket_no", "left"
     )
 
     trip_gaps = _marked(erp.delivery, "driver_id", contacts).select(

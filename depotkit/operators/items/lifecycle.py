@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depotkit.functions.decimals import any_nonzero, or_zero
 from depotkit.functions.flags import is_yes
+from depotkit.functions.lists import names_that_hold
 from depotkit.operators.masters import primary_supplier
 from depotkit.operators.orders.open_lines import is_live_order, open_quantity
 from depotkit.operators.orders.quotes import has_lapsed, is_active_quote
@@ -27,13 +28,14 @@ def delete_blockers(erp: Snapshot, run_date: date) -> DataFrame:
         )
         .where("retired")
     )
-    kinds = ["expired_quotes", "live_quotes", "open_orders"]
-    kind = F.when(has_lapsed(run_date), kinds[0]).when(is_active_quote(), kinds[1])
+    kinds = {
+        "expired_quotes": has_lapsed(run_date),
+        "live_quotes": is_active_quote() & ~has_lapsed(run_date),
+        "open_orders": is_live_order() & (open_quantity() > 0),
+    }
     orders = (
-        erp.oe_hdr.withColumn("kind", kind.when(is_live_order(), kinds[2]))
-        .select("order_no", "kind", F.inline("order_lines"))
-        .where(F.col("kind").isNotNull() & ((F.col("kind") != kinds[2]) | (open_quantity() > 0)))
-        .select("inv_mast_uid", "order_no", "kind")
+        erp.oe_hdr.select("*", F.inline("order_lines"))
+        .select("inv_mast_uid", "order_no", F.explode(names_that_hold(**kinds)).alias("kind"))
         .distinct()
         .groupBy("inv_mast_uid")
         .agg(*[F.count_if(F.col("kind") == name).alias(name) for name in kinds])
@@ -63,7 +65,8 @@ def customer_reach(erp: Snapshot) -> DataFrame:
     wider levels are unions of those sketches.
     """
     per_item = (
-        erp.oe_hdr.where(is_live_order() & F.col("customer_id").isNotNull())
+        erp.narrowed("oe_hdr", order_lines=["inv_mast_uid", "qty_ordered"])
+        .where(is_live_order() & F.col("customer_id").isNotNull())
         .select("customer_id", F.inline("order_lines"))
         .where(F.col("qty_ordered") > 0)
         .groupBy("inv_mast_uid")

@@ -23,7 +23,8 @@ def _normalised(serial: Column) -> Column:
 def serial_events(erp: Snapshot) -> DataFrame:
     """One row per mention of a serial number on a document; repeated mentions are kept."""
     on_orders = (
-        erp.oe_hdr.select("*", F.inline("serials"))
+        erp.narrowed("oe_hdr", order_lines=["line_no", "inv_mast_uid"])
+        .select("*", F.inline("serials"))
         .where(F.col("document_type").isin(SOLD, RETURNED))
         .select(
             "serial_number",
@@ -43,7 +44,12 @@ def serial_events(erp: Snapshot) -> DataFrame:
         *(F.lit(RECEIVED), "shipment_recpt_date", "to_location_id"),
     ).alias("event_type", "event_at", "location_id")
     on_transfers = (
-        erp.transfer_hdr.select("*", F.inline("shipments"))
+        erp.narrowed(
+            "transfer_hdr",
+            shipment_lines=["ts_line_no", "inv_mast_uid", "pallet_lines"],
+            pallet_lines=["serial_number"],
+        )
+        .select("*", F.inline("shipments"))
         .select("*", F.inline("shipment_lines"))
         .withColumn("serial_number", F.explode("pallet_lines.serial_number"))
         .select(

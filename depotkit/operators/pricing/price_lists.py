@@ -86,7 +86,7 @@ def _offers_with_rules(
 
 def price_lists(erp: Snapshot, requests: DataFrame, priced_at: datetime) -> DataFrame:
     """The customer's price for every item and supplier that fits one of its requests."""
-    offers = erp.inv_mast.select(
+    offers = erp.narrowed("inv_mast", suppliers=["supplier_id", "unit_cost", "list_price"]).select(
         "inv_mast_uid", "item_id", "item_desc", "product_group_id", F.inline("suppliers")
     )
     return (
@@ -163,7 +163,7 @@ def order_line_prices(erp: Snapshot) -> DataFrame:
         F.lit(True).alias("item_found"),
     )
     # The default rule is the same for a whole order, so it is looked up before lines are unnested.
-    orders = erp.oe_hdr.select("order_no", "customer_id", "order_date", "order_lines")
+    orders = erp.narrowed("oe_hdr", order_lines=["line_no", "inv_mast_uid", "qty_ordered"])
     lines = (
         with_rule(orders, timelines, "default", time="order_date")
         .select("*", F.inline("order_lines"))

@@ -80,9 +80,9 @@ def ledger_reconciliation(erp: Snapshot) -> DataFrame:
     Entries are totalled for both cases, link active or not, so that only one row per link has to
     meet the item master.
     """
-    copied = [F.col(measure.copied) for measure in MEASURES]
+    copied = [measure.copied for measure in MEASURES]
     behind = [or_zero(measure.stored) - or_zero(measure.copied) for measure in MEASURES]
-    entries = erp.inv_period_usage.select(
+    entries = erp.narrowed("inv_period_usage", ledger=["sub_inv_mast_uid", *copied]).select(
         *USAGE_KEY, *[measure.stored for measure in MEASURES], F.inline("ledger")
     )
     receiver = ["sub_inv_mast_uid", *SLOT]
@@ -122,7 +122,8 @@ def ledger_reconciliation(erp: Snapshot) -> DataFrame:
 def own_demand(erp: Snapshot) -> DataFrame:
     """Each usage row split into what the ledger says it inherited and the rest."""
     inherited = (
-        erp.inv_period_usage.select(*SLOT, F.inline("ledger"))
+        erp.narrowed("inv_period_usage", ledger=["sub_inv_mast_uid", "usage_copied", "hits_copied"])
+        .select(*SLOT, F.inline("ledger"))
         .groupBy(F.col("sub_inv_mast_uid").alias("inv_mast_uid"), *SLOT)
         .agg(
             F.count("*").alias("sources"),

@@ -81,7 +81,7 @@ def next_locations(
 
 
 def _local_decisions(erp: Snapshot, candidates: DataFrame) -> DataFrame:
-    """Location by location: an empty shelf enables the new item, no stock at all retires the old."""
+    """Per location: an empty shelf enables the new item, no stock at all retires the old."""
     empty_shelves = erp.inv_loc.where(F.col("qty_on_hand") == 0).select(
         F.col("inv_mast_uid").alias("old_inv_mast_uid"),
         "location_id",

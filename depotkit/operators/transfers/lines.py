@@ -7,7 +7,7 @@ from depotkit.functions.decimals import QUANTITY, or_zero
 from depotkit.functions.flags import is_no
 from depotkit.functions.lists import find_entry, group_entries, length, list_sum, listing
 from depotkit.operators.masters import customer_names, only
-from depotkit.operators.transfers.shipments import LANE, is_unreceived, lane_shipments
+from depotkit.operators.transfers.shipments import LANE, LINE_CONTENT, is_unreceived, lane_shipments
 from depotkit.sources import Snapshot
 
 TRANSFER_LINE = ["transfer_no", "transfer_line_no"]
@@ -43,19 +43,22 @@ def _serial_list() -> Column:
     return listing("pallet_lines.serial_number", ", ").alias("serial_list")
 
 
-def _all_shipment_lines(erp: Snapshot) -> DataFrame:
-    shipments = erp.transfer_hdr.select(F.inline("shipments"))
+def _all_shipment_lines(erp: Snapshot, *pallet_fields: str) -> DataFrame:
+    shipments = erp.narrowed(
+        "transfer_hdr", shipment_lines=["ts_line_no", "pallet_lines"], pallet_lines=pallet_fields
+    ).select(F.inline("shipments"))
     return shipments.select("transfer_shipment_no", F.inline("shipment_lines"))
 
 
 def pallet_line_quantities(erp: Snapshot) -> DataFrame:
     """How much of each shipment line is on each pallet."""
-    return _all_shipment_lines(erp).select(*SHIPMENT_LINE, F.inline(_pallets()))
+    lines = _all_shipment_lines(erp, "pallet_hdr_uid", "pallet_status", "sku_qty")
+    return lines.select(*SHIPMENT_LINE, F.inline(_pallets()))
 
 
 def shipment_line_serials(erp: Snapshot) -> DataFrame:
     """The palletised serial numbers of each shipment line that has any."""
-    lines = _all_shipment_lines(erp).select(*SHIPMENT_LINE, _serial_list())
+    lines = _all_shipment_lines(erp, "serial_number").select(*SHIPMENT_LINE, _serial_list())
     return lines.where(F.col("serial_list").isNotNull())
 
 
@@ -120,7 +123,7 @@ def lines_in_transit(erp: Snapshot) -> DataFrame:
         F.col("inv_mast_uid").alias("requested_uid"), "item_id", "item_desc", "weight"
     )
     return (
-        lane_shipments(erp)
+        lane_shipments(erp, "ts_line_no", "transfer_line_no", *LINE_CONTENT, "pallet_lines")
         .where(is_unreceived())
         .select("*", F.inline("shipment_lines"))
         .withColumns(

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from depotkit.functions.decimals import TOTAL, or_zero, total, valued_at
 from depotkit.functions.flags import all_present, holds
 from depotkit.operators.masters import primary_supplier
-from depotkit.operators.transfers.shipments import LANE, is_unreceived, lane_shipments, shipments
+from depotkit.operators.transfers.shipments import (
+    LANE,
+    LINE_CONTENT,
+    is_unreceived,
+    lane_shipments,
+    shipments,
+)
 from depotkit.sources import Snapshot
 
 
@@ -14,7 +20,7 @@ def in_transit_differences(erp: Snapshot) -> DataFrame:
     """Items and locations whose recorded inbound quantity is not what is on the road to them."""
     key = ["inv_mast_uid", "location_id"]
     on_shipments = (
-        shipments(erp)
+        shipments(erp, "inv_mast_uid", "sku_qty_shipped")
         .where(is_unreceived())
         .select(F.col("to_location_id").alias("location_id"), F.inline("shipment_lines"))
         .where(all_present(*key))
@@ -41,10 +47,10 @@ def receipt_variances(erp: Snapshot) -> DataFrame:
     key = [*LANE, "inv_mast_uid"]
     missing = F.col("sku_qty_shipped") - F.col("sku_qty_received")
     variances = (
-        lane_shipments(erp)
+        lane_shipments(erp, *LINE_CONTENT)
         .where(F.col("shipment_recpt_date").isNotNull())
         .select(*LANE, F.inline("shipment_lines"))
-        .where(all_present("inv_mast_uid", "sku_qty_shipped", "sku_qty_received"))
+        .where(all_present(*LINE_CONTENT))
         .groupBy(key)
         .agg(
             F.count("*").alias("line_count"),

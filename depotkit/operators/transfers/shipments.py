@@ -9,6 +9,8 @@ from depotkit.functions.times import hours_between
 from depotkit.sources import Snapshot
 
 LANE = ["from_location_id", "to_location_id"]
+SHIPMENT_HEADER = ["transfer_shipment_no", "ship_date", "planned_recpt_date", "shipment_recpt_date"]
+LINE_CONTENT = ["inv_mast_uid", "sku_qty_shipped", "sku_qty_received"]
 
 
 def is_open() -> Column:
@@ -21,15 +23,19 @@ def is_unreceived() -> Column:
     return is_open() & F.col("shipment_recpt_date").isNull()
 
 
-def shipments(erp: Snapshot) -> DataFrame:
-    """One row per shipment of a transfer that is not deleted, beside its transfer's columns."""
-    kept = erp.transfer_hdr.where(is_no("delete_flag"))
+def shipments(erp: Snapshot, *line_fields: str) -> DataFrame:
+    """One row per shipment of a transfer that is not deleted, beside its transfer's columns.
+
+    Of its `shipment_lines`, most of the table's bulk, only the given fields are read.
+    """
+    lists = {"shipment_lines": line_fields} if line_fields else {"shipments": SHIPMENT_HEADER}
+    kept = erp.narrowed("transfer_hdr", **lists).where(is_no("delete_flag"))
     return kept.select("*", F.inline("shipments")).drop("shipments")
 
 
-def lane_shipments(erp: Snapshot) -> DataFrame:
+def lane_shipments(erp: Snapshot, *line_fields: str) -> DataFrame:
     """The shipments whose source and destination are both known."""
-    return shipments(erp).where(all_present(*LANE))
+    return shipments(erp, *line_fields).where(all_present(*LANE))
 
 
 def shipped_quantity() -> Column:

@@ -29,8 +29,9 @@ QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 QUANTILE_ACCURACY = 10_000
 
 
-def with_progress(transfers: DataFrame) -> DataFrame:
-    """Add each transfer's quantities, lines to pick and status, all from its own row."""
+def transfer_progress(erp: Snapshot) -> DataFrame:
+    """Every transfer with its quantities, lines to pick and status, all from its own row."""
+    transfers = erp.narrowed("transfer_hdr", shipment_lines=["transfer_line_no", "sku_qty_shipped"])
     shipment_lines = F.flatten(F.transform("shipments.shipment_lines", or_empty))
     quantities = F.transform(
         shipment_lines,
@@ -73,7 +74,7 @@ def _is_short(requested: Column) -> Column:
 
 def open_transfer_status(erp: Snapshot) -> DataFrame:
     """The open transfers. Shipping too much of one line does not make up for another."""
-    open_transfers = with_progress(erp.transfer_hdr.where(is_open()))
+    open_transfers = transfer_progress(erp).where(is_open())
     return open_transfers.drop("delete_flag", "complete_flag", "requested_lines", "shipments")
 
 
@@ -86,7 +87,7 @@ def overdue_shipments(erp: Snapshot, as_of: datetime) -> DataFrame:
     is_overdue = is_unreceived() & (F.col("planned_recpt_date") < moment(as_of))
     is_received = all_present("ship_date", "shipment_recpt_date")
     shipments = (
-        lane_shipments(erp)
+        lane_shipments(erp, "sku_qty_shipped")
         .where(is_overdue | is_received)
         .select(
             "transfer_shipment_no",
@@ -113,7 +114,7 @@ def in_transit_history(erp: Snapshot, first_day: date, last_day: date) -> DataFr
     expansion is bounded by the calendar and not by the number of shipments.
     """
     spans = (
-        lane_shipments(erp)
+        lane_shipments(erp, "sku_qty_shipped")
         .where(F.col("ship_date").isNotNull())
         .select(
             *LANE,

@@ -29,7 +29,7 @@ def scheduled_maintenance_run(
     run_at: datetime = AS_OF,
     recipient: str = OPERATIONS_MAILBOX,
 ) -> DataFrame:
-    """Run all maintenance and mailing jobs that are due, resuming after a failure; return the log."""
+    """Run the due maintenance and mailing jobs, resuming after a failure; return the log."""
     return maintenance.run_maintenance(open_store(spark, folder, output), run_at, recipient)
 
 

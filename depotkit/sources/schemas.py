@@ -1,5 +1,7 @@
 """The declared schemas of the ERP's twelve tables. Child tables are nested in the parent's row."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -264,6 +266,19 @@ KEYS = {
 }
 
 
+def narrowed(schema: StructType, kept: Mapping[str, Sequence[str]]) -> StructType:
+    """The schema with each list named in `kept`, at any depth, cut down to the given fields."""
+
+    def narrow(field: StructField) -> DataType:
+        entry = getattr(field.dataType, "elementType", None)
+        if not isinstance(entry, StructType):
+            return field.dataType
+        wanted = kept.get(field.name, entry.names)
+        return ArrayType(narrowed(StructType([f for f in entry if f.name in wanted]), kept))
+
+    return record(**{field.name: narrow(field) for field in schema})
+
+
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it in another type."""
 

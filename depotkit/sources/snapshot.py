@@ -1,13 +1,13 @@
 """The ERP's tables as they stood at one moment."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from depotkit.plans.parallel import concurrently
-from depotkit.sources.schemas import SCHEMAS, SchemaMismatch, mismatches
+from depotkit.sources.schemas import SCHEMAS, SchemaMismatch, mismatches, narrowed
 
 
 class Snapshot:
@@ -34,6 +34,15 @@ class Snapshot:
             raise AttributeError(f"the ERP has no table {name}")
         return self[name]
 
+    def narrowed(self, name: str, **lists: Sequence[str]) -> DataFrame:
+        """A table of which only the given fields of some nested lists are needed.
+
+        Spark skips unused columns by itself, but reads every field of a list that is unnested.
+        """
+        if name not in self.paths:
+            return self[name]
+        return self.spark.read.schema(narrowed(SCHEMAS[name], lists)).parquet(self.paths[name])
+
     def with_tables(self, **frames: DataFrame) -> "Snapshot":
         """A snapshot in which the given tables stand in for the stored ones."""
         paths = {name: path for name, path in self.paths.items() if name not in frames}

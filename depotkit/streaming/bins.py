@@ -10,7 +10,6 @@ from depotkit.functions.flags import holds
 from depotkit.functions.times import epoch_seconds
 from depotkit.operators.bins.activity import MOVEMENT, move_legs
 from depotkit.operators.bins.picks import TICKET_LINE, latest_picks, pick_scans
-from depotkit.plans.staging import stage
 from depotkit.sources import Draft
 from depotkit.streaming.runner import StreamRun
 from depotkit.streaming.tables import KeyedTable, Log

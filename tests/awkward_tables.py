@@ -23,8 +23,9 @@ INVOICES = [f"{number:0{width}d}" for number in range(1, 40) for width in (2, 3)
 
 MOSTLY_NO = ["N"] * 12 + [" n", "n ", "Y", " y ", ""]
 EITHER = ["N", " n", "Y", "Y", " y "]
-TEXTS = ["", " ", "a", "A", "Bé", " a,b ", 'say "x"', "two\nlines", "cr\r\nlf", "<b>&", "\\", "𝔸", "ｚ"]
-NAMES = ["Acme Air", "ACME-AIR", "Acme Airs", "Akme Aír", "Acme Air Co.", "Acme Heating", "ab", "?!"]
+PLAIN_TEXTS = ["", " ", "a", "A", "Bé"]
+TEXTS = [*PLAIN_TEXTS, " a,b ", 'say "x"', "two\nlines", "cr\r\nlf", "<b>&", "\\", "𝔸", "ｚ"]
+NAMES = ["Acme Air", "ACME-AIR", "Acme Airs", "Akme Aír", "Acme Air Co.", "Acme Heat", "ab", "?!"]
 GROUPS = ["A1", "A2", "a1", "B1", "", "é"]
 
 # The fields that are never null and never repeat within their list, with the values they take.

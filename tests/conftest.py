@@ -7,7 +7,7 @@ import pytest
 
 from depotkit import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -67,26 +67,10 @@ def output(tmp_path):
 
 
 @pytest.fixture
-def settings(spark):
-    """Changes session settings for one test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
+def as_if_large(spark):
+    """Applies the settings for large tables to one test."""
+    for name, value in AS_IF_LARGE.items():
         spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(settings):
-    """Makes Spark plan small tables as it would large ones: shuffled, in many partitions."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    yield
+    for name in AS_IF_LARGE:
+        spark.conf.unset(name)

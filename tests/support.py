@@ -22,6 +22,12 @@ SPARK_TYPE_NAMES = {
     "varchar[]": "array<string>",
 }
 
+# Settings that make Spark plan small tables as it would large ones: shuffled, in many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 at = datetime.fromisoformat
 
 
@@ -66,7 +72,8 @@ def run_sql(folder, sql):
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(folder, f"{name}.parquet")
-        connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection.sql(sql)
 
 
@@ -95,7 +102,7 @@ def assert_same_rows(actual, expected):
     actual, expected = Counter(map(_frozen, actual)), Counter(map(_frozen, expected))
 
     def in_order(rows):
-        return sorted(rows.elements(), key=lambda row: [str(v) for v in row if type(v) is not float])
+        return sorted(rows.elements(), key=lambda r: [str(v) for v in r if type(v) is not float])
 
     surplus, missing = in_order(actual - expected), in_order(expected - actual)
     assert len(surplus) == len(missing) and all(map(_close, surplus, missing)), (

@@ -129,8 +129,8 @@ def test_check_files_are_sorted_per_account_and_replaced_by_a_rerun(
 
 def test_a_proof_shows_every_invoice_that_the_chosen_receipt_paid(spark, tables, output, latest):
     def receipt(number, *paid):
-        applications = [{"invoice_no": no, "applied_amount": amount} for no, amount in paid]
-        return {"payment_no": number, "payment_type": "R", "amount": 20, "applications": applications}
+        lines = [{"invoice_no": no, "applied_amount": amount} for no, amount in paid]
+        return {"payment_no": number, "payment_type": "R", "amount": 20, "applications": lines}
 
     folder = tables(
         payments=[receipt(1, ("A", 1)), receipt(2, ("B", 2), ("A", 3), ("A", 4.5), ("C", 1))]
@@ -179,6 +179,26 @@ def test_one_new_customer_message_per_month_holds_both_lists(spark, awkward, out
     assert message.body.count("<tr><td>") == lists.count()
 
 
+def test_long_lists_are_attached_whole_and_outlast_later_runs(spark, tables, output, latest):
+    def accounts(month):
+        return range(10_000 * month, 10_000 * month + 1_500)
+
+    folder = tables(
+        address=[
+            {"address_id": uid, "address_type": "C", "date_created": f"2024-0{month}-15"}
+            for month in (5, 6)
+            for uid in reversed(accounts(month))
+        ]
+    )
+    for month in (5, 6):
+        run_date = date(2024, month + 1, 1)
+        customers.new_customer_report(spark, folder, output=output, run_date=run_date)
+    for month, (_, body) in zip((5, 6), values(read_outbox(latest()), "subject", "body")):
+        name = re.search("attached as CSV: (.*)</p>", body)[1]
+        rows = csv_rows(attachment_folder(latest(), name))
+        assert [int(row["customer_id"]) for row in rows] == list(accounts(month))
+
+
 def test_a_month_without_new_customers_is_still_reported(spark, empty):
     assert "New accounts: 0<" in customers.new_customer_digest(spark, empty).first().body
 

@@ -120,7 +120,9 @@ def lane(tables, pallets_by_line, groups, **more):
         "to_location_id": 20,
         "delete_flag": "N",
         "complete_flag": " n",
-        "requested_lines": [{"line_no": n, "inv_mast_uid": n, "qty_to_transfer": 10} for n in numbers],
+        "requested_lines": [
+            {"line_no": n, "inv_mast_uid": n, "qty_to_transfer": 10} for n in numbers
+        ],
         "shipments": [{"transfer_shipment_no": 1, "shipment_lines": shipped}],
     }
     return tables(

@@ -93,7 +93,8 @@ def test_thousands_of_copies_of_one_account_are_counted_without_pairing_them(spa
         ]
     )
     groups = customers.duplicate_customer_groups(spark, folder)
-    assert set(values(groups, "group_id", "group_size", "direct_matches")) == {(0, copies, copies - 1)}
+    figures = set(values(groups, "group_id", "group_size", "direct_matches"))
+    assert figures == {(0, copies, copies - 1)}
     alerts = streams.duplicate_customer_alerts_stream(spark, folder)
     assert values(alerts, "customer_id", "match_count") == [(n, n) for n in range(1, copies)]
 
@@ -143,8 +144,8 @@ def scan(kind, number, bin_id, quantity, minute):
 def moves(*hops):
     return [
         leg
-        for number, (source, left, destination, arrived) in enumerate(hops)
-        for leg in (scan("MV", number, source, -1, left), scan("MV", number, destination, 1, arrived))
+        for number, (source, left, target, arrived) in enumerate(hops)
+        for leg in (scan("MV", number, source, -1, left), scan("MV", number, target, 1, arrived))
     ]
 
 

@@ -142,13 +142,15 @@ def database_holding(erp, tables):
 
 def assert_same_tables(actual, expected, tables):
     def comparable(value):
-        return ([comparable(v) for v in value] or None) if isinstance(value, (list, tuple)) else value
+        """A database cannot tell an empty list from a null one."""
+        is_nested = isinstance(value, (list, tuple))
+        return ([comparable(part) for part in value] or None) if is_nested else value
 
     for name in tables:
         assert_same_rows(*[map(comparable, erp[name].collect()) for erp in (actual, expected)])
 
 
-def test_database_ends_up_holding_what_the_maintenance_run_published(spark, awkward, store, tmp_path):
+def test_database_ends_up_with_what_maintenance_published(spark, awkward, store, tmp_path):
     source = open_snapshot(spark, awkward)
     database = database_holding(source, SCHEMAS)
     counts = values(maintain_database(database, store, AS_OF))

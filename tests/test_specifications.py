@@ -1,24 +1,67 @@
-"""Every query that SQL can state returns exactly what its statement does."""
+"""Every query that SQL can state returns exactly what its statement does, by a plan that scales."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from depotkit.catalog import ENTRY_POINTS
 from depotkit.specifications import has_specification
-from tests.support import assert_meets_specification
+from tests.support import AS_IF_LARGE, assert_meets_specification
+
+# Joins of all pairs, Python functions, and windows over a single partition.
+DOES_NOT_SCALE = re.compile(r"Cartesian|NestedLoop|EvalPython|InPandas|Window \[.*\n.*\n.*SingleP")
+
+
+def checked_plan(frame):
+    assert not DOES_NOT_SCALE.search(frame._jdf.queryExecution().executedPlan().toString())
+    return frame
+
 
-each_query = pytest.mark.parametrize("name", list(filter(has_specification, ENTRY_POINTS)))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward, empty):
+    """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
+    partitioned = spark.newSession()
+    for setting in AS_IF_LARGE.items():
+        partitioned.conf.set(*setting)
+    inputs = {"sample": (spark, sample), "awkward": (partitioned, awkward), "empty": (spark, empty)}
 
+    def compare(name, source):
+        session, folder = inputs[source]
+        result = checked_plan(ENTRY_POINTS[name](session, folder))
+        return assert_meets_specification(result, folder, name)
 
-@each_query
-def test_on_sample_tables(spark, sample, name):
-    assert assert_meets_specification(ENTRY_POINTS[name](spark, sample), sample, name) > 0
+    start_writer = DataFrameWriter.__init__
+    cases = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(
+            DataFrameWriter, "__init__", lambda self, rows: start_writer(self, checked_plan(rows))
+        )
+        yield {case.name: pool.submit(compare, **case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_rows_in_many_partitions(spark, awkward, as_if_large, name):
-    assert_meets_specification(ENTRY_POINTS[name](spark, awkward), awkward, name)
+@pytest.mark.parametrize("source", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", list(filter(has_specification, ENTRY_POINTS)))
+def test_query_meets_its_specification(request, comparisons, name, source):
+    row_count = comparisons[request.node.name].result()
+    assert row_count > 0 or source != "sample"
 
 
-@each_query
-def test_on_empty_tables(spark, empty, name):
-    assert_meets_specification(ENTRY_POINTS[name](spark, empty), empty, name)
+@pytest.mark.parametrize(
+    ("name", "arguments", "pushed", "unread"),
+    [
+        ("delivery_lines", {"delivery_no": 7}, "EqualTo(delivery_no,7)", "order_lines"),
+        ("transfer_lines", {"to_location": 12}, "EqualTo(location_id,12)", "order_lines"),
+        ("customer_open_orders", {"customer": 5}, "EqualTo(customer_id,5)", "po_links"),
+        ("latest_bin_pick", {}, "EqualTo(document_type,PT)", "bin_id"),
+        ("check_register", {}, "EqualTo(payment_type,C)", "applications"),
+        ("in_transit_history", {}, "IsNotNull(to_location_id)", "pallet_lines"),
+        ("lane_transit_quantiles", {}, "IsNotNull(to_location_id)", "shipment_lines"),
+    ],
+)
+def test_scans_are_filtered_and_pruned(spark, small, capsys, name, arguments, pushed, unread):
+    ENTRY_POINTS[name](spark, small, **arguments).explain("formatted")
+    scans = "".join(re.findall("(?:PushedFilters|ReadSchema): .*", capsys.readouterr().out))
+    assert pushed in scans and unread not in scans
