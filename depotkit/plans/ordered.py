@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotkit.functions.decimals import or_zero
-from depotkit.plans.staging import stage
+from depotkit.plans.staging import stage_measured
 
 
 class Running(NamedTuple):
@@ -47,26 +47,29 @@ def with_preceding(
 ) -> DataFrame:
     """Add one column per result: its aggregate over the group's earlier rows, this one excluded."""
     # Staged because range bounds are sampled: both readers below must see the same slices.
-    sliced = stage(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*group) if group else F.lit(0))
+    sliced, last_slice = stage_measured(
+        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()),
+        F.max("_slice"),
+    )
+    sliced = sliced.withColumn("_group", F.struct(*group) if group else F.lit(0))
 
     earlier = (
         Window.partitionBy("_slice", *group)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    within_slice = sliced.withColumns(
+    totals = sliced.withColumns(
         {name: result.aggregate(result.value).over(earlier) for name, result in results.items()}
     )
-    # At most one row per slice, and there are no more slices than shuffle partitions.
-    carried = F.broadcast(_carried_into_slices(sliced, results))
-    return within_slice.join(carried, ["_slice", "_group"], "left").select(
+    carried = dict.fromkeys(results, F.lit(None))
+    if last_slice:
+        # At most one row per slice, and there are no more slices than shuffle partitions.
+        carries = F.broadcast(_carried_into_slices(sliced, results))
+        totals = totals.join(carries, ["_slice", "_group"], "left")
+        carried = {name: F.col("_carried")[name] for name in results}
+    return totals.select(
         *rows.columns,
-        *[
-            result.merge(F.col("_carried")[name], F.col(name)).alias(name)
-            for name, result in results.items()
-        ],
+        *[result.merge(carried[name], F.col(name)).alias(name) for name, result in results.items()],
     )
 
 

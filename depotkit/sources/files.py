@@ -47,10 +47,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        created = not self.has(name) and self._files.rename(pending, self._child(name))
-        if not created:
-            self._files.delete(pending, False)
-        return created
+        if not self.has(name) and self._files.rename(pending, self._child(name)):
+            return True
+        self._files.delete(pending, False)
+        if not self.has(name):
+            raise OSError(f"could not create {self.path}/{name}")
+        return False
 
     def make_application_folder(self) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""

@@ -6,11 +6,13 @@ before that step has changed nothing. Nothing is ever overwritten or removed.
 """
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +22,8 @@ from depotkit.sources.files import Folder, scratch_folder, scratch_scope
 from depotkit.sources.schemas import SCHEMAS
 from depotkit.sources.snapshot import Snapshot
 
+log = logging.getLogger(__name__)
+
 _commit_lock = threading.Lock()
 
 
@@ -36,11 +40,10 @@ class Manifest:
     base: str | None = None
     tables: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
-    # The version that each named run published.
-    runs: dict[str, int] = field(default_factory=dict)
     # The last micro-batch that each stream published.
     batches: dict[str, int] = field(default_factory=dict)
-    # What the run behind this version wrote.
+    # The run behind this version, and what it wrote.
+    run_name: str | None = None
     written: dict[str, str] = field(default_factory=dict)
 
 
@@ -55,18 +58,21 @@ class Version:
         """Where a table or export lies, oldest part first; empty if it was never published."""
         return [f"{self.store.root}/{part}" for part in self.manifest.tables.get(name, [])]
 
-    def table(self, name: str, schema: StructType | None = None, newest: int = 0) -> DataFrame:
+    def table(self, name: str, newest: int = 0) -> DataFrame:
         """A published table, or only its `newest` parts."""
-        if name not in self.manifest.schemas:
-            raise LookupError(f"{self.store.root} holds no table {name}")
-        schema = schema or StructType.fromJson(self.manifest.schemas[name])
-        return self.store.spark.read.schema(schema).parquet(*self.folders(name)[-newest:])
+        return self._read(name, self.manifest.tables.get(name, [])[-newest:])
 
     def written(self, name: str) -> DataFrame:
-        """The rows that this version's own run wrote to a table."""
-        if name not in self.manifest.written:
-            raise LookupError(f"version {self.manifest.number} did not write {name}")
-        return self.table(name, newest=1)
+        """The rows that this version's own run wrote to a table or log."""
+        part = self.manifest.written.get(name)
+        return self._read(name, [part] if part else [])
+
+    def appended(self, name: str, schema: StructType, after: int = 0) -> DataFrame:
+        """The rows that runs appended to a log, from after one version up to this one."""
+        numbers = range(after + 1, self.manifest.number + 1)
+        runs = [self.store.version(number).manifest.written for number in numbers]
+        folders = [f"{self.store.root}/{written[name]}" for written in runs if name in written]
+        return self.store.spark.read.schema(schema).parquet(*folders)
 
     def snapshot(self) -> Snapshot:
         """The ERP's tables: those published here, and the base snapshot's for the rest."""
@@ -75,6 +81,12 @@ class Version:
         paths.update({name: self.folders(name)[0] for name in SCHEMAS if self.folders(name)})
         return Snapshot(self.store.spark, paths)
 
+    def _read(self, name: str, parts: list[str]) -> DataFrame:
+        if not parts:
+            raise LookupError(f"version {self.manifest.number} of {self.store.root} has no {name}")
+        reader = self.store.spark.read.schema(StructType.fromJson(self.manifest.schemas[name]))
+        return reader.parquet(*[f"{self.store.root}/{part}" for part in parts])
+
 
 class Draft:
     """The outputs of a run that has not been published yet."""
@@ -85,45 +97,47 @@ class Draft:
         self._run_folder = f"runs/{uuid.uuid4().hex}"
         self._written: dict[str, str] = {}
         self._schemas: dict[str, StructType] = {}
-        # How many of a table's earlier parts stay. Tables that are only added to have no entry.
-        self._kept_parts: dict[str, int] = {}
+        self._tables: dict[str, list[str]] = {}
 
     def replace(self, **tables: DataFrame) -> None:
         """Write the next state of whole tables, side by side."""
         self._write(tables)
-        self._kept_parts.update(dict.fromkeys(tables, 0))
+        self._tables.update({name: [self._written[name]] for name in tables})
+
+    def add_part(self, name: str, rows: DataFrame, in_place_of: int = 0) -> None:
+        """Add a part to a table, in place of that many of its newest parts."""
+        self._write({name: rows})
+        earlier = self.start.manifest.tables.get(name, [])
+        self._tables[name] = [*earlier[: len(earlier) - in_place_of], self._written[name]]
 
-    def append(self, name: str, rows: DataFrame, in_place_of: int = 0) -> None:
-        """Add a part to a table, optionally in place of that many of its newest parts."""
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Append rows to a log, which any number of runs may do at the same time."""
         self._write({name: rows})
-        if in_place_of:
-            self._kept_parts[name] = len(self.start.folders(name)) - in_place_of
 
     def export_folder(self, name: str) -> str:
         """A new folder for files of any format, published in place of the last of that name."""
         self._written[name] = f"{self._run_folder}/{name}"
-        self._kept_parts[name] = 0
+        self._tables[name] = [self._written[name]]
         return self._path(name)
 
     def written(self, name: str) -> DataFrame:
         """Read back a table of this draft, to derive another from it."""
         return self.start.store.spark.read.schema(self._schemas[name]).parquet(self._path(name))
 
-    def applied_to(self, latest: Manifest) -> Manifest:
+    def applied_to(self, latest: Manifest, run_name: str | None) -> Manifest:
         """The manifest that publishes this draft on top of the latest one."""
-        tables = dict(latest.tables)
-        for name, part in self._written.items():
-            earlier = tables.get(name, [])
-            if name in self._kept_parts and earlier != self.start.manifest.tables.get(name, []):
+        for name in self._tables:
+            if latest.tables.get(name) != self.start.manifest.tables.get(name):
                 raise ConcurrentUpdate(f"{name} was published again while this run was working")
-            tables[name] = [*earlier[: self._kept_parts.get(name)], part]
+        store = self.start.store
         schemas = {name: schema.jsonValue() for name, schema in self._schemas.items()}
-        return replace(
-            latest,
+        return Manifest(
             number=latest.number + 1,
-            tables=tables,
+            base=Folder(store.spark, store.base).qualified() if store.base else latest.base,
+            tables={**latest.tables, **self._tables},
             schemas={**latest.schemas, **schemas},
             batches={**latest.batches, **self.batches},
+            run_name=run_name,
             written=self._written,
         )
 
@@ -159,12 +173,8 @@ class TableStore:
         """An earlier state of the store, counted from 1."""
         if number == 0:
             return Version(self, Manifest())
-        return Version(self, Manifest(**json.loads(self._versions().read_text(_file(number)))))
-
-    def finished(self, run_name: str) -> Version | None:
-        """The version that a named run published, if it got that far."""
-        number = self.current().manifest.runs.get(run_name)
-        return self.version(number) if number else None
+        content = self._folder("versions").read_text(_version_file(number))
+        return Version(self, Manifest(**json.loads(content)))
 
     def starting_from(self, version: Version) -> "TableStore":
         """The same store, with runs reading `version` instead of the latest one."""
@@ -175,9 +185,10 @@ class TableStore:
 
         A run with a name happens once: asking again returns what it published the first time.
         """
-        if run_name and (earlier := self.finished(run_name)):
+        latest = self.current()
+        if earlier := self._finished(run_name, latest):
             return earlier
-        draft = Draft(self.version(self.start_number or self._latest_number()))
+        draft = Draft(self.version(self.start_number) if self.start_number else latest)
         with scratch_scope(self.spark):
             work(draft)
         with _commit_lock:
@@ -189,36 +200,53 @@ class TableStore:
 
     def _commit(self, draft: Draft, run_name: str | None) -> Version:
         while True:
-            latest = self.current().manifest
-            if run_name in latest.runs:
-                return self.version(latest.runs[run_name])
-            manifest = draft.applied_to(latest)
-            if self.base:
-                manifest = replace(manifest, base=Folder(self.spark, self.base).qualified())
-            if run_name:
-                manifest = replace(manifest, runs={**latest.runs, run_name: manifest.number})
-            if self._versions().create_text(_file(manifest.number), json.dumps(asdict(manifest))):
+            latest = self.current()
+            if earlier := self._finished(run_name, latest):
+                return earlier
+            manifest = draft.applied_to(latest.manifest, run_name)
+            self._remember_name(latest.manifest)
+            content = json.dumps(asdict(manifest))
+            if self._folder("versions").create_text(_version_file(manifest.number), content):
+                for part in manifest.written.values():
+                    log.info("version %d holds %s/%s", manifest.number, self.root, part)
                 return Version(self, manifest)
 
+    def _remember_name(self, manifest: Manifest) -> None:
+        """File a version under its run's name before another takes its place as the latest."""
+        if manifest.run_name:
+            self._folder("names").create_text(_name_file(manifest.run_name), str(manifest.number))
+
+    def _finished(self, run_name: str | None, latest: Version) -> Version | None:
+        if run_name is None:
+            return None
+        if run_name == latest.manifest.run_name:
+            return latest
+        names, file = self._folder("names"), _name_file(run_name)
+        return self.version(int(names.read_text(file))) if names.has(file) else None
+
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes replace listing a long history."""
-        versions = self._versions()
+        versions = self._folder("versions")
         latest, step = 0, 1
         while step:
-            if versions.has(_file(latest + step)):
+            if versions.has(_version_file(latest + step)):
                 latest, step = latest + step, step * 2
             else:
                 step //= 2
         return latest
 
-    def _versions(self) -> Folder:
-        return Folder(self.spark, f"{self.root}/versions")
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{name}")
 
 
-def _file(number: int) -> str:
+def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _name_file(run_name: str) -> str:
+    return quote(run_name, safe="")
+
+
 def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     """The tables in a folder of `<table>.parquet` entries, or the latest ones of a store."""
     latest = TableStore(spark, str(folder)).current()

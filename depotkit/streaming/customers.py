@@ -64,7 +64,7 @@ def _related(known: DataFrame, new: DataFrame) -> DataFrame:
 
 def _added_matches(new: DataFrame, known: DataFrame) -> DataFrame:
     """The older matches of new accounts among all, and of known accounts among the new."""
-    similar = similar_names(new.unionByName(known))
+    similar = similar_names(new.unionByName(known), of_interest=new)
     of_new = _visitors(new, similar).unionByName(_members(known))
     of_known = _visitors(known, similar).withColumn("is_member", F.lit(False))
     return earlier_matches(of_new).unionByName(earlier_matches(of_known.unionByName(_members(new))))

@@ -43,11 +43,11 @@ class Log:
         """Write a batch's rows, as every batch must once, and return them read back."""
         older_parts = parts_to_merge(max(draft.batches.values(), default=0))
         if not older_parts:
-            draft.append(self.name, rows)
+            draft.add_part(self.name, rows)
             return draft.written(self.name)
         rows = stage(rows, draft.start.store.spark)
         merged = self._merge(draft.start.table(self.name, newest=older_parts).unionByName(rows))
-        draft.append(self.name, merged, in_place_of=older_parts)
+        draft.add_part(self.name, merged, in_place_of=older_parts)
         return rows
 
     def _merge(self, parts: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from depotkit.operators.upkeep import maintenance
 from depotkit.operators.upkeep import queries as upkeep
 from depotkit.sources import TableStore, open_snapshot, open_store
 from depotkit.sources.outbox import attachment_folder, read_outbox
-from depotkit.sources.run_log import RUN_LOG
+from depotkit.sources.run_log import read_run_log
 from depotkit.specifications import specification
 from tests.support import (
     assert_matches_sql,
@@ -262,7 +262,7 @@ def test_a_restarted_maintenance_run_finishes_only_what_is_left(
     log = upkeep.scheduled_maintenance_run(spark, sample, output=output)
 
     assert_meets_specification(log, sample, "scheduled_maintenance_run")
-    failed = latest().table(RUN_LOG).where("status = 'failed'")
+    failed = read_run_log(latest()).where("status = 'failed'")
     assert values(failed, "job_name") == ["future_cost_update", "open_order_digests"]
     keys = values(read_outbox(latest()), "message_key")
     digest_count = log.where("job_name = 'open_order_digests'").first().result_count

@@ -156,8 +156,14 @@ def test_edit_distance_pairs_are_complete(spark, max_edits, crowded_above):
     expected = texts.join(texts.toDF("scope", "other"), "scope").where(
         (F.col("text") < F.col("other")) & (F.levenshtein("text", "other") <= max_edits)
     )
-    found = similarity.edit_distance_pairs(texts, max_edits, crowded_above)
-    assert values(found) == values(expected)
+    expected = values(expected)
+    assert values(similarity.edit_distance_pairs(texts, max_edits, None, crowded_above)) == expected
+
+    if max_edits == 2:
+        few = set(words[::5])
+        of_interest = texts.where(F.col("text").isin(few))
+        found = values(similarity.edit_distance_pairs(texts, max_edits, of_interest, crowded_above))
+        assert {pair for pair in expected if few & set(pair)} <= set(found) <= set(expected)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(9, 10), Fraction(2, 5)])

@@ -43,13 +43,14 @@ def test_a_run_that_lost_a_race_for_a_table_is_refused_but_appends_never_conflic
     with pytest.raises(ConcurrentUpdate):
         store.publish(overtaken(lambda draft: draft.replace(a=spark.range(1))))
     store.publish(overtaken(lambda draft: draft.append("log", spark.range(1))))
-    assert store.current().table("log").count() == 2
+    logged = [store.current().appended("log", spark.range(1).schema, after) for after in (0, 2, 3)]
+    assert [rows.count() for rows in logged] == [2, 1, 0]
 
 
 def test_the_latest_of_many_versions_is_found(store):
     for number in range(1, 20):
         assert store.mark(f"mark {number}").manifest.number == number
-    assert store.mark("mark 7").manifest.number == 7
+    assert [store.mark(f"mark {number}").manifest.number for number in (7, 19)] == [7, 19]
 
 
 def test_scratch_files_go_to_the_sessions_checkpoint_folder(spark):
