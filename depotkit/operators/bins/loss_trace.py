@@ -1,34 +1,34 @@
 """Where stock that a count found missing could have gone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotkit.functions.flags import all_present
 from depotkit.functions.times import epoch_seconds
 from depotkit.operators.bins.activity import BIN, move_legs
+from depotkit.plans.joins import join_summary
 from depotkit.plans.staging import stage, stage_measured
 from depotkit.sources import Snapshot
 
 STOCK = ["inv_mast_uid", "location_id"]
 MOVE = [*STOCK, "document_no", "line_no"]
 
+# A shortage with more legs than this is too large to be swept within one row.
+MAX_SWEPT_LEGS = 2_000
+IN_BIN = "bin "
 
-def bin_loss_trace(erp: Snapshot) -> DataFrame:
+
+def bin_loss_trace(erp: Snapshot, max_swept_legs: int = MAX_SWEPT_LEGS) -> DataFrame:
     """The bins that moves could have carried each shortage to, with the earliest arrival.
 
     A route starts in the bin that was short, after that bin's previous count, and each move leaves
-    no earlier than the one before it arrived. All shortages advance together, one move per pass,
-    and only from bins whose arrival improved in the pass before.
+    no earlier than the one before it arrived. One sweep through time finds the routes of most
+    shortages. Joins then extend all routes a move at a time until no arrival improves, which
+    completes those of busy items and those that pass several bins in the same instant.
     """
     shortages = stage(latest_shortages(erp))
     legs = stage(_legs_since_last_count(erp, shortages))
-    # The short bin is "reached" from the start; a null time sorts before every arrival.
-    reached = shortages.select(
-        *STOCK,
-        F.col("short_bin").alias("bin_id"),
-        F.lit(None).cast("timestamp_ntz").alias("reached_at"),
-        F.lit(True).alias("improved"),
-    )
+    reached = _swept(shortages, legs, max_swept_legs).withColumn("improved", F.lit(True))
     improved = True
     while improved:
         reached, improved = stage_measured(_one_move_on(reached, legs), F.count_if("improved"))
@@ -79,6 +79,49 @@ def _legs_since_last_count(erp: Snapshot, shortages: DataFrame) -> DataFrame:
     )
 
 
+def _swept(shortages: DataFrame, legs: DataFrame, max_legs: int) -> DataFrame:
+    """Every short bin, and the bins reached by taking a small shortage's legs in time order.
+
+    Stock is in a place: a bin, or a move between its two legs. The short bin is reached at a null
+    time, which sorts before every arrival.
+    """
+    in_bin = F.concat(F.lit(IN_BIN), "bin_id")
+    on_move = F.concat_ws("/", "document_no", "line_no")
+    leg = F.struct(
+        "at",
+        "document_no",
+        "line_no",
+        (~F.col("leaves")).alias("arrives"),
+        F.when(F.col("leaves"), in_bin).otherwise(on_move).alias("source"),
+        F.when(F.col("leaves"), on_move).otherwise(in_bin).alias("target"),
+    )
+    small = legs.groupBy(STOCK).count().where(F.col("count") <= max_legs)
+    # Grouping by a struct takes a shuffle of its own, so the join before it stays free to split.
+    timelines = (
+        join_summary(legs, small, STOCK, "left_semi")
+        .groupBy(F.struct(*STOCK).alias("stock"))
+        .agg(F.sort_array(F.collect_list(leg)).alias("legs"))
+        .select("stock.*", "legs")
+    )
+
+    def take(visits: Column, leg: Column) -> Column:
+        places, target = visits["place"], leg["target"]
+        leads_on = F.array_contains(places, leg["source"]) & ~F.array_contains(places, target)
+        return F.when(leads_on, F.concat(visits, _visit(target, leg["at"]))).otherwise(visits)
+
+    start = _visit(F.concat(F.lit(IN_BIN), "short_bin"), F.lit(None).cast("timestamp_ntz"))
+    return (
+        shortages.join(timelines, STOCK, "left")
+        .select(*STOCK, F.inline(F.coalesce(F.aggregate("legs", start, take), start)))
+        .where(F.col("place").startswith(IN_BIN))
+        .select(*STOCK, F.substr("place", F.lit(len(IN_BIN) + 1)).alias("bin_id"), "reached_at")
+    )
+
+
+def _visit(place: Column, time: Column) -> Column:
+    return F.array(F.struct(place.alias("place"), time.alias("reached_at")))
+
+
 def _one_move_on(reached: DataFrame, legs: DataFrame) -> DataFrame:
     """Follow one more move.
 

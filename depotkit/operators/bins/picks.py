@@ -21,7 +21,7 @@ def pick_scans(erp: Snapshot) -> DataFrame:
 
 def _newest_scan() -> Column:
     """Aggregate: the newest scan, ties going to the larger quantity. Nulls lose in both fields."""
-    quantity = F.try_divide("rf_qty_picked", "unit_size").cast(QUANTITY)
+    quantity = F.try_divide("rf_qty_picked", "unit_size").try_cast(QUANTITY)
     return F.max(F.struct(F.col("date_created").alias("picked_at"), quantity.alias("qty_picked")))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from depotkit.operators.accessories import queries as accessories
 from depotkit.operators.accessories.suggestions import suggest_accessories
 from depotkit.operators.bins import queries as bins
+from depotkit.operators.bins.loss_trace import bin_loss_trace
 from depotkit.operators.customers import queries as customers
 from depotkit.operators.items import queries as items
 from depotkit.operators.orders import queries as orders
@@ -166,3 +167,22 @@ def test_lost_stock_follows_moves_forward_in_time_only(spark, tables):
         ("C", at("2024-01-01 00:30")),
         ("D", at("2024-01-01 00:50")),
     ]
+
+
+@pytest.mark.parametrize(
+    "hops",
+    [
+        [(n, n, n + 1, n + 1) for n in range(600)],
+        [(n, 7, n + 1, 7) for n in reversed(range(4))],
+    ],
+    ids=["a very long route", "moves in one instant, numbered backwards"],
+)
+def test_lost_stock_is_followed_to_the_end_of_its_route(spark, tables, hops):
+    folder = tables(document_line_bin=[scan("AJ", 1, 0, -1, 1000), *moves(*hops)])
+    trace = bins.bin_loss_trace(spark, folder)
+    assert assert_meets_specification(trace, folder, "bin_loss_trace") == len(hops)
+
+
+def test_shortages_too_large_to_sweep_are_traced_just_as_far(spark, awkward):
+    trace = bin_loss_trace(open_snapshot(spark, awkward), max_swept_legs=5)
+    assert assert_meets_specification(trace, awkward, "bin_loss_trace") > 0
