@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotkit.plans.parallel import spread
+from depotkit.plans.staging import stage_counted
 
 ROWS_PER_TILE = 1_000
 
@@ -38,18 +39,24 @@ def tiled_join(
     sides = left.select(on, F.lit(0).alias("side")).union(right.select(on, F.lit(1)))
     bands = [F.ceil(F.count_if(F.col("side") == side) / rows_per_tile) for side in (0, 1)]
     sizes = sides.groupBy(on).agg(F.array(*bands).alias("_bands"))
-    split_keys = sizes.where(F.array_max("_bands") > 1)
+    split_keys, split_count = stage_counted(sizes.where(F.array_max("_bands") > 1))
+    if not split_count:
+        return _spread_join(left, right, [on])
+
     band_counts = [F.greatest(F.col("_bands")[side], F.lit(1)) for side in (0, 1)]
     tile = ["_left_band", "_right_band"]
 
     def in_tiles(rows: DataFrame, own: int, other: int) -> DataFrame:
-        placed = (
-            join_summary(rows, split_keys, on, "left")
+        return (
+            rows.join(split_keys, on, "left")
             .withColumn(tile[own], F.pmod(F.xxhash64(row_ids[own]), band_counts[own]))
             .withColumn(tile[other], F.explode(F.sequence(F.lit(0), band_counts[other] - 1)))
+            .drop("_bands")
         )
-        return spread(placed.drop("_bands"), on, *tile)
 
-    # Both sides are partitioned alike already, and Spark cannot tell how much they have grown.
-    tiles = in_tiles(left, 0, 1).join(in_tiles(right, 1, 0).hint("merge"), [on, *tile])
-    return tiles.drop(*tile)
+    return _spread_join(in_tiles(left, 0, 1), in_tiles(right, 1, 0), [on, *tile]).drop(*tile)
+
+
+def _spread_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Both sides are partitioned alike, and Spark cannot tell how much they have grown."""
+    return spread(left, *on).join(spread(right, *on).hint("merge"), on)
