@@ -16,7 +16,7 @@ from depotkit.functions.decimals import QUANTITY, or_zero
 from depotkit.functions.lists import length
 from depotkit.functions.times import period_of
 from depotkit.models.fitting import clamp, fit_and_predict, ridge_regression
-from depotkit.operators.supersession.candidates import find_candidates
+from depotkit.operators.supersession.candidates import LABELS, find_candidates
 from depotkit.operators.supersession.links import ACTIVE_MODES, branch_usage, substitutes_in
 from depotkit.operators.supersession.usage import inherited_demand
 from depotkit.plans.staging import stage
@@ -89,7 +89,7 @@ def _series(erp: Snapshot, periods: list[int]) -> DataFrame:
     levels = [F.log1p(in_period(period, demand.cast("double"))) for period in periods]
     actuals = [in_period(period, demand).cast(QUANTITY) for period in periods[-HORIZON:]]
     return (
-        inherited_demand(erp, stage(find_candidates(erp)))
+        inherited_demand(erp, stage(find_candidates(erp).drop(*LABELS, "ledger_entry")))
         .where(demand > 0)
         .groupBy(SERIES)
         .agg(F.array(*levels).alias("level"), F.array(*actuals).alias("actual"))

@@ -19,10 +19,12 @@ from depotkit.operators.supersession.links import (
     substitute_links,
 )
 from depotkit.plans.joins import join_summary
+from depotkit.plans.staging import stage
 from depotkit.sources import Snapshot
 
 TARGET = ["new_inv_mast_uid", *SLOT]
 LEDGER_KEY = ["old_usage_uid", "sub_inv_mast_uid"]
+LABELS = ["old_item_id", "new_item_id"]
 
 
 def pending_copies(erp: Snapshot, location_threshold: int = LOCATION_THRESHOLD) -> DataFrame:
@@ -82,3 +84,8 @@ def find_candidates(erp: Snapshot, location_threshold: int = LOCATION_THRESHOLD)
     return join_summary(pending, targets, TARGET, "left").select(
         *pending.drop(*amounts).columns, "target_usage_uid", *amounts
     )
+
+
+def staged_candidates(erp: Snapshot, location_threshold: int = LOCATION_THRESHOLD) -> DataFrame:
+    """The candidates without their labels, computed once for the steps of a run to share."""
+    return stage(find_candidates(erp, location_threshold).drop(*LABELS))

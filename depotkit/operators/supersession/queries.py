@@ -12,6 +12,7 @@ from depotkit.operators.supersession.candidates import (
     TARGET,
     find_candidates,
     pending_copies,
+    staged_candidates,
 )
 from depotkit.operators.supersession.links import (
     RETIRE_BY_LOCATION,
@@ -205,7 +206,7 @@ def _publish_usage(
 
 
 def _ledger_changes(erp: Snapshot, run_at: datetime, change_type: str) -> DataFrame:
-    changes = usage.plan_changes(erp, stage(find_candidates(erp)), RunSettings(run_at))
+    changes = usage.plan_changes(erp, staged_candidates(erp), RunSettings(run_at))
     return changes.ledger_entries.where(F.col("change_type") == change_type).drop("change_type")
 
 

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from depotkit.defaults import LOCATION_THRESHOLD
 from depotkit.functions.decimals import all_zero
 from depotkit.functions.flags import flag, holds
-from depotkit.operators.supersession.links import RETIRE_BY_LOCATION, RETIRE_EVERYWHERE
+from depotkit.operators.supersession.links import (
+    RETIRE_BY_LOCATION,
+    RETIRE_EVERYWHERE,
+    RETIRING_MODES,
+)
+from depotkit.plans.staging import stage
 from depotkit.sources import Snapshot
 
 STOCK_KEY = ["inv_mast_uid", "location_id"]
@@ -54,65 +59,66 @@ def next_locations(
 
     The middle item of a chain can be both. Stock quantities are never touched.
     """
-    here, everywhere = F.col("here"), F.col("everywhere")
-    retired = (here["retire"] | everywhere["retire"]) & (F.col("discontinued") == "N")
-    enabled = (here["enable"] & (F.col("sellable") == "N")) | (
-        everywhere["enable"] & ~F.col("sellable").eqNullSafe("Y")
+    retired = F.col("retire") & (F.col("discontinued") == "N")
+    enabled = (F.col("enable_here") & (F.col("sellable") == "N")) | (
+        F.col("enable_everywhere") & ~F.col("sellable").eqNullSafe("Y")
     )
     settings = {
         name: F.when(F.col("retired"), F.lit(value)).otherwise(F.col(name))
         for name, value in RETIRED.items()
     }
     settings["sellable"] = F.when(F.col("enabled"), "Y").otherwise(F.col("sellable"))
+    # Staged so that Spark knows their size: with few decisions the table is not shuffled at all.
+    decisions = stage(_decisions(erp, candidates, location_threshold))
     return (
         erp.inv_loc.withColumns({name: flag(name) for name in FLAGS})
-        .join(_local_decisions(erp, candidates).toDF(*STOCK_KEY, "here"), STOCK_KEY, "left")
-        .join(
-            _network_decisions(erp, candidates, location_threshold).toDF(
-                "inv_mast_uid", "everywhere"
-            ),
-            "inv_mast_uid",
-            "left",
-        )
+        .join(decisions, STOCK_KEY, "left")
         .withColumns({"retired": holds(retired), "enabled": holds(enabled)})
         .withColumns(settings)
         .select(*erp.inv_loc.columns, "retired", "enabled")
     )
 
 
-def _local_decisions(erp: Snapshot, candidates: DataFrame) -> DataFrame:
+def _decisions(erp: Snapshot, candidates: DataFrame, location_threshold: int) -> DataFrame:
+    """Per item and location, whether some link retires it, and in which mode one enables it."""
+    links = stage(
+        candidates.where(F.col("link_mode").isin(RETIRING_MODES))
+        .select("old_inv_mast_uid", "new_inv_mast_uid", "link_mode", "location_id")
+        .distinct()
+    )
+    return (
+        _local_decisions(erp, links)
+        .unionByName(_network_decisions(erp, links, location_threshold), allowMissingColumns=True)
+        .groupBy(STOCK_KEY)
+        .agg(*[F.max(name).alias(name) for name in ("retire", "enable_here", "enable_everywhere")])
+    )
+
+
+def _local_decisions(erp: Snapshot, links: DataFrame) -> DataFrame:
     """Per location: an empty shelf enables the new item, no stock at all retires the old."""
     empty_shelves = erp.inv_loc.where(F.col("qty_on_hand") == 0).select(
         F.col("inv_mast_uid").alias("old_inv_mast_uid"),
         "location_id",
         all_zero(STOCK_QUANTITIES).alias("gone"),
     )
-    links = _links_in_mode(candidates, RETIRE_BY_LOCATION, "location_id")
+    links = links.where(F.col("link_mode") == RETIRE_BY_LOCATION)
     handovers = links.join(empty_shelves, ["old_inv_mast_uid", "location_id"])
-    return _decisions(handovers, F.col("gone"), "location_id")
+    return handovers.select(_for_both_items(F.col("gone"), "enable_here"), "location_id")
 
 
-def _network_decisions(erp: Snapshot, candidates: DataFrame, location_threshold: int) -> DataFrame:
+def _network_decisions(erp: Snapshot, links: DataFrame, location_threshold: int) -> DataFrame:
     """For all locations at once, damaged-goods ones included, when the branches are sold out."""
-    links = _links_in_mode(candidates, RETIRE_EVERYWHERE)
+    links = links.where(F.col("link_mode") == RETIRE_EVERYWHERE)
     sold_out = network_stockouts(erp, links, location_threshold).toDF("old_inv_mast_uid")
-    return _decisions(links.join(sold_out, "old_inv_mast_uid"), F.lit(True))
+    handovers = links.join(sold_out, "old_inv_mast_uid")
+    per_item = handovers.select(_for_both_items(F.lit(True), "enable_everywhere")).distinct()
+    return per_item.join(erp.inv_loc.select(STOCK_KEY), "inv_mast_uid")
 
 
-def _links_in_mode(candidates: DataFrame, mode: str, *per: str) -> DataFrame:
-    in_mode = candidates.where(F.col("link_mode") == mode)
-    return in_mode.select("old_inv_mast_uid", "new_inv_mast_uid", *per).distinct()
-
-
-def _decisions(handovers: DataFrame, retire_old: Column, *per: str) -> DataFrame:
-    """Turn (old item, new item) pairs into one {retire, enable} decision per item."""
-    both_items = F.stack(
+def _for_both_items(retire_old: Column, enable_column: str) -> Column:
+    """Turn a link's row into two: one that may retire the old item, one that enables the new."""
+    return F.stack(
         F.lit(2),
         *("old_inv_mast_uid", retire_old, F.lit(False)),
         *("new_inv_mast_uid", F.lit(False), F.lit(True)),
-    ).alias("inv_mast_uid", "retire", "enable")
-    return (
-        handovers.select(both_items, *per)
-        .groupBy("inv_mast_uid", *per)
-        .agg(F.struct(F.max("retire").alias("retire"), F.max("enable").alias("enable")))
-    )
+    ).alias("inv_mast_uid", "retire", enable_column)

@@ -85,7 +85,7 @@ def settled_usage(erp: Snapshot, run: RunSettings) -> DataFrame:
 
     # With all demand in place, whatever still looks pending only has to enter the ledger.
     pending = find_candidates(erp.with_tables(inv_period_usage=usage), run.location_threshold)
-    return with_ledger_entries(usage, ledger_changes(pending, run))
+    return with_ledger_entries(usage, stage(ledger_changes(pending, run)))
 
 
 def _without_links_of(erp: Snapshot, items: DataFrame) -> Snapshot:
