@@ -21,7 +21,10 @@ def pick_scans(erp: Snapshot) -> DataFrame:
 
 def _newest_scan() -> Column:
     """Aggregate: the newest scan, ties going to the larger quantity. Nulls lose in both fields."""
-    quantity = F.try_divide("rf_qty_picked", "unit_size").try_cast(QUANTITY)
+    # Most units hold one piece, and dividing wide decimals is the costliest step of a scan.
+    quantity = F.when(F.col("unit_size") == 1, F.col("rf_qty_picked")).otherwise(
+        F.try_divide("rf_qty_picked", "unit_size").try_cast(QUANTITY)
+    )
     return F.max(F.struct(F.col("date_created").alias("picked_at"), quantity.alias("qty_picked")))
 
 
@@ -34,6 +37,25 @@ def latest_picks(scans: DataFrame) -> DataFrame:
     return newest.select(*TICKET_LINE, "newest.*")
 
 
+def unconfirmed_picks(erp: Snapshot) -> DataFrame:
+    """(pick_ticket_no, picks): the latest picks of a ticket's lines that are not confirmed yet."""
+    unconfirmed = (
+        erp.narrowed("oe_pick_ticket", ticket_lines=["line_number", "ship_quantity"])
+        .select("pick_ticket_no", F.inline("ticket_lines"))
+        .where(F.col("ship_quantity") == 0)
+    )
+    # Grouping by a struct takes a shuffle of its own, so the join before it stays free to split.
+    latest = (
+        pick_scans(erp)
+        .join(unconfirmed, TICKET_LINE, "left_semi")
+        .groupBy(F.struct(*TICKET_LINE).alias("line"))
+        .agg(_newest_scan()["qty_picked"].alias("qty_picked"))
+    )
+    # These lists are no longer than the ticket's own list of lines.
+    picks = F.collect_list(F.struct("line.line_number", "qty_picked")).alias("picks")
+    return latest.groupBy("line.pick_ticket_no").agg(picks)
+
+
 def pick_discrepancies(erp: Snapshot) -> DataFrame:
     """Confirmed ticket lines that were not scanned, or scanned as another item or quantity."""
     confirmed = erp.oe_pick_ticket.select(

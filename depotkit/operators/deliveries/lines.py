@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotkit.functions.lists import find_entry, group_entries, listing
-from depotkit.operators.bins.picks import TICKET_LINE, latest_picks, pick_scans
+from depotkit.operators.bins.picks import unconfirmed_picks
+from depotkit.plans.joins import join_summary
+from depotkit.plans.staging import stage
 from depotkit.sources import Snapshot
 
 DELIVERY = ["delivery_uid", "delivery_no"]
@@ -14,14 +16,19 @@ STOP = [*DELIVERY, "stop_uid", "delivery_order"]
 def one_delivery(erp: Snapshot, delivery_no: int | None) -> Snapshot:
     """The snapshot narrowed to one delivery, if one is asked for.
 
-    The scanner log is cut down to the delivery's tickets before it is aggregated.
+    Its tickets are staged, so Spark sees how few they are and filters the large tables by them
+    instead of shuffling those.
     """
     if delivery_no is None:
         return erp
     erp = erp.with_tables(delivery=erp.delivery.where(F.col("delivery_no") == delivery_no))
-    tickets = listed_tickets(erp).select(F.col("pick_ticket_no").alias("document_no"))
+    listed = stage(listed_tickets(erp))
+    tickets = stage(erp.oe_pick_ticket.join(listed, "pick_ticket_no", "left_semi"))
+    lines = tickets.select(F.inline("ticket_lines"))
     return erp.with_tables(
-        document_line_bin=erp.document_line_bin.join(tickets, "document_no", "left_semi")
+        oe_pick_ticket=tickets,
+        oe_hdr=erp.oe_hdr.join(tickets, "order_no", "left_semi"),
+        inv_mast=erp.inv_mast.join(lines, "inv_mast_uid", "left_semi"),
     )
 
 
@@ -68,21 +75,18 @@ def delivery_lines(erp: Snapshot) -> DataFrame:
     items = erp.inv_mast.select(
         "inv_mast_uid", "item_id", "item_desc", F.col("net_weight").alias("weight")
     )
-    # Headers are joined while the lines are still nested, which shuffles far fewer rows.
-    lines = (
-        listed_tickets(erp)
-        .join(erp.oe_pick_ticket, "pick_ticket_no")
-        .join(orders, "order_no")
-        .select("*", F.inline("ticket_lines"))
-        .withColumn(
-            "serial_list", find_entry("sold", "oe_line_no", F.col("oe_line_no"))["serial_list"]
-        )
-    )
+    picked = find_entry("picks", "line_number", F.col("line_number"))["qty_picked"]
     quantity = F.when(
-        F.col("ship_quantity") == 0, F.coalesce("qty_picked", "qty_to_pick", "ship_quantity")
+        F.col("ship_quantity") == 0, F.coalesce(picked, "qty_to_pick", "ship_quantity")
     ).otherwise(F.col("ship_quantity"))
+    serials = find_entry("sold", "oe_line_no", F.col("oe_line_no"))["serial_list"]
+    listed = join_summary(listed_tickets(erp), unconfirmed_picks(erp), "pick_ticket_no", "left")
+    # All but the items are joined while the lines are still nested, which shuffles far fewer rows.
     return (
-        lines.join(latest_picks(pick_scans(erp)), TICKET_LINE, "left")
+        join_summary(erp.oe_pick_ticket, listed, "pick_ticket_no")
+        .join(orders, "order_no")
+        .select("*", F.inline("ticket_lines"))
+        .withColumns({"ship_quantity": quantity, "serial_list": serials})
         .join(items, "inv_mast_uid")
         .select(
             *STOP,
@@ -90,7 +94,7 @@ def delivery_lines(erp: Snapshot) -> DataFrame:
             "location_id",
             "order_no",
             "inv_mast_uid",
-            quantity.alias("ship_quantity"),
+            "ship_quantity",
             "line_number",
             "oe_line_no",
             "item_id",

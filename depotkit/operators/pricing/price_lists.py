@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from depotkit.functions.decimals import MONEY, exact_product
 from depotkit.functions.flags import holds
-from depotkit.operators.masters import customers, primary_supplier
+from depotkit.functions.lists import length
+from depotkit.operators.masters import customers, only, primary_supplier
 from depotkit.operators.pricing.costs import due_offers
 from depotkit.operators.pricing.rules import price, rule_timelines, rules_at, with_rule
 from depotkit.plans.joins import tiled_join
@@ -36,32 +37,34 @@ PRICE_LIST_SCHEMA = record(
 )
 
 
-def price_requests(
+def with_request(
     erp: Snapshot,
     customer_ids: Sequence[int] | None = None,
     supplier_id: int | None = None,
     product_group_id: str | None = None,
-) -> DataFrame:
-    """(customer_id, supplier_id, product_group_id) of the lists to make; a null filter means any.
+) -> Snapshot:
+    """The snapshot with one request in place of the stored ones; a filter of None means any.
 
-    Without any argument these are the customers' stored requests.
+    Without any filter the customers' stored requests stay.
     """
-    accounts = customers(erp)
     if customer_ids is None and supplier_id is None and product_group_id is None:
-        return accounts.select("customer_id", F.inline("price_requests"))
-    if customer_ids is not None:
-        accounts = accounts.where(F.col("customer_id").isin(list(customer_ids)))
-    return accounts.select(
-        "customer_id",
-        F.lit(supplier_id).cast("long").alias("supplier_id"),
-        F.lit(product_group_id).cast("string").alias("product_group_id"),
+        return erp
+    request = F.struct(
+        F.lit(supplier_id).cast(ID).alias("supplier_id"),
+        F.lit(product_group_id).cast(TEXT).alias("product_group_id"),
     )
+    asking = erp.address.withColumn("price_requests", F.array(request))
+    if customer_ids is not None:
+        asking = asking.where(F.col("address_id").isin(list(customer_ids)))
+    items = only(erp.inv_mast, product_group_id=product_group_id)
+    if supplier_id is not None:
+        items = items.where(F.array_contains("suppliers.supplier_id", supplier_id))
+    return erp.with_tables(address=asking, inv_mast=items)
 
 
-def _offers_with_rules(
-    erp: Snapshot, requests: DataFrame, offers: DataFrame, priced_at: datetime
-) -> DataFrame:
+def _offers_with_rules(erp: Snapshot, offers: DataFrame, priced_at: datetime) -> DataFrame:
     """Each offer once for every customer who asked for it, beside the winning `rule`."""
+    erp = erp.with_tables(address=erp.address.where(length("price_requests") > 0))
     # A range answers to four filters, which turns "null fits anything" into an equi-join.
     filters = [
         F.struct(supplier.alias("supplier_id"), group.alias("product_group_id"))
@@ -72,7 +75,7 @@ def _offers_with_rules(
     ranges = ranges.select(
         F.struct(*RANGE).alias("range"), F.explode(F.array(*filters)).alias("filter")
     )
-    wishes = requests.select("customer_id", F.struct(*RANGE).alias("filter"))
+    wishes = customers(erp).select("customer_id", F.explode("price_requests").alias("filter"))
     wanted = tiled_join(wishes, ranges, "filter", row_ids=("customer_id", "range")).drop("filter")
     wanted, rules = stage_all(wanted.distinct(), rules_at(erp, priced_at))
 
@@ -84,13 +87,13 @@ def _offers_with_rules(
     return with_rule(listed, rules, "item")
 
 
-def price_lists(erp: Snapshot, requests: DataFrame, priced_at: datetime) -> DataFrame:
+def price_lists(erp: Snapshot, priced_at: datetime) -> DataFrame:
     """The customer's price for every item and supplier that fits one of its requests."""
     offers = erp.narrowed("inv_mast", suppliers=["supplier_id", "unit_cost", "list_price"]).select(
         "inv_mast_uid", "item_id", "item_desc", "product_group_id", F.inline("suppliers")
     )
     return (
-        _offers_with_rules(erp, requests, offers, priced_at)
+        _offers_with_rules(erp, offers, priced_at)
         .select("*", "rule.rule_id", "rule.rule_scope", price().alias("price"))
         .select(PRICE_LIST_SCHEMA.names)
     )
@@ -106,10 +109,9 @@ def export_price_lists(
     """Publish the price lists as CSV, sorted so that each customer's rows stand together."""
 
     def work(draft: Draft) -> None:
-        erp = draft.start.snapshot()
-        requests = price_requests(erp, customer_ids, supplier_id, product_group_id)
+        erp = with_request(draft.start.snapshot(), customer_ids, supplier_id, product_group_id)
         write_sorted_csv(
-            price_lists(erp, requests, priced_at),
+            price_lists(erp, priced_at),
             draft.export_folder(PRICE_LIST_EXPORT),
             order=["customer_id", "inv_mast_uid", "supplier_id"],
         )
@@ -131,7 +133,7 @@ def cost_impact(erp: Snapshot, priced_at: datetime) -> DataFrame:
     changing = due_offers(erp, priced_at).where("differs")
     old, new = F.col("old_price"), F.col("new_price")
     return (
-        _offers_with_rules(erp, price_requests(erp), changing, priced_at)
+        _offers_with_rules(erp, changing, priced_at)
         .select(
             "customer_id",
             "inv_mast_uid",
