@@ -7,7 +7,13 @@ from depotkit.functions.decimals import QUANTITY, or_zero
 from depotkit.functions.flags import is_no
 from depotkit.functions.lists import find_entry, group_entries, length, list_sum, listing
 from depotkit.operators.masters import customer_names, only
-from depotkit.operators.transfers.shipments import LANE, LINE_CONTENT, is_unreceived, lane_shipments
+from depotkit.operators.transfers.shipments import (
+    LANE,
+    LINE_CONTENT,
+    is_open,
+    is_unreceived,
+    lane_shipments,
+)
 from depotkit.sources import Snapshot
 
 TRANSFER_LINE = ["transfer_no", "transfer_line_no"]
@@ -104,10 +110,14 @@ def _claimed_lines(erp: Snapshot) -> DataFrame:
     )
 
 
+def _requested_lines(transfers: DataFrame) -> DataFrame:
+    lines = transfers.select("transfer_no", F.explode("requested_lines.line_no"))
+    return lines.toDF(*TRANSFER_LINE)
+
+
 def order_links(erp: Snapshot) -> DataFrame:
     """The transfer lines that are tied to customer orders, one row per link."""
-    requested = erp.transfer_hdr.select("transfer_no", F.explode("requested_lines.line_no"))
-    return _claimed_lines(erp).join(requested.toDF(*TRANSFER_LINE), TRANSFER_LINE, "left_semi")
+    return _claimed_lines(erp).join(_requested_lines(erp.transfer_hdr), TRANSFER_LINE, "left_semi")
 
 
 def lines_in_transit(erp: Snapshot) -> DataFrame:
@@ -138,11 +148,24 @@ def lines_in_transit(erp: Snapshot) -> DataFrame:
     )
 
 
+def _links_or_blanks(erp: Snapshot) -> DataFrame:
+    """The claimed lines, and a blank row for each line of an open transfer that has no claim.
+
+    Any number of orders may wait on one line. The blanks turn a left join, whose right side Spark
+    cannot split, into an inner one.
+    """
+    links = _claimed_lines(erp)
+    blanks = _requested_lines(erp.transfer_hdr.where(is_open())).join(
+        links.select(TRANSFER_LINE).distinct(), TRANSFER_LINE, "left_anti"
+    )
+    return links.unionByName(blanks, allowMissingColumns=True)
+
+
 def transfer_lines(erp: Snapshot) -> DataFrame:
     """The lines in transit, repeated for each pallet that they are on and each linked order."""
     return (
         lines_in_transit(erp)
-        .join(_claimed_lines(erp), TRANSFER_LINE, "left")
+        .join(_links_or_blanks(erp), TRANSFER_LINE)
         .select("*", _serial_list())
         .select("*", F.inline_outer(_pallets()))
         .select(

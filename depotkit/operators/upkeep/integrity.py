@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -41,8 +41,8 @@ REFERENCES = {
 def reference_check(erp: Snapshot) -> DataFrame:
     """Per referring column: its values, and how many of them are null or match nothing."""
     return reduce(
-        DataFrame.unionByName, [_matched(erp, key, paths) for key, paths in REFERENCES.items()]
-    ).transform(_summary)
+        DataFrame.unionByName, [_checked(erp, key, paths) for key, paths in REFERENCES.items()]
+    )
 
 
 def _values(erp: Snapshot, path: str) -> DataFrame:
@@ -54,35 +54,27 @@ def _values(erp: Snapshot, path: str) -> DataFrame:
     return values
 
 
-def _matched(erp: Snapshot, key: str, paths: list[str]) -> DataFrame:
-    """One row per path and distinct value. Counting first means a hot value is looked up once."""
-    referring = [_values(erp, path).withColumn("reference_name", F.lit(path)) for path in paths]
-    return (
-        reduce(DataFrame.unionByName, referring)
-        .groupBy("reference_name", "value")
-        .count()
-        .join(_values(erp, key).withColumn("found", F.lit(True)), "value", "left")
-        .select(
-            "reference_name",
-            "count",
-            F.col("value").isNull().alias("is_null"),
-            (F.col("value").isNotNull() & F.col("found").isNull()).alias("dangles"),
-        )
-    )
+def _checked(erp: Snapshot, key: str, paths: list[str]) -> DataFrame:
+    """The figures of all columns that refer to one key, from a single shuffle and no join.
 
+    Each distinct value gets one row that counts its uses per column, the key's own among them.
+    Those counts combine map-side, so a hot value costs no more than any other.
+    """
+    columns = [key, *paths]
+    values = [_values(erp, path).withColumn("source", F.lit(n)) for n, path in enumerate(columns)]
+    uses = F.array([F.count_if(F.col("source") == n) for n in range(len(columns))])
+    per_value = reduce(DataFrame.unionByName, values).groupBy("value").agg(uses.alias("uses"))
+    is_null = F.col("value").isNull()
+    dangles = ~is_null & (F.col("uses")[0] == 0)
 
-def _summary(matched: DataFrame) -> DataFrame:
-    names = [path for paths in REFERENCES.values() for path in paths]
-    # Blank rows make sure that a reference with nothing to count is still reported.
-    blanks = matched.sparkSession.tvf.explode(F.lit(names)).toDF("reference_name")
-    count = F.col("count")
-    return (
-        matched.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("reference_name")
-        .agg(
+    def figures(path: str) -> Column:
+        count = F.col("uses")[columns.index(path)]
+        return F.struct(
+            F.lit(path).alias("reference_name"),
             or_zero(F.sum(count)).alias("value_count"),
-            or_zero(F.sum(F.when(F.col("is_null"), count))).alias("null_count"),
-            or_zero(F.sum(F.when(F.col("dangles"), count))).alias("dangling_count"),
-            F.count_if("dangles").alias("dangling_keys"),
+            or_zero(F.sum(F.when(is_null, count))).alias("null_count"),
+            or_zero(F.sum(F.when(dangles, count))).alias("dangling_count"),
+            F.count_if(dangles & (count > 0)).alias("dangling_keys"),
         )
-    )
+
+    return per_value.agg(F.array(*map(figures, paths)).alias("rows")).select(F.inline("rows"))

@@ -27,14 +27,28 @@ def track_first_printers(run: StreamRun) -> DataFrame:
     return LIVE_AUDIT.rows(run.publish(LIVE_AUDIT.name, audit, LIVE_AUDIT.upsert))
 
 
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a stream, each in the micro-batch that first brings it.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregate combines them
+    before the shuffle. In a stream the current time is the batch's own, on a replay too.
+    """
+    return (
+        rows.withColumn("batch", F.current_timestamp())
+        .groupBy(rows.columns)
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def track_print_batches(run: StreamRun, gap: timedelta = BATCH_GAP) -> DataFrame:
     """Keep each user's print batches current. A late print can join two batches into one."""
-    prints = (
+    prints = _first_deliveries(
         run.arriving("invoice_changes")
         .invoice_changes.where(F.col("printed_date") == F.col("changed_at"))
         .select("change_id", F.col("changed_by").alias("printed_by"), "changed_at")
         .where(F.col("printed_by").isNotNull())
-        .dropDuplicates(["change_id"])
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
