@@ -1,20 +1,23 @@
-"""Where stock that a count found missing could have gone."""
+"""Where stock that a count found missing could have gone.
+
+Stock is always in a place: a bin, or a move between its two legs. A leg leads from one place to the
+next, so a move with many legs out and many in never yields their product.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotkit.functions.flags import all_present
+from depotkit.functions.flags import all_present, holds
 from depotkit.functions.times import epoch_seconds
 from depotkit.operators.bins.activity import BIN, move_legs
-from depotkit.plans.joins import join_summary
+from depotkit.plans.ordered import with_position
 from depotkit.plans.staging import stage, stage_measured
 from depotkit.sources import Snapshot
 
 STOCK = ["inv_mast_uid", "location_id"]
-MOVE = [*STOCK, "document_no", "line_no"]
 
-# A shortage with more legs than this is too large to be swept within one row.
-MAX_SWEPT_LEGS = 2_000
+# A shortage's legs are cut into stretches of this many, each swept within one row.
+MAX_SWEPT_LEGS = 1_000
 IN_BIN = "bin "
 
 
@@ -22,18 +25,25 @@ def bin_loss_trace(erp: Snapshot, max_swept_legs: int = MAX_SWEPT_LEGS) -> DataF
     """The bins that moves could have carried each shortage to, with the earliest arrival.
 
     A route starts in the bin that was short, after that bin's previous count, and each move leaves
-    no earlier than the one before it arrived. One sweep through time finds the routes of most
-    shortages. Joins then extend all routes a move at a time until no arrival improves, which
-    completes those of busy items and those that pass several bins in the same instant.
+    no earlier than the one before it arrived. A pass sweeps all stretches side by side and carries
+    each route to the end of its stretch. Passes repeat until no arrival improves.
     """
     shortages = stage(latest_shortages(erp))
     legs = stage(_legs_since_last_count(erp, shortages))
-    reached = _swept(shortages, legs, max_swept_legs).withColumn("improved", F.lit(True))
+    # The short bin is reached at a null time, which sorts before every arrival.
+    reached = shortages.select(
+        *STOCK,
+        _in_bin("short_bin").alias("place"),
+        F.lit(None).cast("timestamp_ntz").alias("reached_at"),
+        F.lit(True).alias("improved"),
+    )
     improved = True
     while improved:
-        reached, improved = stage_measured(_one_move_on(reached, legs), F.count_if("improved"))
+        arrivals = _swept(legs, reached.where("improved"), max_swept_legs)
+        reached, improved = stage_measured(_earliest(reached, arrivals), F.count_if("improved"))
     return (
-        reached.where(F.col("reached_at").isNotNull())
+        reached.where(F.col("reached_at").isNotNull() & F.col("place").startswith(IN_BIN))
+        .withColumn("bin_id", F.substr("place", F.lit(len(IN_BIN) + 1)))
         .join(shortages, STOCK)
         .select(*BIN, "short_bin", "short_at", "reached_at")
     )
@@ -67,84 +77,61 @@ def latest_shortages(erp: Snapshot) -> DataFrame:
     )
 
 
+def _in_bin(bin_column: str) -> Column:
+    return F.concat(F.lit(IN_BIN), bin_column)
+
+
 def _legs_since_last_count(erp: Snapshot, shortages: DataFrame) -> DataFrame:
-    scanned_at = F.col("date_created")
-    return (
+    """Each shortage's legs, from a `source` to a `target` place, numbered in time order."""
+    scanned_at, leaves = F.col("date_created"), F.col("quantity") < 0
+    in_bin, on_move = _in_bin("bin_id"), F.concat_ws("/", "document_no", "line_no")
+    legs = (
         move_legs(erp)
         .where(F.col("bin_id").isNotNull())
         .join(shortages, STOCK)
         .where(F.col("counted_at").isNull() | (scanned_at > F.col("counted_at")))
         .where(scanned_at <= F.col("short_at"))
-        .select(*MOVE, "bin_id", scanned_at.alias("at"), (F.col("quantity") < 0).alias("leaves"))
-    )
-
-
-def _swept(shortages: DataFrame, legs: DataFrame, max_legs: int) -> DataFrame:
-    """Every short bin, and the bins reached by taking a small shortage's legs in time order.
-
-    Stock is in a place: a bin, or a move between its two legs. The short bin is reached at a null
-    time, which sorts before every arrival.
-    """
-    in_bin = F.concat(F.lit(IN_BIN), "bin_id")
-    on_move = F.concat_ws("/", "document_no", "line_no")
-    leg = F.struct(
-        "at",
-        "document_no",
-        "line_no",
-        (~F.col("leaves")).alias("arrives"),
-        F.when(F.col("leaves"), in_bin).otherwise(on_move).alias("source"),
-        F.when(F.col("leaves"), on_move).otherwise(in_bin).alias("target"),
+        .select(
+            *STOCK,
+            scanned_at.alias("at"),
+            F.struct("document_no", "line_no", (~leaves).alias("arrives")).alias("leg"),
+            F.when(leaves, in_bin).otherwise(on_move).alias("source"),
+            F.when(leaves, on_move).otherwise(in_bin).alias("target"),
+        )
+        .distinct()
     )
-    small = legs.groupBy(STOCK).count().where(F.col("count") <= max_legs)
-    # Grouping by a struct takes a shuffle of its own, so the join before it stays free to split.
-    timelines = (
-        join_summary(legs, small, STOCK, "left_semi")
-        .groupBy(F.struct(*STOCK).alias("stock"))
-        .agg(F.sort_array(F.collect_list(leg)).alias("legs"))
-        .select("stock.*", "legs")
+    return with_position(legs, STOCK, ["at", "leg", "source", "target"], "position").drop("leg")
+
+
+def _swept(legs: DataFrame, starts: DataFrame, max_legs: int) -> DataFrame:
+    """(place, reached_at) of where routes from the `starts` lead, within one stretch of legs."""
+    in_time = F.col("reached_at").isNull() | (F.col("at") >= F.col("reached_at"))
+    leg = F.struct("position", "at", "source", "target", "from_start")
+    stretches = (
+        legs.join(starts.withColumnRenamed("place", "source"), [*STOCK, "source"], "left")
+        .withColumn("from_start", holds(F.col("improved") & in_time))
+        .groupBy(*STOCK, F.ceil(F.col("position") / max_legs))
+        .agg(F.sort_array(F.collect_list(leg)).alias("legs"), F.max("from_start").alias("entered"))
+        .where("entered")
     )
 
     def take(visits: Column, leg: Column) -> Column:
-        places, target = visits["place"], leg["target"]
-        leads_on = F.array_contains(places, leg["source"]) & ~F.array_contains(places, target)
-        return F.when(leads_on, F.concat(visits, _visit(target, leg["at"]))).otherwise(visits)
-
-    start = _visit(F.concat(F.lit(IN_BIN), "short_bin"), F.lit(None).cast("timestamp_ntz"))
-    return (
-        shortages.join(timelines, STOCK, "left")
-        .select(*STOCK, F.inline(F.coalesce(F.aggregate("legs", start, take), start)))
-        .where(F.col("place").startswith(IN_BIN))
-        .select(*STOCK, F.substr("place", F.lit(len(IN_BIN) + 1)).alias("bin_id"), "reached_at")
-    )
-
+        places = visits["place"]
+        is_caught = leg["from_start"] | F.array_contains(places, leg["source"])
+        leads_on = is_caught & ~F.array_contains(places, leg["target"])
+        visit = F.struct(leg["target"].alias("place"), leg["at"].alias("reached_at"))
+        return F.when(leads_on, F.concat(visits, F.array(visit))).otherwise(visits)
 
-def _visit(place: Column, time: Column) -> Column:
-    return F.array(F.struct(place.alias("place"), time.alias("reached_at")))
+    no_visits = F.array().cast("array<struct<place: string, reached_at: timestamp_ntz>>")
+    return stretches.select(*STOCK, F.inline(F.aggregate("legs", no_visits, take)))
 
 
-def _one_move_on(reached: DataFrame, legs: DataFrame) -> DataFrame:
-    """Follow one more move.
-
-    A move's outgoing legs are reduced to the earliest that a route can catch before they meet its
-    incoming legs, so a move with many of both never yields their product.
-    """
-    caught = (
-        legs.where("leaves")
-        .join(reached.where("improved"), BIN)
-        .where(F.col("reached_at").isNull() | (F.col("at") >= F.col("reached_at")))
-        .groupBy(MOVE)
-        .agg(F.min("at").alias("left_at"))
-    )
-    arrivals = (
-        legs.where(~F.col("leaves"))
-        .join(caught, MOVE)
-        .where(F.col("at") >= F.col("left_at"))
-        .select(*BIN, F.col("at").alias("reached_at"), F.lit(True).alias("improved"))
-    )
+def _earliest(reached: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The earliest time for each place, marked `improved` where one of the arrivals brought it."""
     return (
         reached.withColumn("improved", F.lit(False))
-        .unionByName(arrivals)
-        .groupBy(BIN)
+        .unionByName(arrivals.withColumn("improved", F.lit(True)))
+        .groupBy(*STOCK, "place")
         .agg(F.min(F.struct("reached_at", "improved")).alias("earliest"))
-        .select(*BIN, "earliest.*")
+        .select(*STOCK, "place", "earliest.*")
     )
