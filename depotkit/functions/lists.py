@@ -45,11 +45,42 @@ def names_that_hold(**conditions: Column) -> Column:
 
 
 def find_entry(entries: str, field: str, value: Column) -> Column:
-    """The first entry of a list column whose `field` equals `value`; null if there is none."""
+    """The first entry of a short list column whose `field` equals `value`; null if none does."""
     position = F.array_position(F.col(entries)[field], value)
     return F.get(entries, (position - 1).cast("int"))
 
 
+def with_match(
+    entries: Column | str, others: Column | str, on: tuple[str, str], name: str
+) -> Column:
+    """A left join within a row: each entry gets the one of `others` that it names, as field `name`.
+
+    `on` gives the entries' field and the others' key, which must be their leading field. They are
+    sorted once and searched by halving, so a very long document does not cost its length squared.
+    """
+    reference, key = on
+    return _with_value(
+        F.sort_array(F.filter(others, lambda other: other[key].isNotNull())),
+        lambda ordered: F.transform(
+            entries, lambda entry: entry.withField(name, _search(ordered, key, entry[reference]))
+        ),
+    )
+
+
+def _search(ordered: Column, key: str, value: Column) -> Column:
+    """Count the entries with a lower key one bit at a time, then look at the entry after them."""
+
+    def try_bit(lower: Column, bit: Column) -> Column:
+        more = lower + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, more - 1)[key] < value, more).otherwise(lower)
+
+    def next_entry(lower: Column) -> Column:
+        return F.when(F.get(ordered, lower)[key] == value, F.get(ordered, lower))
+
+    bits = F.sequence(F.length(F.bin(F.array_size(ordered))) - 1, F.lit(0))
+    return F.aggregate(bits, F.lit(0), try_bit, next_entry)
+
+
 def group_entries(entries: Column, key: Callable[[Column], Column]) -> Column:
     """Sort a list of structs and cut it into one list per key; null keys form one group.
 

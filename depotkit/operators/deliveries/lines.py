@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotkit.functions.lists import find_entry, group_entries, listing
+from depotkit.functions.lists import group_entries, listing, with_match
 from depotkit.operators.bins.picks import unconfirmed_picks
 from depotkit.plans.joins import join_summary
 from depotkit.plans.staging import stage
@@ -75,18 +75,18 @@ def delivery_lines(erp: Snapshot) -> DataFrame:
     items = erp.inv_mast.select(
         "inv_mast_uid", "item_id", "item_desc", F.col("net_weight").alias("weight")
     )
-    picked = find_entry("picks", "line_number", F.col("line_number"))["qty_picked"]
+    lines = with_match("ticket_lines", "picks", on=("line_number", "line_number"), name="pick")
+    lines = with_match(lines, "sold", on=("oe_line_no", "oe_line_no"), name="serials")
     quantity = F.when(
-        F.col("ship_quantity") == 0, F.coalesce(picked, "qty_to_pick", "ship_quantity")
+        F.col("ship_quantity") == 0, F.coalesce("pick.qty_picked", "qty_to_pick", "ship_quantity")
     ).otherwise(F.col("ship_quantity"))
-    serials = find_entry("sold", "oe_line_no", F.col("oe_line_no"))["serial_list"]
     listed = join_summary(listed_tickets(erp), unconfirmed_picks(erp), "pick_ticket_no", "left")
     # All but the items are joined while the lines are still nested, which shuffles far fewer rows.
     return (
         join_summary(erp.oe_pick_ticket, listed, "pick_ticket_no")
         .join(orders, "order_no")
-        .select("*", F.inline("ticket_lines"))
-        .withColumns({"ship_quantity": quantity, "serial_list": serials})
+        .select("*", F.inline(lines))
+        .withColumns({"ship_quantity": quantity, "serial_list": F.col("serials.serial_list")})
         .join(items, "inv_mast_uid")
         .select(
             *STOP,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotkit.functions.flags import holds
-from depotkit.functions.lists import find_entry
+from depotkit.functions.lists import length, with_match
 from depotkit.functions.names import non_blank
 from depotkit.plans.ordered import with_position
 from depotkit.sources import Snapshot
@@ -22,9 +22,11 @@ def _normalised(serial: Column) -> Column:
 
 def serial_events(erp: Snapshot) -> DataFrame:
     """One row per mention of a serial number on a document; repeated mentions are kept."""
+    serials = with_match("serials", "order_lines", on=("line_no", "line_no"), name="line")
     on_orders = (
         erp.narrowed("oe_hdr", order_lines=["line_no", "inv_mast_uid"])
-        .select("*", F.inline("serials"))
+        .where(length("serials") > 0)
+        .select("*", F.inline(serials))
         .where(F.col("document_type").isin(SOLD, RETURNED))
         .select(
             "serial_number",
@@ -32,9 +34,7 @@ def serial_events(erp: Snapshot) -> DataFrame:
             F.col("order_date").alias("event_at"),
             F.col("order_no").alias("document_no"),
             "line_no",
-            find_entry("order_lines", "line_no", F.col("line_no"))["inv_mast_uid"].alias(
-                "inv_mast_uid"
-            ),
+            "line.inv_mast_uid",
             "customer_id",
         )
     )

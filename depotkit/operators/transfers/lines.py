@@ -4,16 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotkit.functions.decimals import QUANTITY, or_zero
-from depotkit.functions.flags import is_no
-from depotkit.functions.lists import find_entry, group_entries, length, list_sum, listing
+from depotkit.functions.flags import all_present, is_no
+from depotkit.functions.lists import group_entries, length, list_sum, listing, with_match
 from depotkit.operators.masters import customer_names, only
-from depotkit.operators.transfers.shipments import (
-    LANE,
-    LINE_CONTENT,
-    is_open,
-    is_unreceived,
-    lane_shipments,
-)
+from depotkit.operators.transfers.shipments import LANE, is_open, lines_of
 from depotkit.sources import Snapshot
 
 TRANSFER_LINE = ["transfer_no", "transfer_line_no"]
@@ -125,7 +119,10 @@ def lines_in_transit(erp: Snapshot) -> DataFrame:
 
     `inv_mast_uid` is the item that was shipped; its labels and weight are the requested item's.
     """
-    requested = find_entry("requested_lines", "line_no", F.col("transfer_line_no"))
+    awaited = F.filter("shipments", lambda shipment: shipment["shipment_recpt_date"].isNull())
+    lines = with_match(
+        lines_of(awaited), "requested_lines", on=("transfer_line_no", "line_no"), name="requested"
+    )
     stocked = erp.inv_loc.select("inv_mast_uid", "location_id", "product_group_id").toDF(
         "requested_uid", "to_location_id", "product_group_id"
     )
@@ -133,16 +130,11 @@ def lines_in_transit(erp: Snapshot) -> DataFrame:
         F.col("inv_mast_uid").alias("requested_uid"), "item_id", "item_desc", "weight"
     )
     return (
-        lane_shipments(erp, "ts_line_no", "transfer_line_no", *LINE_CONTENT, "pallet_lines")
-        .where(is_unreceived())
-        .select("*", F.inline("shipment_lines"))
-        .withColumns(
-            {
-                "requested_uid": requested["inv_mast_uid"],
-                "qty_to_transfer": requested["qty_to_transfer"],
-            }
-        )
-        .drop("requested_lines", "shipment_lines")
+        erp.transfer_hdr.where(is_open() & all_present(*LANE))
+        .select("*", F.inline(lines))
+        .select("*", "shipment.*", "requested.qty_to_transfer")
+        .withColumn("requested_uid", F.col("requested.inv_mast_uid"))
+        .drop("requested_lines", "shipments", "shipment", "requested")
         .join(stocked, ["requested_uid", "to_location_id"])
         .join(items, "requested_uid")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotkit.functions.flags import all_present, is_no
-from depotkit.functions.lists import list_sum
+from depotkit.functions.lists import list_sum, or_empty
 from depotkit.functions.times import hours_between
 from depotkit.sources import Snapshot
 
@@ -38,6 +38,17 @@ def lane_shipments(erp: Snapshot, *line_fields: str) -> DataFrame:
     return shipments(erp, *line_fields).where(all_present(*LANE))
 
 
+def lines_of(shipments: Column | str) -> Column:
+    """The lines of a transfer row's shipments as one list, each with its `shipment`'s header."""
+
+    def with_header(shipment: Column) -> Column:
+        header = shipment.dropFields("shipment_lines")
+        lines = or_empty(shipment["shipment_lines"])
+        return F.transform(lines, lambda line: line.withField("shipment", header))
+
+    return F.flatten(F.transform(shipments, with_header))
+
+
 def shipped_quantity() -> Column:
     """The quantity on all lines of a shipment row."""
     return list_sum("shipment_lines.sku_qty_shipped")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from depotkit.functions.decimals import TOTAL, or_zero, total
 from depotkit.functions.flags import all_present
-from depotkit.functions.lists import find_entry, group_entries, length, list_sum, or_empty
+from depotkit.functions.lists import group_entries, length, list_sum, with_match
 from depotkit.functions.times import day_of, days_until, moment
 from depotkit.operators.transfers.shipments import (
     LANE,
     is_open,
     is_unreceived,
     lane_shipments,
+    lines_of,
     shipped_quantity,
     transit_hours,
 )
@@ -30,21 +31,22 @@ QUANTILE_ACCURACY = 10_000
 
 
 def transfer_progress(erp: Snapshot) -> DataFrame:
-    """Every transfer with its quantities, lines to pick and status, all from its own row."""
+    """Every transfer with its quantities, lines to pick and status, all from its own row.
+
+    Each of its `requested_lines` gains `shipped`: the quantity sent and its `expected_arrival`.
+    """
     transfers = erp.narrowed("transfer_hdr", shipment_lines=["transfer_line_no", "sku_qty_shipped"])
-    shipment_lines = F.flatten(F.transform("shipments.shipment_lines", or_empty))
-    quantities = F.transform(
-        shipment_lines,
-        lambda line: F.struct(
-            line["transfer_line_no"].alias("line_no"), line["sku_qty_shipped"].alias("quantity")
-        ),
-    )
     shipped_per_line = F.transform(
-        group_entries(quantities, lambda line: line["line_no"]),
+        group_entries(F.transform(lines_of("shipments"), _sent), lambda line: line["line_no"]),
         lambda lines: F.struct(
-            lines[0]["line_no"].alias("line_no"), list_sum(lines["quantity"]).alias("quantity")
+            lines[0]["line_no"].alias("line_no"),
+            list_sum(lines["quantity"]).alias("quantity"),
+            F.array_max(lines["expected_arrival"]).alias("expected_arrival"),
         ),
     )
+    requested = with_match(
+        "requested_lines", "shipped_per_line", on=("line_no", "line_no"), name="shipped"
+    )
     status = (
         F.when(~is_open(), "CLOSED")
         .when(F.col("printed_date").isNull(), "NOT_PRINTED")
@@ -54,6 +56,7 @@ def transfer_progress(erp: Snapshot) -> DataFrame:
     )
     return (
         transfers.withColumn("shipped_per_line", shipped_per_line)
+        .withColumn("requested_lines", requested)
         .withColumns(
             {
                 "qty_requested": list_sum("requested_lines.qty_to_transfer").cast(TOTAL),
@@ -67,9 +70,18 @@ def transfer_progress(erp: Snapshot) -> DataFrame:
     )
 
 
+def _sent(line: Column) -> Column:
+    shipment = line["shipment"]
+    arrival = F.when(shipment["shipment_recpt_date"].isNull(), shipment["planned_recpt_date"])
+    return F.struct(
+        line["transfer_line_no"].alias("line_no"),
+        line["sku_qty_shipped"].alias("quantity"),
+        arrival.alias("expected_arrival"),
+    )
+
+
 def _is_short(requested: Column) -> Column:
-    shipped = find_entry("shipped_per_line", "line_no", requested["line_no"])["quantity"]
-    return or_zero(requested["qty_to_transfer"]) > or_zero(shipped)
+    return or_zero(requested["qty_to_transfer"]) > or_zero(requested["shipped"]["quantity"])
 
 
 def open_transfer_status(erp: Snapshot) -> DataFrame:

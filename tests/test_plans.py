@@ -166,6 +166,16 @@ def test_edit_distance_pairs_are_complete(spark, max_edits, crowded_above):
         assert {pair for pair in expected if few & set(pair)} <= set(found) <= set(expected)
 
 
+def test_edit_distance_pairs_in_a_large_scope_of_varied_texts_are_complete(spark):
+    words = _misspelt_words("abcdefghijklmnopqrstuvwxyz0189é𝔸", [2, 4, 7, 12, 20, 300] * 8)
+    texts = spark.createDataFrame([("one", word) for word in words], ["scope", "text"])
+    expected = texts.join(texts.toDF("scope", "other"), "scope").where(
+        (F.col("text") < F.col("other")) & (F.levenshtein("text", "other") <= 2)
+    )
+    found = similarity.edit_distance_pairs(texts, 2, crowded_above=len(words) - 1)
+    assert values(found) == values(expected)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(9, 10), Fraction(2, 5)])
 def test_trigram_pairs_are_complete(spark, threshold):
     long_word = _misspelt_words("abcdefghijklmnop", [160])[0]
