@@ -39,6 +39,22 @@ def tiled_join(
     sides = left.select(on, F.lit(0).alias("side")).union(right.select(on, F.lit(1)))
     bands = [F.ceil(F.count_if(F.col("side") == side) / rows_per_tile) for side in (0, 1)]
     sizes = sides.groupBy(on).agg(F.array(*bands).alias("_bands"))
+    return _join_in_tiles(left, right, on, row_ids, sizes)
+
+
+def tiled_self_join(
+    rows: DataFrame, on: str, row_id: str, rows_per_tile: int = ROWS_PER_TILE
+) -> DataFrame:
+    """A `tiled_join` of rows to themselves, as `a` and `b`."""
+    bands = F.ceil(F.count("*") / rows_per_tile)
+    sizes = rows.groupBy(on).agg(F.array(bands, bands).alias("_bands"))
+    return _join_in_tiles(rows.alias("a"), rows.alias("b"), on, (row_id, row_id), sizes)
+
+
+def _join_in_tiles(
+    left: DataFrame, right: DataFrame, on: str, row_ids: tuple[str, str], sizes: DataFrame
+) -> DataFrame:
+    """`sizes` holds each key's number of left and right `_bands`."""
     split_keys, split_count = stage_counted(sizes.where(F.array_max("_bands") > 1))
     if not split_count:
         return _spread_join(left, right, [on])

@@ -177,7 +177,8 @@ def test_edit_distance_pairs_in_a_large_scope_of_varied_texts_are_complete(spark
 
 
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(9, 10), Fraction(2, 5)])
-def test_trigram_pairs_are_complete(spark, threshold):
+@pytest.mark.parametrize("rows_per_tile", [3, 1_000])
+def test_trigram_pairs_are_complete(spark, threshold, rows_per_tile):
     long_word = _misspelt_words("abcdefghijklmnop", [160])[0]
     words = _misspelt_words("abcdé𝔸", [3, 4, 4, 6, 12, 20, 30])
     words = sorted({*words, "aaa", "aaaa", *[long_word[:end] for end in range(9, 160, 3)]})
@@ -188,4 +189,4 @@ def test_trigram_pairs_are_complete(spark, threshold):
         if grams[a] and len(grams[a] & grams[b]) >= threshold * len(grams[a] | grams[b])
     ]
     texts = spark.createDataFrame([(word,) for word in words], ["text"])
-    assert_same_rows(similarity.trigram_pairs(texts, threshold).collect(), expected)
+    assert_same_rows(similarity.trigram_pairs(texts, threshold, rows_per_tile).collect(), expected)
