@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -38,10 +38,7 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     # Columns are matched by name. The first file sets their order, and the reader holds all other
     # files to the same header.
-    reader = csv_reader(spark).option("mode", "PERMISSIVE")
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line and first_line.value.endswith("\r"):
-        reader = reader.option("lineSep", "\r\n")
+    reader = _reader_for(spark, path)
     header = reader.csv(path).columns
     if missing := [column for column in schema.names if column not in header]:
         raise SchemaMismatch(f"the header of {path} lacks {', '.join(missing)}")
@@ -52,6 +49,22 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.schema(StructType([*fields, unparsed])).csv(path).select(*schema.names, _UNPARSED)
 
 
+def _reader_for(spark: SparkSession, path: str) -> DataFrameReader:
+    """A CSV reader for the files' line endings, which cuts large files up wherever that is safe.
+
+    A file whose values hold line breaks has to be read from its start. Such a value leaves a quote
+    open at the end of a line.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    first_line = lines.first()
+    unfinished = lines.where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
+    return csv_reader(spark).options(
+        mode="PERMISSIVE",
+        lineSep="\r\n" if first_line and first_line.value.endswith("\r") else "\n",
+        multiLine=not unfinished.isEmpty(),
+    )
+
+
 def load_extracts(store: TableStore, folder: str, tables: Iterable[str] = SCHEMAS) -> Version:
     """Publish the extracts as one snapshot, with the rows set aside and a count of each outcome.
 

@@ -15,7 +15,7 @@ from depotkit.operators.upkeep.maintenance import MAINTAINED_TABLES, maintain_da
 from depotkit.plans.staging import stage, stage_all
 from depotkit.sources import Snapshot, TableStore, open_snapshot
 from depotkit.sources.database import Database, StaleRows, pull_snapshot, quoted, write_back
-from depotkit.sources.extracts import QUARANTINE, load_extracts, write_extracts
+from depotkit.sources.extracts import QUARANTINE, load_extracts, read_extract, write_extracts
 from depotkit.sources.files import scratch_folder
 from depotkit.sources.relational import Relation
 from depotkit.sources.schemas import SCHEMAS, SchemaMismatch
@@ -99,6 +99,19 @@ def test_extracts_load_back_with_every_value_intact(spark, awkward, tmp_path, st
         assert read == repeated + quarantined + loaded
 
 
+@pytest.mark.parametrize("line_break", ["", "\n"])
+def test_a_large_csv_file_is_cut_up_unless_a_value_spans_lines(spark, tables, tmp_path, line_break):
+    users = [None, "", " a,b ", '"', "#", "\\", "cr\r", "𝔸", f'say "x"{line_break}']
+    changes = [{"change_id": n, "changed_by": users[n % len(users)]} for n in range(500)]
+    source = open_snapshot(spark, tables(invoice_changes=changes))
+    write_extracts(source, str(tmp_path), ["invoice_changes"])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    rows = read_extract(session, str(tmp_path), "invoice_changes")
+    assert (rows.rdd.getNumPartitions() == 1) == bool(line_break)
+    assert_same_rows([row[:-1] for row in rows.collect()], source.invoice_changes.collect())
+
+
 def write_extract(folder, table, *lines, name="rows", line_end="\n"):
     path = Path(folder, table, name)
     path.parent.mkdir(exist_ok=True)
