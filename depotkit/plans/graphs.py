@@ -14,9 +14,10 @@ from depotkit.plans.joins import join_summary
 from depotkit.plans.parallel import concurrently
 from depotkit.plans.staging import stage, stage_counted, stage_measured
 
-# Strides stop doubling once they outnumber the edges by this factor. Only strongly branching
-# graphs get there, and those are crossed in a few short strides anyway.
-MAX_STRIDE_GROWTH = 4
+# A node is a hub if more than this many strides enter it and more than this many leave it.
+MAX_FAN = 4
+# So few strides cannot multiply to more than a few million, and are not checked for hubs.
+FEW_STRIDES = 4_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,14 +69,14 @@ def distances_to_sinks(edges: DataFrame) -> DataFrame:
 
     A sink has no outgoing edge, and is 0 hops from itself.
     """
-    edges, edge_count = stage_counted(edges)
+    edges = stage(edges)
     sinks = (
         edges.select(F.col("dst").alias("node"))
         .distinct()
         .join(edges.select(F.col("src").alias("node")), "node", "left_anti")
     )
     seeds = sinks.withColumns({"sink": F.col("node"), "label": F.lit(0)})
-    nearest, _ = _smallest_labels(edges, edge_count, seeds, per=["sink"])
+    nearest, _ = _smallest_labels(edges, seeds, per=["sink"])
     return nearest.select("node", "sink", "hops")
 
 
@@ -89,32 +90,32 @@ def edges_on_cycles(edges: DataFrame) -> DataFrame:
     long row of components at random places rather than one at a time.
     """
     found = []
-    remaining, edge_count = stage_counted(edges.select("src", "dst"))
+    remaining = stage(edges.select("src", "dst"))
     while True:
-        labels = _labels_both_ways(remaining, edge_count)
+        labels = _labels_both_ways(remaining)
         inside = remaining.join(labels.toDF("src", "labels"), "src").join(
             labels.toDF("dst", "labels"), ["dst", "labels"]
         )
         is_closed = F.col("labels.ahead") == F.col("labels.behind")
-        inside, edge_count = stage_measured(inside, F.count_if(~is_closed))
+        inside, undecided = stage_measured(inside, F.count_if(~is_closed))
         found.append(
             inside.where(is_closed).select(
                 "src", "dst", F.col("labels.ahead.node").alias("component")
             )
         )
-        if not edge_count:
+        if not undecided:
             return reduce(DataFrame.unionByName, found)
         remaining = inside.where(~is_closed).select("src", "dst")
 
 
-def _labels_both_ways(edges: DataFrame, edge_count: int) -> DataFrame:
+def _labels_both_ways(edges: DataFrame) -> DataFrame:
     """(node, labels): the smallest label ahead of and behind each node that may be on a cycle."""
     both_ways = edges.withColumn("forward", F.lit(True)).union(
         edges.select("dst", "src", F.lit(False))
     )
     seeds = both_ways.select("forward", F.col("src").alias("node")).distinct()
     seeds = seeds.withColumn("label", F.struct(F.xxhash64("node").alias("rank"), "node"))
-    smallest, strides = _smallest_labels(both_ways, 2 * edge_count, seeds, layer=["forward"])
+    smallest, strides = _smallest_labels(both_ways, seeds, layer=["forward"])
     # A node on a cycle starts walks of every length, so one without a stride is ruled out.
     walkers = strides.select("forward", F.col("src").alias("node"))
     return stage(
@@ -130,49 +131,60 @@ def _labels_both_ways(edges: DataFrame, edge_count: int) -> DataFrame:
 
 
 def _smallest_labels(
-    edges: DataFrame,
-    edge_count: int,
-    seeds: DataFrame,
-    per: Sequence[str] = (),
-    layer: Sequence[str] = (),
+    edges: DataFrame, seeds: DataFrame, per: Sequence[str] = (), layer: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """The smallest seed label that each node reaches, with its distance, by pointer doubling.
 
     Seeds are (node, label) plus the `per` columns, for each value of which a separate answer is
     kept. `layer` columns, on edges and seeds, tell apart graphs that are solved side by side.
-    Also returns the last strides: the pairs of nodes joined by a walk of one fixed length.
+    A node's strides lead to the nodes beyond which a better label may still lie. The last strides
+    are returned too.
     """
+    node = [*layer, *per, "node"]
     best = seeds.withColumn("hops", F.lit(0).cast("long"))
-    strides, stride_count, stride_length, horizon = edges, edge_count, 1, 0
-    while True:
+    strides, stride_count = edges.withColumn("length", F.lit(1).cast("long")), edges.count()
+    improved = True
+    while improved and stride_count:
         further = (
-            strides.join(best.withColumnRenamed("node", "dst"), [*layer, "dst"])
-            .select(*layer, *per, F.col("src").alias("node"), "label", "hops")
-            .withColumn("hops", F.col("hops") + stride_length)
+            strides.withColumnRenamed("src", "node")
+            .join(best.withColumnRenamed("node", "dst"), [*layer, "dst"])
+            .select(*node, "label", (F.col("hops") + F.col("length")).alias("hops"))
         )
-        improved = (
-            best.unionByName(further)
-            .groupBy(*layer, *per, "node")
-            .agg(F.min(F.struct("label", "hops")).alias("best"))
-            .select(*layer, *per, "node", "best.*")
+        merged = (
+            best.withColumn("improved", F.lit(False))
+            .unionByName(further.withColumn("improved", F.lit(True)))
+            .groupBy(node)
+            .agg(F.min(F.struct("label", "hops", "improved")).alias("best"))
+            .select(*node, "best.*")
         )
-        horizon += stride_length
-        improve = partial(stage_measured, improved, F.max("hops"))
-        if stride_count <= MAX_STRIDE_GROWTH * edge_count:
-            double = partial(stage_counted, _doubled(strides, layer))
-            (best, farthest), (strides, stride_count) = concurrently(
-                edges.sparkSession, [improve, double]
-            )
-            stride_length *= 2
-        else:
-            best, farthest = improve()
-        # A better label beyond the horizon would have a node on its way at exactly the horizon.
-        if not stride_count or (farthest or 0) < horizon:
-            return best, strides
+        (best, improved), (strides, stride_count) = concurrently(
+            edges.sparkSession,
+            [
+                partial(stage_measured, merged, F.count_if("improved")),
+                partial(stage_counted, _doubled(strides, stride_count, layer)),
+            ],
+        )
+    return best, strides
+
 
+def _doubled(strides: DataFrame, stride_count: int, layer: Sequence[str]) -> DataFrame:
+    """Two strides in a row as one.
 
-def _doubled(strides: DataFrame, layer: Sequence[str]) -> DataFrame:
-    """Two strides in a row as one."""
+    A stride that ends at a hub stays there, or every way in would be paired with every way out.
+    """
+    via = [*layer, "via"]
     first = strides.withColumnRenamed("dst", "via")
-    second = strides.withColumnRenamed("src", "via")
-    return first.join(second, [*layer, "via"]).select("src", "dst", *layer).distinct()
+    second = strides.withColumnsRenamed({"src": "via", "length": "more"})
+    if stride_count > FEW_STRIDES:
+        ends = first.select(*via, F.lit(True).alias("enters")).union(
+            second.select(*via, F.lit(False))
+        )
+        fan = F.least(F.count_if("enters"), F.count_if(~F.col("enters")))
+        hubs = stage(ends.groupBy(via).agg(fan.alias("fan")).where(F.col("fan") > MAX_FAN))
+        staying = hubs.select(*via, F.col("via").alias("dst"), F.lit(0).alias("more"))
+        second = second.join(hubs, via, "left_anti").unionByName(staying)
+    return (
+        first.join(second, via)
+        .groupBy("src", "dst", *layer)
+        .agg(F.min(F.col("length") + F.col("more")).alias("length"))
+    )

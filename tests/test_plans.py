@@ -132,6 +132,20 @@ def test_edges_on_cycles(graph):
         assert (component[a] == component[b]) == ((a, b) in reach and (b, a) in reach)
 
 
+def test_the_ways_into_a_hub_are_not_paired_with_the_ways_out(spark):
+    spokes, chain = 30_000, 100
+    inward = spark.range(1, spokes + 1).selectExpr("id as src", "0L as dst")
+    outward = inward.selectExpr("0L", "-src")
+    onward = inward.selectExpr("-src", f"{spokes} + 1L")
+    tail = spark.range(spokes + 1, spokes + 1 + chain).selectExpr("id", "id + 1")
+    distances = graphs.distances_to_sinks(inward.union(outward).union(onward).union(tail))
+    assert values(distances.where(F.col("node").between(1, spokes)), "hops") == [chain + 3] * spokes
+
+    both_ways = inward.union(inward.select("dst", "src"))
+    found = graphs.edges_on_cycles(both_ways.union(outward))
+    assert values(found, "src", "dst") == values(both_ways)
+
+
 def _misspelt_words(alphabet, lengths, head=""):
     """Made-up words, each in several versions with up to three random edits."""
     generator, words = random.Random(3), set()
