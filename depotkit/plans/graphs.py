@@ -1,7 +1,7 @@
 """Graph questions answered by repeated joins. Edges are (src, dst) pairs of integer ids.
 
 Every loop runs until it has converged, never up to a limit, and stages its state after each pass.
-The number of passes grows with the logarithm of a chain's length.
+The number of passes grows with the logarithm of a chain's length, and with the hubs on it.
 """
 
 from collections.abc import Sequence
