@@ -26,7 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask identifiers and the terms that reveal them; `n_chars` follows where a text changes."""
-    return sanitisation.sanitise(docs, spans=None, length="n_chars" if "n_chars" in docs.columns else None)
+    length = "n_chars" if "n_chars" in docs.columns else None
+    return sanitisation.sanitise(docs, spans=None, length=length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
