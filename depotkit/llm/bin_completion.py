@@ -158,7 +158,9 @@ class _Search:
                 yield tuple((Counter({largest: 1}) + Counter(chosen)).items())
 
 
-def _selections(stock: dict[int, int], room: int, allowed_waste: int) -> Iterator[tuple[dict[int, int], int]]:
+def _selections(
+    stock: dict[int, int], room: int, allowed_waste: int
+) -> Iterator[tuple[dict[int, int], int]]:
     """All selections from the stock that fit the room, with their waste, the least waste first."""
     lengths, fits = sorted(stock), (2 << room) - 1
     # Bit s of reachable[n] says whether items of the n smallest lengths can add up to s.

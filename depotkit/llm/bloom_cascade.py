@@ -37,10 +37,12 @@ class BloomFilter(NamedTuple):
         """True for every encoded key, and for one in 2 ** probes of the others."""
         # One string reaches the JVM far faster than a list, and is folded into a constant array.
         words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
-        positions = F.transform(_probe_numbers(self.probes), lambda probe: self.position(key, probe))
-        return F.forall(
-            positions, lambda bit: F.getbit(words[F.shiftright(bit, 6)], (bit % 64).cast("int")) == 1
-        )
+
+        def is_set(bit: Column) -> Column:
+            return F.getbit(words[F.shiftright(bit, 6)], (bit % 64).cast("int")) == 1
+
+        bits = F.transform(_probe_numbers(self.probes), lambda probe: self.position(key, probe))
+        return F.forall(bits, is_set)
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame, first_probes: int) -> list[BloomFilter]:

@@ -64,8 +64,10 @@ class Escaping:
     def __init__(self, control_strings: Sequence[str]) -> None:
         for one, other in product(control_strings, repeat=2):
             tails = [one[start:] for start in range(1, len(one))]
-            if not tails or "\\" in one or any(t.startswith(other) or other.startswith(t) for t in tails):
-                raise ValueError(f"{one!r} is too short, holds a backslash or can overlap {other!r}")
+            if not tails or "\\" in one:
+                raise ValueError(f"the control string {one!r} is too short or holds a backslash")
+            if any(tail.startswith(other) or other.startswith(tail) for tail in tails):
+                raise ValueError(f"the control strings {one!r} and {other!r} can overlap")
         places = [rf"{re.escape(text[0])}(?=\\*{re.escape(text[1:])})" for text in control_strings]
         self._plain = re.compile("|".join(places) or "(?!)")
         self._escaped = re.compile(rf"({self._plain.pattern})\\")
@@ -104,13 +106,14 @@ def format_conversations(
     escaping = Escaping(control_strings)
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-    def escaped(part: list[dict]) -> list[tuple[str, str]]:
-        return [(escaping.escape_role(turn["role"]), escaping.escape(turn["text"])) for turn in part]
+    def escaped(part: pa.ListScalar) -> list[tuple[str, str]]:
+        roles, texts = (part.values.field(name).to_pylist() for name in ("role", "text"))
+        return list(zip(map(escaping.escape_role, roles), map(escaping.escape, texts)))
 
     @F.arrow_udf("struct<text: string, loss_spans: array<struct<start: long, end: long>>>")
     def render(parts: pa.Array, first_turns: pa.Array, turn_counts: pa.Array) -> pa.Array:
         places = zip(first_turns.to_pylist(), turn_counts.to_pylist())
-        rendered = [compiled.render(escaped(part.as_py()), *place) for part, place in zip(parts, places)]
+        rendered = [compiled.render(escaped(part), *place) for part, place in zip(parts, places)]
         return pa.array(rendered, pa.struct([("text", pa.string()), ("loss_spans", spans)]))
 
     return (
@@ -134,7 +137,8 @@ def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     turn_count = F.count("*").alias("turn_count")
 
     def whole(short: DataFrame) -> DataFrame:
-        return short.groupBy("conversation").agg(in_order, F.lit(0).cast("long").alias("first_turn"), turn_count)
+        gathered = short.groupBy("conversation").agg(in_order, turn_count)
+        return gathered.withColumn("first_turn", F.lit(0).cast("long"))
 
     sizes = rows.groupBy("conversation").agg(turn_count, F.sum(size).alias("size"))
     long_ones, long_count = stage_counted(sizes.where(F.col("size") > part_bytes).drop("size"))
@@ -148,7 +152,8 @@ def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
         before=running_sum(size),
     )
     cut = (
-        numbered.groupBy("conversation", "turn_count", F.floor(F.col("before") / part_bytes).alias("part"))
+        numbered.withColumn("part", F.floor(F.col("before") / part_bytes))
+        .groupBy("conversation", "turn_count", "part")
         .agg(in_order, F.min("index").alias("first_turn"))
         .drop("part")
     )
@@ -203,5 +208,5 @@ def _audit(parts: Iterable[dict], escaping: Escaping) -> dict:
             learned = escaping.unescape(part["text"][span["start"] : span["end"]])
             loss_chars += len(learned)
             loss_digest.update(learned.encode())
-    values = (turn_count, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars)
-    return dict(zip(AUDIT_COLUMNS, values))
+    turns, loss = (turn_count, turns_digest.hexdigest()), (loss_chars, loss_digest.hexdigest())
+    return dict(zip(AUDIT_COLUMNS, (*turns, *loss, formatted_chars)))

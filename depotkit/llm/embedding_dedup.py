@@ -115,15 +115,16 @@ def _tiled(classes: DataFrame, axes: np.ndarray, tile_rows: int) -> DataFrame:
     def lead(vectors: pa.Array) -> pa.Array:
         return pa.array(_unit(as_matrix(vectors)) @ first_axis)
 
-    placed = with_position(
-        classes.drop("first").withColumn("lead", lead("vector")), ["group"], ["lead", "node"], "tile"
-    )
+    projected = classes.drop("first").withColumn("lead", lead("vector"))
+    placed = with_position(projected, ["group"], ["lead", "node"], "tile")
     return stage(placed.withColumn("tile", F.floor((F.col("tile") - 1) / tile_rows)))
 
 
 def _block_reach(members: DataFrame, reach: float) -> DataFrame:
     """(group, block, lowest, highest): the range of blocks within reach on the first axis."""
-    blocks = members.groupBy("group", "block").agg(F.min("lead").alias("low"), F.max("lead").alias("high"))
+    blocks = members.groupBy("group", "block").agg(
+        F.min("lead").alias("low"), F.max("lead").alias("high")
+    )
     # Blocks are in reach if their stretches [low, high + reach] overlap, which one sweep shows.
     ends = F.array(
         F.struct(F.col("low").alias("at"), F.lit(False).alias("closes")),
@@ -132,14 +133,15 @@ def _block_reach(members: DataFrame, reach: float) -> DataFrame:
     closes, sweep = F.col("closes"), Window.partitionBy("group").orderBy("at", "closes")
     return (
         blocks.select("group", "block", F.inline(ends))
-        .withColumns({"closed": F.count_if(closes).over(sweep), "opened": F.count_if(~closes).over(sweep)})
+        .withColumn("closed", F.count_if(closes).over(sweep))
+        .withColumn("opened", F.count_if(~closes).over(sweep))
         .groupBy("group", "block")
         .agg(F.min("closed").alias("lowest"), (F.max("opened") - 1).alias("highest"))
     )
 
 
 def _compare_tiles(tiled: DataFrame, axes: np.ndarray, min_cosine: float) -> DataFrame:
-    """(src, dst, links): per meeting of two blocks, each linked node, its root there and its links."""
+    """(src, dst, links): where two blocks meet, each linked node, its root and its links."""
     reach = math.sqrt(2 - 2 * min_cosine + SLACK)
     members = tiled.withColumn("block", F.floor(F.col("tile") / TILES_PER_BLOCK))
     meeting = ["group", "left", "right"]
@@ -153,7 +155,8 @@ def _compare_tiles(tiled: DataFrame, axes: np.ndarray, min_cosine: float) -> Dat
     def compare(rows: pa.Table) -> pa.Table:
         return _compare_blocks(rows, axes, min_cosine, reach)
 
-    return spread(dealt, *meeting).groupBy(meeting).applyInArrow(compare, "src long, dst long, links long")
+    meetings = spread(dealt, *meeting).groupBy(meeting)
+    return meetings.applyInArrow(compare, "src long, dst long, links long")
 
 
 class _Tile(NamedTuple):

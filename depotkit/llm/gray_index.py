@@ -32,7 +32,9 @@ FAN_BITS = 4
 PAIRS_AT_ONCE = 1 << 16
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, max_distance: int, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """(src, dst) links between the distinct values of `fingerprint`.
 
     Two values are connected by these links exactly if a chain of steps of at most `max_distance`
@@ -41,12 +43,13 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, page_size: int = P
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must lie between 0 and 63")
     pages, last_page = stage_measured(_pages(fingerprints, max_distance, page_size), F.max("page"))
-    work = pages.select(F.col("members").alias("left"), F.array().cast("array<long>").alias("right"))
+    work = pages.select("members", F.array().cast("array<long>")).toDF("left", "right")
     if last_page:
         pairs = _page_pairs(pages, last_page, max_distance)
         for side in ("left", "right"):
             members = pages.select("tree", F.col("page").alias(side), "members")
-            pairs = pairs.join(members, ["tree", side]).drop(side).withColumnRenamed("members", side)
+            pairs = pairs.join(members, ["tree", side]).withColumn(side, F.col("members"))
+            pairs = pairs.drop("members")
         work = work.unionByName(pairs.drop("tree"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +63,8 @@ def with_gray_rank(fingerprints: DataFrame) -> DataFrame:
     """Add `rank`, which sorts fingerprints in the order of the reflected binary code."""
     ranked = fingerprints.withColumn("rank", F.col("fingerprint"))
     for shift in (1, 2, 4, 8, 16, 32):
-        ranked = ranked.withColumn("rank", F.shiftrightunsigned("rank", shift).bitwiseXOR(F.col("rank")))
+        shifted = F.shiftrightunsigned("rank", shift)
+        ranked = ranked.withColumn("rank", F.col("rank").bitwiseXOR(shifted))
     # Spark's integers are signed: flipping the top bit makes them sort as unsigned ones do.
     return ranked.withColumn("rank", F.col("rank").bitwiseXOR(-(2**63)))
 
@@ -74,7 +78,7 @@ def _pages(fingerprints: DataFrame, max_distance: int, page_size: int) -> DataFr
         F.struct(F.lit(band).alias("band"), fingerprint.bitwiseAND(mask).alias("bits"))
         for band, mask in enumerate(masks.tolist())
     ]
-    entries = with_gray_rank(fingerprints.select(fingerprint)).select("*", F.inline(F.array(*trees)))
+    entries = with_gray_rank(fingerprints).select(fingerprint, "rank", F.inline(F.array(*trees)))
     return (
         with_position(entries, ["band", "bits"], ["rank"], "position")
         .groupBy("band", "bits", F.floor((F.col("position") - 1) / page_size).alias("page"))
@@ -97,8 +101,9 @@ def _pages(fingerprints: DataFrame, max_distance: int, page_size: int) -> DataFr
 
 def _page_pairs(pages: DataFrame, last_page: int, max_distance: int) -> DataFrame:
     """(tree, left, right): the pairs of different pages that no node above them rules out."""
-    pairs = pages.where(F.col("page") == 1).select("tree", F.lit(0).alias("left"), F.lit(0).alias("right"))
-    pages = pages.drop("members").join(pairs, "tree", "left_semi")
+    large_trees = pages.where(F.col("page") == 1).select("tree")
+    pages = pages.drop("members").join(large_trees, "tree", "left_semi")
+    pairs = large_trees.withColumns({"left": F.lit(0), "right": F.lit(0)})
     only_left = F.col("left_all").bitwiseAND(F.bitwise_not("right_any"))
     only_right = F.col("right_all").bitwiseAND(F.bitwise_not("left_any"))
     for level in reversed(range(math.ceil(last_page.bit_length() / FAN_BITS))):
@@ -185,4 +190,5 @@ def _descend(
         for start in range(0, len(real), PAIRS_AT_ONCE):
             pairs = real[start : start + PAIRS_AT_ONCE]
             parents = alive[pairs // 4]
-            pending.append((height - 1, first[pairs], second[pairs], shared[parents], differences[parents]))
+            inherited = shared[parents], differences[parents]
+            pending.append((height - 1, first[pairs], second[pairs], *inherited))

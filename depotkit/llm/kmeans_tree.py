@@ -21,7 +21,7 @@ class Branch(NamedTuple):
 
 
 class KMeansTree(NamedTuple):
-    """Branch 0 is the root. Leaves are numbered depth first, so close numbers lie close together."""
+    """Branch 0 is the root. Leaves are numbered depth first, so close numbers are neighbours."""
 
     branches: list[Branch]
     leaf_count: int
@@ -63,29 +63,31 @@ def fit_tree(sample: np.ndarray, branching: int, leaf_size: int, seed: int = 0)
     pending = [(np.unique(sample, axis=0), [0], 0)]
     while pending:
         points, siblings, place = pending.pop()
-        bins = _split(points, min(branching, -(-len(points) // leaf_size)), random)
+        centres, bins = _split(points, min(branching, -(-len(points) // leaf_size)), random)
         if len(bins) == 1 and branches:
             siblings[place] = ~leaf_count
             leaf_count += 1
             continue
         siblings[place], children = len(branches), [0] * len(bins)
-        centres = np.stack([members.mean(axis=0) for members in bins])
         spreads = np.sqrt([members.var(axis=0).mean() for members in bins])
         branches.append(Branch(children, centres, spreads))
         pending += [(members, children, child) for child, members in enumerate(bins)]
     return KMeansTree(branches, leaf_count)
 
 
-def _split(points: np.ndarray, count: int, random: np.random.Generator) -> list[np.ndarray]:
-    """Up to `count` clusters by Lloyd's algorithm, none of them empty."""
+def _split(
+    points: np.ndarray, count: int, random: np.random.Generator
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Up to `count` centres by Lloyd's algorithm, and the points nearest to each; none is empty."""
     if count < 2:
-        return [points]
-    centres = random.choice(points, count, replace=False)
+        return points.mean(axis=0, keepdims=True), [points]
+    nearest = _nearest_centre(points, random.choice(points, count, replace=False))
     for _ in range(LLOYD_ITERATIONS):
-        nearest = _nearest_centre(points, centres)
         membership = np.unique(nearest)[:, None] == nearest
         centres = membership @ points / membership.sum(axis=1, keepdims=True)
-    return [points[members] for members in membership]
+        nearest = _nearest_centre(points, centres)
+    used = np.unique(nearest)
+    return centres[used], [points[nearest == centre] for centre in used]
 
 
 def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -76,13 +76,15 @@ def plan_mix(
         documents.groupBy("origin")
         .agg(F.sum("size").alias("source_size"))
         .join(weights.groupBy("origin").agg(F.sum("weight").alias("weight")), "origin", "left")
-        .withColumns({"weight": F.zeroifnull("weight"), "cap": F.col("source_size") * float(max_epochs)})
+        .withColumn("weight", F.zeroifnull("weight"))
+        .withColumn("cap", F.col("source_size") * float(max_epochs))
     )
     level = water_level(sources, budget_share * (total or 0))
     targets = sources.withColumn("target", F.least("cap", level * F.col("weight"))).withColumn(
         "epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     )
-    return Mix(documents, stage(targets.join(_cut_offs(documents, targets), "origin", "left")), seed)
+    planned = stage(targets.join(_cut_offs(documents, targets), "origin", "left"))
+    return Mix(documents, planned, seed)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

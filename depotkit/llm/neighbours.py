@@ -64,7 +64,7 @@ class Layout(NamedTuple):
 
 
 class NeighbourIndex(NamedTuple):
-    """`shards` is a staged table (shard, members) that holds every indexed row."""
+    """`shards` is (shard, members): every indexed row, read from a staged table."""
 
     layout: Layout
     dimension: int
@@ -111,7 +111,9 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     layout.leaf_rows[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
 
     # One row per leaf, and there are no more leaves than sampled vectors.
-    places = pa.table({"leaf": range(tree.leaf_count), "start": layout.starts(), "rows": layout.leaf_rows})
+    places = pa.table(
+        {"leaf": range(tree.leaf_count), "start": layout.starts(), "rows": layout.leaf_rows}
+    )
     slot = F.col("start") + F.pmod(F.xxhash64("vec_id"), "rows")
     shards = (
         filed.join(F.broadcast(rows.sparkSession.createDataFrame(places)), "leaf")
@@ -147,13 +149,13 @@ def calibrate(
         return Effort(1, 1.0)
     truth = _top(index.shards.mapInArrow(scan_all, MATCHES), k).toArrow()
     owners, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
-    visits_before = [
+    places = [
         np.argsort(list(tree.best_bins(vector)))[leaves[owners == query]]
         for query, vector in zip(ids, vectors)
     ]
     visits = 1
     while True:
-        recalls = np.array([(before < visits).mean() if len(before) else 1 for before in visits_before])
+        recalls = np.array([(waits < visits).mean() if len(waits) else 1 for waits in places])
         assured = recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls))
         if assured >= target_recall or visits == tree.leaf_count:
             return Effort(visits, float(recalls.mean()))
@@ -184,11 +186,14 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, leaf_visits: int)
         "visitors array<struct<vec_id: long, vector: array<double>, visits: array<boolean>>>",
     )
     # Spark cannot tell how much the walk has multiplied its input, and must not broadcast it.
-    met = probes.hint("merge").join(index.shards, "shard").select("visitors", "first_leaf", "members")
-    return _top(met.mapInArrow(scan, MATCHES), k).select("query_id", "rank", "vec_id", "score")
+    met = probes.hint("merge").join(index.shards, "shard")
+    matches = met.select("visitors", "first_leaf", "members").mapInArrow(scan, MATCHES)
+    return _top(matches, k).select("query_id", "rank", "vec_id", "score")
 
 
-def _one_vector_per_id(embeddings: DataFrame, dimension: int | None = None) -> tuple[DataFrame, int]:
+def _one_vector_per_id(
+    embeddings: DataFrame, dimension: int | None = None
+) -> tuple[DataFrame, int]:
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     usable, dimension = usable_vectors(rows, dimension)
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector")), dimension
@@ -205,7 +210,9 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
-def _probes(layout: Layout, block: pa.RecordBatch, k: int, leaf_visits: int) -> Iterator[pa.RecordBatch]:
+def _probes(
+    layout: Layout, block: pa.RecordBatch, k: int, leaf_visits: int
+) -> Iterator[pa.RecordBatch]:
     """For each shard that the block visits: the visiting queries and their leaves there."""
     ids, vectors = as_numpy(block["vec_id"]), as_matrix(block["vector"])
     leaf_rows = layout.leaf_rows.tolist()
@@ -218,14 +225,15 @@ def _probes(layout: Layout, block: pa.RecordBatch, k: int, leaf_visits: int) ->
             if len(leaves) >= leaf_visits and rows_seen > k:
                 break
         visited[row, leaves] = True
-    for shard, leaves in layout.shards_of(np.flatnonzero(visited.any(axis=0) & (layout.leaf_rows > 0))):
+    wanted = np.flatnonzero(visited.any(axis=0) & (layout.leaf_rows > 0))
+    for shard, leaves in layout.shards_of(wanted):
         rows = visited[:, leaves].any(axis=1)
         visitors = pa.StructArray.from_arrays(
             [ids[rows], as_lists(vectors[rows]), as_lists(visited[rows, leaves])],
             ["vec_id", "vector", "visits"],
         )
-        as_one_row = pa.ListArray.from_arrays([0, len(visitors)], visitors)
-        yield pa.record_batch({"shard": [shard], "first_leaf": [leaves.start], "visitors": as_one_row})
+        in_one = pa.ListArray.from_arrays([0, len(visitors)], visitors)
+        yield pa.record_batch({"shard": [shard], "first_leaf": [leaves.start], "visitors": in_one})
 
 
 def _scan_visited(

@@ -60,19 +60,20 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_steps: int = MAX_STEPS) ->
     # A full piece is a sequence by itself, and is not shuffled.
     full = rows.where(length == capacity).select("row", F.col("piece_id") + shared, F.lit(0))
     placed = short.join(places, "piece_id").select("row", "sequence_id", "offset").union(full)
-    row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return placed.select(row.alias("row")).select("row.*")
+    row = F.col("row").withField("sequence_id", F.col("sequence_id"))
+    return placed.select(row.withField("offset", F.col("offset")).alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """(sequence_id, ids, doc_ids, offsets): each sequence's ids end to end, and where pieces start."""
+    """(sequence_id, ids, doc_ids, offsets): each sequence's ids, and where its pieces start."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

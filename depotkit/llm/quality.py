@@ -9,7 +9,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotkit.llm.boosting import Boosting, Forest, constant_forest, fit_forest
@@ -90,12 +90,14 @@ def score_quality(docs: DataFrame, model: Forest, output: str = "score") -> Data
     return docs.withColumn(output, _score(model))
 
 
-def keep_good_documents(docs: DataFrame, model: Forest, accept_from: float = ACCEPT_FROM) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, model: Forest, accept_from: float = ACCEPT_FROM
+) -> DataFrame:
     """The rows that score at least `accept_from`, with their columns as they are."""
     return docs.where(_score(model) >= accept_from)
 
 
-def _score(model: Forest):
+def _score(model: Forest) -> Column:
     return per_text(
         lambda texts: model.probability(document_statistics(texts)), F.col("text"), "double"
     )

@@ -34,14 +34,18 @@ SEQUENCE_TOKENS = 1_024
 END_OF_DOCUMENT = 2
 
 
-def toxicity_scores(spark: SparkSession, corpus: str, threshold: float = toxicity.FLAG_FROM) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, corpus: str, threshold: float = toxicity.FLAG_FROM
+) -> DataFrame:
     """Score every document for toxicity, learning from the labels that are not held out."""
     docs = read_table(spark, corpus, "documents")
     model = toxicity.fit_toxicity_model(docs, training_labels(spark, corpus))
     return _predictions(toxicity.score_toxicity(docs, model), threshold)
 
 
-def quality_scores(spark: SparkSession, corpus: str, threshold: float = quality.ACCEPT_FROM) -> DataFrame:
+def quality_scores(
+    spark: SparkSession, corpus: str, threshold: float = quality.ACCEPT_FROM
+) -> DataFrame:
     """Score every document for quality, learning from the labels that are not held out."""
     docs = read_table(spark, corpus, "documents")
     model = quality.fit_quality_model(docs, training_labels(spark, corpus))
@@ -80,8 +84,8 @@ def personal_data_spans(
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        fields = ("kind", "start", "end")
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, fields))), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     docs = read_table(spark, corpus, "documents").select("doc_id", "text")
     return sanitisation.sanitise(docs, max_disclosure).select(
@@ -130,7 +134,8 @@ def packing_plan(
     """Place every piece of every document in a training sequence; ids are given as a checksum."""
     docs = read_table(spark, corpus, "documents")
     pieces = tokens.token_pieces(docs, max_tokens, end_id, tokenizer_file)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens)
+    checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(checksummed, max_tokens)
 
 
 def source_mix(
@@ -148,5 +153,5 @@ def source_mix(
 
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)

@@ -139,7 +139,9 @@ def _subjects(texts: DataFrame, min_support: int) -> DataFrame:
 
     @F.arrow_udf("array<string>")
     def entities(batch: pa.Array) -> pa.Array:
-        found = [{entity_of(text, span) for span in find_identifiers(text)} for text in batch.to_pylist()]
+        found = [
+            {entity_of(text, span) for span in find_identifiers(text)} for text in batch.to_pylist()
+        ]
         return pa.array(found, pa.list_(pa.string()))
 
     mentions = stage(texts.select("text_id", "copies", F.explode(entities("text")).alias("entity")))
@@ -153,7 +155,8 @@ def _subjects(texts: DataFrame, min_support: int) -> DataFrame:
         .agg(subject.alias("subject"), F.count("*").alias("support"))
         .where(F.col("support") >= min_support)
     )
-    return join_summary(mentions, supported, "entity").select("text_id", "copies", "subject").distinct()
+    mentioned = join_summary(mentions, supported, "entity")
+    return mentioned.select("text_id", "copies", "subject").distinct()
 
 
 def _forms_by_text(texts: DataFrame, taxonomy: Mapping[str, str]) -> DataFrame:
@@ -164,7 +167,8 @@ def _forms_by_text(texts: DataFrame, taxonomy: Mapping[str, str]) -> DataFrame:
             for run in runs(batch["text"]):
                 for present in _forms(batch["text"][run], taxonomy):
                     text_ids = batch["text_id"][run].take(present.owner)
-                    yield pa.record_batch({"text_id": text_ids, "form": present.spellings.take(present.code)})
+                    forms = present.spellings.take(present.code)
+                    yield pa.record_batch({"text_id": text_ids, "form": forms})
 
     listed = texts.select("text_id", "text").mapInArrow(list_forms, "text_id long, form string")
     return listed.where(F.col("form") != "")
@@ -196,7 +200,8 @@ def _broader(terms: pa.Array, taxonomy: Mapping[str, str]) -> pa.Array:
     """A term's `[class]` or its `ste*`. Both end in punctuation, which no term does."""
     stems = pc.utf8_replace_slice(terms, STEM_LENGTH, 2**31, "*")
     classes = pa.array([f"[{name}]" for name in taxonomy.values()], terms.type)
-    return pc.coalesce(classes.take(pc.index_in(terms, pa.array(list(taxonomy), terms.type))), stems)
+    entries = pc.index_in(terms, pa.array(list(taxonomy), terms.type))
+    return pc.coalesce(classes.take(entries), stems)
 
 
 def _rewrite(text: str, revealing: set[str], taxonomy: Mapping[str, str]) -> dict:

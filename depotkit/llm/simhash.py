@@ -70,16 +70,15 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def _row_key() -> Column:
     """Sorts rows by id, those without one last, and tells apart different texts under one id."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
 
 
 def _classes(
     docs: DataFrame, shingle_words: int, max_distance: int, page_size: int
 ) -> tuple[DataFrame, DataFrame]:
     """(key, fingerprint) per row, and (fingerprint, first, leader) per distinct fingerprint."""
-    rows = stage(
-        docs.select(_row_key().alias("key"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
-    )
+    hashed = docs.select(_row_key(), fingerprint(F.col("text"), shingle_words))
+    rows = stage(hashed.toDF("key", "fingerprint"))
     classes = stage(rows.groupBy("fingerprint").agg(F.min("key").alias("first")))
     links = hamming_links(classes, max_distance, page_size)
     return rows, with_leader(classes.withColumn("node", F.col("fingerprint")), links).drop("node")
@@ -101,7 +100,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _shingles(texts: pa.Array, shingle_words: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+def _shingles(
+    texts: pa.Array, shingle_words: int
+) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """All words joined by spaces, and each shingle's text with its start and end in those bytes."""
     owner, text_words = split_words(pc.ascii_lower(texts))
     data, offsets = utf8_bytes(text_words)

@@ -68,7 +68,9 @@ class CompiledTemplate(NamedTuple):
         return "".join(canvas.pieces), canvas.generated
 
 
-def compile_template(source: str, constants: Mapping[str, str | int] | None = None) -> CompiledTemplate:
+def compile_template(
+    source: str, constants: Mapping[str, str | int] | None = None
+) -> CompiledTemplate:
     """Parse, fold and compile a template. Faults of syntax and unknown names are raised here.
 
     Besides the constants, a template may use `true`, `false` and `turn_count`, and inside the loop
@@ -99,8 +101,8 @@ def _closure(node: Node, names: Collection[str]) -> Closure:
         case Apply(function, operands):
             parts = [_closure(operand, names) for operand in operands]
             return lambda canvas: checked_call(function, [part(canvas) for part in parts])
-        case Choice():
-            test, then, otherwise = (_closure(part, names) for part in (node.test, node.then, node.otherwise))
+        case Choice(test, then, otherwise):
+            test, then, otherwise = (_closure(part, names) for part in (test, then, otherwise))
             return lambda canvas: then(canvas) if test(canvas) else otherwise(canvas)
         case Output(value):
             return _writer(_closure(value, names))

@@ -71,7 +71,13 @@ class TurnLoop:
 
 Node = Constant | Name | Apply | Choice | Output | Block | Generation | TurnLoop
 
-FUNCTIONS = {"length": len, "lower": str.lower, "title": str.title, "trim": str.strip, "upper": str.upper}
+FUNCTIONS = {
+    "length": len,
+    "lower": str.lower,
+    "title": str.title,
+    "trim": str.strip,
+    "upper": str.upper,
+}
 OPERATORS = {
     ast.Add: operator.add,
     ast.Sub: operator.sub,
@@ -170,7 +176,9 @@ def _expression(node: ast.expr) -> Node:
             return Apply(FUNCTIONS[name], (_expression(argument),))
         case ast.UnaryOp(sign, operand) if type(sign) in OPERATORS:
             return Apply(OPERATORS[type(sign)], (_expression(operand),))
-        case ast.BinOp(left, sign, right) | ast.Compare(left, [sign], [right]) if type(sign) in OPERATORS:
+        case ast.BinOp(left, sign, right) | ast.Compare(left, [sign], [right]) if (
+            type(sign) in OPERATORS
+        ):
             return Apply(OPERATORS[type(sign)], (_expression(left), _expression(right)))
         case ast.IfExp(test, then, otherwise):
             return Choice(_expression(test), _expression(then), _expression(otherwise))

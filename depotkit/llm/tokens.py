@@ -102,7 +102,9 @@ def _encode_each(tokenizer: Tokenizer, segments: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(encoded)
 
 
-def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_tokens: int) -> pa.RecordBatch:
+def _cut(
+    doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_tokens: int
+) -> pa.RecordBatch:
     piece_counts = -(-lengths // max_tokens)
     doc = np.repeat(np.arange(len(lengths)), piece_counts)
     piece = np.arange(len(doc)) - (np.cumsum(piece_counts) - piece_counts)[doc]

@@ -63,7 +63,7 @@ SECOND_PERSON = """
     tú usted ustedes vosotros
 """.split()
 # Characters that are typed in place of a letter to slip past word filters.
-LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+LOOK_ALIKES = dict(zip("013457@$!", "oieastasi"))
 OBFUSCATED = r"\pL[0-9@$!*#_.]+\pL"
 NEAR_WORDS = 4
 # Calibration has level stretches; this much of the raw score keeps the order within them.
@@ -175,13 +175,15 @@ def _unmasked(terms: pa.Array) -> tuple[np.ndarray, pa.Array]:
     obfuscated = pc.match_substring_regex(terms, OBFUSCATED)
     readable = str.maketrans({**LOOK_ALIKES, ".": None, "_": None})
     plain = [term.translate(readable) for term in terms.filter(obfuscated).to_pylist()]
-    return as_numpy(obfuscated), pc.replace_with_mask(terms, obfuscated, pa.array(plain, terms.type))
+    unmasked = pc.replace_with_mask(terms, obfuscated, pa.array(plain, terms.type))
+    return as_numpy(obfuscated), unmasked
 
 
 def _densities(units: Units, weights: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
     """Hits per word, plain and by weight, the number of different hits, and the strongest."""
     listed = weights > 0
-    hits, weights = units._replace(owner=units.owner[listed], code=units.code[listed]), weights[listed]
+    hits = units._replace(owner=units.owner[listed], code=units.code[listed])
+    weights = weights[listed]
     return [
         ratio(hits.count(), count),
         ratio(np.bincount(hits.owner, weights**2, units.text_count), count),
@@ -199,7 +201,8 @@ def _second_person(terms: Units, is_hit: np.ndarray, count: np.ndarray) -> list[
         following = np.searchsorted(pronouns, hits)
         for side in (following - 1, following):
             pronoun = pronouns.take(side, mode="clip")
-            closeness = np.maximum(closeness, ratio(terms.owner[pronoun] == owner, abs(pronoun - hits)))
+            same_text = terms.owner[pronoun] == owner
+            closeness = np.maximum(closeness, ratio(same_text, abs(pronoun - hits)))
     return [
         ratio(terms.total(addresses), count),
         ratio(np.bincount(owner, closeness >= 1 / NEAR_WORDS, terms.text_count), count),

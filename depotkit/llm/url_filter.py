@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from depotkit.llm.bloom_cascade import CASCADE_BYTES, keep_listed_keys
 
 # Words that mark gambling, adult, pharmacy and spam sites when they are part of a host name.
-BLOCKED_HOST_WORDS = ("adult", "bets", "betting", "casino", "pills", "porn", "spam", "viagra", "xxx")
+BLOCKED_HOST_WORDS = tuple("adult bets betting casino pills porn spam viagra xxx".split())
 
 
-def rule_table(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[str] = ()) -> DataFrame:
+def rule_table(
+    spark: SparkSession, allow: Iterable[str] = (), block: Iterable[str] = ()
+) -> DataFrame:
     """(rule, verdict) from rules that are written in code rather than read from a table."""
     allowed, blocked = (
         _strings(spark, rules, "rule").withColumn("verdict", F.lit(verdict))
