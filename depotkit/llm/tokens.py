@@ -9,13 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from depotkit.llm.texts import as_numpy, runs, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Longer runs repeat more of their words, and each different word is encoded once per run.
 RUN_BYTES = 16 << 20
-SEGMENTS_AT_ONCE = 4_096
+WORDS_PER_CALL = 256
+WORD_ENDERS = " \n.,"
 
 
 def token_pieces(
@@ -35,16 +37,19 @@ def token_pieces(
         raise ValueError("max_tokens must be positive")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = path.read_text(encoding="utf-8")
-    by_word = _encodes_words_apart(json.loads(definition))
+    token_bytes = _token_bytes(json.loads(definition))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for batch in batches:
             tokenizer = tokenizer or _load(definition)
             for run in runs(batch["text"], RUN_BYTES):
-                ids, ends = _encode(tokenizer, batch["text"][run].fill_null(""), by_word)
-                ids, lengths = np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
-                yield _cut(batch["doc_id"][run], ids, lengths, max_tokens)
+                texts = batch["text"][run].fill_null("")
+                if token_bytes is None:
+                    encoded = _encode(tokenizer, texts)
+                else:
+                    encoded = _encode_by_word(tokenizer, texts, token_bytes)
+                yield _pieces(batch["doc_id"][run], encoded, end_id, max_tokens)
 
     rows = docs.select("doc_id", "text")
     schema = f"doc_id {rows.dtypes[0][1]}, piece int, start long, length long, ids binary"
@@ -60,51 +65,79 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encodes_words_apart(definition: dict) -> bool:
-    """Whether a space beside a visible character always starts a token, whatever else is around."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in definition.get("added_tokens", ())
-        )
-    )
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The bytes that each id stands for, if the tokenizer never merges across `_safe_cuts`."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition.get("added_tokens", ())
+    if (
+        splitter.get("type") != "ByteLevel"
+        or not splitter.get("use_regex", True)
+        or splitter.get("add_prefix_space")
+        or definition.get("normalizer")
+        or model.get("type") != "BPE"
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or not model["vocab"].keys() >= set(ByteLevel.alphabet())
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(set(token["content"]) & set(WORD_ENDERS) for token in added)
+    ):
+        return None
+    lengths = {number: len(token) for token, number in model["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)], np.int32)
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place between bytes, whether a token starts there whatever else is around.
+
+    That holds for a space beside a visible character, and for `WORD_ENDERS` after a letter.
+    """
+    visible = (data > ord(" ")) & (data <= ord("~"))
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut = np.zeros(len(data) + 1, bool)
+    for ender in WORD_ENDERS.encode():
+        is_cut[1:-1] |= data[1:] == ender
+    is_cut[1:-1] &= is_letter[:-1]
+    is_cut[1:-2] |= (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    return is_cut
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and where each text's ids end."""
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, token_bytes: np.ndarray) -> pa.ListArray:
+    """The ids of each text, with every different word encoded only once."""
     data, offsets = utf8_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if by_word:
-        visible = (data > ord(" ")) & (data <= ord("~"))
-        is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    is_cut = _safe_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    segments = pa.LargeStringArray.from_buffers(
-        len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-    ).dictionary_encode()
-    ids = _encode_each(tokenizer, segments.dictionary).take(segments.indices)
-    return as_numpy(ids.values), as_numpy(ids.offsets)[np.searchsorted(cuts, offsets[1:])]
+    words = _cut_at(data, cuts).dictionary_encode()
 
+    # A call costs more than a word does, so words are strung together wherever that is safe.
+    data, bounds = utf8_bytes(words.dictionary)
+    joins = _safe_cuts(data)[bounds]
+    joins[::WORDS_PER_CALL] = False
+    ids = _encode(tokenizer, _cut_at(data, bounds[~joins])).values
+    bytes_before = np.cumulative_sum(token_bytes[as_numpy(ids)], include_initial=True)
+    in_order = pa.ListArray.from_arrays(bytes_before.searchsorted(bounds), ids).take(words.indices)
+    ids_before = in_order.offsets.take(cuts.searchsorted(offsets))
+    return pa.ListArray.from_arrays(ids_before, in_order.values)
 
-def _encode_each(tokenizer: Tokenizer, segments: pa.Array) -> pa.ListArray:
-    id_lists = pa.list_(pa.uint32())
-    encoded = [pa.array([], id_lists)]
-    for start in range(0, len(segments), SEGMENTS_AT_ONCE):
-        texts = segments.slice(start, SEGMENTS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        encoded.append(pa.array([encoding.ids for encoding in encodings], id_lists))
-    return pa.concat_arrays(encoded)
+
+def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text."""
+    encodings = (
+        tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        for text in as_numpy(texts)
+    )
+    return pa.array([np.array(each.ids, np.uint32) for each in encodings], pa.list_(pa.uint32()))
 
 
-def _cut(
-    doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_tokens: int
+def _pieces(
+    doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, max_tokens: int
 ) -> pa.RecordBatch:
+    offsets = as_numpy(encoded.offsets).astype(np.int64)
+    ids, lengths = np.insert(as_numpy(encoded.values), offsets[1:], end_id), np.diff(offsets) + 1
     piece_counts = -(-lengths // max_tokens)
     doc = np.repeat(np.arange(len(lengths)), piece_counts)
     piece = np.arange(len(doc)) - (np.cumsum(piece_counts) - piece_counts)[doc]
