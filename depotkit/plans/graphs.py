@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from depotkit.plans.joins import join_summary
 from depotkit.plans.parallel import concurrently
-from depotkit.plans.staging import stage, stage_counted, stage_measured
+from depotkit.plans.staging import release, restage, stage, stage_counted, stage_measured
 
 # A node is a hub if more than this many strides enter it and more than this many leave it.
 MAX_FAN = 4
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while moved:
-        links, moved = stage_measured(_small_star(_large_star(links)), F.count_if("moved"))
+        links, moved = restage(links, _small_star(_large_star(links)), F.count_if("moved"))
     roots = links.select(F.col("parent").alias("child"), "parent").distinct()
     return links.select("child", "parent").unionByName(roots).toDF("node", "component")
 
@@ -98,6 +98,7 @@ def edges_on_cycles(edges: DataFrame) -> DataFrame:
         )
         is_closed = F.col("labels.ahead") == F.col("labels.behind")
         inside, undecided = stage_measured(inside, F.count_if(~is_closed))
+        release(labels)
         found.append(
             inside.where(is_closed).select(
                 "src", "dst", F.col("labels.ahead.node").alias("component")
@@ -118,7 +119,7 @@ def _labels_both_ways(edges: DataFrame) -> DataFrame:
     smallest, strides = _smallest_labels(both_ways, seeds, layer=["forward"])
     # A node on a cycle starts walks of every length, so one without a stride is ruled out.
     walkers = strides.select("forward", F.col("src").alias("node"))
-    return stage(
+    labels = stage(
         smallest.join(walkers, ["forward", "node"], "left_semi")
         .groupBy("node")
         .agg(
@@ -128,6 +129,8 @@ def _labels_both_ways(edges: DataFrame) -> DataFrame:
         .dropna()
         .select("node", F.struct("ahead", "behind").alias("labels"))
     )
+    release(smallest, strides)
+    return labels
 
 
 def _smallest_labels(
@@ -157,6 +160,7 @@ def _smallest_labels(
             .agg(F.min(F.struct("label", "hops", "improved")).alias("best"))
             .select(*node, "best.*")
         )
+        previous = best, strides
         (best, improved), (strides, stride_count) = concurrently(
             edges.sparkSession,
             [
@@ -164,6 +168,7 @@ def _smallest_labels(
                 partial(stage_counted, _doubled(strides, stride_count, layer)),
             ],
         )
+        release(*previous)
     return best, strides
 
 

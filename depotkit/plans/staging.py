@@ -4,22 +4,35 @@ A staged result is computed once however many branches read it, outlives any exe
 lineage. Spark also knows its true size, so it broadcasts one only when it really is small.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from depotkit.plans.parallel import concurrently
-from depotkit.sources.files import scratch_folder
+from depotkit.sources.files import removable_scratch_folder
+
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows now and return a frame that reads them back, in another session if given."""
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    path, remove = removable_scratch_folder(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _removers[staged] = remove
+    return staged
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind frames that `stage` returned. Any other frame is left alone."""
+    for frame in frames:
+        if remove := _removers.pop(frame, None):
+            remove()
 
 
 def stage_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -29,6 +42,13 @@ def stage_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     return staged, observation.get["measure"]
 
 
+def restage(previous: DataFrame, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like `stage_measured` for the next state of a loop, after which the previous is released."""
+    staged = stage_measured(rows, measure)
+    release(previous)
+    return staged
+
+
 def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Stage the rows and count them in the same pass."""
     return stage_measured(rows, F.count("*"))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -19,7 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -71,6 +71,11 @@ class Folder:
         finally:
             self._files.delete(self._child(name), True)
 
+    def reserve(self, label: str) -> tuple[str, Callable[[], object]]:
+        """A new, uniquely named path in this folder, and a function that removes just that path."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        return f"{self.path}/{name}", lambda: self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -80,12 +85,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It is kept until the surrounding `scratch_scope` ends, or else until the application does.
     """
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return removable_scratch_folder(spark, label)[0]
+
+
+def removable_scratch_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], object]]:
+    """A `scratch_folder`, and a function that removes it sooner."""
+    return Folder(spark, _scope_folder.get() or _application_folder(spark)).reserve(label)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch files made in the block at its end, so a stream does not pile them up."""
+    """Remove the scratch files made in the block at its end, so that they do not pile up.
+
+    Frames built in the block may read those files, so use or save them before it ends.
+    """
     with Folder(spark, _application_folder(spark)).temporary_folder() as folder:
         token = _scope_folder.set(folder)
         try:
