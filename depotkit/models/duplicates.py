@@ -1,6 +1,7 @@
 """How likely two accounts are the same firm, learned from the verdicts of clerks."""
 
 from datetime import datetime
+import logging
 from functools import reduce
 from operator import add
 
@@ -24,6 +25,8 @@ PAIR = ["customer_id", "earlier_id"]
 FUZZY_FIELDS = ["name", "street"]
 EXACT_FIELDS = ["street", "city", "postal", "phone", "email", "mailbox", "domain"]
 
+log = logging.getLogger(__name__)
+
 
 def score_pairs(erp: Snapshot, test_from: datetime) -> DataFrame:
     """Score every matched or judged pair. Verdicts on accounts since `test_from` are held out."""
@@ -47,6 +50,7 @@ def score_pairs(erp: Snapshot, test_from: datetime) -> DataFrame:
     if has_both_verdicts:
         score = _learned_score(pairs.where(is_training), list(features))
     else:
+        log.warning("both verdicts are needed to learn from, so a score is the mean similarity")
         score = reduce(add, map(F.col, features)) / len(features)
     return pairs.select(*PAIR, "pair_use", "verdict", score.alias("duplicate_score"))
 

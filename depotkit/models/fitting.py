@@ -26,6 +26,7 @@ def fit_and_predict(
 ) -> DataFrame:
     """Add a regression pipeline's `prediction` to the rows; `fallback` without training rows."""
     if training.isEmpty():
+        log.warning("there are no rows to learn from, so the prediction is just %s", fallback)
         return rows.withColumn("prediction", fallback)
     return Pipeline(stages=list(stages)).fit(training).transform(rows)
 

@@ -1,6 +1,6 @@
 """Missing net weights, estimated from what an item is called and what it costs."""
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,19 +8,30 @@ from depotkit.functions.decimals import or_zero
 from depotkit.functions.flags import holds
 from depotkit.functions.lists import or_empty
 from depotkit.models.fitting import clamp, fit_and_predict, ridge_regression
-from depotkit.plans.staging import stage
+from depotkit.plans.joins import join_summary
+from depotkit.plans.staging import restage, stage, stage_measured
 from depotkit.sources import Snapshot
 
+REPORTED = ["inv_mast_uid", "item_use", "net_weight"]
+
 # One in this many weighed items is held out to measure the error.
 TEST_ONE_IN = 5
-# The commonest words carry the kind and size of an item; rarer ones are mostly brands.
-VOCABULARY_SIZE = 300
+# The regression sees every word, hashed into this many features; word effects then part them.
+WORD_BUCKETS = 512
+# A word's effect is its items' mean error, as if this many more of them had none.
+SHRINKAGE = 0.5
+# Word effects are refined until a pass explains less than this share of the weights' variance.
+MIN_GAIN = 0.002
 # ln of the smallest and largest weights that the ERP can store.
 LOG_WEIGHT_RANGE = (-20.7, 23.0)
 
 
 def estimate_weights(erp: Snapshot) -> DataFrame:
-    """An estimate for every item, from a regression of ln(net_weight) on words and prices."""
+    """An estimate for every item, from a regression of ln(net_weight) on words and prices.
+
+    The regression is then corrected by one effect per word, so any number of kinds of item can be
+    told apart. Those effects stay in Spark tables.
+    """
     weight = F.col("net_weight")
     use = (
         F.when(~holds(weight > 0), "fill")
@@ -28,23 +39,43 @@ def estimate_weights(erp: Snapshot) -> DataFrame:
         .otherwise("train")
     )
     prices = {**_price_features("unit_cost"), **_price_features("list_price")}
-    items = stage(
-        erp.inv_mast.withColumns({**prices, "item_use": use, "words": _words()}).select(
-            "inv_mast_uid", "item_use", "net_weight", "words", *prices
-        )
+    label = F.when(F.col("item_use") == "train", F.log(weight))
+    items, variation = stage_measured(
+        erp.inv_mast.withColumns({**prices, "item_use": use, "words": _words()})
+        .select(*REPORTED, "words", *prices)
+        .withColumns({"label": label, "row_id": F.monotonically_increasing_id()}),
+        F.var_pop("label") * F.count("label"),
     )
-    training = items.where(F.col("item_use") == "train").withColumn("label", F.log(weight))
     stages = [
-        CountVectorizerModel.from_vocabulary(_commonest_words(training), "words", "has_word"),
+        HashingTF(inputCol="words", outputCol="has_word", numFeatures=WORD_BUCKETS),
         VectorAssembler(inputCols=["has_word", *prices], outputCol="features"),
         ridge_regression(1e-2),
     ]
-    return fit_and_predict(stages, training, items, fallback=F.lit(0.0)).select(
-        "inv_mast_uid",
-        "item_use",
-        "net_weight",
-        F.exp(clamp(F.col("prediction"), *LOG_WEIGHT_RANGE)).alias("estimated_weight"),
-    )
+    estimates = fit_and_predict(stages, items.dropna(subset="label"), items, fallback=F.lit(0.0))
+    if variation:
+        kept = estimates.select(*REPORTED, "row_id", "words", "label", "prediction")
+        estimates = _with_word_effects(kept, MIN_GAIN * variation)
+    estimate = F.exp(clamp(F.col("prediction"), *LOG_WEIGHT_RANGE))
+    return estimates.select(*REPORTED, estimate.alias("estimated_weight"))
+
+
+def _with_word_effects(items: DataFrame, min_gain: float) -> DataFrame:
+    """Backfit: move each `prediction` by its words' mean errors, as far as least squares allows."""
+    error, shift = F.col("label") - F.col("prediction"), F.col("shift")
+    sums = F.struct(F.sum(error * shift), F.sum(F.when(error.isNotNull(), shift * shift)))
+    staged = items = stage(items)
+    while True:
+        uses = items.select("row_id", error.alias("error"), F.explode("words").alias("word"))
+        effects = uses.groupBy("word").agg(
+            (F.sum("error") / (F.count("error") + SHRINKAGE)).alias("effect")
+        )
+        shifts = join_summary(uses, effects, "word").groupBy("row_id")
+        shifted = items.join(shifts.agg(or_zero(F.sum("effect")).alias("shift")), "row_id")
+        staged, (agreement, size) = restage(staged, shifted, sums)
+        step = agreement / size if size else 0.0
+        items = staged.withColumn("prediction", F.col("prediction") + step * shift).drop("shift")
+        if step * agreement <= min_gain:
+            return items
 
 
 def weight_accuracy(estimates: DataFrame) -> DataFrame:
@@ -69,13 +100,6 @@ def _words() -> Column:
     return F.array_union(or_empty(words), F.array(family))
 
 
-def _commonest_words(items: DataFrame) -> list[str]:
-    """Ties are settled alphabetically, so the model does not depend on how rows are partitioned."""
-    counts = items.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    return [row.word for row in commonest] or [""]
-
-
 def _price_features(field: str) -> dict[str, Column]:
     """The log of the first positive value that a supplier gives, and whether there is none."""
     value = F.get(F.filter(F.col("suppliers")[field], lambda amount: amount > 0), 0)

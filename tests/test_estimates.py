@@ -1,6 +1,7 @@
 """Sketches stay within their error bounds, and models beat their baselines on held-out rows."""
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -109,6 +110,23 @@ def test_weight_model(spark, folder, large, output):
         assert errors.model_error < 0.3 * errors.median_error
 
 
+def test_every_word_counts_however_many_kinds_of_item_there_are(spark, tables, output):
+    weights = [round(math.exp(random.Random(kind).uniform(-3, 4)), 6) for kind in range(2_001)]
+    items = [
+        {"inv_mast_uid": uid, "item_desc": f"kind{uid % 2_001}", "net_weight": weights[uid % 2_001]}
+        for uid in range(20_000)
+    ]
+    models.item_weight_model(spark, tables(inv_mast=items), output=output)
+    errors = accuracy(spark, output, "weight_estimates")
+    assert errors.model_error < 0.05 * errors.median_error
+
+
+@pytest.mark.parametrize("model", [models.item_weight_model, models.duplicate_customer_model])
+def test_a_model_without_labels_says_so(spark, empty, caplog, model):
+    model(spark, empty)
+    assert "to learn from" in caplog.text
+
+
 def test_duplicate_model(spark, folder, large, output):
     scores = models.duplicate_customer_model(spark, folder, output=output)
     expected = f"""
