@@ -11,7 +11,7 @@ from depotkit.functions.flags import holds
 from depotkit.functions.lists import length
 from depotkit.operators.masters import customers, only, primary_supplier
 from depotkit.operators.pricing.costs import due_offers
-from depotkit.operators.pricing.rules import price, rule_timelines, rules_at, with_rule
+from depotkit.operators.pricing.rules import price, rules_as_of, rules_at, with_rule
 from depotkit.plans.joins import tiled_join
 from depotkit.plans.staging import stage, stage_all
 from depotkit.sources import Draft, Snapshot, TableStore, Version
@@ -157,22 +157,20 @@ def cost_impact(erp: Snapshot, priced_at: datetime) -> DataFrame:
 
 def order_line_prices(erp: Snapshot) -> DataFrame:
     """Every order and quote line priced as of its order date, from the item's primary supplier."""
-    timelines = stage(rule_timelines(erp))
     items = erp.inv_mast.select(
         "inv_mast_uid",
         "product_group_id",
         *map(primary_supplier, ["supplier_id", "list_price", "unit_cost"]),
         F.lit(True).alias("item_found"),
     )
-    # The default rule is the same for a whole order, so it is looked up before lines are unnested.
-    orders = erp.narrowed("oe_hdr", order_lines=["line_no", "inv_mast_uid", "qty_ordered"])
     lines = (
-        with_rule(orders, timelines, "default", time="order_date")
-        .select("*", F.inline("order_lines"))
+        erp.narrowed("oe_hdr", order_lines=["line_no", "inv_mast_uid", "qty_ordered"])
+        .select("order_no", "customer_id", "order_date", F.inline("order_lines"))
         .join(items, "inv_mast_uid", "left")
     )
-    for scope in ("supplier", "group", "item"):
-        lines = with_rule(lines, timelines, scope, time="order_date")
+    rules = stage(rules_as_of(erp, lines, "order_date").dropna(subset="rule"))
+    for scope in ("default", "supplier", "group", "item"):
+        lines = with_rule(lines, rules, scope, time="order_date")
     return (
         lines.withColumn("rule", F.when(F.col("item_found"), F.col("rule")))
         .withColumn("price", price())

@@ -5,13 +5,14 @@ The narrowest scope wins. Within a scope the latest start wins, then the highest
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotkit.functions.decimals import QUANTITY, exact_product
-from depotkit.functions.lists import sorted_distinct
 from depotkit.functions.times import moment
 from depotkit.operators.masters import customers
+from depotkit.plans.ordered import running_max, with_preceding
+from depotkit.plans.staging import stage
 from depotkit.sources import Snapshot
 
 # The scopes from narrowest to widest, with the column that a rule's `scope_key` has to name.
@@ -28,6 +29,7 @@ RULE_SET = ["customer_id", "rule_scope", "scope_key"]
 
 def _usable_rules(erp: Snapshot) -> DataFrame:
     """One row per complete rule. `rule` sorts the winner of its rule set last."""
+    key = F.when(F.col("rule_scope") == "default", "").otherwise(F.col("scope_key"))
     return (
         customers(erp)
         .select("customer_id", F.inline("price_rules"))
@@ -35,7 +37,7 @@ def _usable_rules(erp: Snapshot) -> DataFrame:
         .select(
             "customer_id",
             "rule_scope",
-            F.when(F.col("rule_scope") != "default", F.col("scope_key")).alias("scope_key"),
+            key.alias("scope_key"),
             F.struct(
                 "valid_from", "rule_id", "valid_to", "rule_scope", "price_method", "rule_value"
             ).alias("rule"),
@@ -55,56 +57,103 @@ def rules_at(erp: Snapshot, time: datetime) -> DataFrame:
 
 
 def rule_timelines(erp: Snapshot) -> DataFrame:
-    """The winning rule of each customer, scope and key over time, as spans that do not overlap.
+    """The winning `rule` of each rule set from each time `since` on; null where none is in force.
 
-    A priced row therefore meets at most one span per scope, however many rules overlap. Rows
-    without a date have a span of their own, marked `dated` false.
+    The times at which a set's rules start and end cut time into numbered spans. A rule is filed
+    under the few aligned runs of 2 ** k spans that make it up, and a span takes the best rule of
+    the runs that it lies in, so n overlapping rules cost n log n. Rows without a date have a span
+    of their own, marked `dated` false.
     """
-    # A rule set is a part of one customer's stored list.
-    rule_sets = (
-        _usable_rules(erp)
-        .groupBy(RULE_SET)
-        .agg(F.collect_list("rule").alias("rules"))
-        .withColumn("changes", sorted_distinct(F.concat("rules.valid_from", "rules.valid_to")))
+    rule, start, end = F.col("rule"), F.col("start"), F.col("end")
+    # A rule set is a part of one customer's stored list, so one task can hold it.
+    rules = _usable_rules(erp).repartition(*RULE_SET)
+    one_set = Window.partitionBy(RULE_SET)
+    ends = F.stack(F.lit(2), rule["valid_from"], F.lit(True), rule["valid_to"], F.lit(False))
+    is_endless = F.col("since").isNull() & ~F.col("starts")
+    bounds = rules.select("*", ends.alias("since", "starts")).withColumn(
+        "span", F.dense_rank().over(one_set.orderBy(is_endless, "since")) - 1
     )
+    # A rule's start also stands for the rule, with the number of the span at which it ends.
+    last = F.max(F.when(~F.col("starts"), F.col("span")))
+    bounds = bounds.withColumns(
+        {
+            "until": last.over(Window.partitionBy(*RULE_SET, "rule")),
+            "levels": F.length(F.bin(F.max("span").over(one_set))),
+        }
+    ).where(~is_endless)
+
+    is_part = F.col("starts") & (start < end)
+    entries = F.stack(
+        F.lit(3),
+        *(F.expr("shiftright(span, level)"), F.lit(None)),
+        *(F.when(is_part & (start % 2 == 1), start), rule),
+        *(F.when(is_part & (end % 2 == 1), end - 1), rule),
+    )
+    dated = (
+        bounds.withColumn("level", F.explode(F.sequence(F.lit(0), F.col("levels") - 1)))
+        .withColumn("start", F.expr("shiftright(span - 1, level) + 1"))
+        .withColumn("end", F.expr("shiftright(until, level)"))
+        .select(*RULE_SET, "since", "level", entries.alias("run", "filed"))
+        .where(F.col("run").isNotNull())
+        .withColumn("rule", F.max("filed").over(Window.partitionBy(*RULE_SET, "level", "run")))
+        .where(F.col("filed").isNull())
+        .groupBy(*RULE_SET, "since")
+        .agg(F.max("rule").alias("rule"), F.lit(True).alias("dated"))
+    )
+    timeless = rules.where(rule["valid_from"].isNull() & rule["valid_to"].isNull())
+    undated = timeless.groupBy(RULE_SET).agg(F.max(rule).alias("rule"), F.lit(False).alias("dated"))
+    return dated.unionByName(undated, allowMissingColumns=True)
 
-    def span(index: Column) -> Column:
-        # Positions outside the list read as null: index -1 has no bounds, index 0 has no start.
-        since, until = F.get("changes", index - 1), F.get("changes", index)
-        in_force = F.filter(
-            "rules",
-            lambda rule: (rule["valid_from"].isNull() | (rule["valid_from"] <= since))
-            & (rule["valid_to"].isNull() | (rule["valid_to"] >= until)),
-        )
-        return F.struct(
-            (index >= 0).alias("dated"),
-            since.alias("since"),
-            until.alias("until"),
-            F.array_max(in_force).alias("rule"),
-        )
 
-    spans = F.transform(F.sequence(F.lit(-1), F.size("changes")), span)
-    return rule_sets.select(*RULE_SET, F.inline(spans)).where(F.col("rule").isNotNull())
+def rules_as_of(erp: Snapshot, rows: DataFrame, time: str) -> DataFrame:
+    """The winning rule of each rule set at each time, `at`, for which some of the rows need it.
+
+    The times are sorted in among the changes of their rule set and take the last one before them.
+    """
+    timelines = stage(rule_timelines(erp))
+    scopes = [
+        F.struct(F.lit(scope).alias("rule_scope"), _scope_key(scope).alias("scope_key"))
+        for scope in SCOPES
+    ]
+    questions = (
+        rows.select("customer_id", F.col(time).alias("at"), F.inline(F.array(scopes)))
+        .join(timelines.where(F.col("rule").isNotNull()), RULE_SET, "left_semi")
+        .distinct()
+        .withColumn("dated", F.col("at").isNotNull())
+    )
+    changes = timelines.select(
+        *RULE_SET, "dated", F.col("since").alias("at"), F.struct("since", "rule").alias("change")
+    )
+    change = F.col("change")
+    answered = with_preceding(
+        changes.unionByName(questions, allowMissingColumns=True),
+        [*RULE_SET, "dated"],
+        ["at", change.isNull()],
+        latest=running_max(change),
+    )
+    return answered.where(change.isNull()).select(*RULE_SET, "at", "latest.rule")
 
 
 def with_rule(rows: DataFrame, rules: DataFrame, scope: str, time: str | None = None) -> DataFrame:
     """Let the rules of one scope override each row's `rule`; call from the widest scope down.
 
-    `rules` come from `rules_at`, or from `rule_timelines` if `time` names the rows' pricing time.
+    `rules` come from `rules_at`, or from `rules_as_of` if `time` names the rows' pricing time.
     """
-    column = SCOPES[scope]
     offered = rules.where(F.col("rule_scope") == scope).select(F.struct("*").alias("offered"))
     match = F.col("offered")
     fits = F.col("customer_id") == match["customer_id"]
-    if column:
-        fits &= F.col(column).cast("string") == match["scope_key"]
+    fits &= _scope_key(scope) == match["scope_key"]
     if time:
-        fits &= _covers(match["since"], match["until"], F.col(time))
-        fits &= F.col(time).isNotNull() == match["dated"]
+        fits &= F.col(time).eqNullSafe(match["at"])
     winner = F.coalesce(match["rule"], "rule") if "rule" in rows.columns else match["rule"]
     return rows.join(offered, fits, "left").withColumn("rule", winner).drop("offered")
 
 
+def _scope_key(scope: str) -> Column:
+    """The `scope_key` of the rules that fit a priced row."""
+    return F.col(SCOPES[scope]).cast("string") if SCOPES[scope] else F.lit("")
+
+
 def price(list_price: str = "list_price", unit_cost: str = "unit_cost") -> Column:
     """The price that a row's `rule` sets; the list price if it has none."""
     method, value = F.col("rule.price_method"), F.col("rule.rule_value")
