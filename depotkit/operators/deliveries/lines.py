@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from depotkit.functions.lists import group_entries, listing, with_match
 from depotkit.operators.bins.picks import unconfirmed_picks
 from depotkit.plans.joins import join_summary
-from depotkit.plans.staging import stage
+from depotkit.plans.staging import stage_measured
 from depotkit.sources import Snapshot
 
 DELIVERY = ["delivery_uid", "delivery_no"]
@@ -17,21 +17,30 @@ def one_delivery(erp: Snapshot, delivery_no: int | None) -> Snapshot:
     """The snapshot narrowed to one delivery, if one is asked for.
 
     Its tickets are staged, so Spark sees how few they are and filters the large tables by them
-    instead of shuffling those.
+    instead of shuffling those. Their lowest and highest keys let the scans skip row groups.
     """
     if delivery_no is None:
         return erp
     erp = erp.with_tables(delivery=erp.delivery.where(F.col("delivery_no") == delivery_no))
-    listed = stage(listed_tickets(erp))
-    tickets = stage(erp.oe_pick_ticket.join(listed, "pick_ticket_no", "left_semi"))
+    listed, ticket_nos = stage_measured(listed_tickets(erp), _bounds("pick_ticket_no"))
+    tickets = erp.oe_pick_ticket.where(F.col("pick_ticket_no").between(*ticket_nos))
+    tickets, order_nos = stage_measured(
+        tickets.join(listed, "pick_ticket_no", "left_semi"), _bounds("order_no")
+    )
+    orders = erp.oe_hdr.where(F.col("order_no").between(*order_nos))
     lines = tickets.select(F.inline("ticket_lines"))
     return erp.with_tables(
         oe_pick_ticket=tickets,
-        oe_hdr=erp.oe_hdr.join(tickets, "order_no", "left_semi"),
+        oe_hdr=orders.join(tickets, "order_no", "left_semi"),
         inv_mast=erp.inv_mast.join(lines, "inv_mast_uid", "left_semi"),
+        document_line_bin=erp.document_line_bin.where(F.col("document_no").between(*ticket_nos)),
     )
 
 
+def _bounds(key: str) -> Column:
+    return F.struct(F.min(key), F.max(key))
+
+
 def stops(erp: Snapshot) -> DataFrame:
     """One row per stop, with its list of ticket numbers."""
     return erp.delivery.select(*DELIVERY, F.inline("stops"))
@@ -42,6 +51,15 @@ def listed_tickets(erp: Snapshot) -> DataFrame:
     return stops(erp).select(*STOP, F.explode("pick_ticket_nos").alias("pick_ticket_no"))
 
 
+def loaded_tickets(erp: Snapshot) -> DataFrame:
+    """One row per stop and ticket with a line for a known item. The scanner log is not read."""
+    lines = erp.narrowed("oe_pick_ticket", ticket_lines=["inv_mast_uid"]).select(
+        "pick_ticket_no", "location_id", "order_no", F.inline("ticket_lines")
+    )
+    tickets = lines.join(erp.inv_mast, "inv_mast_uid", "left_semi").drop("inv_mast_uid").distinct()
+    return join_summary(listed_tickets(erp), tickets, "pick_ticket_no")
+
+
 def _serial_lists() -> Column:
     """An order row's sold serials as (oe_line_no, serial_list) entries."""
     sold = F.filter(

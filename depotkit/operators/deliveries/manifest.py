@@ -52,20 +52,33 @@ def _line_weight() -> Column:
     return exact_product(or_zero("ship_quantity"), or_zero("weight"))
 
 
-def ticket_totals(erp: Snapshot, lines: DataFrame) -> DataFrame:
-    """Quantity, line count and weight of each ticket whose order has a known contact.
-
-    Totals cover the ticket's lines on the whole delivery, so a ticket listed at two stops of one
-    trip shows twice its size at both.
-    """
-    contacts = erp.oe_hdr.select("order_no", "contact_id")
-    at_stops = lines.groupBy(*STOP, "pick_ticket_no", "order_no", "po_no", "job_name").agg(
+def tickets_at_stops(lines: DataFrame) -> DataFrame:
+    """Quantity, line count and weight of the lines, per stop and ticket."""
+    return lines.groupBy(*STOP, "pick_ticket_no", "location_id", "order_no").agg(
         F.sum("ship_quantity").alias("ship_quantity"),
         F.count("*").alias("line_count"),
         F.sum(_line_weight()).alias("total_weight"),
     )
+
+
+def with_recipients(erp: Snapshot, tickets: DataFrame) -> DataFrame:
+    """The tickets that have an order, beside its references, ship-to address and contact."""
+    address = [F.col(source).alias(name) for name, (source, _) in ADDRESS_SOURCES.items()]
+    orders = erp.oe_hdr.select("order_no", "contact_id", "po_no", "job_name", *address)
+    contacts = contact_names(erp, "contact_id", "ship2_contact")
+    return tickets.join(orders, "order_no").join(
+        contacts.withColumn("has_contact", F.lit(True)), "contact_id", "left"
+    )
+
+
+def ticket_totals(tickets: DataFrame) -> DataFrame:
+    """The totals of each ticket whose order has a known contact, from `with_recipients`.
+
+    Totals cover the ticket's lines on the whole delivery, so a ticket listed at two stops of one
+    trip shows twice its size at both.
+    """
     on_trip = Window.partitionBy("delivery_uid", "pick_ticket_no")
-    totals = at_stops.select(
+    return tickets.where("has_contact").select(
         *STOP,
         "pick_ticket_no",
         "order_no",
@@ -74,33 +87,21 @@ def ticket_totals(erp: Snapshot, lines: DataFrame) -> DataFrame:
         F.sum("total_weight").over(on_trip).cast(QUANTITY).alias("total_weight"),
         "po_no",
         "job_name",
-    )
-    return (
-        totals.join(contacts, "order_no")
-        .join(contact_names(erp, "contact_id", "ship2_contact"), "contact_id")
-        .select(*totals.columns, "ship2_contact")
+        "ship2_contact",
     )
 
 
-def stop_addresses(erp: Snapshot, lines: DataFrame) -> DataFrame:
+def stop_addresses(tickets: DataFrame) -> DataFrame:
     """The distinct ship-to addresses of each stop, from its orders that have a known contact."""
-    address = [F.col(source).alias(name) for name, (source, _) in ADDRESS_SOURCES.items()]
-    return (
-        lines.select(*STOP, "order_no")
-        .distinct()
-        .join(erp.oe_hdr, "order_no")
-        .join(contact_names(erp, "contact_id", "contact_name"), "contact_id", "left_semi")
-        .select(*STOP, *address)
-        .distinct()
-    )
+    return tickets.where("has_contact").select(*STOP, *ADDRESS_SOURCES).distinct()
 
 
-def trip_warehouses(erp: Snapshot, lines: DataFrame) -> DataFrame:
+def trip_warehouses(erp: Snapshot, tickets: DataFrame) -> DataFrame:
     """The warehouses that each trip loads at, provided its driver and their address are known."""
     address = [F.col(source).alias(name) for name, (_, source) in ADDRESS_SOURCES.items()]
     warehouses = erp.address.select(F.col("address_id").alias("location_id"), *address)
     return (
-        lines.select("delivery_uid", "location_id")
+        tickets.select("delivery_uid", "location_id")
         .distinct()
         .join(erp.delivery, "delivery_uid")
         .join(contact_names(erp, "driver_id", "driver_name"), "driver_id")
@@ -124,13 +125,14 @@ def delivery_manifest(erp: Snapshot) -> DataFrame:
     On P records `line_number` holds the ticket's line count and `weight` its total weight.
     """
     lines = stage(delivery_lines(erp))
-    tickets = ticket_totals(erp, lines).withColumnsRenamed(
+    tickets = stage(with_recipients(erp, tickets_at_stops(lines)))
+    totals = ticket_totals(tickets).withColumnsRenamed(
         {"line_count": "line_number", "total_weight": "weight"}
     )
     records = [
-        _records("W", 0, trip_warehouses(erp, lines)),
-        _records("S", 10, stop_addresses(erp, lines)),
-        _records("P", 10, tickets),
+        _records("W", 0, trip_warehouses(erp, tickets)),
+        _records("S", 10, stop_addresses(tickets)),
+        _records("P", 10, totals),
         _records("L", 30, lines),
     ]
     union = partial(DataFrame.unionByName, allowMissingColumns=True)

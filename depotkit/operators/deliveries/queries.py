@@ -23,19 +23,21 @@ def delivery_lines(
 def delivery_pick_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Total each pick ticket on a truck, with its order and the contact to ask for."""
     erp = open_snapshot(spark, folder)
-    return manifest.ticket_totals(erp, lines.delivery_lines(erp))
+    tickets = manifest.tickets_at_stops(lines.delivery_lines(erp))
+    return manifest.ticket_totals(manifest.with_recipients(erp, tickets))
 
 
 def delivery_stops(spark: SparkSession, folder: str) -> DataFrame:
     """List the ship-to addresses at each stop of each truck."""
     erp = open_snapshot(spark, folder)
-    return manifest.stop_addresses(erp, lines.delivery_lines(erp))
+    return manifest.stop_addresses(manifest.with_recipients(erp, lines.loaded_tickets(erp)))
 
 
 def delivery_warehouses(spark: SparkSession, folder: str) -> DataFrame:
     """List the warehouses that each truck loads at, with its driver, route and vehicle."""
     erp = open_snapshot(spark, folder)
-    return manifest.trip_warehouses(erp, lines.delivery_lines(erp))
+    tickets = lines.loaded_tickets(erp).join(erp.oe_hdr, "order_no", "left_semi")
+    return manifest.trip_warehouses(erp, tickets)
 
 
 def delivery_load_by_stop(spark: SparkSession, folder: str) -> DataFrame:

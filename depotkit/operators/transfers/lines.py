@@ -8,6 +8,7 @@ from depotkit.functions.flags import all_present, is_no
 from depotkit.functions.lists import group_entries, length, list_sum, listing, with_match
 from depotkit.operators.masters import customer_names, only
 from depotkit.operators.transfers.shipments import LANE, is_open, lines_of
+from depotkit.plans.staging import stage
 from depotkit.sources import Snapshot
 
 TRANSFER_LINE = ["transfer_no", "transfer_line_no"]
@@ -82,13 +83,17 @@ def is_waiting_link(link: Column) -> Column:
     )
 
 
-def _claimed_lines(erp: Snapshot) -> DataFrame:
-    """The transfer lines that orders say they wait on, whether or not those lines exist."""
+def _requested_lines(transfers: DataFrame) -> DataFrame:
+    lines = transfers.select("transfer_no", F.explode("requested_lines.line_no"))
+    return lines.toDF(*TRANSFER_LINE)
+
+
+def order_links(erp: Snapshot) -> DataFrame:
+    """The transfer lines that are tied to customer orders, one row per link."""
     link = F.col("link")
-    return (
+    claims = (
         erp.oe_hdr.select("*", F.explode("po_links").alias("link"))
         .where(is_waiting_link(link))
-        .join(customer_names(erp), "customer_id", "left")
         .select(
             link["po_no"],
             link["po_line_number"],
@@ -96,22 +101,17 @@ def _claimed_lines(erp: Snapshot) -> DataFrame:
             or_zero(link["line_number"]),
             or_zero(link["quantity_on_po"]),
             "customer_id",
-            "customer_name",
             "po_no",
             "job_name",
         )
-        .toDF(*TRANSFER_LINE, *LINK_NUMBERS, *LINK_DETAILS)
+        .toDF(*TRANSFER_LINE, *LINK_NUMBERS, "customer_id", "linked_po_no", "linked_job_name")
+    )
+    return (
+        claims.join(_requested_lines(erp.transfer_hdr), TRANSFER_LINE, "left_semi")
+        .join(customer_names(erp), "customer_id", "left")
+        .withColumnsRenamed({name: f"linked_{name}" for name in ("customer_id", "customer_name")})
+        .select(*TRANSFER_LINE, *LINK_NUMBERS, *LINK_DETAILS)
     )
-
-
-def _requested_lines(transfers: DataFrame) -> DataFrame:
-    lines = transfers.select("transfer_no", F.explode("requested_lines.line_no"))
-    return lines.toDF(*TRANSFER_LINE)
-
-
-def order_links(erp: Snapshot) -> DataFrame:
-    """The transfer lines that are tied to customer orders, one row per link."""
-    return _claimed_lines(erp).join(_requested_lines(erp.transfer_hdr), TRANSFER_LINE, "left_semi")
 
 
 def lines_in_transit(erp: Snapshot) -> DataFrame:
@@ -141,13 +141,14 @@ def lines_in_transit(erp: Snapshot) -> DataFrame:
 
 
 def _links_or_blanks(erp: Snapshot) -> DataFrame:
-    """The claimed lines, and a blank row for each line of an open transfer that has no claim.
+    """The links of the open transfers, and a blank row for each of their lines that has none.
 
     Any number of orders may wait on one line. The blanks turn a left join, whose right side Spark
     cannot split, into an inner one.
     """
-    links = _claimed_lines(erp)
-    blanks = _requested_lines(erp.transfer_hdr.where(is_open())).join(
+    erp = erp.with_tables(transfer_hdr=erp.transfer_hdr.where(is_open()))
+    links = stage(order_links(erp))
+    blanks = _requested_lines(erp.transfer_hdr).join(
         links.select(TRANSFER_LINE).distinct(), TRANSFER_LINE, "left_anti"
     )
     return links.unionByName(blanks, allowMissingColumns=True)
