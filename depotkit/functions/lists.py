@@ -44,10 +44,10 @@ def names_that_hold(**conditions: Column) -> Column:
     return F.array_except(F.array(*names), F.array(F.lit(None)))
 
 
-def find_entry(entries: str, field: str, value: Column) -> Column:
-    """The first entry of a short list column whose `field` equals `value`; null if none does."""
-    position = F.array_position(F.col(entries)[field], value)
-    return F.get(entries, (position - 1).cast("int"))
+def sorted_by(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """A list of structs in the order of a key, wherever its fields stand in them."""
+    keyed = F.transform(entries, lambda entry: F.struct(key(entry), entry.alias("entry")))
+    return F.sort_array(keyed)["entry"]
 
 
 def with_match(
@@ -55,12 +55,12 @@ def with_match(
 ) -> Column:
     """A left join within a row: each entry gets the one of `others` that it names, as field `name`.
 
-    `on` gives the entries' field and the others' key, which must be their leading field. They are
-    sorted once and searched by halving, so a very long document does not cost its length squared.
+    `on` gives the entries' field and the others' key. Those are sorted once and searched by
+    halving, so a very long document does not cost its length squared.
     """
     reference, key = on
     return _with_value(
-        F.sort_array(F.filter(others, lambda other: other[key].isNotNull())),
+        sorted_by(F.filter(others, lambda other: other[key].isNotNull()), lambda other: other[key]),
         lambda ordered: F.transform(
             entries, lambda entry: entry.withField(name, _search(ordered, key, entry[reference]))
         ),
@@ -84,8 +84,7 @@ def _search(ordered: Column, key: str, value: Column) -> Column:
 def group_entries(entries: Column, key: Callable[[Column], Column]) -> Column:
     """Sort a list of structs and cut it into one list per key; null keys form one group.
 
-    The key must be made of the structs' leading fields, so that sorting brings equal keys
-    together. The cost is that of the sort, however many groups a long document has.
+    The cost is that of the sort, however many groups a long document has.
     """
 
     def cut(ordered: Column) -> Column:
@@ -109,7 +108,7 @@ def group_entries(entries: Column, key: Callable[[Column], Column]) -> Column:
             ),
         )
 
-    return _with_value(F.sort_array(entries), cut)
+    return _with_value(sorted_by(entries, key), cut)
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:

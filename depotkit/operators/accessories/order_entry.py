@@ -1,13 +1,13 @@
 """Adding mandatory accessories to orders, and finding orders that lack them.
 
-An accessory comes at the quantity set up for it, whatever the quantity of its parent line, and
-brings no accessories of its own.
+An accessory comes at the quantity set up for it, by default whatever the quantity of its parent
+line, and brings no accessories of its own.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotkit.functions.decimals import TOTAL, or_zero
+from depotkit.functions.decimals import QUANTITY, TOTAL, exact_product, or_zero
 from depotkit.functions.flags import is_yes
 from depotkit.functions.lists import length, or_empty
 from depotkit.operators.orders.open_lines import ORDER_LINE, is_live_order
@@ -21,7 +21,7 @@ def mandatory_lists(erp: Snapshot) -> DataFrame:
     return items.where(length("required") > 0)
 
 
-def lines_with_accessories(erp: Snapshot) -> DataFrame:
+def lines_with_accessories(erp: Snapshot, per_unit: bool = False) -> DataFrame:
     """Every order line as `accessory_no` 0, followed by the accessories that it adds.
 
     The orders are read once and nothing is aggregated, so they may be a stream.
@@ -29,6 +29,9 @@ def lines_with_accessories(erp: Snapshot) -> DataFrame:
     added = or_empty(F.when(F.col("qty_ordered") > 0, F.col("required")))
     is_added = F.col("position") > 0
     accessory = F.get("required", F.col("position") - 1)
+    quantity = accessory["quantity"]
+    if per_unit:
+        quantity = exact_product(quantity, F.col("qty_ordered")).cast(QUANTITY)
     return (
         erp.narrowed("oe_hdr", order_lines=["line_no", "inv_mast_uid", "qty_ordered"])
         .select("order_no", F.inline("order_lines"))
@@ -39,9 +42,7 @@ def lines_with_accessories(erp: Snapshot) -> DataFrame:
             F.col("position").cast("long").alias("accessory_no"),
             F.coalesce(accessory["accessory_uid"], "inv_mast_uid").alias("inv_mast_uid"),
             F.when(is_added, F.col("inv_mast_uid")).alias("parent_uid"),
-            F.when(is_added, accessory["quantity"])
-            .otherwise(F.col("qty_ordered"))
-            .alias("qty_ordered"),
+            F.when(is_added, quantity).otherwise(F.col("qty_ordered")).alias("qty_ordered"),
         )
     )
 

@@ -6,9 +6,12 @@ from depotkit.operators.accessories import closure, order_entry, suggestions
 from depotkit.sources import open_snapshot
 
 
-def mandatory_accessories(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every order line followed by the mandatory accessories that entering it adds."""
-    return order_entry.lines_with_accessories(open_snapshot(spark, folder))
+def mandatory_accessories(spark: SparkSession, folder: str, *, per_unit: bool = False) -> DataFrame:
+    """Give every order line followed by the mandatory accessories that entering it adds.
+
+    With `per_unit`, an accessory's quantity is multiplied by that of its line.
+    """
+    return order_entry.lines_with_accessories(open_snapshot(spark, folder), per_unit)
 
 
 def missing_accessories(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,11 +87,14 @@ def survivors(erp: Snapshot) -> DataFrame:
 
 
 def merge_accounts(store: TableStore) -> Version:
-    """Publish orders, invoices and payments under the surviving accounts, with the merge map."""
+    """Publish orders, invoices and payments under the surviving accounts, with the merge map.
+
+    A table in which no document moves stays where it is.
+    """
 
     def work(draft: Draft) -> None:
-        erp = draft.start.snapshot()
-        erp.verify("address", *DOCUMENTS)
+        erp = draft.start.snapshot().for_rewriting(*DOCUMENTS)
+        erp.verify("address")
         merged = stage(survivors(erp))
         tables, counts = {}, []
         for name, (column, belongs, count_name) in DOCUMENTS.items():
@@ -103,6 +106,9 @@ def merge_accounts(store: TableStore) -> Version:
             )
             counts.append(documents.groupBy("owner").count().toDF("customer_id", count_name))
         report = reduce(lambda left, right: left.join(right, "customer_id", "left"), counts, merged)
-        draft.replace(**tables, **{MERGE_MAP: report.fillna(0)})
+        draft.replace(**{MERGE_MAP: report.fillna(0)})
+        totals = [F.sum(count_name) for _, _, count_name in DOCUMENTS.values()]
+        moved = draft.written(MERGE_MAP).agg(*totals).first()
+        draft.replace(**{name: rows for (name, rows), count in zip(tables.items(), moved) if count})
 
     return store.publish(work)

@@ -85,8 +85,8 @@ def reset_prints(store: TableStore, user: str, start: datetime, end: datetime) -
         raise ValueError(f"the range starts at {start}, after its end {end}")
 
     def work(draft: Draft) -> None:
-        erp = draft.start.snapshot()
-        erp.verify("invoice_hdr", "invoice_changes")
+        erp = draft.start.snapshot().for_rewriting("invoice_hdr")
+        erp.verify("invoice_changes")
         in_batch = (F.col("printed_by") == user) & F.col("printed_date").between(
             moment(start), moment(end)
         )
@@ -100,8 +100,8 @@ def reset_prints(store: TableStore, user: str, start: datetime, end: datetime) -
         report = invoices.select(
             "invoice_no", "printed_by", "old_printed_date", "printed_date", "was_reset"
         )
-        draft.replace(
-            invoice_hdr=invoices.select(erp.invoice_hdr.columns), **{RESET_REPORT: report}
-        )
+        draft.replace(**{RESET_REPORT: report})
+        if not draft.written(RESET_REPORT).where("was_reset").isEmpty():
+            draft.replace(invoice_hdr=invoices.select(erp.invoice_hdr.columns))
 
     return store.publish(work)

@@ -1,6 +1,6 @@
 """Entry points for the invoice print audit."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +16,11 @@ def invoice_first_printer(
     return audit.update_print_audit(open_store(spark, folder, output)).table(audit.PRINT_AUDIT)
 
 
-def invoice_print_batches(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_print_batches(
+    spark: SparkSession, folder: str, *, gap: timedelta = batches.BATCH_GAP
+) -> DataFrame:
     """Group printed invoices into batches by user and nearby times, to identify a lost one."""
-    return batches.print_batches(open_snapshot(spark, folder))
+    return batches.print_batches(open_snapshot(spark, folder), gap)
 
 
 def invoice_print_reset(
@@ -36,7 +38,11 @@ def invoice_print_reset(
 
 
 def stray_printed_invoices(
-    spark: SparkSession, folder: str, *, as_of: date = AS_OF_DATE
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: date = AS_OF_DATE,
+    gap: timedelta = batches.BATCH_GAP,
 ) -> DataFrame:
     """Track down unpaid invoices that were printed alone and so missed the billing batch."""
-    return batches.stray_invoices(open_snapshot(spark, folder), as_of)
+    return batches.stray_invoices(open_snapshot(spark, folder), as_of, gap)

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotkit.defaults import AS_OF, AS_OF_DATE
+from depotkit.defaults import AS_OF, AS_OF_DATE, LOCATION_THRESHOLD
 from depotkit.operators.orders import digests, open_lines, quotes
 from depotkit.sources import open_snapshot, open_store
 
@@ -28,9 +28,11 @@ def open_order_arrivals(spark: SparkSession, folder: str, *, as_of: datetime = A
     return open_lines.transfer_arrivals(open_snapshot(spark, folder), as_of)
 
 
-def open_orders_on_replaced_items(spark: SparkSession, folder: str) -> DataFrame:
+def open_orders_on_replaced_items(
+    spark: SparkSession, folder: str, *, location_threshold: int = LOCATION_THRESHOLD
+) -> DataFrame:
     """Find open lines that a replaced item's stock cannot fill, and the substitutes to offer."""
-    return open_lines.shortfalls_on_replaced_items(open_snapshot(spark, folder))
+    return open_lines.shortfalls_on_replaced_items(open_snapshot(spark, folder), location_threshold)
 
 
 def cancel_expired_quotes(

@@ -54,11 +54,13 @@ def export_register(store: TableStore, start_date: date) -> Version:
     """Publish the register as CSV, one folder per bank account, in place of the last export."""
 
     def work(draft: Draft) -> None:
+        register = check_register(draft.start.snapshot(), start_date)
+        # The folders are named by a copy of the column, so that each file still shows its account.
         write_sorted_csv(
-            check_register(draft.start.snapshot(), start_date),
+            register.withColumn("account", F.col("bank_account")),
             draft.export_folder(REGISTER_EXPORT),
             order=["check_no", "payment_no"],
-            folder_per=["bank_account"],
+            folder_per=["account"],
         )
 
     return store.publish(work)

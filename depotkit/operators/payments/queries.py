@@ -1,5 +1,6 @@
 """Entry points for the check register and payment receipts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,11 @@ def payment_receipts(
     *,
     output: str | None = None,
     invoices: list[str] | None = None,
+    receipt_nos: Sequence[int] = (),
 ) -> DataFrame:
-    """Produce the proof of payment for some invoices or all, from each one's latest receipt."""
-    version = receipts.issue_proofs(open_store(spark, folder, output), invoices)
+    """Produce the proof of payment for some invoices or all, from each one's latest receipt.
+
+    `receipt_nos` asks for proofs by number instead or as well, as for money paid on account.
+    """
+    version = receipts.issue_proofs(open_store(spark, folder, output), invoices, receipt_nos)
     return version.written(receipts.RECEIPT_BY_INVOICE)

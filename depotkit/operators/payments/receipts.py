@@ -125,15 +125,24 @@ def proofs_of_payment(erp: Snapshot, receipts: DataFrame) -> DataFrame:
     )
 
 
-def issue_proofs(store: TableStore, invoices: Sequence[str] | None = None) -> Version:
-    """Publish each invoice's latest receipt, and one proof for each receipt so chosen."""
+def issue_proofs(
+    store: TableStore, invoices: Sequence[str] | None = None, receipt_nos: Sequence[int] = ()
+) -> Version:
+    """Publish each invoice's latest receipt, and one proof for each receipt so chosen.
+
+    `receipt_nos` asks for proofs by number, which also reaches money that was paid on account.
+    Only if neither invoices nor receipts are named does every invoice count.
+    """
+    if receipt_nos and invoices is None:
+        invoices = ()
 
     def work(draft: Draft) -> None:
         erp = draft.start.snapshot()
         draft.replace(**{RECEIPT_BY_INVOICE: latest_receipts(erp, invoices)})
-        chosen = valid_receipts(erp.payments).join(
-            draft.written(RECEIPT_BY_INVOICE), "receipt_no", "left_semi"
-        )
+        receipts, is_named = valid_receipts(erp.payments), F.col("receipt_no").isin([*receipt_nos])
+        found = draft.written(RECEIPT_BY_INVOICE)
+        chosen = receipts.where(~is_named).join(found, "receipt_no", "left_semi")
+        chosen = chosen.unionByName(receipts.where(is_named))
         draft.replace(**{PROOFS: proofs_of_payment(erp, chosen)})
 
     return store.publish(work)

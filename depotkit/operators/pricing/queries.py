@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotkit.defaults import AS_OF, PURCHASING_MAILBOX
+from depotkit.defaults import AS_OF, LOCATION_THRESHOLD, PURCHASING_MAILBOX
 from depotkit.operators.pricing import costs, price_lists
 from depotkit.sources import open_snapshot, open_store
 
@@ -22,9 +22,15 @@ def future_cost_update(
     return costs.entries_after_update(version)
 
 
-def future_cost_changes(spark: SparkSession, folder: str, *, run_at: datetime = AS_OF) -> DataFrame:
+def future_cost_changes(
+    spark: SparkSession,
+    folder: str,
+    *,
+    run_at: datetime = AS_OF,
+    location_threshold: int = LOCATION_THRESHOLD,
+) -> DataFrame:
     """List what the cost update would change, with the effect on the value of stock."""
-    return costs.cost_changes(open_snapshot(spark, folder), run_at)
+    return costs.cost_changes(open_snapshot(spark, folder), run_at, location_threshold)
 
 
 def customer_price_list(

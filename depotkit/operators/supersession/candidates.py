@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from depotkit.defaults import LOCATION_THRESHOLD
 from depotkit.functions.decimals import any_nonzero, or_zero
-from depotkit.functions.lists import find_entry
+from depotkit.functions.flags import flag
+from depotkit.functions.lists import with_match
 from depotkit.operators.supersession.links import (
     ACTIVE_MODES,
     DELTAS,
@@ -16,7 +17,6 @@ from depotkit.operators.supersession.links import (
     branch_usage,
     is_active,
     substitute_items,
-    substitute_links,
 )
 from depotkit.plans.joins import join_summary
 from depotkit.plans.staging import stage
@@ -40,16 +40,21 @@ def pending_copies(erp: Snapshot, location_threshold: int = LOCATION_THRESHOLD)
         .alias(measure.delta)
         for measure in MEASURES
     ]
-    links = substitute_links(erp, F.col("item_id").alias("old_item_id"))
+    known = F.filter(
+        "substitutes", lambda link: flag(link["auto_discontinue"]).isin(*ACTIVE_MODES, UNDO)
+    )
+    old_items = erp.inv_mast.select("inv_mast_uid", "item_id", known).toDF(
+        "inv_mast_uid", "old_item_id", "links"
+    )
+    links = with_match("links", "ledger", on=("sub_inv_mast_uid",) * 2, name="ledger_entry")
     new_items = erp.inv_mast.select("inv_mast_uid", "inv_mast_uid", "item_id").toDF(
         "sub_inv_mast_uid", "new_inv_mast_uid", "new_item_id"
     )
     return (
         branch_usage(erp, location_threshold)
-        .join(links.where(F.col("link_mode").isin(*ACTIVE_MODES, UNDO)), "inv_mast_uid")
-        .withColumn(
-            "ledger_entry", find_entry("ledger", "sub_inv_mast_uid", F.col("sub_inv_mast_uid"))
-        )
+        .join(old_items.where(F.size("links") > 0), "inv_mast_uid")
+        .select("*", F.inline(links))
+        .withColumn("link_mode", flag("auto_discontinue"))
         .where(is_active() | any_nonzero(entry[measure.copied] for measure in MEASURES))
         .join(new_items, "sub_inv_mast_uid", "left")
         .select(

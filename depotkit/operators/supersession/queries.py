@@ -53,121 +53,189 @@ def supersession_run(
     return jobs.published_changes(version)
 
 
-def supersession_preview(spark: SparkSession, folder: str) -> DataFrame:
+def supersession_preview(
+    spark: SparkSession, folder: str, *, location_threshold: int = LOCATION_THRESHOLD
+) -> DataFrame:
     """Show the usage rows and first ledger entries that a run would write, changing nothing."""
-    return supersession_run(spark, folder, dry_run=True)
+    return supersession_run(spark, folder, location_threshold=location_threshold, dry_run=True)
 
 
 def supersession_usage_merge(
-    spark: SparkSession, folder: str, *, output: str | None = None, run_at: datetime = AS_OF
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    run_at: datetime = AS_OF,
+    location_threshold: int = LOCATION_THRESHOLD,
 ) -> DataFrame:
     """Copy and take back demand without retiring anything; return the published usage table."""
-    published = _publish_usage(spark, folder, output, run_at)
+    published = _publish_usage(spark, folder, output, _run(location_threshold, run_at))
     return published.select(*usage.USAGE_COLUMNS, "change_type")
 
 
 def supersession_ledger_upsert(
-    spark: SparkSession, folder: str, *, output: str | None = None, run_at: datetime = AS_OF
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    run_at: datetime = AS_OF,
+    location_threshold: int = LOCATION_THRESHOLD,
 ) -> DataFrame:
     """Copy and take back demand without retiring anything; return the published ledger."""
-    return jobs.ledger_entries(_publish_usage(spark, folder, output, run_at), usage.USAGE_UID)
+    published = _publish_usage(spark, folder, output, _run(location_threshold, run_at))
+    return jobs.ledger_entries(published, usage.USAGE_UID)
 
 
 def supersession_location_flags(
-    spark: SparkSession, folder: str, *, output: str | None = None, run_at: datetime = AS_OF
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    run_at: datetime = AS_OF,
+    location_threshold: int = LOCATION_THRESHOLD,
 ) -> DataFrame:
     """Retire sold-out replaced items and enable their substitutes, without copying demand."""
     store = open_store(spark, folder, output)
-    version = jobs.run_supersession(store, RunSettings(run_at), copy_demand=False)
+    version = jobs.run_supersession(store, _run(location_threshold, run_at), copy_demand=False)
     settings = dict.fromkeys([*retirement.FLAGS, *retirement.RETIRED])
-    return version.written("inv_loc").select(*retirement.STOCK_KEY, *settings, "retired", "enabled")
+    locations = jobs.published_locations(version)
+    return locations.select(*retirement.STOCK_KEY, *settings, "retired", "enabled")
 
 
 def supersession_settled_usage(
-    spark: SparkSession, folder: str, *, output: str | None = None, run_at: datetime = AS_OF
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    run_at: datetime = AS_OF,
+    location_threshold: int = LOCATION_THRESHOLD,
 ) -> DataFrame:
     """Carry demand through whole replacement chains at once; return the rows that changed."""
-    store = open_store(spark, folder, output)
-    return settlement.settled_changes(settlement.settle_usage(store, RunSettings(run_at)))
+    store, run = open_store(spark, folder, output), _run(location_threshold, run_at)
+    return settlement.settled_changes(settlement.settle_usage(store, run))
 
 
-def supersession_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def supersession_candidates(
+    spark: SparkSession, folder: str, *, location_threshold: int = LOCATION_THRESHOLD
+) -> DataFrame:
     """List the usage rows eligible for supersession, with the amounts to copy or take back."""
-    return find_candidates(open_snapshot(spark, folder)).drop("ledger_entry")
+    return find_candidates(open_snapshot(spark, folder), location_threshold).drop("ledger_entry")
 
 
-def usage_copy_deltas(spark: SparkSession, folder: str) -> DataFrame:
+def usage_copy_deltas(
+    spark: SparkSession, folder: str, *, location_threshold: int = LOCATION_THRESHOLD
+) -> DataFrame:
     """Show the demand that active links still have to copy: current less already copied."""
-    return pending_copies(open_snapshot(spark, folder)).where(is_active()).drop("ledger_entry")
+    pending = pending_copies(open_snapshot(spark, folder), location_threshold)
+    return pending.where(is_active()).drop("ledger_entry")
 
 
-def usage_reversal_deltas(spark: SparkSession, folder: str) -> DataFrame:
+def usage_reversal_deltas(
+    spark: SparkSession, folder: str, *, location_threshold: int = LOCATION_THRESHOLD
+) -> DataFrame:
     """Show the demand that switched-off links still have to take back."""
-    return pending_copies(open_snapshot(spark, folder)).where(~is_active()).drop("ledger_entry")
+    pending = pending_copies(open_snapshot(spark, folder), location_threshold)
+    return pending.where(~is_active()).drop("ledger_entry")
 
 
-def usage_inserts(spark: SparkSession, folder: str, *, run_at: datetime = AS_OF) -> DataFrame:
+def usage_inserts(
+    spark: SparkSession,
+    folder: str,
+    *,
+    run_at: datetime = AS_OF,
+    location_threshold: int = LOCATION_THRESHOLD,
+) -> DataFrame:
     """Give the usage rows that a run would create for substitutes, keys included."""
     erp = open_snapshot(spark, folder)
-    missing = usage.missing_targets(erp, find_candidates(erp))
+    missing = usage.missing_targets(erp, find_candidates(erp, location_threshold))
     return usage.keyed_rows(erp, missing, RunSettings(run_at))
 
 
-def usage_updates(spark: SparkSession, folder: str, *, run_at: datetime = AS_OF) -> DataFrame:
+def usage_updates(
+    spark: SparkSession,
+    folder: str,
+    *,
+    run_at: datetime = AS_OF,
+    location_threshold: int = LOCATION_THRESHOLD,
+) -> DataFrame:
     """Give the existing usage rows that a run would change, as they would be afterwards."""
     erp = open_snapshot(spark, folder)
-    additions = usage.target_additions(find_candidates(erp))
+    additions = usage.target_additions(find_candidates(erp, location_threshold))
     return usage.updated_rows(erp, additions, RunSettings(run_at)).select(usage.USAGE_COLUMNS)
 
 
-def usage_key_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def usage_key_backfill(
+    spark: SparkSession, folder: str, *, location_threshold: int = LOCATION_THRESHOLD
+) -> DataFrame:
     """Show which newly created row each copy without a target would go to; null if none."""
     erp = open_snapshot(spark, folder)
-    waiting = stage(find_candidates(erp).where(F.col("target_usage_uid").isNull()))
+    candidates = find_candidates(erp, location_threshold)
+    waiting = stage(candidates.where(F.col("target_usage_uid").isNull()))
     inserts = usage.keyed_rows(erp, usage.missing_targets(erp, waiting), RunSettings(AS_OF))
     resolved = usage.with_inserted_targets(waiting, inserts)
     return resolved.select(*LEDGER_KEY, *TARGET, "target_usage_uid")
 
 
-def ledger_inserts(spark: SparkSession, folder: str, *, run_at: datetime = AS_OF) -> DataFrame:
+def ledger_inserts(
+    spark: SparkSession,
+    folder: str,
+    *,
+    run_at: datetime = AS_OF,
+    location_threshold: int = LOCATION_THRESHOLD,
+) -> DataFrame:
     """Give the first ledger entries that a run would write."""
-    return _ledger_changes(open_snapshot(spark, folder), run_at, "insert")
+    return _ledger_changes(open_snapshot(spark, folder), _run(location_threshold, run_at), "insert")
 
 
-def ledger_updates(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_updates(
+    spark: SparkSession, folder: str, *, location_threshold: int = LOCATION_THRESHOLD
+) -> DataFrame:
     """Give the existing ledger entries that a run would change, as they would be afterwards."""
-    return _ledger_changes(open_snapshot(spark, folder), AS_OF, "update")
+    return _ledger_changes(open_snapshot(spark, folder), _run(location_threshold), "update")
 
 
-def network_stockouts(spark: SparkSession, folder: str) -> DataFrame:
+def network_stockouts(
+    spark: SparkSession, folder: str, *, location_threshold: int = LOCATION_THRESHOLD
+) -> DataFrame:
     """List the replaced items with demand whose stock nets to nothing over all branches."""
     erp = open_snapshot(spark, folder)
-    return retirement.network_stockouts(erp, pending_copies(erp))
+    pending = pending_copies(erp, location_threshold)
+    return retirement.network_stockouts(erp, pending, location_threshold)
 
 
-def discontinue_single_location(spark: SparkSession, folder: str) -> DataFrame:
+def discontinue_single_location(
+    spark: SparkSession, folder: str, *, location_threshold: int = LOCATION_THRESHOLD
+) -> DataFrame:
     """Give the `inv_loc` rows that a run would retire because their own location is sold out."""
-    return _retired(open_snapshot(spark, folder), RETIRE_BY_LOCATION)
+    return _retired(open_snapshot(spark, folder), RETIRE_BY_LOCATION, location_threshold)
 
 
-def discontinue_all_locations(spark: SparkSession, folder: str) -> DataFrame:
+def discontinue_all_locations(
+    spark: SparkSession, folder: str, *, location_threshold: int = LOCATION_THRESHOLD
+) -> DataFrame:
     """Give the `inv_loc` rows that a run would retire because the whole network is sold out."""
-    return _retired(open_snapshot(spark, folder), RETIRE_EVERYWHERE)
+    return _retired(open_snapshot(spark, folder), RETIRE_EVERYWHERE, location_threshold)
 
 
-def sellable_single_location(spark: SparkSession, folder: str) -> DataFrame:
+def sellable_single_location(
+    spark: SparkSession, folder: str, *, location_threshold: int = LOCATION_THRESHOLD
+) -> DataFrame:
     """List where a run would enable a substitute because the old item's shelf there is empty."""
-    return _enabled(open_snapshot(spark, folder), RETIRE_BY_LOCATION)
+    return _enabled(open_snapshot(spark, folder), RETIRE_BY_LOCATION, location_threshold)
 
 
-def sellable_all_locations(spark: SparkSession, folder: str) -> DataFrame:
+def sellable_all_locations(
+    spark: SparkSession, folder: str, *, location_threshold: int = LOCATION_THRESHOLD
+) -> DataFrame:
     """List where a run would enable a substitute because the old item is sold out everywhere."""
-    return _enabled(open_snapshot(spark, folder), RETIRE_EVERYWHERE)
+    return _enabled(open_snapshot(spark, folder), RETIRE_EVERYWHERE, location_threshold)
 
 
-def supersession_link_audit(spark: SparkSession, folder: str) -> DataFrame:
+def supersession_link_audit(
+    spark: SparkSession, folder: str, *, location_threshold: int = LOCATION_THRESHOLD
+) -> DataFrame:
     """Find substitute links that a run would ignore, apply twice or be unable to apply."""
-    return audits.link_problems(open_snapshot(spark, folder))
+    return audits.link_problems(open_snapshot(spark, folder), location_threshold)
 
 
 def supersession_ledger_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,10 +249,14 @@ def supersession_own_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def superseded_stock_runout(
-    spark: SparkSession, folder: str, *, as_of: date = AS_OF_DATE
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: date = AS_OF_DATE,
+    location_threshold: int = LOCATION_THRESHOLD,
 ) -> DataFrame:
     """Show what is left to sell off of each replaced item, its value and how long it lasts."""
-    return audits.stock_runout(open_snapshot(spark, folder), as_of)
+    return audits.stock_runout(open_snapshot(spark, folder), as_of, location_threshold)
 
 
 def supersession_chain_ends(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,27 +269,32 @@ def supersession_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return chains.cycles(open_snapshot(spark, folder))
 
 
+def _run(location_threshold: int, run_at: datetime = AS_OF) -> RunSettings:
+    return RunSettings(run_at, location_threshold=location_threshold)
+
+
 def _publish_usage(
-    spark: SparkSession, folder: str, output: str | None, run_at: datetime
+    spark: SparkSession, folder: str, output: str | None, run: RunSettings
 ) -> DataFrame:
     store = open_store(spark, folder, output)
-    version = jobs.run_supersession(store, RunSettings(run_at), retire_items=False)
-    return version.written("inv_period_usage")
+    return jobs.published_usage(jobs.run_supersession(store, run, retire_items=False))
 
 
-def _ledger_changes(erp: Snapshot, run_at: datetime, change_type: str) -> DataFrame:
-    changes = usage.plan_changes(erp, staged_candidates(erp), RunSettings(run_at))
+def _ledger_changes(erp: Snapshot, run: RunSettings, change_type: str) -> DataFrame:
+    changes = usage.plan_changes(erp, staged_candidates(erp, run.location_threshold), run)
     return changes.ledger_entries.where(F.col("change_type") == change_type).drop("change_type")
 
 
-def _locations_after(erp: Snapshot, mode: str) -> DataFrame:
-    return retirement.next_locations(erp, pending_copies(erp).where(F.col("link_mode") == mode))
+def _locations_after(erp: Snapshot, mode: str, location_threshold: int) -> DataFrame:
+    pending = pending_copies(erp, location_threshold).where(F.col("link_mode") == mode)
+    return retirement.next_locations(erp, pending, location_threshold)
 
 
-def _retired(erp: Snapshot, mode: str) -> DataFrame:
-    changed = _locations_after(erp, mode).where("retired")
+def _retired(erp: Snapshot, mode: str, location_threshold: int) -> DataFrame:
+    changed = _locations_after(erp, mode, location_threshold).where("retired")
     return changed.select(*retirement.STOCK_KEY, *retirement.RETIRED)
 
 
-def _enabled(erp: Snapshot, mode: str) -> DataFrame:
-    return _locations_after(erp, mode).where("enabled").select(*retirement.STOCK_KEY, "sellable")
+def _enabled(erp: Snapshot, mode: str, location_threshold: int) -> DataFrame:
+    changed = _locations_after(erp, mode, location_threshold).where("enabled")
+    return changed.select(*retirement.STOCK_KEY, "sellable")

@@ -266,6 +266,30 @@ KEYS = {
 }
 
 
+# The columns in which supersession marks what its last run did. They are not the user's own.
+RUN_MARKS = {
+    "inv_period_usage": ["change_type", "amounts_changed"],
+    "inv_loc": ["retired", "enabled"],
+}
+
+
+def in_declared_order(declared: DataType | None, found: DataType) -> DataType:
+    """`found` with the fields of every struct in their declared order, and any others last."""
+    if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
+        entry = in_declared_order(declared.elementType, found.elementType)
+        return ArrayType(entry, found.containsNull)
+    if not (isinstance(declared, StructType) and isinstance(found, StructType)):
+        return found
+    types = {field.name: field.dataType for field in declared}
+    fields = [found[name] for name in dict.fromkeys([*types, *found.names]) if name in found.names]
+    return StructType(
+        [
+            StructField(f.name, in_declared_order(types.get(f.name), f.dataType), f.nullable)
+            for f in fields
+        ]
+    )
+
+
 def narrowed(schema: StructType, kept: Mapping[str, Sequence[str]]) -> StructType:
     """The schema with each list named in `kept`, at any depth, cut down to the given fields."""
 

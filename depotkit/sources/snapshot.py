@@ -4,17 +4,28 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from depotkit.plans.parallel import concurrently
-from depotkit.sources.schemas import SCHEMAS, SchemaMismatch, mismatches, narrowed
+from depotkit.sources.schemas import (
+    RUN_MARKS,
+    SCHEMAS,
+    SchemaMismatch,
+    in_declared_order,
+    mismatches,
+    narrowed,
+)
+
+# While a job rewrites a table, the undeclared columns travel in this struct, out of its way.
+USER_COLUMNS = "_user_columns"
 
 
 class Snapshot:
     """Gives each table as an attribute, such as `erp.oe_hdr`, read against its declared schema.
 
     Tables come from Parquet `paths` and are opened on first use, so a job needs only those that
-    it reads. `frames` supplies tables from anywhere else, such as a catalog.
+    it reads. `frames` supplies tables from anywhere else, such as a catalog. Their fields are
+    matched by name at every depth.
     """
 
     def __init__(
@@ -22,7 +33,8 @@ class Snapshot:
     ) -> None:
         self.spark = spark
         self.paths = dict(paths or {})
-        self._frames = frames
+        self._frames = {name: _conformed(name, rows) for name, rows in frames.items()}
+        self._stored: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -65,21 +77,48 @@ class Snapshot:
         Parquet reads an absent column as null. Jobs that rewrite a table check first, because a
         ledger that reads as empty, say, would have all demand copied a second time.
         """
-        stored = concurrently(self.spark, [partial(self._stored_schema, name) for name in names])
+        stored = concurrently(self.spark, [partial(self._as_stored, name) for name in names])
         problems = [
             problem
-            for name, schema in zip(names, stored)
-            for problem in mismatches(SCHEMAS[name], schema, name)
+            for name, rows in zip(names, stored)
+            for problem in mismatches(SCHEMAS[name], rows.schema, name)
         ]
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
-    def _stored_schema(self, name: str) -> StructType:
-        if name in self.paths:
-            return self.spark.read.parquet(self.paths[name]).schema
-        return self[name].schema
+    def for_rewriting(self, *names: str) -> "Snapshot":
+        """The snapshot with these tables verified and read whole, user-defined fields included.
+
+        Undeclared nested fields stay where they are. Undeclared columns are gathered in
+        `USER_COLUMNS`, and get their places back when the table is published.
+        """
+        self.verify(*names)
+        tables = {}
+        for name in names:
+            rows, declared = self._as_stored(name), SCHEMAS[name].names
+            own = rows.drop(*declared, *RUN_MARKS.get(name, ())).columns
+            gathered = F.struct(*[f"`{column.replace('`', '``')}`" for column in own])
+            tables[name] = rows.select(*declared, *[gathered.alias(USER_COLUMNS)] if own else [])
+        return self.with_tables(**tables)
+
+    def _as_stored(self, name: str) -> DataFrame:
+        if name in self.paths and name not in self._stored:
+            self._stored[name] = self.spark.read.parquet(self.paths[name])
+        return self._stored[name] if name in self.paths else self[name]
 
     def _path(self, name: str) -> str:
         if name not in self.paths:
             raise LookupError(f"the snapshot does not hold {name}")
         return self.paths[name]
+
+
+def with_user_columns_restored(rows: DataFrame) -> DataFrame:
+    """A rewritten table with the columns that `Snapshot.for_rewriting` gathered spread out."""
+    if USER_COLUMNS not in rows.columns:
+        return rows
+    return rows.select("*", f"{USER_COLUMNS}.*").drop(USER_COLUMNS)
+
+
+def _conformed(name: str, rows: DataFrame) -> DataFrame:
+    ordered = in_declared_order(SCHEMAS.get(name), rows.schema)
+    return rows if ordered.simpleString() == rows.schema.simpleString() else rows.to(ordered)

@@ -9,7 +9,7 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from urllib.parse import quote
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from depotkit.plans.parallel import concurrently
 from depotkit.sources.files import Folder, scratch_folder, scratch_scope
 from depotkit.sources.schemas import SCHEMAS
-from depotkit.sources.snapshot import Snapshot
+from depotkit.sources.snapshot import Snapshot, with_user_columns_restored
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,10 @@ class ConcurrentUpdate(RuntimeError):
     """Another run replaced a table between this run's reading and publishing it."""
 
 
+class ConflictingRun(ValueError):
+    """A run asks for other settings or another input than the store can honour."""
+
+
 @dataclass(frozen=True)
 class Manifest:
     """The content of a version file. Folders are relative to the store."""
@@ -42,8 +46,9 @@ class Manifest:
     schemas: dict[str, dict] = field(default_factory=dict)
     # The last micro-batch that each stream published.
     batches: dict[str, int] = field(default_factory=dict)
-    # The run behind this version, and what it wrote.
+    # The run behind this version, the settings that it was given, and what it wrote.
     run_name: str | None = None
+    settings: dict[str, str] = field(default_factory=dict)
     written: dict[str, str] = field(default_factory=dict)
 
 
@@ -69,8 +74,7 @@ class Version:
 
     def appended(self, name: str, schema: StructType, after: int = 0) -> DataFrame:
         """The rows that runs appended to a log, from after one version up to this one."""
-        numbers = range(after + 1, self.manifest.number + 1)
-        runs = [self.store.version(number).manifest.written for number in numbers]
+        runs = [run.written for run in self.store.history(after + 1, self.manifest.number)]
         folders = [f"{self.store.root}/{written[name]}" for written in runs if name in written]
         return self.store.spark.read.schema(schema).parquet(*folders)
 
@@ -91,8 +95,10 @@ class Version:
 class Draft:
     """The outputs of a run that has not been published yet."""
 
-    def __init__(self, start: Version) -> None:
+    def __init__(self, start: Version, run_name: str | None, settings: dict[str, str]) -> None:
         self.start = start
+        self.run_name = run_name
+        self.settings = settings
         self.batches: dict[str, int] = {}
         self._run_folder = f"runs/{uuid.uuid4().hex}"
         self._written: dict[str, str] = {}
@@ -120,28 +126,33 @@ class Draft:
         self._tables[name] = [self._written[name]]
         return self._path(name)
 
+    def withdraw(self, *names: str) -> None:
+        """Stop holding these tables, so that readers get those of the input again."""
+        self._tables.update({name: [] for name in names})
+
     def written(self, name: str) -> DataFrame:
         """Read back a table of this draft, to derive another from it."""
         return self.start.store.spark.read.schema(self._schemas[name]).parquet(self._path(name))
 
-    def applied_to(self, latest: Manifest, run_name: str | None) -> Manifest:
+    def applied_to(self, latest: Manifest) -> Manifest:
         """The manifest that publishes this draft on top of the latest one."""
         for name in self._tables:
             if latest.tables.get(name) != self.start.manifest.tables.get(name):
                 raise ConcurrentUpdate(f"{name} was published again while this run was working")
-        store = self.start.store
         schemas = {name: schema.jsonValue() for name, schema in self._schemas.items()}
         return Manifest(
             number=latest.number + 1,
-            base=Folder(store.spark, store.base).qualified() if store.base else latest.base,
+            base=self.start.store.input_address() or latest.base,
             tables={**latest.tables, **self._tables},
             schemas={**latest.schemas, **schemas},
             batches={**latest.batches, **self.batches},
-            run_name=run_name,
+            run_name=self.run_name,
+            settings=self.settings,
             written=self._written,
         )
 
     def _write(self, tables: dict[str, DataFrame]) -> None:
+        tables = {name: with_user_columns_restored(rows) for name, rows in tables.items()}
         for name, rows in tables.items():
             self._written[name] = f"{self._run_folder}/{name}.parquet"
             self._schemas[name] = rows.schema
@@ -176,34 +187,82 @@ class TableStore:
         content = self._folder("versions").read_text(_version_file(number))
         return Version(self, Manifest(**json.loads(content)))
 
+    def history(self, first: int, last: int) -> list[Manifest]:
+        """The manifests from one version number to another, both included."""
+        reads = [partial(self.version, number) for number in range(first, last + 1)]
+        return [version.manifest for version in concurrently(self.spark, reads)]
+
+    def input_address(self) -> str | None:
+        """The full address of the input folder, if one is given."""
+        return self.base and Folder(self.spark, self.base).qualified()
+
+    def check_input(self, latest: Version) -> None:
+        """Refuse an input that tables published from another one would silently stand in for."""
+        held = [name for name in SCHEMAS if latest.folders(name)]
+        if held and self.input_address() not in (None, latest.manifest.base):
+            raise ConflictingRun(
+                f"{self.root} holds {', '.join(held)} from another input than {self.base}; "
+                "give the store itself as the input, or rebase it first"
+            )
+
+    def rebase(self) -> Version:
+        """Start afresh from the input folder. Logs, messages and earlier versions stay."""
+        draft = Draft(self.current(), None, {})
+        draft.withdraw(*SCHEMAS)
+        with _commit_lock:
+            return self._commit(draft)
+
+    def expired_folders(self, keep: int) -> list[str]:
+        """The copies of tables that none of the latest `keep` versions reads.
+
+        Whoever owns the store can delete them. Rows appended to logs are never listed.
+        """
+        if keep < 1:
+            raise ValueError("the latest version must be kept")
+        parts = [
+            {part for parts in manifest.tables.values() for part in parts}
+            for manifest in self.history(1, self._latest_number())
+        ]
+        expired = set().union(*parts[:-keep]).difference(*parts[-keep:])
+        return sorted(f"{self.root}/{part}" for part in expired)
+
     def starting_from(self, version: Version) -> "TableStore":
         """The same store, with runs reading `version` instead of the latest one."""
         return replace(self, start_number=version.manifest.number)
 
-    def publish(self, work: Callable[[Draft], None], run_name: str | None = None) -> Version:
+    def publish(
+        self,
+        work: Callable[[Draft], None],
+        run_name: str | None = None,
+        settings: Mapping[str, object] | None = None,
+    ) -> Version:
         """Let `work` fill a draft, then publish all of it at once.
 
-        A run with a name happens once: asking again returns what it published the first time.
+        A run with a name happens once: asking again returns what it published the first time, or
+        raises `ConflictingRun` if that was with other `settings` or from another input.
         """
         latest = self.current()
-        if earlier := self._finished(run_name, latest):
+        self.check_input(latest)
+        start = self.version(self.start_number) if self.start_number else latest
+        recorded = {name: str(value) for name, value in (settings or {}).items()}
+        draft = Draft(start, run_name, recorded)
+        if earlier := self._repeated(draft, latest):
             return earlier
-        draft = Draft(self.version(self.start_number) if self.start_number else latest)
         with scratch_scope(self.spark):
             work(draft)
         with _commit_lock:
-            return self._commit(draft, run_name)
+            return self._commit(draft)
 
-    def mark(self, name: str) -> Version:
+    def mark(self, name: str, settings: Mapping[str, object] | None = None) -> Version:
         """Name the current state, so that a restarted run finds the same one under that name."""
-        return self.publish(lambda draft: None, name)
+        return self.publish(lambda draft: None, name, settings)
 
-    def _commit(self, draft: Draft, run_name: str | None) -> Version:
+    def _commit(self, draft: Draft) -> Version:
         while True:
             latest = self.current()
-            if earlier := self._finished(run_name, latest):
+            if earlier := self._repeated(draft, latest):
                 return earlier
-            manifest = draft.applied_to(latest.manifest, run_name)
+            manifest = draft.applied_to(latest.manifest)
             self._remember_name(latest.manifest)
             content = json.dumps(asdict(manifest))
             if self._folder("versions").create_text(_version_file(manifest.number), content):
@@ -216,6 +275,15 @@ class TableStore:
         if manifest.run_name:
             self._folder("names").create_text(_name_file(manifest.run_name), str(manifest.number))
 
+    def _repeated(self, draft: Draft, latest: Version) -> Version | None:
+        """The version that an earlier run of the draft's name published, if there was one."""
+        if earlier := self._finished(draft.run_name, latest):
+            then = {**earlier.manifest.settings, "input": earlier.manifest.base}
+            now = {**draft.settings, "input": self.input_address() or earlier.manifest.base}
+            if other := [f"{name} {then[name]}" for name in then if then[name] != now.get(name)]:
+                raise ConflictingRun(f"{draft.run_name} has already run, with {', '.join(other)}")
+        return earlier
+
     def _finished(self, run_name: str | None, latest: Version) -> Version | None:
         if run_name is None:
             return None
@@ -264,7 +332,9 @@ def open_store(spark: SparkSession, folder: str, output: str | None = None) -> T
         return TableStore(spark, scratch_folder(spark, "store"), base=str(folder))
     store = TableStore(spark, str(output))
     if Folder(spark, str(folder)).qualified() != Folder(spark, store.root).qualified():
-        return replace(store, base=str(folder))
+        store = replace(store, base=str(folder))
+        store.check_input(store.current())
+        return store
     if not store.current().manifest.number:
         raise ValueError("only a store can be both the input and the output of a job")
     return store

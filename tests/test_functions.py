@@ -38,6 +38,17 @@ def test_entries_with_a_null_key_form_one_group(spark):
     assert [row[0] for row in found] == [[["x", "y"], ["c"], ["a", "b"]], [], None]
 
 
+def test_the_key_need_not_be_the_leading_field(spark):
+    rows = spark.createDataFrame(
+        [([("a", 2), ("b", 1), ("c", 2)], [("x", 3), ("y", 2), ("z", 1)])],
+        "entries array<struct<value:string, key:int>>, others array<struct<tag:string, id:int>>",
+    )
+    matched = with_match("entries", "others", on=("key", "id"), name="other")
+    groups = group_entries(F.col("entries"), lambda entry: entry["key"])
+    found = rows.select(matched["other"]["tag"], F.transform(groups, lambda group: group["value"]))
+    assert found.first() == (["y", "z", "y"], [["b"], ["a", "c"]])
+
+
 @pytest.mark.parametrize(("numbers", "expected"), [("10, 9, null, 10", "9,10"), ("null", None)])
 def test_numbers_are_listed_in_numeric_order(spark, numbers, expected):
     numbers = F.expr(f"array({numbers})").cast("array<long>")

@@ -106,7 +106,8 @@ def test_cost_update_sends_one_notice_and_then_has_nothing_to_do(spark, awkward,
     assert again.where("was_applied").isEmpty()
     assert_only_changed(spark, awkward, output, "inv_mast", "suppliers", items)
     (notice,) = read_outbox(latest()).collect()
-    assert notice.body.count("<tr><td>") == pricing.future_cost_changes(spark, awkward).count()
+    attachment = attachment_folder(latest(), re.search("attached as CSV: (.*)</p>", notice.body)[1])
+    assert len(csv_rows(attachment)) == pricing.future_cost_changes(spark, awkward).count()
 
 
 def test_check_files_are_sorted_per_account_and_replaced_by_a_rerun(
@@ -115,8 +116,10 @@ def test_check_files_are_sorted_per_account_and_replaced_by_a_rerun(
     payments.check_register_export(spark, awkward, output=output, start_date=date(2000, 1, 1))
     register = payments.check_register_export(spark, awkward, output=output).collect()
     (export,) = latest().folders(checks.REGISTER_EXPORT)
-    accounts = [csv_rows(folder) for folder in Path(export).glob("bank_account=*")]
-    assert len(accounts) == len({check.bank_account for check in register})
+    accounts = [csv_rows(folder) for folder in Path(export).glob("account=*")]
+    named_in_files = sorted(sorted({row["bank_account"] for row in rows}) for rows in accounts)
+    numbers = {"" if check.bank_account is None else str(check.bank_account) for check in register}
+    assert named_in_files == [[number] for number in sorted(numbers)]
     for rows in accounts:
         order = [(float(row["check_no"] or "-inf"), int(row["payment_no"])) for row in rows]
         assert order == sorted(order)
@@ -248,11 +251,11 @@ def test_a_restarted_maintenance_run_finishes_only_what_is_left(
 ):
     update_costs = maintenance._update_costs
 
-    def stop(store, run_at):
+    def stop(*arguments):
         raise OSError("stopped")
 
-    def stop_after_publishing(store, run_at):
-        stop(store, update_costs(store, run_at))
+    def stop_after_publishing(*arguments):
+        stop(update_costs(*arguments))
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(maintenance, "_mail_open_orders", stop)
