@@ -10,38 +10,41 @@ from pyspark.sql import functions as F
 from depotkit.functions.decimals import COUNT_TOTAL, TOTAL, or_zero
 from depotkit.functions.flags import holds
 from depotkit.operators.accessories.order_entry import mandatory_lists
-from depotkit.plans.joins import join_summary
-from depotkit.plans.staging import stage_measured
+from depotkit.plans.joins import join_summary, tiled_join
+from depotkit.plans.staging import restage, stage_measured
 from depotkit.sources import Snapshot
 
 PAIR = ["parent_uid", "accessory_uid"]
 
 # Quantities are carried as whole billionths, which multiply by path counts without rounding.
 DECIMALS = 9
+# An item that many paths lead into and out of is joined in tiles of this many of each.
+TILE_PATHS = 250
 
 
 def accessory_closure(erp: Snapshot) -> DataFrame:
     """Each accessory that an item needs at any depth, with the quantity summed over all paths.
 
     A path contributes the quantity of its last link. The quantity is null for a parent that
-    reaches a loop, where it has no end, and where it would not fit 38 digits.
+    reaches a loop, where it has no end. Any other that would not fit 38 digits is an error.
     """
     paths, depth = stage_measured(_direct_links(erp), F.max("min_depth"))
     max_length = 1
     while depth == max_length:
-        paths, depth = stage_measured(_doubled(paths, max_length), F.max("min_depth"))
+        paths, depth = restage(paths, _doubled(paths, max_length), F.max("min_depth"))
         max_length *= 2
 
     # All pairs are known now. Without loops, detours longer than any shortest path may remain.
-    marked, growing = stage_measured(
-        _with_loops_marked(paths), F.max(F.col("at_full_length") & ~F.col("has_loop"))
+    marked, growing = restage(
+        paths, _with_loops_marked(paths), F.max(F.col("at_full_length") & ~F.col("has_loop"))
     )
     looped, paths = marked.where("has_loop"), marked.where(~F.col("has_loop")).drop("has_loop")
     while growing:
-        paths, growing = stage_measured(_doubled(paths, max_length), F.max("at_full_length"))
+        paths, growing = restage(paths, _doubled(paths, max_length), F.max("at_full_length"))
         max_length *= 2
 
-    quantity = F.concat("billionths", F.lit(f"E-{DECIMALS}")).cast(TOTAL)
+    overflow = F.raise_error(F.format_string("item %d needs more of %d than can be stored", *PAIR))
+    quantity = F.coalesce(F.concat("billionths", F.lit(f"E-{DECIMALS}")).cast(TOTAL), overflow)
     return (
         looped.unionByName(paths.withColumn("has_loop", F.lit(False)))
         .where(F.col("parent_uid") != F.col("accessory_uid"))
@@ -72,9 +75,9 @@ def _direct_links(erp: Snapshot) -> DataFrame:
 def _doubled(paths: DataFrame, max_length: int) -> DataFrame:
     """Every longer path is one of the full length followed by a known one."""
     heads = paths.where("at_full_length").select(*PAIR, "longest_paths")
+    tails = paths.withColumnRenamed("parent_uid", "via")
     longer = (
-        heads.toDF("parent_uid", "via", "heads")
-        .join(paths.withColumnRenamed("parent_uid", "via"), "via")
+        tiled_join(heads.toDF("parent_uid", "via", "heads"), tails, "via", tuple(PAIR), TILE_PATHS)
         .withColumns(
             {
                 "min_depth": F.col("min_depth") + max_length,

@@ -4,14 +4,17 @@ Stock is always in a place: a bin, or a move between its two legs. A leg leads f
 next, so a move with many legs out and many in never yields their product.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotkit.functions.flags import all_present, holds
+from depotkit.functions.lists import group_entries
 from depotkit.functions.times import epoch_seconds
 from depotkit.operators.bins.activity import BIN, move_legs
 from depotkit.plans.ordered import with_position
-from depotkit.plans.staging import stage, stage_measured
+from depotkit.plans.staging import restage, stage
 from depotkit.sources import Snapshot
 
 STOCK = ["inv_mast_uid", "location_id"]
@@ -25,8 +28,9 @@ def bin_loss_trace(erp: Snapshot, max_swept_legs: int = MAX_SWEPT_LEGS) -> DataF
     """The bins that moves could have carried each shortage to, with the earliest arrival.
 
     A route starts in the bin that was short, after that bin's previous count, and each move leaves
-    no earlier than the one before it arrived. A pass sweeps all stretches side by side and carries
-    each route to the end of its stretch. Passes repeat until no arrival improves.
+    no earlier than the one before it arrived. A pass sweeps the stretches of the shortages that
+    have just got further, and carries each route to the end of its stretch. Passes repeat until no
+    arrival improves.
     """
     shortages = stage(latest_shortages(erp))
     legs = stage(_legs_since_last_count(erp, shortages))
@@ -40,7 +44,7 @@ def bin_loss_trace(erp: Snapshot, max_swept_legs: int = MAX_SWEPT_LEGS) -> DataF
     improved = True
     while improved:
         arrivals = _swept(legs, reached.where("improved"), max_swept_legs)
-        reached, improved = stage_measured(_earliest(reached, arrivals), F.count_if("improved"))
+        reached, improved = restage(reached, _earliest(reached, arrivals), F.count_if("improved"))
     return (
         reached.where(F.col("reached_at").isNotNull() & F.col("place").startswith(IN_BIN))
         .withColumn("bin_id", F.substr("place", F.lit(len(IN_BIN) + 1)))
@@ -108,22 +112,45 @@ def _swept(legs: DataFrame, starts: DataFrame, max_legs: int) -> DataFrame:
     in_time = F.col("reached_at").isNull() | (F.col("at") >= F.col("reached_at"))
     leg = F.struct("position", "at", "source", "target", "from_start")
     stretches = (
-        legs.join(starts.withColumnRenamed("place", "source"), [*STOCK, "source"], "left")
+        legs.join(starts, STOCK, "left_semi")
+        .join(starts.withColumnRenamed("place", "source"), [*STOCK, "source"], "left")
         .withColumn("from_start", holds(F.col("improved") & in_time))
         .groupBy(*STOCK, F.ceil(F.col("position") / max_legs))
         .agg(F.sort_array(F.collect_list(leg)).alias("legs"), F.max("from_start").alias("entered"))
         .where("entered")
     )
+    no_visits = F.array().cast("array<struct<place: string, reached_at: timestamp_ntz>>")
+    instants = group_entries(F.col("legs"), lambda leg: leg["at"])
+    return stretches.select(*STOCK, F.inline(F.aggregate(instants, no_visits, _after_instant)))
 
-    def take(visits: Column, leg: Column) -> Column:
-        places = visits["place"]
-        is_caught = leg["from_start"] | F.array_contains(places, leg["source"])
-        leads_on = is_caught & ~F.array_contains(places, leg["target"])
-        visit = F.struct(leg["target"].alias("place"), leg["at"].alias("reached_at"))
-        return F.when(leads_on, F.concat(visits, F.array(visit))).otherwise(visits)
 
-    no_visits = F.array().cast("array<struct<place: string, reached_at: timestamp_ntz>>")
-    return stretches.select(*STOCK, F.inline(F.aggregate("legs", no_visits, take)))
+def _after_instant(visits: Column, legs: Column) -> Column:
+    """The visits so far, and the places that the legs of one instant lead on to in any order."""
+    visited = visits["place"]
+
+    def new_targets(is_taken: Callable[[Column], Column], known: Column) -> Column:
+        taken = F.filter(legs, lambda leg: is_taken(leg) & ~F.array_contains(known, leg["target"]))
+        return F.array_distinct(taken["target"])
+
+    def search(found: Column, newest: Column) -> Column:
+        return F.struct(found, newest).cast("struct<found: array<string>, newest: array<string>>")
+
+    def one_leg_further(so_far: Column, _: Column) -> Column:
+        newest = so_far["newest"]
+        found = F.concat(so_far["found"], newest)
+        known = F.concat(visited, found)
+        further = new_targets(lambda leg: F.array_contains(newest, leg["source"]), known)
+        return F.when(F.size(newest) > 0, search(found, further)).otherwise(so_far)
+
+    def is_caught(leg: Column) -> Column:
+        return leg["from_start"] | F.array_contains(visited, leg["source"])
+
+    def visit(place: Column) -> Column:
+        return F.struct(place.alias("place"), legs[0]["at"].alias("reached_at"))
+
+    # No route through an instant has more legs than the instant does.
+    start = search(F.array(), new_targets(is_caught, visited))
+    return F.concat(visits, F.transform(F.aggregate(legs, start, one_leg_further)["found"], visit))
 
 
 def _earliest(reached: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotkit.functions.decimals import QUANTITY, or_zero
+from depotkit.functions.decimals import QUANTITY, SUBTOTAL, or_zero
 from depotkit.sources import Snapshot
 
 TICKET_LINE = ["pick_ticket_no", "line_number"]
@@ -20,12 +20,16 @@ def pick_scans(erp: Snapshot) -> DataFrame:
 
 
 def _newest_scan() -> Column:
-    """Aggregate: the newest scan, ties going to the larger quantity. Nulls lose in both fields."""
+    """Aggregate: the newest scan, ties going to the larger quantity. Nulls lose in both fields.
+
+    It is an error if that scan's quantity is too large for the ERP to store.
+    """
     # Most units hold one piece, and dividing wide decimals is the costliest step of a scan.
     quantity = F.when(F.col("unit_size") == 1, F.col("rf_qty_picked")).otherwise(
-        F.try_divide("rf_qty_picked", "unit_size").try_cast(QUANTITY)
+        F.try_divide("rf_qty_picked", "unit_size").cast(SUBTOTAL)
     )
-    return F.max(F.struct(F.col("date_created").alias("picked_at"), quantity.alias("qty_picked")))
+    newest = F.max(F.struct(F.col("date_created").alias("picked_at"), quantity.alias("qty_picked")))
+    return newest.cast(f"struct<picked_at: timestamp_ntz, qty_picked: {QUANTITY}>")
 
 
 def latest_picks(scans: DataFrame) -> DataFrame:

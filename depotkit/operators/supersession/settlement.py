@@ -2,10 +2,12 @@
 
 Repeated runs pass each change one link further every time. Here those changes, called waves, are
 computed directly and the usage table is rewritten once. A relay table says how a change in one
-usage row arrives a fixed number of links away. Each pass sends all known waves through it and then
-doubles its length, so a chain of n links takes about log2(n) passes.
+usage row arrives some links away. Each pass sends all known waves through it and then joins its
+relays end to end, so a chain of n links takes about log2(n) passes. The relays out of a hub wait
+until few lead into it, so its ways in are never paired with its ways out.
 """
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -36,12 +38,14 @@ from depotkit.operators.supersession.usage import (
     merged_usage,
     with_ledger_entries,
 )
+from depotkit.plans.graphs import MAX_FAN
 from depotkit.plans.joins import join_summary
 from depotkit.plans.parallel import concurrently
-from depotkit.plans.staging import stage, stage_counted, stage_measured
+from depotkit.plans.staging import release, stage, stage_counted, stage_measured
 from depotkit.sources import Draft, Snapshot, TableStore, Version
 
 SKIPPED_ITEMS = "items_skipped_for_cycles"
+VIA = ["via", *SLOT]
 
 # Per measure, the number of paths along which a change arrives; a null measure blocks a path.
 PATHS = {measure.delta: f"{measure.delta}_paths" for measure in MEASURES}
@@ -58,10 +62,10 @@ def settle_usage(store: TableStore, run: RunSettings) -> Version:
         erp = draft.start.snapshot()
         erp.verify(*INPUT_TABLES)
         draft.replace(**{SKIPPED_ITEMS: cycles(erp)})
-        erp = _without_links_of(erp, draft.written(SKIPPED_ITEMS))
+        erp = _without_links_of(erp.for_rewriting("inv_period_usage"), draft.written(SKIPPED_ITEMS))
         draft.replace(inv_period_usage=settled_usage(erp, run))
 
-    return store.publish(work, f"supersession/settlement/{run.run_at.isoformat()}")
+    return store.publish(work, f"supersession/settlement/{run.run_at.isoformat()}", asdict(run))
 
 
 def settled_changes(version: Version) -> DataFrame:
@@ -157,47 +161,68 @@ def _relays(erp: Snapshot, waves: DataFrame, run: RunSettings) -> DataFrame:
         onward.join(receivers, "inv_mast_uid")
         .join(blocked, ["via", *SLOT], "left")
         .withColumns({paths: 1 - or_zero(paths) for paths in PATHS.values()})
+        .withColumn("length", F.lit(1))
     )
 
 
 def _all_waves(waves: DataFrame, relays: DataFrame) -> DataFrame:
-    """The waves of all runs, given those of the first and the one-link relay table."""
+    """The waves of all runs, given those of the first and the one-link relay table.
+
+    At every pass, all waves are the known ones plus all waves sent through the relays. That stays
+    true when some relays carry the known waves now, and are then only reached through another.
+    """
     relays, relay_count = stage_counted(relays)
-    runs_known = last_run = 1
-    while relay_count and last_run == runs_known:
-        later = _passed_on(waves, relays).withColumn("run_no", F.col("run_no") + runs_known)
-        (waves, last_run), (relays, relay_count) = concurrently(
+    while relay_count:
+        previous = waves, relays
+        hubs, hub_count = stage_counted(_hubs(relays))
+        going_on = relays.join(hubs, VIA, "left_anti") if hub_count else relays
+        longer = _end_to_end(relays, going_on)
+        if hub_count:
+            longer = longer.unionByName(relays.join(hubs, VIA, "left_semi"))
+        more = waves.withColumn("is_later", F.lit(False)).unionByName(
+            _passed_on(waves, going_on).withColumn("is_later", F.lit(True))
+        )
+        (waves, later_count), (relays, relay_count) = concurrently(
             waves.sparkSession,
-            [
-                partial(stage_measured, waves.unionByName(later), F.max("run_no")),
-                partial(stage_counted, _doubled(relays)),
-            ],
+            [partial(stage_measured, more, F.count_if("is_later")), partial(stage_counted, longer)],
         )
-        runs_known *= 2
-    return waves
+        release(*previous, hubs)
+        if not later_count and not hub_count:
+            break
+    return _summed(waves, "link_mode", "run_no").where(any_nonzero(DELTAS))
+
+
+def _hubs(relays: DataFrame) -> DataFrame:
+    """The rows that many relays lead into and many lead out of."""
+    ends = relays.select(*VIA, F.lit(False).alias("enters")).union(
+        relays.select(*USAGE_KEY, F.lit(True))
+    )
+    fan = F.least(F.count_if("enters"), F.count_if(~F.col("enters")))
+    return ends.groupBy(VIA).agg(fan.alias("fan")).where(F.col("fan") > MAX_FAN)
 
 
 def _passed_on(waves: DataFrame, relays: DataFrame) -> DataFrame:
     leaving = waves.select(F.col("inv_mast_uid").alias("via"), *SLOT, "run_no", *DELTAS)
-    arriving = leaving.join(relays, ["via", *SLOT]).withColumns(
-        {
-            delta: F.col(delta) * F.col(paths).cast("decimal(18,0)")
-            for delta, paths in PATHS.items()
-        }
+    carried = {
+        delta: F.col(delta) * F.col(paths).cast("decimal(18,0)") for delta, paths in PATHS.items()
+    }
+    arriving = leaving.join(relays, VIA).withColumns(
+        {**carried, "run_no": F.col("run_no") + F.col("length")}
     )
     return _summed(arriving, "link_mode", "run_no").where(any_nonzero(DELTAS))
 
 
-def _doubled(relays: DataFrame) -> DataFrame:
-    first_half = relays.select(
+def _end_to_end(first: DataFrame, second: DataFrame) -> DataFrame:
+    first = first.select(
         F.col("via").alias("origin"),
         F.col("inv_mast_uid").alias("via"),
         *SLOT,
-        F.struct(*PATHS.values()).alias("first"),
+        F.struct("length", *PATHS.values()).alias("first"),
     )
     return (
-        first_half.join(relays, ["via", *SLOT])
-        .groupBy("origin", *USAGE_KEY, USAGE_UID, "link_mode")
+        first.join(second, VIA)
+        .withColumn("length", F.col("first.length") + F.col("length"))
+        .groupBy("origin", *USAGE_KEY, USAGE_UID, "link_mode", "length")
         .agg(*[F.sum(F.col("first")[name] * F.col(name)).alias(name) for name in PATHS.values()])
         .withColumnRenamed("origin", "via")
     )

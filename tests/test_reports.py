@@ -117,6 +117,16 @@ def test_closure_counts_paths_that_are_far_too_many_to_list(spark, tables):
     }
 
 
+def test_quantities_too_large_to_store_are_errors(spark, tables):
+    shortcuts = [kit(n, *range(n + 1, 81), quantity=10**9) for n in range(80)]
+    huge = {"document_type": "PT", "document_no": 1, "line_no": 1, "rf_qty_picked": 10**9}
+    folder = tables(inv_mast=shortcuts, document_line_bin=[{**huge, "unit_size": 0.001}])
+    with pytest.raises(Exception, match="than can be stored"):
+        accessories.accessory_closure(spark, folder).collect()
+    with pytest.raises(Exception, match="OUT_OF_RANGE"):
+        bins.latest_bin_pick(spark, folder).collect()
+
+
 def test_closure_sees_a_loop_at_the_end_of_a_long_chain(spark, tables):
     folder = tables(inv_mast=[kit(n, n + 1) for n in range(40)] + [kit(40, 20, 41), kit(41, 42)])
     closure = accessories.accessory_closure(spark, folder)
