@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from depotkit.operators.customers.matching import (
     account_keys,
+    by_phone_and_postal_code,
     earlier_matches,
     memberships,
     similar_names,
     visits,
 )
-from depotkit.plans.joins import join_summary
 from depotkit.plans.staging import stage
 from depotkit.sources import Draft
 from depotkit.streaming.runner import StreamRun
-from depotkit.streaming.tables import KeyedTable, Log
+from depotkit.streaming.tables import KeyedTable, Log, in_buckets_of, with_bucket
 
-KNOWN_ACCOUNTS = Log("known_accounts")
-DUPLICATE_ALERTS = KeyedTable("duplicate_alerts", ["account"])
+# Each account once under its phone and once under its postal code.
+KNOWN_ACCOUNTS = Log("known_accounts", sorted_by="bucket")
+DUPLICATE_ALERTS = KeyedTable("duplicate_alerts", ["bucket", "account"], sorted_by="bucket")
 
 
 def track_duplicate_alerts(run: StreamRun) -> DataFrame:
@@ -28,16 +29,20 @@ def track_duplicate_alerts(run: StreamRun) -> DataFrame:
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        new = KNOWN_ACCOUNTS.add(draft, batch)
+        new = stage(batch, run.store.spark)
+        filed = KNOWN_ACCOUNTS.add(draft, with_bucket(by_phone_and_postal_code(new), "filed_under"))
         if not KNOWN_ACCOUNTS.exists(draft.start):
-            DUPLICATE_ALERTS.upsert(draft, earlier_matches(_visitors(new, similar_names(new))))
+            first_alerts = earlier_matches(_visitors(new, similar_names(new)))
+            DUPLICATE_ALERTS.upsert(draft, with_bucket(first_alerts, "account"))
             return
-        added = stage(_added_matches(new, stage(_related(KNOWN_ACCOUNTS.rows(draft.start), new))))
+        known = KNOWN_ACCOUNTS.rows(draft.start).where(in_buckets_of(filed))
+        related = known.join(filed, "filed_under", "left_semi").select(new.columns).distinct()
+        added = stage(with_bucket(_added_matches(new, stage(related)), "account"))
         alerts = (
-            DUPLICATE_ALERTS.rows(draft.start)
+            DUPLICATE_ALERTS.rows(draft.start, only=in_buckets_of(added))
             .join(added, "account", "left_semi")
             .unionByName(added)
-            .groupBy("account")
+            .groupBy("bucket", "account")
             .agg(
                 F.sum("match_count").alias("match_count"),
                 F.min("first_match").alias("first_match"),
@@ -54,14 +59,6 @@ def track_duplicate_alerts(run: StreamRun) -> DataFrame:
     )
 
 
-def _related(known: DataFrame, new: DataFrame) -> DataFrame:
-    """The known accounts that share a phone or a postal code with a new one."""
-    for key in ("phone", "postal"):
-        seen = new.select(key).distinct().withColumn(f"same_{key}", F.lit(True))
-        known = join_summary(known, seen, key, "left")
-    return known.where(F.col("same_phone") | F.col("same_postal")).select(new.columns)
-
-
 def _added_matches(new: DataFrame, known: DataFrame) -> DataFrame:
     """The older matches of new accounts among all, and of known accounts among the new."""
     similar = similar_names(new.unionByName(known), of_interest=new)

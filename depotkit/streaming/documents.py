@@ -5,20 +5,30 @@ from pyspark.sql import functions as F
 
 from depotkit.operators.accessories.order_entry import lines_with_accessories
 from depotkit.operators.payments.receipts import proofs_of_payment, valid_receipts
+from depotkit.sources import Draft
+from depotkit.sources.outbox import OUTBOX
 from depotkit.streaming.runner import StreamRun
+from depotkit.streaming.tables import Log
 
+ISSUED_RECEIPTS = Log("issued_receipts")
 
-def add_accessories(run: StreamRun) -> DataFrame:
+
+def add_accessories(run: StreamRun, per_unit: bool = False) -> DataFrame:
     """Append the accessory lines that each entered order calls for."""
-    lines = lines_with_accessories(run.arriving("oe_hdr"))
+    lines = lines_with_accessories(run.arriving("oe_hdr"), per_unit)
     return run.append("accessory_lines", lines.where(F.col("accessory_no") > 0))
 
 
 def issue_receipts(run: StreamRun) -> DataFrame:
-    """Append a proof of payment to an outbox for each entered receipt; return their figures."""
+    """Put a proof of payment in the outbox for each entered receipt; return their figures."""
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        draft.append(OUTBOX, batch)
+        ISSUED_RECEIPTS.add(draft, draft.written(OUTBOX).drop("subject", "body"))
+
     erp = run.arriving("payments")
-    outbox = run.append("receipt_outbox", proofs_of_payment(erp, valid_receipts(erp.payments)))
-    return outbox.select(
+    proofs = proofs_of_payment(erp, valid_receipts(erp.payments))
+    return ISSUED_RECEIPTS.rows(run.publish(ISSUED_RECEIPTS.name, proofs, apply)).select(
         "receipt_no",
         "customer_id",
         "customer_name",

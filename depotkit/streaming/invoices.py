@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotkit.functions.times import moment
 from depotkit.operators.invoices.audit import apply_changes, recorded_audit
 from depotkit.operators.invoices.batches import BATCH_GAP, as_batches, join_batches
 from depotkit.plans.staging import stage
@@ -13,7 +14,9 @@ from depotkit.streaming.runner import StreamRun
 from depotkit.streaming.tables import KeyedTable
 
 LIVE_AUDIT = KeyedTable("live_print_audit", ["invoice_no"])
-PRINT_BATCHES = KeyedTable("live_print_batches", ["printed_by", "first_printed"])
+PRINT_BATCHES = KeyedTable(
+    "live_print_batches", ["printed_by", "first_printed"], sorted_by="last_printed"
+)
 
 
 def track_first_printers(run: StreamRun) -> DataFrame:
@@ -42,6 +45,15 @@ def _first_deliveries(rows: DataFrame) -> DataFrame:
     )
 
 
+def _is_near(batches: DataFrame, gap: timedelta) -> Column:
+    """Whether a stored batch, which only ever grows, is within a gap of the time of these."""
+    first, last = batches.agg(F.min("first_printed"), F.max("last_printed")).first()
+    if first is None:
+        return F.lit(False)
+    ends_late_enough = F.col("last_printed") >= moment(first) - gap
+    return ends_late_enough & (F.col("first_printed") <= moment(last) + gap)
+
+
 def track_print_batches(run: StreamRun, gap: timedelta = BATCH_GAP) -> DataFrame:
     """Keep each user's print batches current. A late print can join two batches into one."""
     prints = _first_deliveries(
@@ -58,12 +70,8 @@ def track_print_batches(run: StreamRun, gap: timedelta = BATCH_GAP) -> DataFrame
             PRINT_BATCHES.upsert(draft, new)
             return
         new = stage(new, run.store.spark)
-        earliest = new.agg(F.min("first_printed")).scalar()
-        nearby = stage(
-            PRINT_BATCHES.rows(draft.start)
-            .join(new, "printed_by", "left_semi")
-            .where(F.col("last_printed") >= earliest - gap)
-        )
+        nearby = PRINT_BATCHES.rows(draft.start, only=_is_near(new, gap))
+        nearby = stage(nearby.join(new, "printed_by", "left_semi"))
         merged = join_batches(new.unionByName(nearby), gap, print_count=F.sum)
         PRINT_BATCHES.upsert(draft, merged, in_place_of=nearby)
 

@@ -1,5 +1,7 @@
 """Entry points for the streams. Each returns its stored table once the stream has stopped."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from depotkit.sources import open_store
@@ -27,10 +29,11 @@ def invoice_print_batches_stream(
     output: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    gap: timedelta = invoices.BATCH_GAP,
 ) -> DataFrame:
     """Track each user's print batches as they happen, reprints included."""
     run = StreamRun(open_store(spark, folder, output), files_per_batch, interval)
-    return invoices.track_print_batches(run)
+    return invoices.track_print_batches(run, gap)
 
 
 def latest_bin_pick_stream(
@@ -79,10 +82,11 @@ def mandatory_accessories_stream(
     output: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    per_unit: bool = False,
 ) -> DataFrame:
     """Add mandatory accessories to orders as they are entered."""
     run = StreamRun(open_store(spark, folder, output), files_per_batch, interval)
-    return documents.add_accessories(run)
+    return documents.add_accessories(run, per_unit)
 
 
 def payment_receipt_stream(

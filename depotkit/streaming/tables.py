@@ -2,19 +2,23 @@
 
 A batch adds one part holding only its own changes, and readers take the newest row per key. Every
 eight parts of a size are merged into one of the next size, so a table has few parts and a row is
-rewritten only a logarithmic number of times.
+rewritten only a logarithmic number of times. A table that batches look things up in is sorted, so
+that Parquet's statistics let a batch skip the pages that it does not touch.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotkit.plans.staging import stage
 from depotkit.sources import Draft, Version
 
 PARTS_PER_MERGE = 8
+BUCKETS = 1 << 16
+# A batch that touches more buckets than this would find hardly a page to skip.
+MAX_LISTED_BUCKETS = 1_000
 
 
 def parts_to_merge(batch_number: int) -> int:
@@ -25,11 +29,25 @@ def parts_to_merge(batch_number: int) -> int:
     return parts
 
 
+def with_bucket(rows: DataFrame, key: str) -> DataFrame:
+    """Add `bucket`, a hash of the key that a table can be sorted and searched by."""
+    return rows.withColumn("bucket", F.pmod(F.hash(key), F.lit(BUCKETS)))
+
+
+def in_buckets_of(rows: DataFrame) -> Column:
+    """A filter for a scan, which lets through at least the buckets that these rows are in."""
+    touched = rows.select("bucket").distinct().take(MAX_LISTED_BUCKETS + 1)
+    if len(touched) > MAX_LISTED_BUCKETS:
+        return F.lit(True)
+    return F.col("bucket").isin([row.bucket for row in touched])
+
+
 @dataclass(frozen=True)
 class Log:
     """A table that is only added to."""
 
     name: str
+    sorted_by: str | None = field(default=None, kw_only=True)
 
     def exists(self, version: Version) -> bool:
         """Whether some batch has written the table."""
@@ -43,16 +61,19 @@ class Log:
         """Write a batch's rows, as every batch must once, and return them read back."""
         older_parts = parts_to_merge(max(draft.batches.values(), default=0))
         if not older_parts:
-            draft.add_part(self.name, rows)
+            draft.add_part(self.name, self._sorted(rows))
             return draft.written(self.name)
         rows = stage(rows, draft.start.store.spark)
         merged = self._merge(draft.start.table(self.name, newest=older_parts).unionByName(rows))
-        draft.add_part(self.name, merged, in_place_of=older_parts)
+        draft.add_part(self.name, self._sorted(merged), in_place_of=older_parts)
         return rows
 
     def _merge(self, parts: DataFrame) -> DataFrame:
         return parts
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+
 
 @dataclass(frozen=True)
 class KeyedTable(Log):
@@ -60,9 +81,14 @@ class KeyedTable(Log):
 
     key: Sequence[str]
 
-    def rows(self, version: Version) -> DataFrame:
-        """The newest row of every key that has not been withdrawn."""
+    def rows(self, version: Version, only: Column | None = None) -> DataFrame:
+        """The newest row of every key that has not been withdrawn.
+
+        `only` filters the scan, so wherever it holds for a row it must hold for the later rows of
+        that key. A withdrawal repeats the values that it withdraws.
+        """
         parts = version.table(self.name)
+        parts = parts if only is None else parts.where(only)
         newest = self._merge(parts) if len(version.folders(self.name)) > 1 else parts
         return newest.where(~F.col("_withdrawn")).drop("_version", "_withdrawn")
 
@@ -70,8 +96,9 @@ class KeyedTable(Log):
         """Insert or replace rows by key, withdrawing those of `in_place_of` that they lack."""
         changes = rows.withColumn("_withdrawn", F.lit(False))
         if in_place_of is not None:
-            changes = changes.join(in_place_of.select(*self.key), list(self.key), "full")
-            changes = changes.fillna({"_withdrawn": True})
+            withdrawals = in_place_of.withColumn("_withdrawn", F.lit(True))
+            both = changes.unionByName(withdrawals).withColumn("_version", ~F.col("_withdrawn"))
+            changes = self._merge(both)
         self.add(draft, changes.withColumn("_version", F.lit(draft.start.manifest.number)))
 
     def _merge(self, parts: DataFrame) -> DataFrame:
