@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -37,11 +38,17 @@ AREAS = [
     models,
 ]
 
-ENTRY_POINTS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for area in AREAS
-    for name, function in vars(area).items()
-    if inspect.isfunction(function)
-    and function.__module__ == area.__name__
-    and not name.startswith("_")
-}
+
+def entry_points_of(*areas: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that these modules define."""
+    return {
+        name: function
+        for area in areas
+        for name, function in vars(area).items()
+        if inspect.isfunction(function)
+        and function.__module__ == area.__name__
+        and not name.startswith("_")
+    }
+
+
+ENTRY_POINTS = entry_points_of(*AREAS)

@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, is_dataclass
+from datetime import date, datetime, timedelta
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -15,26 +16,55 @@ from depotkit.catalog import ENTRY_POINTS
 from depotkit.session import build_session
 from depotkit.sources.delimited import write_csv
 
-PARSERS = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+PARSERS = {
+    int: int,
+    float: float,
+    str: str,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda minutes: timedelta(minutes=float(minutes)),
+}
 
+EntryPoints = Mapping[str, Callable[..., DataFrame]]
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(entry_points: EntryPoints = ENTRY_POINTS) -> argparse.ArgumentParser:
     """The parser for all subcommands, derived from the entry points' signatures."""
     parser = argparse.ArgumentParser(prog="depotkit", description="Run a report, job or stream.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in ENTRY_POINTS.items():
+    for name, function in entry_points.items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         _, source, *options = inspect.signature(function).parameters.values()
         command.add_argument("source", metavar=source.name.upper(), help="where the input lies")
-        for option in options:
+        for option in _with_settings_spread(options):
             command.add_argument(f"--{option.name.replace('_', '-')}", **_option(option))
         command.add_argument("--save", metavar="NEW_FOLDER", help="write the returned rows there")
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     return parser
 
 
+def _with_settings_spread(parameters: list[inspect.Parameter]) -> list[inspect.Parameter]:
+    """The parameters, with the fields of a settings class in place of that class."""
+    return [
+        option
+        for parameter in parameters
+        for option in (
+            inspect.signature(parameter.annotation).parameters.values()
+            if is_dataclass(parameter.annotation)
+            else [parameter]
+        )
+    ]
+
+
+def _with_settings_gathered(function: Callable[..., DataFrame], options: dict) -> dict[str, Any]:
+    for name, kind in inspect.get_annotations(function).items():
+        if is_dataclass(kind):
+            options[name] = kind(**{field.name: options.pop(field.name) for field in fields(kind)})
+    return options
+
+
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     """Times and the output folder must be stated: a scheduled job should never guess them."""
     kind = parameter.annotation
@@ -45,6 +75,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if parameter.name == "output":
         return {"required": True, "help": "the store to publish to"}
     settings = {"default": parameter.default, "help": "default: %(default)s"}
+    if kind is timedelta:
+        settings["metavar"] = "MINUTES"
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction, **settings}
     if get_origin(kind):
@@ -62,10 +94,12 @@ def _deliver(result: DataFrame, folder: str | None, file_format: str) -> None:
         result.write.parquet(folder)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, entry_points: EntryPoints = ENTRY_POINTS) -> None:
     """Run one entry point, then show the first rows of its result or save all of them."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(entry_points).parse_args(arguments))
     command, source, folder, file_format = map(options.pop, ("command", "source", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("depotkit").setLevel(logging.INFO)
-    _deliver(ENTRY_POINTS[command](build_session(), source, **options), folder, file_format)
+    function = entry_points[command]
+    result = function(build_session(), source, **_with_settings_gathered(function, options))
+    _deliver(result, folder, file_format)

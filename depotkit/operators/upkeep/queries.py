@@ -1,13 +1,17 @@
 """Entry points for loading, checking and maintaining the tables."""
 
+import json
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotkit.defaults import AS_OF, OPERATIONS_MAILBOX
+from depotkit.defaults import AS_OF
 from depotkit.operators.upkeep import integrity, maintenance
-from depotkit.sources import TableStore, extracts, open_snapshot, open_store
+from depotkit.operators.upkeep.maintenance import MaintenanceSettings
+from depotkit.sources import TableStore, extracts, flat_tables, open_snapshot, open_store
 from depotkit.sources.database import Database
+from depotkit.sources.schemas import SCHEMAS
 
 
 def load_extracts(spark: SparkSession, folder: str, *, output: str) -> DataFrame:
@@ -16,6 +20,22 @@ def load_extracts(spark: SparkSession, folder: str, *, output: str) -> DataFrame
     return version.written(extracts.LOAD_REPORT)
 
 
+def load_flat_tables(
+    spark: SparkSession, folder: str, *, output: str, layout: str | None = None
+) -> DataFrame:
+    """Join Parquet header and line tables by their keys and publish them as a snapshot.
+
+    `layout` is a JSON file that maps your tables, keys and columns. The result counts each flat
+    table's rows, and those that were loaded; the others have no parent row.
+    """
+    version = flat_tables.load_flat_tables(
+        TableStore(spark, output),
+        lambda table: spark.read.parquet(f"{folder}/{table}.parquet"),
+        flat_tables.read_layout(layout),
+    )
+    return version.written(flat_tables.LOAD_REPORT)
+
+
 def snapshot_reference_check(spark: SparkSession, folder: str) -> DataFrame:
     """Count null and dangling references across the tables, before a run silently drops them."""
     return integrity.reference_check(open_snapshot(spark, folder))
@@ -27,14 +47,47 @@ def scheduled_maintenance_run(
     *,
     output: str | None = None,
     run_at: datetime = AS_OF,
-    recipient: str = OPERATIONS_MAILBOX,
+    settings: MaintenanceSettings = MaintenanceSettings(),
 ) -> DataFrame:
     """Run the due maintenance and mailing jobs, resuming after a failure; return the log."""
-    return maintenance.run_maintenance(open_store(spark, folder, output), run_at, recipient)
+    return maintenance.run_maintenance(open_store(spark, folder, output), run_at, settings)
 
 
 def maintain_database(
-    spark: SparkSession, url: str, *, output: str, run_at: datetime = AS_OF
+    spark: SparkSession,
+    url: str,
+    *,
+    output: str,
+    run_at: datetime = AS_OF,
+    properties_file: str | None = None,
+    connections: int = Database.connections,
+    lock_tables: bool = True,
+    settings: MaintenanceSettings = MaintenanceSettings(),
 ) -> DataFrame:
-    """Run the due jobs on the ERP's database at a JDBC URL, and write their changes back."""
-    return maintenance.maintain_database(Database(spark, url), TableStore(spark, output), run_at)
+    """Run the due jobs on the ERP's database at a JDBC URL, and write their changes back.
+
+    `properties_file` is a JSON object of connection properties, such as user and password.
+    """
+    properties = json.loads(Path(properties_file).read_text("utf-8")) if properties_file else {}
+    database = Database(spark, url, properties, connections, lock_tables)
+    return maintenance.maintain_database(database, TableStore(spark, output), run_at, settings)
+
+
+def rebase_store(spark: SparkSession, folder: str, *, output: str) -> DataFrame:
+    """Let a store start afresh from a new input folder; return the tables that it gave up."""
+    store = TableStore(spark, output, base=folder)
+    held = list(filter(store.current().folders, SCHEMAS))
+    store.rebase()
+    return _listed(spark, held, "table_name")
+
+
+def expired_store_folders(spark: SparkSession, store: str, *, keep: int = 100) -> DataFrame:
+    """List the copies of tables that only older versions read, and that you can now delete.
+
+    Keep enough versions to cover every run that is still going or may be started again.
+    """
+    return _listed(spark, TableStore(spark, store).expired_folders(keep), "folder")
+
+
+def _listed(spark: SparkSession, names: list[str], column: str) -> DataFrame:
+    return spark.createDataFrame([(name,) for name in names], f"{column} string")

@@ -70,10 +70,10 @@ def read_rows(folder, table):
 def run_sql(folder, sql):
     """A DuckDB relation over the tables in a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        if path.stem in sql:
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection.sql(sql)
 
 

@@ -14,7 +14,16 @@ from depotkit.operators.upkeep import queries as upkeep
 from depotkit.operators.upkeep.maintenance import MAINTAINED_TABLES, maintain_database
 from depotkit.plans.staging import stage, stage_all
 from depotkit.sources import Snapshot, TableStore, open_snapshot
-from depotkit.sources.database import Database, StaleRows, pull_snapshot, quoted, write_back
+from depotkit.sources.database import (
+    Database,
+    StaleRows,
+    change_set,
+    merge_sql,
+    pull_snapshot,
+    quoted,
+    stale_count_sql,
+    write_back,
+)
 from depotkit.sources.extracts import QUARANTINE, load_extracts, read_extract, write_extracts
 from depotkit.sources.files import scratch_folder
 from depotkit.sources.relational import Relation
@@ -189,3 +198,29 @@ def test_write_back_applies_nothing_if_a_row_changed_meanwhile(spark, small, sto
     with pytest.raises(StaleRows, match="inv_loc"):
         write_back(database, before, after, tables, "a run")
     assert_same_tables(pull_snapshot(database, store, tables).snapshot(), before, ["payments"])
+
+
+@pytest.fixture
+def changed_quote(spark, tables):
+    """Gives the change set for some new values of a quote with a very long job name."""
+    relation = Relation.of("oe_hdr")
+    folder = tables(oe_hdr=[{"order_no": 1, "job_name": "x" * 20_000}])
+    before = open_snapshot(spark, folder).oe_hdr.select(relation.schema.names)
+    return lambda **changes: change_set(relation, before, before.withColumns(changes))
+
+
+def test_a_long_text_is_sent_only_if_it_changes_and_then_whole(changed_quote):
+    changes = changed_quote(cancel_flag=F.lit("Y"))
+    assert values(changes.rows, "order_no", "action", "cancel_flag") == [(1, "update", "Y")]
+    assert "job_name" not in changes.rows.columns and "old_is_quote" in changes.rows.columns
+    renamed = changed_quote(job_name=F.lit("y" * 30_000))
+    assert "job_name" in renamed.columns.names and renamed.text_length > 30_000
+
+
+def test_statements_for_sql_server_are_transact_sql(spark, changed_quote):
+    dialect = Database(spark, "jdbc:sqlserver://erp.example.com").dialect
+    changes = changed_quote(cancel_flag=F.lit("Y"))
+    assert dialect.share_lock.format(table="t") == "SELECT TOP 1 1 FROM t WITH (TABLOCK, HOLDLOCK)"
+    merge = merge_sql(dialect, changes, "staged").strip()
+    assert merge.startswith('MERGE INTO "oe_hdr" t USING "staged" s') and merge.endswith(");")
+    assert 'CAST(t."cancel_flag" AS NVARCHAR(MAX))' in stale_count_sql(dialect, changes, "staged")
