@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from depotkit.llm.template_compiler import compile_template
+from depotkit.llm.texts import readable
 from depotkit.plans.ordered import running_sum, with_preceding
 from depotkit.plans.staging import stage_counted
 
@@ -130,7 +131,7 @@ def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
         F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
-        *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
+        *[readable(name).alias(name) for name in ("role", "text")],
     )
     size = F.octet_length("text").cast("long") + F.octet_length("role") + TURN_BYTES
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")

@@ -13,8 +13,8 @@ def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     table = spark.read.parquet(f"{corpus.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     if len(table.inputFiles()) == 1:
-        file = table.select("_metadata.file_size").first()
-        if file and file.file_size < cores * SMALL_BYTES_PER_CORE:
+        size = table.select(table.metadataColumn("_metadata")["file_size"]).first()
+        if size and size[0] < cores * SMALL_BYTES_PER_CORE:
             return table.repartition(cores)
     return table
 

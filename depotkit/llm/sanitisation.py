@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotkit.llm.identifiers import HINT, Span, entity_of, find_identifiers
-from depotkit.llm.texts import PUNCTUATION, WORD, Units, as_numpy, runs, terms_of, words
+from depotkit.llm.texts import PUNCTUATION, WORD, Units, as_numpy, readable, runs, terms_of, words
 from depotkit.plans.joins import join_summary, tiled_join
 from depotkit.plans.staging import stage
 
@@ -52,7 +52,7 @@ def sanitise(
     """
     taxonomy = {term.lower(): broader for term, broader in (taxonomy or {}).items()}
     rows = docs.select(F.struct("*").alias("row"))
-    is_exposed = _holds_identifier(F.col("row.text"))
+    is_exposed = _holds_identifier(readable("row.text"))
     exposed = stage(rows.where(is_exposed).withColumn("text_key", F.unhex(F.sha2("row.text", 224))))
     revealing = _revealing_forms(docs, exposed, max_disclosure, min_support, taxonomy)
 
@@ -66,7 +66,7 @@ def sanitise(
         renewed = renewed.withField(length, F.length("new.text").cast(docs.schema[length].dataType))
     rewritten = (
         join_summary(exposed, revealing, "text_key", "left")
-        .select("row", rewrite("row.text", "forms").alias("new"))
+        .select("row", rewrite(readable("row.text"), "forms").alias("new"))
         .select(renewed.alias("row"), "new.spans")
     )
     result = rewritten.union(rows.where(~is_exposed).withColumn("spans", F.array().cast(SPANS)))
@@ -78,7 +78,7 @@ def sanitise(
 def _holds_identifier(text: Column) -> Column:
     @F.arrow_udf("boolean")
     def holds_identifier(texts: pa.Array) -> pa.Array:
-        found = as_numpy(pc.match_substring_regex(texts, HINT).fill_null(False))
+        found = as_numpy(pc.match_substring_regex(texts, HINT))
         for row in np.flatnonzero(found):
             found[row] = bool(find_identifiers(texts[row].as_py()))
         return pa.array(found)
@@ -96,7 +96,7 @@ def _revealing_forms(
     """(text_key, forms): the terms and broader forms in a text that reveal one of its entities."""
     texts = stage(
         exposed.groupBy("text_key")
-        .agg(F.first("row.text").alias("text"), F.count("*").alias("copies"))
+        .agg(F.first(readable("row.text")).alias("text"), F.count("*").alias("copies"))
         .withColumn("text_id", F.monotonically_increasing_id())
     )
     subjects = stage(_subjects(texts, min_support))
@@ -184,13 +184,14 @@ def _document_frequencies(docs: DataFrame, taxonomy: Mapping[str, str]) -> DataF
                     counts = np.bincount(present.code, minlength=len(present.spellings))
                     yield pa.record_batch({"form": present.spellings, "docs": counts})
 
-    counted = docs.select("text").mapInArrow(count_forms, "form string, docs long")
+    texts = docs.select(readable().alias("text"))
+    counted = texts.mapInArrow(count_forms, "form string, docs long")
     return counted.groupBy("form").agg(F.sum("docs").alias("form_docs"))
 
 
 def _forms(texts: pa.Array, taxonomy: Mapping[str, str]) -> tuple[Units, Units]:
     """The different terms of each text, and their different broader forms."""
-    text_words = words(texts.fill_null(""))
+    text_words = words(texts)
     terms, _ = text_words.respelled(terms_of(text_words.spellings)).distinct()
     broader, _ = terms.respelled(_broader(terms.spellings, taxonomy)).distinct()
     return terms, broader

@@ -16,6 +16,11 @@ PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
 RUN_BYTES = 4 << 20
 
 
+def readable(text: Column | str = "text") -> Column:
+    """A text that tasks can decode: null is empty, and bytes that are not UTF-8 are U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+
+
 def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `run_bytes`, which bounds working memory."""
     sizes = as_numpy(pc.binary_length(texts).fill_null(0))
@@ -25,13 +30,13 @@ def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[slice]:
 
 
 def per_text(function: Callable[[pa.Array], np.ndarray], text: Column, data_type: str) -> Column:
-    """One number for each text, computed a run at a time. A null text is passed as an empty one."""
+    """One number for each `readable` text, computed a run at a time."""
 
     @F.arrow_udf(data_type)
     def over_runs(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([function(texts[run].fill_null("")) for run in runs(texts)]))
+        return pa.array(np.concatenate([function(texts[run]) for run in runs(texts)]))
 
-    return over_runs(text)
+    return over_runs(readable(text))
 
 
 def as_numpy(values: pa.Array) -> np.ndarray:

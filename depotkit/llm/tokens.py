@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from depotkit.llm.texts import as_numpy, runs, utf8_bytes
+from depotkit.llm.texts import as_numpy, readable, runs, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Longer runs repeat more of their words, and each different word is encoded once per run.
@@ -44,14 +44,14 @@ def token_pieces(
         for batch in batches:
             tokenizer = tokenizer or _load(definition)
             for run in runs(batch["text"], RUN_BYTES):
-                texts = batch["text"][run].fill_null("")
+                texts = batch["text"][run]
                 if token_bytes is None:
                     encoded = _encode(tokenizer, texts)
                 else:
                     encoded = _encode_by_word(tokenizer, texts, token_bytes)
                 yield _pieces(batch["doc_id"][run], encoded, end_id, max_tokens)
 
-    rows = docs.select("doc_id", "text")
+    rows = docs.select("doc_id", readable().alias("text"))
     schema = f"doc_id {rows.dtypes[0][1]}, piece int, start long, length long, ids binary"
     return rows.mapInArrow(tokenize, schema)
 

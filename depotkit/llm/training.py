@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotkit.llm.texts import readable
+
 MAX_TRAINING_ROWS = 50_000
 
 logger = logging.getLogger(__name__)
@@ -32,7 +34,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .limit(max_rows)
     )
     return (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        docs.select("doc_id", readable().alias("text"))
         .join(F.broadcast(targets), "doc_id")
         .select("text", F.xxhash64("text").alias("text_hash"), "target")
     )

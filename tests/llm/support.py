@@ -12,6 +12,7 @@ DOCUMENTS = "doc_id long, text string, source string"
 CLASHING_NAMES = """
     row key keys first leader node fingerprint origin draw size weight target copies fold features
     text_key text_hash new forms vector group tile conversation index piece_id rank each _slice a.b
+    _metadata
 """.split()
 
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu".split()

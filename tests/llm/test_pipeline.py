@@ -11,7 +11,11 @@ from tests.llm.test_packing import assert_gapless, tokenizer_file
 
 
 def write_corpus(spark, folder, rows, labels):
-    docs = spark.createDataFrame(rows, DOCUMENTS).withColumn("n_chars", F.length("text"))
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    # Corrupted on purpose: the byte FF is never part of UTF-8.
+    corrupted = F.concat("text", F.lit(b" \xff al@example.com").cast("string"))
+    docs = docs.withColumn("text", F.when(F.col("doc_id") == 9008, corrupted).otherwise(docs.text))
+    docs = docs.withColumn("n_chars", F.length("text"))
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     labelled = spark.createDataFrame(labels, "doc_id long, quality int")
     labelled.write.parquet(f"{folder}/labels.parquet")
