@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotkit.llm.kmeans_tree import KMeansTree, fit_tree
+from depotkit.llm.sampling import hash_sample
 from depotkit.llm.texts import as_numpy
 from depotkit.llm.vectors import as_lists, as_matrix, paired_products, usable_vectors
 from depotkit.plans.staging import stage
@@ -201,7 +202,7 @@ def _one_vector_per_id(
 
 def _sample(rows: DataFrame, limit: int) -> pa.Table:
     """At most `limit` rows, chosen by the hash of their id. Only ids take part in the sort."""
-    chosen = rows.select("vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(limit)
+    chosen = hash_sample(rows.select("vec_id"), "vec_id", limit)
     return rows.join(F.broadcast(chosen), "vec_id", "left_semi").toArrow().sort_by("vec_id")
 
 

@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotkit.llm.sampling import hash_sample
 from depotkit.llm.texts import readable
+from depotkit.plans.staging import stage
 
 MAX_TRAINING_ROWS = 50_000
 
@@ -24,18 +26,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
     Labels other than 0 and 1 are ignored, and several labels for one id are averaged.
     """
-    targets = (
+    targets = stage(
         labels.select("doc_id", F.col(label).cast("double").alias("target"))
         .where(F.col("target").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("target").alias("target"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
     return (
         docs.select("doc_id", readable().alias("text"))
-        .join(F.broadcast(targets), "doc_id")
+        .join(F.broadcast(hash_sample(targets, "doc_id", max_rows)), "doc_id")
         .select("text", F.xxhash64("text").alias("text_hash"), "target")
     )
 

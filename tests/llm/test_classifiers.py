@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from depotkit.llm import queries
 from depotkit.llm.boosting import Boosting, fit_forest, fit_isotonic
@@ -16,6 +17,7 @@ from depotkit.llm.quality import (
     keep_good_documents,
     score_quality,
 )
+from depotkit.llm.sampling import hash_sample
 from depotkit.llm.toxicity import INSULTS, fit_toxicity_model, score_toxicity, toxicity_features
 from depotkit.llm.training import is_held_out, labelled_sample
 from tests.llm.support import (
@@ -128,6 +130,13 @@ def test_without_labels_nothing_is_rejected(docs, labels, caplog, fit, score, ex
     assert score(docs.limit(0), model).collect() == []
 
 
+@pytest.mark.parametrize("limit", [1, 300, 9_000])
+def test_a_hash_sample_holds_the_smallest_hashes(spark, limit):
+    rows = spark.range(5_000)
+    smallest = rows.orderBy(F.xxhash64("id")).collect()[:limit]
+    assert hash_sample(rows, "id", limit).collect() == smallest
+
+
 def test_the_sample_is_bounded_and_repeatable(docs, labels):
     samples = [labelled_sample(rows, labels, "toxic", 25) for rows in (docs, docs.repartition(3))]
     first, second = (sorted(sample.collect()) for sample in samples)
