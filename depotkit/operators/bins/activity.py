@@ -8,7 +8,7 @@ from depotkit.functions.flags import all_present
 from depotkit.functions.times import day_of
 from depotkit.operators.masters import only
 from depotkit.plans.joins import join_summary
-from depotkit.plans.ordered import with_position
+from depotkit.plans.ordered import with_position_in_groups
 from depotkit.sources import Snapshot
 
 MOVEMENT = ["inv_mast_uid", "document_no", "line_no"]
@@ -55,7 +55,7 @@ def bin_audit(erp: Snapshot, item: int | None = None) -> DataFrame:
         .when(F.col("qty_in") != F.col("qty_out"), "mismatch")
         .otherwise("paired")
     )
-    return with_position(movements, ["inv_mast_uid"], in_time_order, "move_no").select(
+    return with_position_in_groups(movements, ["inv_mast_uid"], in_time_order, "move_no").select(
         *MOVEMENT, "move_no", *movements.drop(*MOVEMENT).columns, status.alias("status")
     )
 

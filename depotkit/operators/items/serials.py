@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from depotkit.functions.flags import holds
 from depotkit.functions.lists import length, with_match
 from depotkit.functions.names import non_blank
-from depotkit.plans.ordered import with_position
+from depotkit.plans.ordered import with_position_in_groups
 from depotkit.sources import Snapshot
 
 # The kinds of event.
@@ -75,7 +75,8 @@ def serial_history(erp: Snapshot, serial: str | None = None) -> DataFrame:
     if serial is not None:
         events = events.where(F.col("serial_number") == _normalised(F.lit(serial)))
     in_time_order = [F.asc_nulls_last(name) for name in EVENT_ORDER]
-    return with_position(events.distinct(), ["serial_number"], in_time_order, "event_no").select(
+    events = events.distinct()
+    return with_position_in_groups(events, ["serial_number"], in_time_order, "event_no").select(
         "serial_number", "event_no", "event_type", "event_at", "document_no", "line_no", *DETAILS
     )
 

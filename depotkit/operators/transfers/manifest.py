@@ -18,7 +18,7 @@ from depotkit.operators.transfers.lines import (
     transfer_totals,
 )
 from depotkit.operators.transfers.shipments import LANE, is_open
-from depotkit.plans.ordered import with_position
+from depotkit.plans.ordered import with_position_in_groups
 from depotkit.plans.staging import stage
 from depotkit.sources import Snapshot
 
@@ -162,7 +162,7 @@ def transfer_manifest(erp: Snapshot) -> DataFrame:
         "planned_recpt_date",
         *LINK_NUMBERS,
     ]
-    return with_position(records, LANE, print_order, "uid").select(MANIFEST_COLUMNS)
+    return with_position_in_groups(records, LANE, print_order, "uid").select(MANIFEST_COLUMNS)
 
 
 def _records(record_type: str, group: int, rows: DataFrame, **shown_in: str) -> DataFrame:

@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotkit.functions.decimals import or_zero
-from depotkit.plans.staging import stage_measured
+from depotkit.plans.staging import stage_counted, stage_measured
+
+# A group of up to this many rows is no burden for one task.
+ROWS_PER_WINDOW = 50_000
 
 
 class Running(NamedTuple):
@@ -81,6 +84,26 @@ def with_position(
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def with_position_in_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    rows_per_window: int = ROWS_PER_WINDOW,
+) -> DataFrame:
+    """`with_position` for wide rows in many groups. Only large groups pay for a second shuffle."""
+    rows, row_count = stage_counted(rows)
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
+    if row_count > rows_per_window:
+        sizes = rows.groupBy(*group).count().where(F.col("count") > rows_per_window)
+        large, large_count = stage_counted(sizes.select(F.struct(*group).alias("_large")))
+        if large_count:
+            is_large = F.struct(*group) == F.col("_large")
+            sliced = with_position(rows.join(large, is_large, "left_semi"), group, order, name)
+            return sliced.union(rows.join(large, is_large, "left_anti").withColumn(name, position))
+    return rows.withColumn(name, position)
+
+
 def _carried_into_slices(sliced: DataFrame, results: dict[str, Running]) -> DataFrame:
     """For each slice, what the group that ended the slice before it had accumulated by then."""
     pieces = sliced.groupBy("_slice", "_group").agg(

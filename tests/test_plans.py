@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from depotkit.plans import graphs, similarity
 from depotkit.plans.joins import tiled_join
-from depotkit.plans.ordered import running_max, running_min, running_sum, with_preceding
+from depotkit.plans.ordered import (
+    running_max,
+    running_min,
+    running_sum,
+    with_position_in_groups,
+    with_preceding,
+)
 from depotkit.plans.sessions import chain_spans
 from tests.support import assert_same_rows, at, values
 
@@ -41,6 +47,15 @@ def test_running_aggregates_equal_a_plain_window(spark, as_if_large, group):
     assert_same_rows(with_preceding(rows, group, order, **results).collect(), expected.collect())
 
 
+def test_only_large_groups_are_numbered_in_slices(spark, as_if_large):
+    rows = spark.range(3000).selectExpr("id", "if(id % 2 = 0, null, id % 100) as key")
+    numbered = with_position_in_groups(rows, ["key"], ["id"], "position", rows_per_window=100)
+    expected = rows.select("*", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+    placed = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in placed], expected.collect())
+    assert len({row.task for row in placed if row.key is None}) > 3
+
+
 @pytest.mark.parametrize("hot_rows", [(100, 100), (600, 5), (5, 600)])
 def test_tiled_join_equals_a_plain_join_and_spreads_a_hot_key(spark, as_if_large, hot_rows):
     left, right = (

@@ -52,7 +52,7 @@ def test_query_meets_its_specification(request, comparisons, name, source):
 @pytest.mark.parametrize(
     ("name", "arguments", "pushed", "unread"),
     [
-        ("delivery_lines", {"delivery_no": 7}, "EqualTo(delivery_no,7)", "order_lines"),
+        ("delivery_lines", {"delivery_no": 70007}, "EqualTo(delivery_no,70007)", "order_lines"),
         ("transfer_lines", {"to_location": 12}, "EqualTo(location_id,12)", "order_lines"),
         ("customer_open_orders", {"customer": 5}, "EqualTo(customer_id,5)", "po_links"),
         ("latest_bin_pick", {}, "EqualTo(document_type,PT)", "bin_id"),
