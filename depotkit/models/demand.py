@@ -32,10 +32,10 @@ MONTHS = YEAR + 2 * HORIZON
 MAX_LOG_DEMAND = 23.0
 
 
-def forecast_demand(erp: Snapshot, first_month: date) -> DataFrame:
+def forecast_demand(erp: Snapshot, first_month: date, location_threshold: int) -> DataFrame:
     """Forecast three months from `first_month` for each series with demand in the year before."""
     periods = [period_of(first_month, offset) for offset in range(HORIZON - MONTHS, HORIZON)]
-    series = stage(_series(erp, periods))
+    series = stage(_series(erp, periods, location_threshold))
     families = stage(
         series.groupBy("family").agg(
             F.array(*[F.sum(F.col("level")[month]) for month in range(MONTHS - HORIZON)]).alias(
@@ -72,10 +72,11 @@ def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _series(erp: Snapshot, periods: list[int]) -> DataFrame:
+def _series(erp: Snapshot, periods: list[int], location_threshold: int) -> DataFrame:
     """One row per item and location, with its log demand in each of the periods as `level`."""
-    in_range = branch_usage(erp).where(F.col("demand_period").between(periods[0], periods[-1]))
-    erp = erp.with_tables(inv_period_usage=in_range)
+    in_range = F.col("demand_period").between(periods[0], periods[-1])
+    erp = erp.with_tables(inv_period_usage=branch_usage(erp, location_threshold).where(in_range))
+    candidates = stage(find_candidates(erp, location_threshold).drop(*LABELS, "ledger_entry"))
     demand = F.col("inv_period_usage")
 
     def in_period(period: int, value: Column) -> Column:
@@ -89,7 +90,7 @@ def _series(erp: Snapshot, periods: list[int]) -> DataFrame:
     levels = [F.log1p(in_period(period, demand.cast("double"))) for period in periods]
     actuals = [in_period(period, demand).cast(QUANTITY) for period in periods[-HORIZON:]]
     return (
-        inherited_demand(erp, stage(find_candidates(erp).drop(*LABELS, "ledger_entry")))
+        inherited_demand(erp, candidates)
         .where(demand > 0)
         .groupBy(SERIES)
         .agg(F.array(*levels).alias("level"), F.array(*actuals).alias("actual"))

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotkit.defaults import LOCATION_THRESHOLD
 from depotkit.models import demand, duplicates, transit, weights
 from depotkit.models.fitting import publish_predictions
 from depotkit.sources import open_store
@@ -16,12 +17,13 @@ def demand_forecast(
     *,
     output: str | None = None,
     first_month: date = date(2024, 4, 1),
+    location_threshold: int = LOCATION_THRESHOLD,
 ) -> DataFrame:
     """Forecast three months of demand per item and location, inherited history included."""
     return publish_predictions(
         open_store(spark, folder, output),
         "demand_forecasts",
-        partial(demand.forecast_demand, first_month=first_month),
+        lambda erp: demand.forecast_demand(erp, first_month, location_threshold),
         demand.forecast_accuracy,
     ).drop("last_month_usage")
 

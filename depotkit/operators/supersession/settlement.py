@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from depotkit.functions.decimals import any_nonzero, or_zero
 from depotkit.operators.supersession.candidates import find_candidates
 from depotkit.operators.supersession.chains import cycles
-from depotkit.operators.supersession.jobs import INPUT_TABLES
+from depotkit.operators.supersession.jobs import INPUT_TABLES, published_usage
 from depotkit.operators.supersession.links import (
     DELTAS,
     MEASURES,
@@ -63,7 +63,8 @@ def settle_usage(store: TableStore, run: RunSettings) -> Version:
         erp.verify(*INPUT_TABLES)
         draft.replace(**{SKIPPED_ITEMS: cycles(erp)})
         erp = _without_links_of(erp.for_rewriting("inv_period_usage"), draft.written(SKIPPED_ITEMS))
-        draft.replace(inv_period_usage=settled_usage(erp, run))
+        if (usage := settled_usage(erp, run)) is not None:
+            draft.replace(inv_period_usage=usage)
 
     return store.publish(work, f"supersession/settlement/{run.run_at.isoformat()}", asdict(run))
 
@@ -72,24 +73,26 @@ def settled_changes(version: Version) -> DataFrame:
     """The rows that a published settlement created or whose amounts it changed."""
     amounts = [name for name in USAGE_COLUMNS if name in AMOUNTS]
     return (
-        version.written("inv_period_usage")
+        published_usage(version)
         .where("amounts_changed")
         .select(*USAGE_KEY, *amounts, (F.col("change_type") == "insert").alias("is_new"))
     )
 
 
-def settled_usage(erp: Snapshot, run: RunSettings) -> DataFrame:
-    """The final usage table, ledger included, for links that form no cycle."""
+def settled_usage(erp: Snapshot, run: RunSettings) -> DataFrame | None:
+    """The final usage table and ledger for links that form no cycle; None if nothing changes."""
     waves = stage(_first_waves(erp, run))
-    totals = stage(_net_changes(_all_waves(waves, _relays(erp, waves, run))))
+    totals, changed_rows = stage_counted(_net_changes(_all_waves(waves, _relays(erp, waves, run))))
     is_new = F.col(USAGE_UID).isNull()
     additions = totals.where(~is_new).select(USAGE_UID, *DELTAS)
     inserts = keyed_rows(erp, totals.where(is_new).drop(USAGE_UID), run)
-    usage = stage(merged_usage(erp, additions, inserts, run))
+    usage = merged_usage(erp, additions, inserts, run)
+    usage = stage(usage) if changed_rows else usage
 
     # With all demand in place, whatever still looks pending only has to enter the ledger.
     pending = find_candidates(erp.with_tables(inv_period_usage=usage), run.location_threshold)
-    return with_ledger_entries(usage, stage(ledger_changes(pending, run)))
+    entries, changed_entries = stage_counted(ledger_changes(pending, run))
+    return with_ledger_entries(usage, entries) if changed_rows or changed_entries else None
 
 
 def _without_links_of(erp: Snapshot, items: DataFrame) -> Snapshot:

@@ -88,9 +88,9 @@ def test_a_run_that_changes_nothing_copies_no_table(spark, tables, output, lates
         invoice_hdr=[{"invoice_no": "1"}],
     )
     jobs = "supersession_run cancel_expired_quotes future_cost_update invoice_print_reset"
-    for job in (*jobs.split(), "customer_account_merge"):
+    for job in (*jobs.split(), "customer_account_merge", "supersession_settled_usage"):
         ENTRY_POINTS[job](spark, folder, output=output)
-    assert latest().manifest.number == 5 and not any(map(latest().folders, SCHEMAS))
+    assert latest().manifest.number == 6 and not any(map(latest().folders, SCHEMAS))
 
 
 def test_money_paid_on_account_gets_a_proof_on_request(spark, tables, output, latest):
