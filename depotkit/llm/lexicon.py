@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotkit.llm.texts import Units, as_numpy, runs, terms_of, words
+from depotkit.llm.texts import COUNTING_RUN_BYTES, Units, as_numpy, runs, terms_of, words
 from depotkit.llm.vectors import as_matrix
 
 FOLDS = 5
@@ -61,7 +61,7 @@ def learn_lexicon(sample: DataFrame, toxic_texts: float) -> Lexicon:
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in runs(batch["text"]):
+            for run in runs(batch["text"], COUNTING_RUN_BYTES):
                 yield from _count_run(batch[run], counters)
 
     schema = ", ".join(["entry string", *[f"{name} double" for name in counters]])

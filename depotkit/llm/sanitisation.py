@@ -20,7 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotkit.llm.identifiers import HINT, Span, entity_of, find_identifiers
-from depotkit.llm.texts import PUNCTUATION, WORD, Units, as_numpy, readable, runs, terms_of, words
+from depotkit.llm.texts import (
+    COUNTING_RUN_BYTES,
+    PUNCTUATION,
+    WORD,
+    Units,
+    as_numpy,
+    readable,
+    runs,
+    terms_of,
+    words,
+)
 from depotkit.plans.joins import join_summary, tiled_join
 from depotkit.plans.staging import stage
 
@@ -179,7 +189,7 @@ def _document_frequencies(docs: DataFrame, taxonomy: Mapping[str, str]) -> DataF
 
     def count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in runs(batch["text"]):
+            for run in runs(batch["text"], COUNTING_RUN_BYTES):
                 for present in _forms(batch["text"][run], taxonomy):
                     counts = np.bincount(present.code, minlength=len(present.spellings))
                     yield pa.record_batch({"form": present.spellings, "docs": counts})

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
+# Where counts per run are shuffled, longer runs make fewer of them.
+COUNTING_RUN_BYTES = 4 << 20
 
 
 def readable(text: Column | str = "text") -> Column:

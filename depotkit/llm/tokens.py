@@ -14,8 +14,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from depotkit.llm.texts import as_numpy, readable, runs, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Longer runs repeat more of their words, and each different word is encoded once per run.
-RUN_BYTES = 16 << 20
+# Each different word is encoded once in a stretch of texts of this size.
+STRETCH_BYTES = 16 << 20
 WORDS_PER_CALL = 256
 WORD_ENDERS = " \n.,"
 
@@ -36,30 +36,33 @@ def token_pieces(
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = path.read_text(encoding="utf-8")
+    definition = path.read_bytes()
     token_bytes = _token_bytes(json.loads(definition))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for batch in batches:
             tokenizer = tokenizer or _load(definition)
-            for run in runs(batch["text"], RUN_BYTES):
-                texts = batch["text"][run]
+            for stretch in runs(batch["text"], STRETCH_BYTES):
+                together = batch[stretch]
+                parts = [together[run] for run in runs(together["text"])]
+                texts = [part["text"] for part in parts]
                 if token_bytes is None:
-                    encoded = _encode(tokenizer, texts)
+                    encoded = (_encode(tokenizer, some) for some in texts)
                 else:
                     encoded = _encode_by_word(tokenizer, texts, token_bytes)
-                yield _pieces(batch["doc_id"][run], encoded, end_id, max_tokens)
+                for part, ids in zip(parts, encoded, strict=True):
+                    yield _pieces(part["doc_id"], ids, end_id, max_tokens)
 
     rows = docs.select("doc_id", readable().alias("text"))
     schema = f"doc_id {rows.dtypes[0][1]}, piece int, start long, length long, ids binary"
     return rows.mapInArrow(tokenize, schema)
 
 
-def _load(definition: str) -> Tokenizer:
+def _load(definition: bytes) -> Tokenizer:
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
@@ -101,27 +104,40 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, token_bytes: np.ndarray) -> pa.ListArray:
-    """The ids of each text, with every different word encoded only once."""
+def _encode_by_word(
+    tokenizer: Tokenizer, parts: list[pa.Array], token_bytes: np.ndarray
+) -> Iterator[pa.ListArray]:
+    """The ids of each text, a part at a time. Every different word is encoded only once."""
+    words, words_before = zip(*map(_words, parts))
+    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    word_ids, codes = _encode_words(tokenizer, coded.dictionary, token_bytes), coded.indices
+    for before in words_before:
+        in_order, codes = word_ids.take(codes[: before[-1]]), codes[before[-1] :]
+        yield pa.ListArray.from_arrays(in_order.offsets.take(before), in_order.values)
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut wherever that is safe, and the number of words before each and in all."""
     data, offsets = utf8_bytes(texts)
     is_cut = _safe_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = _cut_at(data, cuts).dictionary_encode()
+    return _cut_at(data, cuts), cuts.searchsorted(offsets)
+
 
-    # A call costs more than a word does, so words are strung together wherever that is safe.
-    data, bounds = utf8_bytes(words.dictionary)
+def _encode_words(tokenizer: Tokenizer, words: pa.Array, token_bytes: np.ndarray) -> pa.ListArray:
+    """A call costs more than a word does, so words are strung together wherever that is safe."""
+    data, bounds = utf8_bytes(words)
     joins = _safe_cuts(data)[bounds]
     joins[::WORDS_PER_CALL] = False
     ids = _encode(tokenizer, _cut_at(data, bounds[~joins])).values
     bytes_before = np.cumulative_sum(token_bytes[as_numpy(ids)], include_initial=True)
-    in_order = pa.ListArray.from_arrays(bytes_before.searchsorted(bounds), ids).take(words.indices)
-    ids_before = in_order.offsets.take(cuts.searchsorted(offsets))
-    return pa.ListArray.from_arrays(ids_before, in_order.values)
+    return pa.ListArray.from_arrays(bytes_before.searchsorted(bounds), ids)
 
 
 def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    offsets = pa.py_buffer(cuts.astype(np.int32))
+    return pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
