@@ -48,8 +48,10 @@ def drop_near_duplicates(
     """Exactly one row of each group, with its columns as they are: one with the smallest id."""
     _, classes = _classes(docs, shingle_words, max_distance, PAGE_SIZE)
     leaders = classes.where(F.col("first") == F.col("leader")).select(F.col("leader").alias("key"))
+    # In the leaders' very type, or the join would cast the key and shuffle the texts again.
+    key = _row_key().cast(leaders.schema["key"].dataType)
     return (
-        docs.select(_row_key().alias("key"), F.struct("*").alias("row"))
+        docs.select(key.alias("key"), F.struct("*").alias("row"))
         .dropDuplicates(["key"])
         .join(leaders, "key", "left_semi")
         .select("row.*")
