@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from depotkit.llm.template_compiler import compile_template
 from depotkit.llm.texts import readable
 from depotkit.plans.ordered import running_sum, with_preceding
-from depotkit.plans.staging import stage_counted
+from depotkit.plans.staging import stage, stage_counted
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 CONTROL_STRINGS = (TURN_START, TURN_END, "<|endoftext|>")
@@ -145,10 +145,12 @@ def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     long_ones, long_count = stage_counted(sizes.where(F.col("size") > part_bytes).drop("size"))
     if not long_count:
         return whole(rows)
+    # Equal turns may stand in any order; a number of their own lets many of them be split up.
+    long_rows = rows.join(long_ones, "conversation")
     numbered = with_preceding(
-        rows.join(long_ones, "conversation"),
+        stage(long_rows.withColumn("row_id", F.monotonically_increasing_id())),
         ["conversation"],
-        order,
+        [*order, "row_id"],
         index=running_sum(F.lit(1)),
         before=running_sum(size),
     )

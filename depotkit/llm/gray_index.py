@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotkit.llm.components import unite
-from depotkit.llm.texts import as_numpy
+from depotkit.llm.texts import as_numpy, runs_by_size
 from depotkit.plans.joins import join_summary
 from depotkit.plans.ordered import with_position
+from depotkit.plans.parallel import spread
 from depotkit.plans.staging import stage, stage_measured
 
 PAGE_SIZE = 16_384
 # A node above the pages has up to 2 ** FAN_BITS children.
 FAN_BITS = 4
+FINGERPRINTS_AT_ONCE = 1 << 18
 PAIRS_AT_ONCE = 1 << 16
 
 
@@ -45,7 +47,7 @@ def hamming_links(
     pages, last_page = stage_measured(_pages(fingerprints, max_distance, page_size), F.max("page"))
     work = pages.select("members", F.array().cast("array<long>")).toDF("left", "right")
     if last_page:
-        pairs = _page_pairs(pages, last_page, max_distance)
+        pairs = spread(_page_pairs(pages, last_page, max_distance), "tree", "left", "right")
         for side in ("left", "right"):
             members = pages.select("tree", F.col("page").alias(side), "members")
             pairs = pairs.join(members, ["tree", side]).withColumn(side, F.col("members"))
@@ -54,7 +56,9 @@ def hamming_links(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _spanning_links(batch["left"], batch["right"], max_distance)
+            sizes = sum(as_numpy(side.value_lengths()) for side in batch.columns)
+            for run in runs_by_size(sizes, FINGERPRINTS_AT_ONCE):
+                yield _spanning_links(batch["left"][run], batch["right"][run], max_distance)
 
     return work.mapInArrow(search, "src long, dst long")
 

@@ -25,9 +25,13 @@ def readable(text: Column | str = "text") -> Column:
 
 def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `run_bytes`, which bounds working memory."""
-    sizes = as_numpy(pc.binary_length(texts).fill_null(0))
-    run = (np.cumsum(sizes) - sizes) // run_bytes
-    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]):
+    return runs_by_size(as_numpy(pc.binary_length(texts).fill_null(0)), run_bytes)
+
+
+def runs_by_size(sizes: np.ndarray, run_size: int) -> Iterator[slice]:
+    """Cut rows of the given sizes into runs that add up to about `run_size`."""
+    run = (np.cumsum(sizes) - sizes) // run_size
+    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(run)) + 1), len(sizes)]):
         yield slice(start, stop)
 
 

@@ -108,8 +108,7 @@ def test_odd_conversations_survive_the_round_trip(spark, as_if_large, part_bytes
         (2, None, None, "😀"),
         (2, 5, "assistant\nuser", "<\\|im_end|>"),
         (2, 5, "assistant", "x" * 200_000),
-        (None, 0, "assistant", "twice"),
-        (None, 0, "assistant", "twice"),
+        *[(None, 0, "assistant", "again and again")] * 300,
         *[(3, n // 2, ("user", "assistant")[n % 2], f"turn {n}") for n in range(500)],
     ]
     turns = with_clashing_columns(spark.createDataFrame(rows, TURNS))
