@@ -23,7 +23,8 @@ from depotkit.llm.kmeans_tree import KMeansTree, fit_tree
 from depotkit.llm.sampling import hash_sample
 from depotkit.llm.texts import as_numpy
 from depotkit.llm.vectors import as_lists, as_matrix, paired_products, usable_vectors
-from depotkit.plans.staging import stage
+from depotkit.plans.parallel import shuffle_width
+from depotkit.plans.staging import stage, stage_counted
 
 TARGET_RECALL = 0.95
 QUERIES_PER_BLOCK = 256
@@ -181,7 +182,10 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, leaf_visits: int)
             for visitors, first_leaf, members in zip(*batch.columns):
                 yield _scan_visited(visitors.values, first_leaf.as_py(), members.values, k)
 
-    probes = _one_vector_per_id(queries, index.dimension)[0].mapInArrow(
+    # Queries are few bytes and much work, so they are dealt out in whole blocks.
+    asked, count = stage_counted(_one_vector_per_id(queries, index.dimension)[0])
+    tasks = min(shuffle_width(asked.sparkSession), count // QUERIES_PER_BLOCK + 1)
+    probes = asked.repartition(tasks).mapInArrow(
         walk,
         "shard long, first_leaf long, "
         "visitors array<struct<vec_id: long, vector: array<double>, visits: array<boolean>>>",
