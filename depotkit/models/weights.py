@@ -17,11 +17,11 @@ REPORTED = ["inv_mast_uid", "item_use", "net_weight"]
 # One in this many weighed items is held out to measure the error.
 TEST_ONE_IN = 5
 # The regression sees every word, hashed into this many features; word effects then part them.
-WORD_BUCKETS = 512
+WORD_BUCKETS = 1_024
 # A word's effect is its items' mean error, as if this many more of them had none.
 SHRINKAGE = 0.5
 # Word effects are refined until a pass explains less than this share of the weights' variance.
-MIN_GAIN = 0.002
+MIN_GAIN = 0.001
 # ln of the smallest and largest weights that the ERP can store.
 LOG_WEIGHT_RANGE = (-20.7, 23.0)
 
