@@ -31,7 +31,8 @@ def token_pieces(
     little-endian unsigned 32-bit integers. Every row yields its pieces, repeated or without an id.
 
     `tokenizer_file` is a file of the `tokenizers` library, by default `DEFAULT_TOKENIZER` in the
-    folder TOKENIZER_DIR. It is read once and sent to the tasks.
+    folder TOKENIZER_DIR. It is read once and sent to the tasks. As is that library's default, a
+    special token that is spelled out in a text becomes its own id.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
