@@ -137,6 +137,7 @@ def calibrate(
     Recall is measured for `sample_queries` of the queries against their true neighbours among all
     rows. A true neighbour is found exactly if its leaf is visited, so one scan serves all widths.
     """
+    _check_count(k)
     tree = index.layout.tree
     sample = _sample(_one_vector_per_id(queries, index.dimension)[0], sample_queries)
     ids, vectors = sample["vec_id"].to_numpy(), as_matrix(sample["vector"])
@@ -170,6 +171,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, leaf_visits: int)
     The score is the inner product in double precision, ties go to the smaller id, and the row with
     the query's own id is left out. A query goes on visiting until it has seen k other rows.
     """
+    _check_count(k)
     layout = index.layout
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,6 +198,11 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, leaf_visits: int)
     return _top(matches, k).select("query_id", "rank", "vec_id", "score")
 
 
+def _check_count(k: int) -> None:
+    if k < 1:
+        raise ValueError("at least one neighbour must be asked for")
+
+
 def _one_vector_per_id(
     embeddings: DataFrame, dimension: int | None = None
 ) -> tuple[DataFrame, int]:

@@ -1,15 +1,20 @@
 """Mixing sources to target weights."""
 
+import re
+import runpy
+import sys
 from collections import Counter
 
 import pytest
 
+from depotkit import cli
 from depotkit.llm import queries
 from depotkit.llm.mixing import cyclic_weights, plan_mix
 from tests.llm.support import (
     DOCUMENTS,
     assert_extra_columns_kept,
     odd_documents,
+    plan_of,
     with_clashing_columns,
 )
 from tests.support import values
@@ -65,6 +70,20 @@ def test_odd_rows_are_sampled_as_they_are_allocated(spark):
     assert_extra_columns_kept(sample)
 
 
+def test_sampling_shuffles_no_text_and_runs_no_python(docs):
+    sampled = plan_mix(docs, cyclic_weights(docs, [1])).sample(docs)
+    assert not re.search("Exchange hash|Python|Arrow", plan_of(sampled))
+
+
+def test_the_command_line_takes_weights_and_a_budget(spark, small, output, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    options = ["--weights", "1", "--budget-share", "0.1", "--save", output]
+    monkeypatch.setattr(sys, "argv", ["depotkit.llm", "source_mix", small, *options])
+    runpy.run_module("depotkit.llm", run_name="__main__")
+    rows = spark.read.parquet(output).toPandas()
+    assert rows.target.to_numpy() == pytest.approx(0.1 * rows["size"].sum() / rows.source.nunique())
+
+
 def test_an_empty_table_mixes_to_nothing(spark, docs):
     empty = docs.limit(0)
     mix = plan_mix(empty, cyclic_weights(empty, [1]))

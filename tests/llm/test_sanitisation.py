@@ -120,6 +120,13 @@ def test_disclosure_matches_brute_force(spark):
     assert_same_rows(found, expected)
 
 
+def test_a_reprinted_directory_is_one_subject(spark):
+    directory = " ".join(f"name{n} p{n}@example.com" for n in range(20_000))
+    rows = [(1, directory, "a"), (2, f"{directory} again", "a"), (3, "other words", "a")]
+    result = sanitise(spark.createDataFrame(rows, DOCUMENTS)).where("doc_id = 2").first()
+    assert result.text == "[REMOVED] [EMAIL] " * 20_000 + "again"
+
+
 def test_an_empty_table_stays_empty(spark):
     assert sanitise(spark.createDataFrame([], DOCUMENTS)).collect() == []
 
