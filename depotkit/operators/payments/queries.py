@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from depotkit.defaults import AS_OF_DATE
-from depotkit.operators.payments import checks, receipts
+from depotkit.operators.payments import checks, proofs, receipts
 from depotkit.sources import open_snapshot, open_store
 
 YEAR_START = AS_OF_DATE.replace(month=1, day=1)
@@ -44,3 +44,22 @@ def payment_receipts(
     """
     version = receipts.issue_proofs(open_store(spark, folder, output), invoices, receipt_nos)
     return version.written(receipts.RECEIPT_BY_INVOICE)
+
+
+def payment_proofs(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    receipt_nos: list[int] | None = None,
+    customer: int | None = None,
+    recipient: str | None = None,
+) -> DataFrame:
+    """Prove some receipts, one customer's or all, with the balance left on each invoice.
+
+    Partial payments and money paid on account are covered. The proofs are written to the store,
+    and to the outbox if there is a `recipient`. The result is their lines.
+    """
+    request = proofs.ProofRequest(receipt_nos, customer)
+    version = proofs.answer_request(open_store(spark, folder, output), request, recipient)
+    return version.written(proofs.PROOF_LINES)

@@ -79,6 +79,19 @@ def _payers(erp: Snapshot) -> DataFrame:
     return payers.toDF("customer_id", "customer_name", "recipient")
 
 
+def receipt_heading() -> Column:
+    """The table that heads a proof, from a receipt row with `customer_name` and `on_account`."""
+    summary = {
+        "Receipt": F.col("receipt_no"),
+        "Received from": F.col("customer_name"),
+        "Date": F.col("received_at"),
+        "Method": F.col("pay_method"),
+        "Amount": html.plain_number(F.col("receipt_amount")),
+        "On account": html.plain_number(F.col("on_account")),
+    }
+    return html.table(summary, F.array(html.table_row(summary.values())))
+
+
 def proofs_of_payment(erp: Snapshot, receipts: DataFrame) -> DataFrame:
     """One message per receipt, with a line for each invoice it paid and what went on account.
 
@@ -92,14 +105,6 @@ def proofs_of_payment(erp: Snapshot, receipts: DataFrame) -> DataFrame:
             "on_account": (F.col("receipt_amount") - applied).cast(TOTAL),
         }
     )
-    summary = {
-        "Receipt": F.col("receipt_no"),
-        "Received from": F.col("customer_name"),
-        "Date": F.col("received_at"),
-        "Method": F.col("pay_method"),
-        "Amount": html.plain_number(F.col("receipt_amount")),
-        "On account": html.plain_number(F.col("on_account")),
-    }
     lines = F.transform(
         "paid",
         lambda line: html.table_row(
@@ -117,10 +122,7 @@ def proofs_of_payment(erp: Snapshot, receipts: DataFrame) -> DataFrame:
             key=html.markup("receipt/", F.col("receipt_no")),
             recipient=F.col("recipient"),
             subject=html.markup("Payment receipt ", F.col("receipt_no")),
-            body=html.page(
-                html.table(summary, F.array(html.table_row(summary.values()))),
-                html.table(["Invoice", "Applied"], lines),
-            ),
+            body=html.page(receipt_heading(), html.table(["Invoice", "Applied"], lines)),
         ),
     )
 
