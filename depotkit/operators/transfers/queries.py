@@ -5,9 +5,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from depotkit.defaults import AS_OF, AS_OF_DATE
-from depotkit.operators.transfers import lines, manifest, reconciliation, tracking
+from depotkit.operators.transfers import lines, loads, manifest, reconciliation, tracking
 from depotkit.plans.staging import stage
-from depotkit.sources import open_snapshot
+from depotkit.sources import TableStore, open_snapshot, open_store
 
 
 def transfer_manifest(
@@ -75,6 +75,18 @@ def transfer_totals(spark: SparkSession, folder: str) -> DataFrame:
     return lines.transfer_totals(open_snapshot(spark, folder))
 
 
+def transfer_load_archive(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
+    """Number the loads that shared pallets show and store their contents; list their shipments."""
+    return loads.archived_shipments(loads.archive_loads(open_store(spark, folder, output)))
+
+
+def archived_loads(spark: SparkSession, store: str, *, load_no: int | None = None) -> DataFrame:
+    """Give the stored lines of one load or all, so that a past manifest can be printed again."""
+    return loads.archived_contents(TableStore(spark, store).current(), load_no)
+
+
 def open_transfer_status(spark: SparkSession, folder: str) -> DataFrame:
     """Show the open transfers, so the warehouse sees which did not print or need picking."""
     return tracking.open_transfer_status(open_snapshot(spark, folder))
