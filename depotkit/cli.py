@@ -74,6 +74,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         return {"type": PARSERS[kind], "required": True, "help": f"an ISO {kind.__name__}"}
     if parameter.name == "output":
         return {"required": True, "help": "the store to publish to"}
+    if parameter.default is parameter.empty:
+        return {"type": PARSERS[kind], "required": True}
     settings = {"default": parameter.default, "help": "default: %(default)s"}
     if kind is timedelta:
         settings["metavar"] = "MINUTES"

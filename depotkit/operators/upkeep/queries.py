@@ -2,17 +2,25 @@
 
 import json
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depotkit.defaults import AS_OF
-from depotkit.operators.upkeep import integrity, maintenance
+from depotkit.operators.deliveries.manifest import delivery_manifest
+from depotkit.operators.transfers.manifest import transfer_manifest
+from depotkit.operators.upkeep import comparison, integrity, maintenance
 from depotkit.operators.upkeep.maintenance import MaintenanceSettings
-from depotkit.sources import TableStore, extracts, flat_tables, open_snapshot, open_store
+from depotkit.plans.parallel import concurrently
+from depotkit.sources import Draft, TableStore, extracts, flat_tables, open_snapshot, open_store
 from depotkit.sources.database import Database
+from depotkit.sources.files import Folder, scratch_folder
+from depotkit.sources.flat_layout import read_layout
 from depotkit.sources.schemas import SCHEMAS
 
+MANIFESTS = {"delivery_manifest": delivery_manifest, "transfer_manifest": transfer_manifest}
+
 
 def load_extracts(spark: SparkSession, folder: str, *, output: str) -> DataFrame:
     """Load a folder of extract files and publish it as a snapshot; return the outcome counts."""
@@ -21,21 +29,50 @@ def load_extracts(spark: SparkSession, folder: str, *, output: str) -> DataFrame
 
 
 def load_flat_tables(
-    spark: SparkSession, folder: str, *, output: str, layout: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str,
+    layout: str | None = None,
+    file_format: str = "parquet",
+    manifests: bool = True,
 ) -> DataFrame:
-    """Join Parquet header and line tables by their keys and publish them as a snapshot.
+    """Join header and line tables by their keys and publish them as a snapshot.
 
-    `layout` is a JSON file that maps your tables, keys and columns. The result counts each flat
-    table's rows, and those that were loaded; the others have no parent row.
+    `layout` is a JSON file that maps your tables, keys and columns. The files are parquet or csv.
+    If the layout covers all twelve tables, the truck `manifests` are then built from the snapshot
+    and stored beside it. The result counts each flat table's rows by what became of them.
     """
-    version = flat_tables.load_flat_tables(
-        TableStore(spark, output),
-        lambda table: spark.read.parquet(f"{folder}/{table}.parquet"),
-        flat_tables.read_layout(layout),
-    )
+    store, tables = TableStore(spark, output), read_layout(layout)
+    read = flat_tables.file_reader(spark, folder, file_format)
+    version = flat_tables.load_flat_tables(store, read, tables)
+    if manifests and tables.keys() == SCHEMAS.keys():
+        store.starting_from(version).publish(_write_manifests)
     return version.written(flat_tables.LOAD_REPORT)
 
 
+def _write_manifests(draft: Draft) -> None:
+    def write(name: str) -> None:
+        draft.replace(**{name: MANIFESTS[name](draft.start.snapshot())})
+
+    concurrently(draft.start.store.spark, [partial(write, name) for name in MANIFESTS])
+
+
+def compare_snapshots(
+    spark: SparkSession, old: str, *, new: str, output: str | None = None
+) -> DataFrame:
+    """Compare two folders or stores value by value, such as production and a trial copy.
+
+    The differences are published to `output`, which must be neither of the two, and returned.
+    """
+    store = TableStore(spark, str(output or scratch_folder(spark, "store")))
+    target, *inputs = (Folder(spark, str(path)).qualified() for path in (store.root, old, new))
+    if target in inputs:
+        raise ValueError("the differences cannot be written into a snapshot that is compared")
+    snapshots = open_snapshot(spark, old), open_snapshot(spark, new)
+    return comparison.publish_differences(store, *snapshots).written(comparison.DIFFERENCES)
+
+
 def snapshot_reference_check(spark: SparkSession, folder: str) -> DataFrame:
     """Count null and dangling references across the tables, before a run silently drops them."""
     return integrity.reference_check(open_snapshot(spark, folder))

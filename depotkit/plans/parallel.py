@@ -7,10 +7,12 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+COPIES_PER_BLOCK = 100_000
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -35,3 +37,15 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     thousandfold to a single task. A stated partition count is never merged.
     """
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+
+
+def repeated(rows: DataFrame, copies: str, copies_per_block: int = COPIES_PER_BLOCK) -> DataFrame:
+    """Each row as often as its column `copies` says, without that column.
+
+    The copies are made in blocks, so those of one row come from many tasks if they are many.
+    """
+    starts = F.sequence(F.lit(0).cast("long"), F.col(copies) - 1, F.lit(copies_per_block))
+    blocks = spread(rows.where(F.col(copies) > 0).withColumn("_start", F.explode(starts)))
+    size = F.least(F.col(copies) - F.col("_start"), F.lit(copies_per_block)).cast("int")
+    made = blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size)))
+    return made.drop(copies, "_start", "_copy")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from depotkit.plans.parallel import concurrently
 from depotkit.plans.staging import stage
 from depotkit.sources.delimited import TIMESTAMP_FORMAT, csv_reader, write_csv
-from depotkit.sources.schemas import SCHEMAS, SchemaMismatch
+from depotkit.sources.schemas import SCHEMAS, TEXT, SchemaMismatch, record
 from depotkit.sources.snapshot import Snapshot
 from depotkit.sources.store import Draft, TableStore, Version
 
@@ -26,13 +26,14 @@ REQUIRED = {
 QUARANTINE = "quarantine"
 LOAD_REPORT = "load_report"
 
-_UNPARSED = "_corrupt_record"
+# The column with the raw text of a record that does not parse; null in all other rows.
+UNPARSED = "_corrupt_record"
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table's extract in its declared schema, plus the raw text of records that do not parse."""
     path, schema = f"{folder}/{name}", SCHEMAS[name]
-    unparsed = StructField(_UNPARSED, StringType())
+    unparsed = StructField(UNPARSED, StringType())
     if name not in CSV_TABLES:
         return spark.read.schema(StructType([*schema, unparsed])).json(path)
 
@@ -46,7 +47,14 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
         schema[column] if column in schema.names else StructField(column, StringType())
         for column in header
     ]
-    return reader.schema(StructType([*fields, unparsed])).csv(path).select(*schema.names, _UNPARSED)
+    return reader.schema(StructType([*fields, unparsed])).csv(path).select(*schema.names, UNPARSED)
+
+
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """The columns that the files' header names, as text, and `UNPARSED`."""
+    reader = _reader_for(spark, path)
+    columns = [*reader.csv(path).columns, UNPARSED]
+    return reader.schema(record(**dict.fromkeys(columns, TEXT))).csv(path)
 
 
 def _reader_for(spark: SparkSession, path: str) -> DataFrameReader:
@@ -86,7 +94,7 @@ def load_extracts(store: TableStore, folder: str, tables: Iterable[str] = SCHEMA
         return rows.select(
             F.lit(name).alias("table_name"),
             "reason",
-            F.coalesce(_UNPARSED, as_json).alias("record"),
+            F.coalesce(UNPARSED, as_json).alias("record"),
             "copies",
         )
 
@@ -101,7 +109,7 @@ def load_extracts(store: TableStore, folder: str, tables: Iterable[str] = SCHEMA
 
 def _rejection(name: str) -> Column:
     """Why a row is set aside; null if it is loaded."""
-    reason = F.when(F.col(_UNPARSED).isNotNull(), "unparsable")
+    reason = F.when(F.col(UNPARSED).isNotNull(), "unparsable")
     for column in REQUIRED.get(name, []):
         reason = reason.when(F.col(column).isNull(), f"{column} is null")
     return reason

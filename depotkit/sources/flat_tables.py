@@ -1,145 +1,274 @@
 """Loading the ERP's own flat tables: headers and lines that are tied together by business keys.
 
-A layout says which flat table fills each declared table, list and struct. `flat_layout.json` is
-the default one, and the place to start for your own.
+Every flat row meets the first of three fates that fits it:
+
+- quarantined, if it does not parse, if a value does not fit its declared type, or if it lacks a
+  value that ties it to its document, lane or order;
+- orphaned, if its parent row is missing or was itself set aside;
+- loaded, with its values unchanged.
+
+Repeated rows stay. Where several parent rows share a key, the first by value gets the children.
 """
 
-import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
-from pathlib import Path
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    FractionalType,
+    IntegralType,
+    StructField,
+    StructType,
+)
 
+from depotkit.plans.parallel import concurrently
+from depotkit.plans.staging import stage
+from depotkit.sources.delimited import TIMESTAMP_FORMAT
+from depotkit.sources.extracts import REQUIRED, UNPARSED, read_csv_as_text
+from depotkit.sources.flat_layout import FlatTable
 from depotkit.sources.schemas import SCHEMAS, SchemaMismatch, record
 from depotkit.sources.store import Draft, TableStore, Version
 
-DEFAULT_LAYOUT = Path(__file__).with_name("flat_layout.json")
 LOAD_REPORT = "flat_load_report"
-STAGES = ("read", "loaded")
+SET_ASIDE = "flat_rows_set_aside"
+OUTCOMES = ("quarantined", "orphaned", "loaded")
 
-# Gives the rows of a flat table by name: from files, a catalog or a JDBC source.
+# Gives the rows of a flat table by name: from files, a catalog or a JDBC source. The rows are read
+# more than once, so stage those of a source that is slow or may change.
 Reader = Callable[[str], DataFrame]
 
 
-@dataclass(frozen=True)
-class FlatTable:
-    """One flat table, and how its rows fill a declared table, list or struct."""
-
-    table: str
-    # The parent's columns, each with this table's column that repeats it.
-    on: Mapping[str, str] = field(default_factory=dict)
-    # SQL expressions for the declared fields that are not simply columns of the same name. The
-    # value in a list of plain values is the field `entry`.
-    columns: Mapping[str, str] = field(default_factory=dict)
-    # The columns that order a list. Entries that tie are ordered by their values.
-    order_by: Sequence[str] = ()
-    # An SQL condition on the rows to take, for a table that serves several purposes.
-    where: str = "true"
-    # Extension and look-up tables with at most one row per key, whose `columns` are added first.
-    joins: Sequence["FlatTable"] = ()
-    # The tables behind this one's lists and structs, by field.
-    children: Mapping[str, "FlatTable"] = field(default_factory=dict)
-
-    @classmethod
-    def from_json(cls, value: dict) -> "FlatTable":
-        """The table that a JSON object with these fields describes."""
-        joins = list(map(cls.from_json, value.get("joins", ())))
-        children = {name: cls.from_json(child) for name, child in value.get("children", {}).items()}
-        return cls(**{**value, "joins": joins, "children": children})
-
-    def rows(self, read: Reader) -> DataFrame:
-        """The rows to take, with the columns of the joined tables."""
-        rows = read(self.table)
-        for other in self.joins:
-            added = [F.expr(value).alias(name) for name, value in other.columns.items()]
-            rows = other.attach(rows, other.rows(read).select(other.parent_key(), *added))
-        return rows.where(self.where)
-
-    def parent_key(self) -> Column:
-        """The key of a row's parent, under the parent's column names."""
-        names = [F.col(own).alias(theirs) for theirs, own in self.on.items()]
-        return F.struct(*names).alias("_parent")
-
-    def attach(self, parents: DataFrame, keyed: DataFrame) -> DataFrame:
-        """Left-join rows that carry `parent_key` to their parents."""
-        if not self.on:
-            raise SchemaMismatch(f"the layout does not say how {self.table} is tied to its parent")
-        same_key = [parents[name] == keyed["_parent"][name] for name in self.on]
-        return parents.join(keyed, same_key, "left").drop("_parent")
-
-
-def read_layout(path: str | None = None) -> dict[str, FlatTable]:
-    """The layout in a JSON file, by declared table. It may cover only some of those."""
-    layout = json.loads(Path(path or DEFAULT_LAYOUT).read_text(encoding="utf-8"))
-    return {name: FlatTable.from_json(value) for name, value in layout.items()}
-
-
-def nested_table(name: str, flat: FlatTable, read: Reader) -> DataFrame:
-    """A declared table, put together from flat ones. A list without entries is null."""
-    rows, values = _with_children(SCHEMAS[name], flat, read)
-    return rows.select(values)
+class UnbalancedLoad(RuntimeError):
+    """The rows that were written do not add up to those that were read."""
+
+
+def file_reader(spark: SparkSession, folder: str, file_format: str = "parquet") -> Reader:
+    """Reads each table from `<table>.parquet`, or from `<table>.csv` with a header."""
+    if file_format == "parquet":
+        return lambda table: spark.read.parquet(f"{folder}/{table}.parquet")
+    if file_format == "csv":
+        return lambda table: stage(read_csv_as_text(spark, f"{folder}/{table}.csv"))
+    raise ValueError(f"flat tables are read from parquet or csv files, not from {file_format}")
 
 
 def load_flat_tables(store: TableStore, read: Reader, layout: Mapping[str, FlatTable]) -> Version:
-    """Publish the layout's tables together, with the rows read and loaded per flat table."""
+    """Publish the layout's tables together, with the rows set aside and a count of each outcome.
+
+    A layout that names a missing table, column or field raises `SchemaMismatch` before any table is
+    written. Each table replaces the one before it, so loading the same files again adds nothing.
+    """
+    spark = store.spark
+    if unknown := sorted(set(layout) - set(SCHEMAS)):
+        raise SchemaMismatch(f"the ERP has no table {', '.join(unknown)}")
+
+    def open_table(table: str) -> DataFrame:
+        with _refused_if_missing(table):
+            return read(table)
+
+    def write(draft: Draft, name: str, nested: _Nested) -> DataFrame:
+        draft.replace(**{name: nested.rows.select(nested.values)})
+        return stage(nested.set_aside)
 
     def work(draft: Draft) -> None:
-        draft.replace(**{name: nested_table(name, flat, read) for name, flat in layout.items()})
-        tallies = [
-            tally
-            for name, flat in layout.items()
-            for tally in _tallies(name, draft.written(name), flat, read)
-        ]
-        counts = [F.count_if(F.col("stage") == name).alias(f"rows_{name}") for name in STAGES]
-        report = reduce(DataFrame.union, tallies).groupBy("field", "flat_table").agg(*counts)
-        draft.replace(**{LOAD_REPORT: report})
+        tables = sorted({table for flat in layout.values() for table in flat.tables()})
+        sources = dict(zip(tables, concurrently(spark, [partial(open_table, t) for t in tables])))
+        plans = [partial(_nest, name, SCHEMAS[name], layout[name], sources) for name in layout]
+        writes = [partial(write, draft, *plan) for plan in zip(layout, concurrently(spark, plans))]
+        draft.replace(**{SET_ASIDE: reduce(DataFrame.union, concurrently(spark, writes))})
+        draft.replace(**{LOAD_REPORT: _outcome_counts(draft, layout, sources)})
+        _check_balance(draft.written(LOAD_REPORT))
 
     return store.publish(work)
 
 
-def _with_children(
-    declared: StructType, flat: FlatTable, read: Reader
-) -> tuple[DataFrame, list[Column]]:
-    """The flat rows beside their lists and structs, and the expression for each declared field."""
-    rows, values = flat.rows(read), []
-    for column in declared:
-        value = F.expr(flat.columns.get(column.name, column.name))
-        if child := flat.children.get(column.name):
-            rows = child.attach(rows, _gathered(column, child, read))
-            value = F.col(f"_{column.name}")
-        values.append(value.cast(column.dataType).alias(column.name))
-    return rows, values
-
-
-def _gathered(column: StructField, flat: FlatTable, read: Reader) -> DataFrame:
-    """One row per parent, with the value of one of its lists or structs."""
-    entry_type = _entry_type(column.dataType)
-    is_record = isinstance(entry_type, StructType)
-    rows, values = _with_children(entry_type if is_record else record(entry=entry_type), flat, read)
-    entry = F.struct(*values) if is_record else values[0]
-    # This gathers one document's own lines, which the nested layout keeps in one row.
-    entries = F.sort_array(F.collect_list(F.struct(*flat.order_by, entry.alias("entry"))))["entry"]
-    if not isinstance(column.dataType, ArrayType):
-        several = F.raise_error(f"{flat.table} has several rows for one parent")
-        entries = F.when(F.size(entries) == 1, entries[0]).otherwise(several)
-    return rows.groupBy(flat.parent_key()).agg(entries.alias(f"_{column.name}"))
-
-
-def _entry_type(data_type: DataType) -> DataType:
-    return data_type.elementType if isinstance(data_type, ArrayType) else data_type
-
-
-def _tallies(path: str, loaded: DataFrame, flat: FlatTable, read: Reader) -> Iterator[DataFrame]:
-    """One row for every flat row that was read and for every one that was loaded, at any depth."""
-    for stage, rows in zip(STAGES, (flat.rows(read), loaded)):
-        labels = map(F.lit, (path, flat.table, stage))
-        yield rows.select(*labels).toDF("field", "flat_table", "stage")
+class _Nested(NamedTuple):
+    """A flat table's loadable rows beside their children, and what was set aside at any depth."""
+
+    rows: DataFrame
+    values: list[Column]
+    set_aside: DataFrame
+
+
+def _nest(
+    name: str,
+    declared: StructType,
+    flat: FlatTable,
+    sources: Mapping[str, DataFrame],
+    parents: DataFrame | None = None,
+) -> _Nested:
+    """Plan a declared table, list or struct. `parents` are the loadable rows one level up."""
+    lists = {field.name for field in declared if isinstance(field.dataType, (ArrayType, StructType))}
+    if unknown := sorted((set(flat.columns) - set(declared.names)) | (set(flat.children) - lists)):
+        raise SchemaMismatch(f"{name} has no field {', '.join(unknown)} for {flat.table} to fill")
+
+    with _refused_if_missing(flat.table):
+        taken = _taken(flat, sources)
+        own = [field for field in declared if field.name not in flat.children]
+        values, reason = _typed(taken, own, flat, REQUIRED.get(name, []))
+        set_aside = [_set_aside(taken.where(reason.isNotNull()), flat, "quarantined", reason)]
+        loadable = taken.where(reason.isNull())
+        if parents is not None:
+            keys, tied = parents.select(*_parent_columns(flat)).toDF(*_links(flat)), flat.on.values()
+            orphans = loadable.join(keys, _linked_by(flat, *tied), "left_anti")
+            why = F.lit(f"no loaded parent has its {', '.join(tied)}")
+            set_aside.append(_set_aside(orphans, flat, "orphaned", why))
+            # Orphans leave before lists are gathered: any number of them may share a key.
+            loadable = loadable.join(keys, _linked_by(flat, *tied), "left_semi")
+
+        rows, rank = loadable, list(values.values())
+        for field, child in flat.children.items():
+            nested = _nest(field, _entry_fields(declared[field].dataType), child, sources, loadable)
+            rows = _with_entries(rows, rank, child, nested, declared[field])
+            values[field] = _gathered_value(declared[field], child)
+            set_aside.append(nested.set_aside)
+    ordered = [values[field].alias(field) for field in declared.names]
+    return _Nested(rows, ordered, reduce(DataFrame.union, set_aside))
+
+
+@contextmanager
+def _refused_if_missing(table: str) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        problem = str(error).splitlines()[0]
+        raise SchemaMismatch(f"the layout does not fit {table}: {problem}") from error
+
+
+def _taken(flat: FlatTable, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that the layout takes from a flat table, with the columns of the joined tables."""
+    rows = sources[flat.table]
+    for other in flat.joins:
+        added = _taken(other, sources).selectExpr(*other.on.values(), *other.columns.values())
+        added = added.toDF(*_links(other), *other.columns)
+        rows = rows.join(added, _linked_by(other, *_parent_columns(other)), "left")
+        rows = rows.drop(*_links(other))
+    return rows.where(flat.where)
+
+
+def _parent_columns(flat: FlatTable) -> list[str]:
+    if not flat.on:
+        raise SchemaMismatch(f"the layout does not say how {flat.table} is tied to its parent")
+    return list(flat.on)
+
+
+def _links(flat: FlatTable) -> list[str]:
+    """Names for the key that ties a table to its parent, which clash with those of neither."""
+    return [f"_link_{index}" for index in range(len(flat.on))]
+
+
+def _linked_by(flat: FlatTable, *columns: str) -> list[Column]:
+    return [F.col(column) == F.col(link) for column, link in zip(columns, _links(flat))]
+
+
+def _typed(
+    rows: DataFrame, fields: list[StructField], flat: FlatTable, required: list[str]
+) -> tuple[dict[str, Column], Column]:
+    """Each field's value in its declared type, and why a row is quarantined; null if it is not."""
+    given = [F.expr(flat.columns.get(field.name, field.name)) for field in fields]
+    faults = {"unparsable": F.col(UNPARSED).isNotNull()} if UNPARSED in rows.columns else {}
+    values = {}
+    for field, value, found in zip(fields, given, rows.select(given).schema):
+        values[field.name] = value
+        if found.dataType != field.dataType:
+            typed = values[field.name] = value.try_cast(field.dataType)
+            is_lost = value.isNotNull() & typed.isNull()
+            if _may_drop_digits(found.dataType, field.dataType):
+                is_lost |= typed.try_cast(found.dataType) != value
+            faults[f"{field.name} is no {field.dataType.simpleString()}"] = is_lost
+    faults |= {f"{column} is null": values[column].isNull() for column in required}
+    reasons = [F.when(fault, reason) for reason, fault in faults.items()]
+    return values, F.coalesce(*reasons, F.lit(None).cast("string"))
+
+
+def _may_drop_digits(found: DataType, declared: DataType) -> bool:
+    """Floating-point numbers are inexact, so they may be rounded to a decimal, but to no integer."""
+    if isinstance(declared, IntegralType):
+        return isinstance(found, FractionalType)
+    return isinstance(declared, DecimalType) and isinstance(found, DecimalType)
+
+
+def _set_aside(rows: DataFrame, flat: FlatTable, outcome: str, reason: Column) -> DataFrame:
+    as_read = F.to_json(F.struct("*"), {"timestampNTZFormat": TIMESTAMP_FORMAT})
+    listed = rows.select(F.lit(flat.table), F.lit(outcome), reason, as_read)
+    return listed.toDF("table_name", "outcome", "reason", "record")
+
+
+def _entry_fields(data_type: DataType) -> StructType:
+    """The fields of a struct or of a list's entries. A plain value is the one field `entry`."""
+    entry = data_type.elementType if isinstance(data_type, ArrayType) else data_type
+    return entry if isinstance(entry, StructType) else record(entry=entry)
+
+
+def _with_entries(
+    parents: DataFrame, rank: list[Column], flat: FlatTable, nested: _Nested, field: StructField
+) -> DataFrame:
+    """The parent rows with a child's rows as the list `_<field>`, which is null without any.
+
+    The list, the choice among parents with one key and the join all share a partitioning.
+    """
+    is_plain = _entry_fields(field.dataType).names == ["entry"]
+    entry = nested.values[0] if is_plain else F.struct(*nested.values)
+    place = [F.col(flat.position).cast("long")] if flat.position else []
+    placed = F.struct(*place, *map(F.expr, flat.order_by), entry.alias("entry"))
+    with _refused_if_missing(flat.table):
+        # This gathers one document's own lines, which the nested layout keeps in one row.
+        lists = nested.rows.groupBy(*flat.on.values()).agg(
+            F.sort_array(F.collect_list(placed))["entry"]
+        )
+    is_first = F.row_number().over(Window.partitionBy(*flat.on).orderBy(*rank)) == 1
+    return (
+        parents.withColumn("_is_first", is_first)
+        .join(
+            lists.toDF(*_links(flat), f"_{field.name}"),
+            [*_linked_by(flat, *flat.on), F.col("_is_first")],
+            "left",
+        )
+        .drop("_is_first", *_links(flat))
+    )
+
+
+def _gathered_value(field: StructField, flat: FlatTable) -> Column:
+    entries = F.col(f"_{field.name}")
+    if isinstance(field.dataType, ArrayType):
+        return entries
+    several = F.raise_error(f"{flat.table} has several rows for one parent")
+    return F.when(F.array_size(entries) > 1, several).otherwise(entries[0])
+
+
+def _outcome_counts(
+    draft: Draft, layout: Mapping[str, FlatTable], sources: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Rows read from the flat tables; the three outcomes from what was written."""
+    spark = draft.start.store.spark
+    tallies, tables = [draft.written(SET_ASIDE).select("table_name", "outcome")], []
+    for name, root in layout.items():
+        for flat, loaded in _loaded_rows(root, draft.written(name)):
+            tables.append(flat.table)
+            tallies.append(_taken(flat, sources).select(F.lit(flat.table), F.lit("read")))
+            tallies.append(loaded.select(F.lit(flat.table), F.lit("loaded")))
+    tallies.append(spark.tvf.explode(F.lit(tables)).withColumn("outcome", F.lit("listed")))
+    counts = [F.count_if(F.col("outcome") == n).alias(f"rows_{n}") for n in ("read", *OUTCOMES)]
+    return reduce(DataFrame.union, tallies).groupBy("table_name").agg(*counts)
+
+
+def _loaded_rows(flat: FlatTable, loaded: DataFrame) -> Iterator[tuple[FlatTable, DataFrame]]:
+    """This flat table and each beneath it, with one row for every one of its rows in `loaded`."""
+    yield flat, loaded
     for name, child in flat.children.items():
         is_list = isinstance(loaded.schema[name].dataType, ArrayType)
         entries = loaded.select(F.explode(name)) if is_list else loaded.select(name).dropna()
         entries = entries.toDF("entry").select("entry.*" if child.children else "entry")
-        yield from _tallies(f"{path}.{name}", entries, child, read)
+        yield from _loaded_rows(child, entries)
+
+
+def _check_balance(report: DataFrame) -> None:
+    written = sum(F.col(f"rows_{outcome}") for outcome in OUTCOMES)
+    if counts := report.where(written != F.col("rows_read")).first():
+        raise UnbalancedLoad(f"a flat table may have changed during the load: {counts.asDict()}")

@@ -265,6 +265,35 @@ KEYS = {
     "payments": ["payment_no"],
 }
 
+# The field that identifies an entry within its list. The entries of the other lists may repeat.
+ENTRY_KEYS = {
+    "substitutes": "sub_inv_mast_uid",
+    "accessories": "accessory_uid",
+    "suppliers": "supplier_id",
+    "ledger": "sub_inv_mast_uid",
+    "contacts": "contact_id",
+    "price_rules": "rule_id",
+    "reviews": "other_id",
+    "order_lines": "line_no",
+    "ticket_lines": "line_number",
+    "stops": "stop_uid",
+    "pick_ticket_nos": "pick_ticket_no",
+    "requested_lines": "line_no",
+    "shipments": "transfer_shipment_no",
+    "shipment_lines": "ts_line_no",
+}
+
+
+def _flag_fields(data_type: DataType) -> set[str]:
+    entry = getattr(data_type, "elementType", data_type)
+    fields = entry.fields if isinstance(entry, StructType) else []
+    # FLAG equals TEXT as a type, so only the object that a field was declared with tells them apart.
+    own = {field.name for field in fields if field.dataType is FLAG}
+    return own.union(*[_flag_fields(field.dataType) for field in fields])
+
+
+# The names of the fields that are declared as flags, at any depth.
+FLAG_FIELDS = _flag_fields(record(**SCHEMAS))
 
 # The columns in which supersession marks what its last run did. They are not the user's own.
 RUN_MARKS = {

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotkit.plans.parallel import concurrently
+from depotkit.sources.files import Folder
 from depotkit.sources.schemas import (
     RUN_MARKS,
     SCHEMAS,
@@ -77,7 +78,7 @@ class Snapshot:
         Parquet reads an absent column as null. Jobs that rewrite a table check first, because a
         ledger that reads as empty, say, would have all demand copied a second time.
         """
-        stored = concurrently(self.spark, [partial(self._as_stored, name) for name in names])
+        stored = concurrently(self.spark, [partial(self.as_stored, name) for name in names])
         problems = [
             problem
             for name, rows in zip(names, stored)
@@ -95,13 +96,21 @@ class Snapshot:
         self.verify(*names)
         tables = {}
         for name in names:
-            rows, declared = self._as_stored(name), SCHEMAS[name].names
+            rows, declared = self.as_stored(name), SCHEMAS[name].names
             own = rows.drop(*declared, *RUN_MARKS.get(name, ())).columns
             gathered = F.struct(*[f"`{column.replace('`', '``')}`" for column in own])
             tables[name] = rows.select(*declared, *[gathered.alias(USER_COLUMNS)] if own else [])
         return self.with_tables(**tables)
 
-    def _as_stored(self, name: str) -> DataFrame:
+    def holds(self, name: str) -> bool:
+        """Whether the table is there to be read."""
+        if name not in self.paths:
+            return name in self._frames
+        parent, _, leaf = self.paths[name].rpartition("/")
+        return Folder(self.spark, parent or ".").has(leaf)
+
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns and types that it really has, whatever is declared."""
         if name in self.paths and name not in self._stored:
             self._stored[name] = self.spark.read.parquet(self.paths[name])
         return self._stored[name] if name in self.paths else self[name]

@@ -15,7 +15,7 @@ from depotkit.operators.items.serials import serial_history
 from depotkit.operators.payments.receipts import latest_receipts
 from depotkit.operators.transfers.manifest import transfer_manifest
 from depotkit.sources import Snapshot, open_snapshot
-from depotkit.sources.flat_tables import read_layout
+from depotkit.sources.flat_layout import read_layout
 from depotkit.sources.schemas import SCHEMAS
 from tests.support import assert_meets_specification, values, write_tables
 from tests.test_supersession import item, stock, usage
@@ -152,7 +152,7 @@ def test_flat_tables_are_nested_by_the_users_own_keys(spark, tmp_path, output):
         (2, 200, None, None, None, None),
     ]
     assert values(report) == [
-        ("delivery", "trip", 2, 2),
-        ("delivery.stops", "halt", 3, 2),
-        ("delivery.stops.pick_ticket_nos", "halt_ticket", 2, 2),
+        ("halt", 3, 0, 1, 2),
+        ("halt_ticket", 2, 0, 0, 2),
+        ("trip", 2, 0, 0, 2),
     ]
