@@ -104,7 +104,7 @@ def _nest(
     parents: DataFrame | None = None,
 ) -> _Nested:
     """Plan a declared table, list or struct. `parents` are the loadable rows one level up."""
-    lists = {field.name for field in declared if isinstance(field.dataType, (ArrayType, StructType))}
+    lists = {field.name for field in declared if isinstance(field.dataType, ArrayType | StructType)}
     if unknown := sorted((set(flat.columns) - set(declared.names)) | (set(flat.children) - lists)):
         raise SchemaMismatch(f"{name} has no field {', '.join(unknown)} for {flat.table} to fill")
 
@@ -115,23 +115,43 @@ def _nest(
         set_aside = [_set_aside(taken.where(reason.isNotNull()), flat, "quarantined", reason)]
         loadable = taken.where(reason.isNull())
         if parents is not None:
-            keys, tied = parents.select(*_parent_columns(flat)).toDF(*_links(flat)), flat.on.values()
-            orphans = loadable.join(keys, _linked_by(flat, *tied), "left_anti")
-            why = F.lit(f"no loaded parent has its {', '.join(tied)}")
-            set_aside.append(_set_aside(orphans, flat, "orphaned", why))
             # Orphans leave before lists are gathered: any number of them may share a key.
-            loadable = loadable.join(keys, _linked_by(flat, *tied), "left_semi")
+            loadable, orphans = _split_off_orphans(loadable, flat, parents)
+            set_aside.append(orphans)
 
-        rows, rank = loadable, list(values.values())
+        rows = _with_owner_marks(loadable, flat, list(values.values()))
         for field, child in flat.children.items():
             nested = _nest(field, _entry_fields(declared[field].dataType), child, sources, loadable)
-            rows = _with_entries(rows, rank, child, nested, declared[field])
+            rows = _with_entries(rows, child, nested, declared[field])
             values[field] = _gathered_value(declared[field], child)
             set_aside.append(nested.set_aside)
     ordered = [values[field].alias(field) for field in declared.names]
     return _Nested(rows, ordered, reduce(DataFrame.union, set_aside))
 
 
+def _split_off_orphans(
+    rows: DataFrame, flat: FlatTable, parents: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of these parents, and the others as they are set aside."""
+    keys = parents.select(_parent_columns(flat)).toDF(*_links(flat))
+    has_parent = _linked_by(flat, *flat.on.values())
+    reason = F.lit(f"no loaded parent has its {', '.join(flat.on.values())}")
+    orphans = _set_aside(rows.join(keys, has_parent, "left_anti"), flat, "orphaned", reason)
+    return rows.join(keys, has_parent, "left_semi"), orphans
+
+
+def _with_owner_marks(parents: DataFrame, flat: FlatTable, rank: list[Column]) -> DataFrame:
+    """Add `_owns_<field>` for each child, which is true in the first row of each of its keys.
+
+    Children with the same key share one window, so they all go to the same copy of a parent.
+    """
+    marks = {
+        f"_owns_{field}": F.row_number().over(Window.partitionBy(*child.on).orderBy("_rank")) == 1
+        for field, child in flat.children.items()
+    }
+    return parents.withColumn("_rank", F.struct(*rank)).withColumns(marks).drop("_rank")
+
+
 @contextmanager
 def _refused_if_missing(table: str) -> Iterator[None]:
     try:
@@ -188,7 +208,7 @@ def _typed(
 
 
 def _may_drop_digits(found: DataType, declared: DataType) -> bool:
-    """Floating-point numbers are inexact, so they may be rounded to a decimal, but to no integer."""
+    """A floating-point number is inexact, so it may be rounded to a decimal, but no further."""
     if isinstance(declared, IntegralType):
         return isinstance(found, FractionalType)
     return isinstance(declared, DecimalType) and isinstance(found, DecimalType)
@@ -207,11 +227,11 @@ def _entry_fields(data_type: DataType) -> StructType:
 
 
 def _with_entries(
-    parents: DataFrame, rank: list[Column], flat: FlatTable, nested: _Nested, field: StructField
+    parents: DataFrame, flat: FlatTable, nested: _Nested, field: StructField
 ) -> DataFrame:
     """The parent rows with a child's rows as the list `_<field>`, which is null without any.
 
-    The list, the choice among parents with one key and the join all share a partitioning.
+    Finding orphans, marking owners, gathering and joining all share one partitioning by the key.
     """
     is_plain = _entry_fields(field.dataType).names == ["entry"]
     entry = nested.values[0] if is_plain else F.struct(*nested.values)
@@ -222,16 +242,9 @@ def _with_entries(
         lists = nested.rows.groupBy(*flat.on.values()).agg(
             F.sort_array(F.collect_list(placed))["entry"]
         )
-    is_first = F.row_number().over(Window.partitionBy(*flat.on).orderBy(*rank)) == 1
-    return (
-        parents.withColumn("_is_first", is_first)
-        .join(
-            lists.toDF(*_links(flat), f"_{field.name}"),
-            [*_linked_by(flat, *flat.on), F.col("_is_first")],
-            "left",
-        )
-        .drop("_is_first", *_links(flat))
-    )
+    owned = [*_linked_by(flat, *flat.on), F.col(f"_owns_{field.name}")]
+    lists = lists.toDF(*_links(flat), f"_{field.name}")
+    return parents.join(lists, owned, "left").drop(*_links(flat))
 
 
 def _gathered_value(field: StructField, flat: FlatTable) -> Column:

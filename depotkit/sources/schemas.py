@@ -287,7 +287,7 @@ ENTRY_KEYS = {
 def _flag_fields(data_type: DataType) -> set[str]:
     entry = getattr(data_type, "elementType", data_type)
     fields = entry.fields if isinstance(entry, StructType) else []
-    # FLAG equals TEXT as a type, so only the object that a field was declared with tells them apart.
+    # FLAG equals TEXT as a type, so only the object in a field's declaration tells them apart.
     own = {field.name for field in fields if field.dataType is FLAG}
     return own.union(*[_flag_fields(field.dataType) for field in fields])
 

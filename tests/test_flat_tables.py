@@ -105,6 +105,14 @@ def test_orphans_at_any_depth_and_repeats_add_up(spark, tables, output, as_if_la
         assert version.table(SET_ASIDE).count() == 5
 
 
+def test_all_children_of_a_repeated_header_go_to_one_copy(spark, tables, output, as_if_large):
+    order = {"order_no": 1, "order_lines": [{"line_no": 1}], "serials": [{}], "po_links": [{}, {}]}
+    flat = flat_copies(spark, tables(oe_hdr=[order, *[{"order_no": 1}] * 199]), "oe_hdr")
+    loaded = load(spark, output, flat.get, "oe_hdr").snapshot().oe_hdr
+    sizes = loaded.selectExpr([f"array_size({name})" for name in LAYOUT["oe_hdr"].children])
+    assert values(sizes) == [(None, None, None)] * 199 + [(1, 1, 2)]
+
+
 def test_suppliers_keep_their_places_in_any_order_of_rows_and_columns(spark, tables, output):
     ids = [7, 12, 3, 11, 10, 9, 8, 6, 5, 4, 2]
     item = {"inv_mast_uid": 1, "suppliers": [{"supplier_id": number} for number in ids]}
