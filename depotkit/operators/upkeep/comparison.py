@@ -91,7 +91,7 @@ def _compare(old: Snapshot, new: Snapshot, name: str) -> tuple[list[tuple], Data
 
 
 def _flat_tables(erp: Snapshot, name: str) -> dict[str, FlatRows]:
-    tables = flattened(name, erp.as_stored(name)) if erp.holds(name) else {}
+    tables = flattened(erp, name) if erp.holds(name) else {}
     return {
         table: FlatRows(rows.drop(*_MARKS.get(table, ())), key)
         for table, (rows, key) in tables.items()

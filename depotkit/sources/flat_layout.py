@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from depotkit.sources.schemas import ENTRY_KEYS, KEYS
+from depotkit.sources.snapshot import Snapshot
 
 DEFAULT_LAYOUT = Path(__file__).with_name("flat_layout.json")
 
@@ -66,29 +67,42 @@ class FlatRows(NamedTuple):
     key: list[str]
 
 
-def flattened(name: str, rows: DataFrame) -> dict[str, FlatRows]:
-    """A nested table as the flat tables of the default layout, by name.
+def flattened(erp: Snapshot, name: str) -> dict[str, FlatRows]:
+    """A stored table as the flat tables of the default layout, by name.
 
-    Each child carries its ancestors' keys. User-defined fields stay, and a list that the rows lack
-    gives no table.
+    Each child carries its ancestors' keys, and is read without the lists beneath it. User-defined
+    fields stay, and a list that the table lacks gives no flat table.
     """
-    return dict(_flattened(FlatRows(rows, KEYS[name]), read_layout()[name]))
+    tables = {}
+    for flat, path in _family(read_layout()[name]):
+        level = FlatRows(erp.stored_without(name, flat.children), KEYS[name])
+        for column, child in path:
+            level = level and _unnested(level, column, child)
+        if level:
+            tables[flat.table] = level
+    return tables
 
 
-def _flattened(parent: FlatRows, flat: FlatTable) -> Iterator[tuple[str, FlatRows]]:
+def _family(flat: FlatTable, path: tuple = ()) -> Iterator[tuple[FlatTable, tuple]]:
+    """This table and each beneath it, with the (field, table) steps that lead down to it."""
+    yield flat, path
+    for column, child in flat.children.items():
+        yield from _family(child, (*path, (column, child)))
+
+
+def _unnested(parent: FlatRows, column: str, child: FlatTable) -> FlatRows | None:
+    """One row per entry of a list or per struct that is not null; None if the column is missing."""
     rows = parent.rows
-    yield flat.table, FlatRows(rows.drop(*flat.children), parent.key)
-    for name, child in flat.children.items():
-        if name not in rows.columns:
-            continue
-        inherited = [column for column in child.on if column in rows.columns]
-        if isinstance(rows.schema[name].dataType, ArrayType):
-            entries = rows.select(*inherited, F.posexplode(name).alias("_index", "_entry"))
-            key = [*child.on, ENTRY_KEYS[name]] if name in ENTRY_KEYS else []
-        else:
-            entries = rows.select(*inherited, F.col(name).alias("_entry")).dropna(subset="_entry")
-            key = parent.key
-        place = [(F.col("_index") + 1).alias(child.position)] if child.position else []
-        plain = child.columns.get("entry")
-        own = F.col("_entry").alias(plain) if plain else "_entry.*"
-        yield from _flattened(FlatRows(entries.select(*inherited, *place, own), key), child)
+    if column not in rows.columns:
+        return None
+    inherited = [name for name in child.on if name in rows.columns]
+    if isinstance(rows.schema[column].dataType, ArrayType):
+        entries = rows.select(*inherited, F.posexplode(column).alias("_index", "_entry"))
+        key = [*child.on, ENTRY_KEYS[column]] if column in ENTRY_KEYS else []
+    else:
+        entries = rows.select(*inherited, F.col(column).alias("_entry")).dropna(subset="_entry")
+        key = parent.key
+    place = [(F.col("_index") + 1).alias(child.position)] if child.position else []
+    plain = child.columns.get("entry")
+    own = F.col("_entry").alias(plain) if plain else "_entry.*"
+    return FlatRows(entries.select(*inherited, *place, own), key)

@@ -1,6 +1,6 @@
 """The declared schemas of the ERP's twelve tables. Child tables are nested in the parent's row."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 
 from pyspark.sql.types import (
     ArrayType,
@@ -332,6 +332,16 @@ def narrowed(schema: StructType, kept: Mapping[str, Sequence[str]]) -> StructTyp
     return record(**{field.name: narrow(field) for field in schema})
 
 
+def without_fields(data_type: DataType, names: Container[str]) -> DataType:
+    """The type without the fields of these names, at any depth."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(without_fields(data_type.elementType, names))
+    if not isinstance(data_type, StructType):
+        return data_type
+    kept = [field for field in data_type if field.name not in names]
+    return record(**{field.name: without_fields(field.dataType, names) for field in kept})
+
+
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it in another type."""
 

@@ -1,6 +1,6 @@
 """The ERP's tables as they stood at one moment."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from depotkit.sources.schemas import (
     in_declared_order,
     mismatches,
     narrowed,
+    without_fields,
 )
 
 # While a job rewrites a table, the undeclared columns travel in this struct, out of its way.
@@ -115,6 +116,14 @@ class Snapshot:
             self._stored[name] = self.spark.read.parquet(self.paths[name])
         return self._stored[name] if name in self.paths else self[name]
 
+    def stored_without(self, name: str, fields: Container[str]) -> DataFrame:
+        """`as_stored` less some fields at any depth, which are then not read from its files."""
+        rows = self.as_stored(name)
+        schema = without_fields(rows.schema, fields)
+        if name not in self.paths:
+            return rows.to(schema)
+        return self.spark.read.schema(schema).parquet(self.paths[name])
+
     def _path(self, name: str) -> str:
         if name not in self.paths:
             raise LookupError(f"the snapshot does not hold {name}")

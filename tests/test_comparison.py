@@ -43,15 +43,13 @@ def test_equal_snapshots_give_no_row_and_stay_as_they_are(spark, awkward, tables
 
 
 def test_values_are_compared_and_shown_by_their_type(snapshot):
-    def item(description, mode, *suppliers):
-        links = [{"sub_inv_mast_uid": number, "auto_discontinue": m} for number, m in mode.items()]
-        return {"inv_mast_uid": 1, "item_desc": description, "substitutes": links} | {
-            "suppliers": suppliers
-        }
+    def item(text, modes, *suppliers):
+        links = [{"sub_inv_mast_uid": uid, "auto_discontinue": mode} for uid, mode in modes.items()]
+        return {"inv_mast_uid": 1, "item_desc": text, "substitutes": links, "suppliers": suppliers}
 
     # The session's zone has no half past two on this day.
     due = {"supplier_id": 5, "unit_cost": 0, "effective_date": "2024-03-10 02:30"}
-    moved = {"supplier_id": 5, "unit_cost": "0.000000001", "effective_date": "2024-07-01 00:00:00.5"}
+    moved = due | {"unit_cost": "0.000000001", "effective_date": "2024-07-01 00:00:00.5"}
     old = snapshot(inv_mast=[item(None, {2: " a", 3: "s ", 4: None}, due, {"supplier_id": 6})])
     new = snapshot(inv_mast=[item("", {5: None, 3: "n", 2: "A"}, {"supplier_id": 6}, moved)])
     dates = "2024-03-10 02:30:00.000000", "2024-07-01 00:00:00.500000"

@@ -1,6 +1,7 @@
 """Loading flat header and line tables: what is set aside, what stays and what is refused."""
 
 import json
+import re
 from dataclasses import replace
 from decimal import Decimal
 
@@ -21,7 +22,7 @@ TICKET_LINES = TICKETS.children["ticket_lines"]
 
 def flat_copies(spark, folder, *names):
     erp = open_snapshot(spark, folder)
-    return {table: flat.rows for name in names for table, flat in flattened(name, erp[name]).items()}
+    return {table: flat.rows for name in names for table, flat in flattened(erp, name).items()}
 
 
 def load(spark, output, read, *names):
@@ -55,6 +56,12 @@ def test_the_default_layout_has_32_tables_without_nested_columns(spark, empty):
     assert not [kind for rows in tables.values() for _, kind in rows.dtypes if "<" in kind]
 
 
+def test_a_flat_table_is_read_without_the_lists_beneath_it(spark, empty, capsys):
+    flat_copies(spark, empty, "transfer_hdr")["transfer_shipment_hdr"].explain("formatted")
+    (read,) = re.findall("ReadSchema: .*", capsys.readouterr().out)
+    assert "ship_date" in read and "_lines" not in read
+
+
 def test_bad_rows_are_set_aside_with_their_reason(spark, ticket_files, output):
     version = load(spark, output, ticket_files, "oe_pick_ticket")
     assert values(version.snapshot().oe_pick_ticket) == [
