@@ -5,6 +5,9 @@ laid end to end and cut into shards of even size, so small leaves share a shard
 covers many. Queries walk the tree in blocks, and a block meets only the shards that it visits.
 How many leaves a query visits is calibrated against a brute-force search for sampled queries.
 
+Equal vectors are filed once and searched for once, under their smallest id, and their other ids
+are put back afterwards. So a group of copies is never compared with itself, however large it is.
+
 Rows that `usable_vectors` leaves out are neither queries nor candidates. An id that occurs more
 than once counts once, with its greatest vector. Other columns are ignored.
 """
@@ -23,6 +26,7 @@ from depotkit.llm.kmeans_tree import KMeansTree, fit_tree
 from depotkit.llm.sampling import hash_sample
 from depotkit.llm.texts import as_numpy
 from depotkit.llm.vectors import as_lists, as_matrix, paired_products, usable_vectors
+from depotkit.plans.joins import join_summary
 from depotkit.plans.parallel import shuffle_width
 from depotkit.plans.staging import stage, stage_counted
 
@@ -66,11 +70,12 @@ class Layout(NamedTuple):
 
 
 class NeighbourIndex(NamedTuple):
-    """`shards` is (shard, members): every indexed row, read from a staged table."""
+    """`shards` (shard, members) holds each vector once, and `copies` (first, vec_id) the rest."""
 
     layout: Layout
     dimension: int
     shards: DataFrame
+    copies: DataFrame
 
 
 class Effort(NamedTuple):
@@ -107,7 +112,8 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     def leaf_of(vectors: pa.Array) -> pa.Array:
         return pa.array(tree.leaves_of(as_matrix(vectors)))
 
-    filed = stage(rows.withColumn("leaf", leaf_of("vector")))
+    filed = stage(_distinct_vectors(rows).withColumn("leaf", leaf_of("vector")))
+    repeated = _with_first(rows, filed.where("has_copies"))
     counts = filed.groupBy("leaf").count().toArrow()
     layout = Layout(tree, np.zeros(tree.leaf_count, np.int64), settings.shard_rows)
     layout.leaf_rows[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
@@ -122,7 +128,7 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
         .groupBy(F.floor(slot / settings.shard_rows).alias("shard"))
         .agg(F.sort_array(F.collect_list(F.struct("leaf", "vec_id", "vector"))).alias("members"))
     )
-    return NeighbourIndex(layout, dimension, shards)
+    return NeighbourIndex(layout, dimension, shards, stage(repeated.where("vec_id != first")))
 
 
 def calibrate(
@@ -146,11 +152,12 @@ def calibrate(
         for batch in batches:
             for members in batch["members"]:
                 candidates = as_matrix(members.values.field("vector"))
-                yield _best_matches(ids, vectors, members.values, vectors @ candidates.T, k)
+                yield _best_matches(ids, vectors, members.values, vectors @ candidates.T, k + 1)
 
     if not len(ids):
         return Effort(1, 1.0)
-    truth = _top(index.shards.mapInArrow(scan_all, MATCHES), k).toArrow()
+    nearest = _nearest_rows(index, index.shards.mapInArrow(scan_all, MATCHES), k + 1)
+    truth = _ranked_others(nearest, k).toArrow()
     owners, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
     places = [
         np.argsort(list(tree.best_bins(vector)))[leaves[owners == query]]
@@ -182,10 +189,11 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, leaf_visits: int)
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for visitors, first_leaf, members in zip(*batch.columns):
-                yield _scan_visited(visitors.values, first_leaf.as_py(), members.values, k)
+                yield _scan_visited(visitors.values, first_leaf.as_py(), members.values, k + 1)
 
+    queries = stage(_one_vector_per_id(queries, index.dimension)[0])
+    asked, count = stage_counted(_distinct_vectors(queries))
     # Queries are few bytes and much work, so they are dealt out in whole blocks.
-    asked, count = stage_counted(_one_vector_per_id(queries, index.dimension)[0])
     tasks = min(shuffle_width(asked.sparkSession), count // QUERIES_PER_BLOCK + 1)
     probes = asked.repartition(tasks).mapInArrow(
         walk,
@@ -195,7 +203,9 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, leaf_visits: int)
     # Spark cannot tell how much the walk has multiplied its input, and must not broadcast it.
     met = probes.hint("merge").join(index.shards, "shard")
     matches = met.select("visitors", "first_leaf", "members").mapInArrow(scan, MATCHES)
-    return _top(matches, k).select("query_id", "rank", "vec_id", "score")
+    nearest = _nearest_rows(index, matches, k + 1).withColumnRenamed("query_id", "first")
+    askers = _with_first(queries, asked).withColumnRenamed("vec_id", "query_id")
+    return _ranked_others(join_summary(askers, nearest, "first"), k).drop("leaf")
 
 
 def _check_count(k: int) -> None:
@@ -211,6 +221,19 @@ def _one_vector_per_id(
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector")), dimension
 
 
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    """(vector, vec_id, has_copies): each vector once, under its smallest id."""
+    return rows.groupBy("vector").agg(
+        F.min("vec_id").alias("vec_id"), (F.count("*") > 1).alias("has_copies")
+    )
+
+
+def _with_first(rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(first, vec_id) for the rows whose vector is in `distinct`, there under the id `first`."""
+    firsts = distinct.select("vector", F.col("vec_id").alias("first"))
+    return rows.join(firsts, "vector").select("first", "vec_id")
+
+
 def _sample(rows: DataFrame, limit: int) -> pa.Table:
     """At most `limit` rows, chosen by the hash of their id. Only ids take part in the sort."""
     chosen = hash_sample(rows.select("vec_id"), "vec_id", limit)
@@ -222,6 +245,35 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
+def _nearest_rows(index: NeighbourIndex, matches: DataFrame, count: int) -> DataFrame:
+    """(query_id, nearest): the best `count` rows in order, among the matches and their copies.
+
+    Copies tie, and ties go to the smaller id, so only a vector's first `count` ids can be among
+    them. Spark applies that limit in every partition before it shuffles.
+    """
+    place = F.row_number().over(Window.partitionBy("first").orderBy("vec_id"))
+    further = (
+        index.copies.withColumn("place", place)
+        .where(F.col("place") < count)
+        .groupBy("first")
+        .agg(F.collect_list("vec_id"))
+        .toDF("vec_id", "copies")
+    )
+    ids = F.array_prepend(F.coalesce("copies", F.array()), F.col("vec_id"))
+    rows = join_summary(_top(matches, count), further, "vec_id", "left")
+    nearest = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "leaf", "score")))
+    best = _top(rows.withColumn("vec_id", F.explode(ids)), count)
+    return best.groupBy("query_id").agg(nearest.alias("nearest"))
+
+
+def _ranked_others(nearest: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, leaf, score): the first k of `nearest` but the query's own row."""
+    others = F.filter("nearest", lambda row: row["vec_id"] != F.col("query_id"))
+    listed = nearest.select("query_id", F.posexplode(F.slice(others, 1, k)).alias("place", "row"))
+    rank = (F.col("place") + 1).alias("rank")
+    return listed.select("query_id", rank, "row.vec_id", "row.leaf", "row.score")
+
+
 def _probes(
     layout: Layout, block: pa.RecordBatch, k: int, leaf_visits: int
 ) -> Iterator[pa.RecordBatch]:
@@ -267,7 +319,6 @@ def _best_matches(
 ) -> pa.RecordBatch:
     """Each query's k best scored members. Those within rounding of the k-th are scored again."""
     ids, candidates = as_numpy(members.field("vec_id")), as_matrix(members.field("vector"))
-    scores[query_ids[:, None] == ids] = -np.inf
     kth = max(len(ids) - k, 0)
     rounding = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(candidates, axis=1).max()
     floor = np.partition(scores, kth, axis=1)[:, kth] - rounding

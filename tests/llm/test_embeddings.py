@@ -94,7 +94,7 @@ def test_search_is_exact_over_all_leaves_and_calibrated_over_few(spark):
     asked = frame.where("vec_id % 20 = 0")
     index = build_index(frame, IndexSettings(800, branching=4, leaf_size=8, shard_rows=100))
     leaf_count, expected = index.layout.tree.leaf_count, list(true_neighbours(rows, 20))
-    assert index.layout.leaf_rows.sum() == len(rows)
+    assert index.layout.leaf_rows.sum() + index.copies.count() == len(rows)
     assert_same_rows(search(index, asked, 20, leaf_count).collect(), expected)
 
     effort = calibrate(index, asked, 20, sample_queries=60)
@@ -103,6 +103,17 @@ def test_search_is_exact_over_all_leaves_and_calibrated_over_few(spark):
     assert sum((query, n) in found for query, _, n, _ in expected) >= 0.9 * len(expected)
 
 
+@pytest.mark.parametrize("k", [1, 5])
+def test_copies_are_filed_once_and_tie_with_other_vectors_by_id(spark, as_if_large, k):
+    corners = [[1.0, 0.0], [1.0, 1.0], [0.0, 1.0]]
+    rows = [(n, corners[n % 3], 0) for n in range(300)]
+    frame = spark.createDataFrame(rows, EMBEDDINGS)
+    index = build_index(frame)
+    assert index.layout.leaf_rows.sum() == len(corners)
+    found = search(index, frame.where("vec_id % 20 = 0"), k, index.layout.tree.leaf_count)
+    assert_same_rows(found.collect(), true_neighbours(rows, k))
+
+
 @pytest.mark.parametrize("count", [1, 7])
 def test_with_few_rows_all_others_are_neighbours(spark, count):
     rows = clustered_rows(count)
