@@ -1,7 +1,8 @@
 """Everything that an item needs, through all levels of mandatory accessories.
 
 Paths are never listed. One row per (parent, accessory) summarises all paths up to some length,
-and joining that table to itself doubles the length, so n levels take about log2(n) passes.
+and joining that table to itself doubles the length, so n levels take about log2(n) passes. Among
+items that nearly all reach each other that join is cubic, so there paths grow one link at a time.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from depotkit.functions.decimals import COUNT_TOTAL, TOTAL, or_zero
 from depotkit.functions.flags import holds
 from depotkit.operators.accessories.order_entry import mandatory_lists
 from depotkit.plans.joins import join_summary, tiled_join
-from depotkit.plans.staging import restage, stage_measured
+from depotkit.plans.staging import release, restage, stage_measured
 from depotkit.sources import Snapshot
 
 PAIR = ["parent_uid", "accessory_uid"]
@@ -20,6 +21,8 @@ PAIR = ["parent_uid", "accessory_uid"]
 DECIMALS = 9
 # An item that many paths lead into and out of is joined in tiles of this many of each.
 TILE_PATHS = 250
+# Starting one more pass is reckoned to cost as much as joining this many rows.
+PASS_ROWS = 1_000_000
 
 
 def accessory_closure(erp: Snapshot) -> DataFrame:
@@ -28,11 +31,12 @@ def accessory_closure(erp: Snapshot) -> DataFrame:
     A path contributes the quantity of its last link. The quantity is null for a parent that
     reaches a loop, where it has no end. Any other that would not fit 38 digits is an error.
     """
-    paths, depth = stage_measured(_direct_links(erp), F.max("min_depth"))
-    max_length = 1
+    links, depth = stage_measured(_direct_links(erp), F.max("min_depth"))
+    # A frame of its own, so that releasing the first pass leaves the links in place.
+    paths, max_length = links.select("*"), 1
     while depth == max_length:
-        paths, depth = restage(paths, _doubled(paths, max_length), F.max("min_depth"))
-        max_length *= 2
+        longer, max_length = _next_pass(paths, links, max_length)
+        paths, depth = restage(paths, longer, F.max("min_depth"))
 
     # All pairs are known now. Without loops, detours longer than any shortest path may remain.
     marked, growing = restage(
@@ -40,8 +44,9 @@ def accessory_closure(erp: Snapshot) -> DataFrame:
     )
     looped, paths = marked.where("has_loop"), marked.where(~F.col("has_loop")).drop("has_loop")
     while growing:
-        paths, growing = restage(paths, _doubled(paths, max_length), F.max("at_full_length"))
-        max_length *= 2
+        longer, max_length = _next_pass(paths, links, max_length)
+        paths, growing = restage(paths, longer, F.max("at_full_length"))
+    release(links)
 
     overflow = F.raise_error(F.format_string("item %d needs more of %d than can be stored", *PAIR))
     quantity = F.coalesce(F.concat("billionths", F.lit(f"E-{DECIMALS}")).cast(TOTAL), overflow)
@@ -72,10 +77,31 @@ def _direct_links(erp: Snapshot) -> DataFrame:
     )
 
 
-def _doubled(paths: DataFrame, max_length: int) -> DataFrame:
-    """Every longer path is one of the full length followed by a known one."""
+def _next_pass(paths: DataFrame, links: DataFrame, max_length: int) -> tuple[DataFrame, int]:
+    """The table for a greater length, and that length."""
+    if max_length > 1 and _doubling_pays(paths, max_length):
+        return _extended(paths, paths, max_length), 2 * max_length
+    return _extended(paths, links, max_length), max_length + 1
+
+
+def _doubling_pays(paths: DataFrame, max_length: int) -> bool:
+    """Whether one doubling joins no more rows than the single steps that it replaces."""
+    heads = paths.where("at_full_length").select("accessory_uid", F.lit(0))
+    ends = heads.union(paths.select("parent_uid", "min_depth")).toDF("via", "onward")
+    onward = F.col("onward")
+    arriving, leaving = F.count_if(onward == 0).cast("double"), F.count_if(onward > 0)
+    rows_by_item = ends.groupBy("via").agg(
+        (arriving * leaving).alias("doubling"),
+        (arriving * F.count_if(onward == 1) + leaving).alias("step"),
+    )
+    doubling, step = rows_by_item.agg(F.sum("doubling"), F.sum("step")).first()
+    return doubling <= max_length * (step + PASS_ROWS)
+
+
+def _extended(paths: DataFrame, steps: DataFrame, max_length: int) -> DataFrame:
+    """Every longer path is one of the full length followed by one of `steps`."""
     heads = paths.where("at_full_length").select(*PAIR, "longest_paths")
-    tails = paths.withColumnRenamed("parent_uid", "via")
+    tails = steps.withColumnRenamed("parent_uid", "via")
     longer = (
         tiled_join(heads.toDF("parent_uid", "via", "heads"), tails, "via", tuple(PAIR), TILE_PATHS)
         .withColumns(

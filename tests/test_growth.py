@@ -4,6 +4,7 @@ import heapq
 import random
 import re
 from datetime import timedelta
+from itertools import combinations, permutations
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -183,6 +184,29 @@ def test_a_hub_of_accessories_is_joined_by_many_tasks(spark, tables, monkeypatch
     assert shares[0] < 1 / 3
 
 
+def test_a_tangle_of_accessories_is_not_joined_to_itself(spark, tables, monkeypatch):
+    monkeypatch.setattr(closure, "PASS_ROWS", 0)
+    sizes, tiled_join, count = [], closure.tiled_join, 120
+
+    def counted(*arguments):
+        sizes.append((joined := tiled_join(*arguments)).count())
+        return joined
+
+    monkeypatch.setattr(closure, "tiled_join", counted)
+    # Item n reaches 3n to 3n + 2 with one link, 9n to 9n + 8 with two, and all items with five.
+    tangle = [kit(n, *[(3 * n + way) % count for way in range(3)]) for n in range(count)]
+    shortcuts = [kit(n, *range(n + 1, 1009)) for n in range(1000, 1008)]
+    result = ENTRY_POINTS["accessory_closure"](spark, tables(inv_mast=tangle + shortcuts))
+
+    def depth(parent, part):
+        return next(n for n in range(1, 6) if (part - parent * 3**n) % count < 3**n)
+
+    looped = [(*pair, depth(*pair), True, None) for pair in permutations(range(count), 2)]
+    summed = [(a, b, 1, False, 2 ** (b - a - 1)) for a, b in combinations(range(1000, 1009), 2)]
+    assert values(result) == looped + summed
+    assert max(sizes) < 4 * count**2
+
+
 def test_names_that_are_all_alike_are_compared_by_many_tasks(spark, results_of, as_if_large):
     texts = spark.createDataFrame([(1, chr(0x4E00 + n)) for n in range(150)], ["scope", "text"])
     joins = results_of(similarity, "tiled_self_join")
