@@ -3,14 +3,14 @@
 from collections.abc import Iterable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from depotkit.plans.parallel import concurrently
 from depotkit.plans.staging import stage
 from depotkit.sources.delimited import TIMESTAMP_FORMAT, csv_reader, write_csv
-from depotkit.sources.schemas import SCHEMAS, TEXT, SchemaMismatch, record
+from depotkit.sources.schemas import SCHEMAS, TEXT, SchemaMismatch
 from depotkit.sources.snapshot import Snapshot
 from depotkit.sources.store import Draft, TableStore, Version
 
@@ -33,45 +33,53 @@ UNPARSED = "_corrupt_record"
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table's extract in its declared schema, plus the raw text of records that do not parse."""
     path, schema = f"{folder}/{name}", SCHEMAS[name]
-    unparsed = StructField(UNPARSED, StringType())
-    if name not in CSV_TABLES:
-        return spark.read.schema(StructType([*schema, unparsed])).json(path)
-
-    # Columns are matched by name. The first file sets their order, and the reader holds all other
-    # files to the same header.
-    reader = _reader_for(spark, path)
-    header = reader.csv(path).columns
-    if missing := [column for column in schema.names if column not in header]:
-        raise SchemaMismatch(f"the header of {path} lacks {', '.join(missing)}")
-    fields = [
-        schema[column] if column in schema.names else StructField(column, StringType())
-        for column in header
-    ]
-    return reader.schema(StructType([*fields, unparsed])).csv(path).select(*schema.names, UNPARSED)
+    if name in CSV_TABLES:
+        return _read_csv(spark, path, schema).select(*schema.names, UNPARSED)
+    return spark.read.schema(StructType([*schema, StructField(UNPARSED, TEXT)])).json(path)
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """The columns that the files' header names, as text, and `UNPARSED`."""
-    reader = _reader_for(spark, path)
-    columns = [*reader.csv(path).columns, UNPARSED]
-    return reader.schema(record(**dict.fromkeys(columns, TEXT))).csv(path)
+    return _read_csv(spark, path, StructType())
 
 
-def _reader_for(spark: SparkSession, path: str) -> DataFrameReader:
-    """A CSV reader for the files' line endings, which cuts large files up wherever that is safe.
+def _read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """The header's columns, as declared or else as text, with files cut up wherever that is safe.
 
-    A file whose values hold line breaks has to be read from its start. Such a value leaves a quote
-    open at the end of a line.
+    Columns are matched by name. The first file sets their order and the line ending, and all other
+    files are held to the same header. Only a file whose values hold line breaks is read from its
+    start by one task. Such a value leaves a quote open at the end of a line.
     """
     lines = spark.read.text(path, lineSep="\n")
     first_line = lines.first()
     unfinished = lines.where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
-    return csv_reader(spark).options(
+    uncut_files = [file for (file,) in unfinished.select(_file_of(lines)).distinct().collect()]
+    reader = csv_reader(spark).options(
         mode="PERMISSIVE",
         lineSep="\r\n" if first_line and first_line.value.endswith("\r") else "\n",
-        multiLine=not unfinished.isEmpty(),
+        multiLine=bool(uncut_files),
     )
 
+    header = reader.csv(path).columns
+    if missing := [column for column in declared.names if column not in header]:
+        raise SchemaMismatch(f"the header of {path} lacks {', '.join(missing)}")
+    fields = [
+        declared[column] if column in declared.names else StructField(column, TEXT)
+        for column in [*header, UNPARSED]
+    ]
+    cut = reader.csv(path, StructType(fields), multiLine=False)
+    if not uncut_files:
+        return cut
+    # Spark applies a filter on the file's name while it lists the files, so none is read twice.
+    uncut = reader.csv(path, StructType(fields), multiLine=True)
+    return cut.where(~_file_of(cut).isin(uncut_files)).union(
+        uncut.where(_file_of(uncut).isin(uncut_files))
+    )
+
+
+def _file_of(rows: DataFrame) -> Column:
+    return rows.metadataColumn("_metadata")["file_path"]
+
 
 def load_extracts(store: TableStore, folder: str, tables: Iterable[str] = SCHEMAS) -> Version:
     """Publish the extracts as one snapshot, with the rows set aside and a count of each outcome.

@@ -127,6 +127,18 @@ def write_extract(folder, table, *lines, name="rows", line_end="\n"):
     path.write_bytes("".join(line + line_end for line in lines).encode())
 
 
+def test_a_line_break_in_one_file_leaves_the_others_cut_up(spark, tmp_path):
+    header = "change_id,changed_by,invoice_no,printed_date,changed_at"
+    write_extract(tmp_path, "invoice_changes", header, *[f"{n},kim,,," for n in range(500)])
+    write_extract(tmp_path, "invoice_changes", header, '500,"two', 'lines",,,', name="late 5%")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    rows = read_extract(session, str(tmp_path), "invoice_changes")
+    assert rows.rdd.getNumPartitions() > 5
+    expected = [*[(n, "kim") for n in range(500)], (500, "two\nlines")]
+    assert values(rows, "change_id", "changed_by") == expected
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_that_do_not_parse_are_quarantined(tmp_path, store, line_end):
     # These records are made up, and the second of each file is broken on purpose.
