@@ -59,19 +59,19 @@ class Escaping:
     """Keeps control strings out of texts, reversibly, and leaves all other text alone.
 
     A control string gets a backslash after its first character, and so does anything that already
-    looks like one with backslashes there.
+    looks like one with backslashes there. Case is ignored, because a template may change it.
     """
 
     def __init__(self, control_strings: Sequence[str]) -> None:
-        for one, other in product(control_strings, repeat=2):
+        for one, other in product(map(str.lower, control_strings), repeat=2):
             tails = [one[start:] for start in range(1, len(one))]
             if not tails or "\\" in one:
                 raise ValueError(f"the control string {one!r} is too short or holds a backslash")
             if any(tail.startswith(other) or other.startswith(tail) for tail in tails):
                 raise ValueError(f"the control strings {one!r} and {other!r} can overlap")
         places = [rf"{re.escape(text[0])}(?=\\*{re.escape(text[1:])})" for text in control_strings]
-        self._plain = re.compile("|".join(places) or "(?!)")
-        self._escaped = re.compile(rf"({self._plain.pattern})\\")
+        self._plain = re.compile("|".join(places) or "(?!)", re.IGNORECASE)
+        self._escaped = re.compile(rf"({self._plain.pattern})\\", re.IGNORECASE)
 
     def escape(self, text: str) -> str:
         """The text without any control string."""

@@ -17,6 +17,7 @@ from depotkit.llm.template_syntax import (
     Name,
     Node,
     Output,
+    ShortCircuit,
     TemplateError,
     TurnLoop,
     checked_call,
@@ -104,6 +105,9 @@ def _closure(node: Node, names: Collection[str]) -> Closure:
         case Choice(test, then, otherwise):
             test, then, otherwise = (_closure(part, names) for part in (test, then, otherwise))
             return lambda canvas: then(canvas) if test(canvas) else otherwise(canvas)
+        case ShortCircuit(first, decisive, rest):
+            first, rest = _closure(first, names), _closure(rest, names)
+            return lambda canvas: left if bool(left := first(canvas)) == decisive else rest(canvas)
         case Output(value):
             return _writer(_closure(value, names))
         case Generation(body):

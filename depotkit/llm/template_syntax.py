@@ -48,6 +48,15 @@ class Choice:
     otherwise: "Node"
 
 
+@dataclass(frozen=True)
+class ShortCircuit:
+    """`or` and `and`: the first value if its truth is `decisive`, and only otherwise the rest."""
+
+    first: "Node"
+    decisive: bool
+    rest: "Node"
+
+
 @dataclass(frozen=True)
 class Output:
     value: "Node"
@@ -69,7 +78,7 @@ class TurnLoop:
     body: Block
 
 
-Node = Constant | Name | Apply | Choice | Output | Block | Generation | TurnLoop
+Node = Constant | Name | Apply | Choice | ShortCircuit | Output | Block | Generation | TurnLoop
 
 FUNCTIONS = {
     "length": len,
@@ -184,9 +193,7 @@ def _expression(node: ast.expr) -> Node:
             return Choice(_expression(test), _expression(then), _expression(otherwise))
         case ast.BoolOp(sign, [first, *others]):
             rest = _expression(ast.BoolOp(sign, others) if others[1:] else others[0])
-            if isinstance(sign, ast.And):
-                return Choice(_expression(first), rest, Constant(False))
-            return Apply(lambda left, right: left or right, (_expression(first), rest))
+            return ShortCircuit(_expression(first), isinstance(sign, ast.Or), rest)
     raise TemplateError(f"not allowed in a template: {ast.unparse(node)}")
 
 
@@ -204,6 +211,10 @@ def fold(node: Node, constants: Mapping[str, Any]) -> Node:
             if isinstance(test := fold(test, constants), Constant):
                 return fold(then if test.value else otherwise, constants)
             return Choice(test, fold(then, constants), fold(otherwise, constants))
+        case ShortCircuit(first, decisive, rest):
+            if isinstance(first := fold(first, constants), Constant):
+                return first if bool(first.value) == decisive else fold(rest, constants)
+            return ShortCircuit(first, decisive, fold(rest, constants))
         case Output(value):
             return Output(fold(value, constants))
         case Generation(body):
