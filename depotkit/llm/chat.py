@@ -97,11 +97,12 @@ def format_conversations(
     control_strings: Sequence[str] = CONTROL_STRINGS,
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """(conv_id, first_turn, text, loss_spans): each conversation, rendered.
+    """(conv_id, first_turn, text, loss_spans, is_long): each conversation, rendered.
 
     `loss_spans` are the (start, end) code points of `text` that `{% generation %}` marks. A
-    conversation of up to `part_bytes` is one row. A longer one is several, of whole turns, whose
-    texts join up in the order of `first_turn`. `constants` add to those of the default template.
+    conversation of up to `part_bytes` is one row. Any other `is_long` and is cut between turns,
+    into rows whose texts join up in the order of `first_turn`. `constants` add to those of the
+    default template.
     """
     compiled = compile_template(template, {**CHATML_CONSTANTS, **(constants or {})})
     escaping = Escaping(control_strings)
@@ -120,12 +121,12 @@ def format_conversations(
     return (
         _parts(turns, part_bytes)
         .withColumn("rendered", render("turns", "first_turn", "turn_count"))
-        .select("conversation.conv_id", "first_turn", "rendered.*")
+        .select("conversation.conv_id", "first_turn", "rendered.*", "is_long")
     )
 
 
 def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """(conversation, turns, first_turn, turn_count). Only long conversations are sorted and cut."""
+    """(conversation, turns, first_turn, turn_count, is_long). Only long ones are sorted and cut."""
     order = ["unnumbered", "turn", "role", "text"]
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -139,7 +140,7 @@ def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
 
     def whole(short: DataFrame) -> DataFrame:
         gathered = short.groupBy("conversation").agg(in_order, turn_count)
-        return gathered.withColumn("first_turn", F.lit(0).cast("long"))
+        return gathered.withColumns({"first_turn": F.lit(0).cast("long"), "is_long": F.lit(False)})
 
     sizes = rows.groupBy("conversation").agg(turn_count, F.sum(size).alias("size"))
     long_ones, long_count = stage_counted(sizes.where(F.col("size") > part_bytes).drop("size"))
@@ -158,6 +159,7 @@ def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
         numbered.withColumn("part", F.floor(F.col("before") / part_bytes))
         .groupBy("conversation", "turn_count", "part")
         .agg(in_order, F.min("index").alias("first_turn"))
+        .withColumn("is_long", F.lit(True))
         .drop("part")
     )
     return whole(rows.join(long_ones, "conversation", "left_anti")).unionByName(cut)
@@ -195,8 +197,10 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
         *[F.lit(None).cast(kind).alias(name) for name, kind in AUDIT_COLUMNS.items()],
     ).schema
     arrow_schema = to_arrow_schema(schema)
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return in_order.mapInArrow(audit, schema)
+    # A conversation that is one row is read where it lies, without another shuffle.
+    short, parts = formatted.where(~F.col("is_long")), formatted.where("is_long")
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return short.mapInArrow(audit, schema).union(in_order.mapInArrow(audit, schema))
 
 
 def _audit(parts: Iterable[dict], escaping: Escaping) -> dict:

@@ -16,7 +16,7 @@ from depotkit.llm.chat import (
 )
 from depotkit.llm.template_compiler import compile_template
 from depotkit.llm.template_syntax import Block, Constant, Name, Output, TemplateError, fold, parse
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import plan_of, with_clashing_columns
 from tests.support import assert_same_rows, values
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -156,3 +156,9 @@ def test_the_query_survives_the_round_trip(spark, sample):
     rows = spark.read.parquet(f"{sample}/conversations.parquet").collect()
     audit = audit_conversations(queries.formatted_conversations(spark, sample))
     assert_same_rows(audit.drop("formatted_chars").collect(), expected_audit(rows))
+
+
+def test_short_conversations_are_shuffled_and_rendered_once(spark):
+    turns = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(DIALOGUE)], TURNS)
+    plan = plan_of(audit_conversations(format_conversations(turns)))
+    assert plan.count("Exchange") == plan.count("ArrowEvalPython") == 1
