@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from depotkit.plans.copies import merge_copies
 from depotkit.plans.parallel import concurrently
-from depotkit.plans.staging import stage
 from depotkit.sources.delimited import TIMESTAMP_FORMAT, csv_reader, write_csv
 from depotkit.sources.schemas import SCHEMAS, TEXT, SchemaMismatch
 from depotkit.sources.snapshot import Snapshot
@@ -29,6 +29,9 @@ LOAD_REPORT = "load_report"
 # The column with the raw text of a record that does not parse; null in all other rows.
 UNPARSED = "_corrupt_record"
 
+# One task reads a gzip file from start to end, so a new file is begun after so many rows.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "100000"}
+
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table's extract in its declared schema, plus the raw text of records that do not parse."""
@@ -90,12 +93,8 @@ def load_extracts(store: TableStore, folder: str, tables: Iterable[str] = SCHEMA
 
     def load(draft: Draft, name: str) -> DataFrame:
         extract = read_extract(store.spark, folder, name)
-        # Text is parsed and shuffled once; the table, its rejects and its counts all read this.
-        rows = stage(
-            extract.groupBy(extract.columns)
-            .agg(F.count("*").alias("copies"))
-            .withColumn("reason", _rejection(name))
-        )
+        # Text is parsed once; the table, its rejects and its counts all read this.
+        rows = merge_copies(extract.withColumn("reason", _rejection(name)))
         columns = SCHEMAS[name].names
         draft.replace(**{name: rows.where(F.col("reason").isNull()).select(columns)})
         as_json = F.to_json(F.struct(*columns), {"timestampNTZFormat": TIMESTAMP_FORMAT})
@@ -148,13 +147,20 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def write_extracts(erp: Snapshot, folder: str, tables: Iterable[str] = SCHEMAS) -> None:
-    """Write tables in the extract format, to hand a snapshot to another system."""
+def write_extracts(
+    erp: Snapshot, folder: str, tables: Iterable[str] = SCHEMAS, compressed: bool = False
+) -> None:
+    """Write tables in the extract format, to hand a snapshot to another system.
+
+    `compressed` extracts are gzip files, which load just as plain ones do.
+    """
+    options = _GZIP if compressed else {}
 
     def write(name: str) -> None:
+        path = f"{folder}/{name}"
         if name in CSV_TABLES:
-            write_csv(erp[name], f"{folder}/{name}")
+            write_csv(erp[name], path, **options)
         else:
-            erp[name].write.option("timestampNTZFormat", TIMESTAMP_FORMAT).json(f"{folder}/{name}")
+            erp[name].write.options(timestampNTZFormat=TIMESTAMP_FORMAT, **options).json(path)
 
     concurrently(erp.spark, [partial(write, name) for name in tables])

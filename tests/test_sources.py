@@ -1,6 +1,7 @@
 """The store, extract files and the database connection."""
 
 import json
+import random
 import uuid
 from datetime import timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from depotkit.defaults import AS_OF
 from depotkit.operators.upkeep import queries as upkeep
 from depotkit.operators.upkeep.maintenance import MAINTAINED_TABLES, maintain_database
+from depotkit.plans.copies import merge_copies
 from depotkit.plans.staging import stage, stage_all
 from depotkit.sources import Snapshot, TableStore, open_snapshot
 from depotkit.sources.database import (
@@ -29,7 +31,7 @@ from depotkit.sources.files import scratch_folder
 from depotkit.sources.relational import Relation
 from depotkit.sources.schemas import SCHEMAS, SchemaMismatch
 from depotkit.sources.store import ConcurrentUpdate
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, shuffled_bytes, values
 
 
 @pytest.fixture
@@ -121,6 +123,45 @@ def test_a_large_csv_file_is_cut_up_unless_a_value_spans_lines(spark, tables, tm
     assert_same_rows([row[:-1] for row in rows.collect()], source.invoice_changes.collect())
 
 
+def test_a_load_does_not_shuffle_the_rows_that_have_no_copy(spark, tables, tmp_path, store):
+    # The user names are made up: random, so that a shuffle cannot compress them.
+    names = [random.Random(n).randbytes(500).hex() for n in range(1000)]
+    changes = [{"change_id": n, "changed_by": name} for n, name in enumerate(names)]
+    source = open_snapshot(spark, tables(invoice_changes=changes + changes[:3]))
+    write_extracts(source, str(tmp_path), ["invoice_changes"])
+    moved = shuffled_bytes(spark, lambda: load_extracts(store, str(tmp_path), ["invoice_changes"]))
+    assert values(store.current().table("load_report")) == [("invoice_changes", 1003, 3, 0, 1000)]
+    assert 0 < moved < sum(map(len, names)) / 10
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10])
+def test_rows_that_only_share_a_hash_are_no_copies(spark, max_broadcast):
+    given = [(1, None), (None, 1), (1, None), (2, 2), (None, None), (None, None)]
+    rows = spark.createDataFrame(given, "a long, b long")
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 3
+    expected = [(None, None, 2), (None, 1, 1), (1, None, 2), (2, 2, 1)]
+    assert values(merge_copies(rows, max_broadcast)) == expected
+
+
+def test_compressed_extracts_are_smaller_and_hold_the_same_rows(spark, tables, tmp_path):
+    texts = [None, "", " a,b ", '"', "cr\r", "𝔸", "two\nlines", "007"] * 50
+    rows = {
+        "invoice_changes": [{"change_id": n, "changed_by": text} for n, text in enumerate(texts)],
+        "delivery": [{"delivery_uid": n, "route_name": text} for n, text in enumerate(texts)],
+    }
+    source = open_snapshot(spark, tables(**rows))
+    write_extracts(source, str(tmp_path / "plain"), rows)
+    write_extracts(source, str(tmp_path / "gzip"), rows, compressed=True)
+    for name in rows:
+        plain, packed = (
+            sum(file.stat().st_size for file in Path(tmp_path, kind, name).glob("part-*"))
+            for kind in ("plain", "gzip")
+        )
+        assert 0 < packed < plain / 2
+        read = read_extract(spark, str(tmp_path / "gzip"), name).collect()
+        assert_same_rows(read, [(*row, None) for row in source[name].collect()])
+
+
 def write_extract(folder, table, *lines, name="rows", line_end="\n"):
     path = Path(folder, table, name)
     path.parent.mkdir(exist_ok=True)
