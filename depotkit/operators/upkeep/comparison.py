@@ -1,12 +1,13 @@
 """Comparing two snapshots value by value, so that a job's effect can be reviewed on a trial copy.
 
 The snapshots are compared as flat header and line tables, so the order of rows and of list entries
-does not matter, except for an item's suppliers. Equal rows cancel each other in one aggregation,
-which combines map-side and is indifferent to hot keys. Only what is left is paired by key.
+does not matter, except for an item's suppliers. Checksums of all values show which parts of a table
+differ. There, equal rows cancel each other in one aggregation, which combines map-side and is
+indifferent to hot keys. Only what is left is paired by key, and only what changed becomes text.
 """
 
-from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,9 @@ from pyspark.sql.types import (
 )
 
 from depotkit.functions.flags import flag
-from depotkit.plans.joins import join_summary
+from depotkit.plans.checksums import SIGN, surpluses
 from depotkit.plans.parallel import concurrently, repeated
-from depotkit.plans.staging import stage
+from depotkit.plans.staging import stage, stage_counted
 from depotkit.sources import Draft, Snapshot, TableStore, Version
 from depotkit.sources.flat_layout import FlatRows, flattened
 from depotkit.sources.schemas import FLAG_FIELDS, RUN_MARKS, SCHEMAS, TEXT, record
@@ -43,6 +44,31 @@ LABELS = {"inv_period_usage": ["inv_mast_uid", "location_id", "demand_period"]}
 _MARKS = {**RUN_MARKS, "inv_period_usage_ud": ["change_type"]}
 
 
+class _Leftover(NamedTuple):
+    """The rows of a flat table that one side has more often."""
+
+    table: str
+    # Empty if rows match only as a whole.
+    key: list[str]
+    # The compared columns, each with its name in `rows`.
+    columns: dict[str, str]
+    # Their values, and a `surplus` that is negative for the old side.
+    rows: DataFrame
+
+    def text(self, name: str, prefix: str = "") -> Column:
+        """A compared column as it is shown. `prefix` leads to a struct that holds the row."""
+        column = self.columns[name]
+        return _as_text(F.col(prefix + column), self.rows.schema[column].dataType)
+
+    def label(self, prefix: str = "") -> Column:
+        """What a reader knows the row by; null if there is no such thing."""
+        names = [name for name in LABELS.get(self.table, ()) if name in self.columns] or self.key
+        if not names:
+            return F.lit(None).cast("string")
+        parts = F.array(*[self.text(name, prefix) for name in names])
+        return F.array_join(parts, "/", null_replacement="")
+
+
 def differences(old: Snapshot, new: Snapshot) -> DataFrame:
     """One row per value that was `changed`, and per row that was `added` or `removed`.
 
@@ -53,14 +79,13 @@ def differences(old: Snapshot, new: Snapshot) -> DataFrame:
     `column_removed`, and so does a column whose type differs: `type_changed`. The rest is still
     compared, user-defined fields included.
     """
+    if not any(erp.holds(name) for erp in (old, new) for name in SCHEMAS):
+        raise LookupError("neither snapshot holds any of the ERP's tables")
     compared = concurrently(old.spark, [partial(_compare, old, new, name) for name in SCHEMAS])
     notes = [note for found, _ in compared for note in found]
-    leftovers = [rows for _, rows in compared if rows is not None]
-    if not notes and not leftovers:
-        raise LookupError("neither snapshot holds any of the ERP's tables")
-    parts = [old.spark.createDataFrame(notes, DIFFERENCE_SCHEMA)] if notes else []
-    if leftovers:
-        parts += _row_differences(reduce(DataFrame.union, leftovers))
+    parts = [rows for _, found in compared for rows in found]
+    if notes or not parts:
+        parts.append(old.spark.createDataFrame(notes, DIFFERENCE_SCHEMA))
     combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return combined.select(DIFFERENCE_SCHEMA.names)
 
@@ -76,18 +101,27 @@ def publish_differences(store: TableStore, old: Snapshot, new: Snapshot) -> Vers
     return store.publish(work)
 
 
-def _compare(old: Snapshot, new: Snapshot, name: str) -> tuple[list[tuple], DataFrame | None]:
-    """How a table and its children differ in structure, and their `_leftover` rows, staged."""
+def _compare(old: Snapshot, new: Snapshot, name: str) -> tuple[list[tuple], list[DataFrame]]:
+    """How a table and its children differ in structure, and how they differ in their rows."""
     before, after = _flat_tables(old, name), _flat_tables(new, name)
-    notes, leftovers = [], []
+    notes, shared = [], {}
     for table in before | after:
         if table in before and table in after:
             notes += _column_notes(table, before[table].rows, after[table].rows)
-            leftovers.append(_leftover(table, before[table], after[table]))
+            shared[table] = _shared_columns(before[table].rows, after[table].rows)
         else:
             change = "table_removed" if table in before else "table_added"
             notes.append((table, None, change, None, None, None))
-    return notes, stage(reduce(DataFrame.union, leftovers)) if leftovers else None
+
+    def describe(table: str, rows: DataFrame) -> list[DataFrame]:
+        columns = shared[table]
+        key = before[table].key if set(before[table].key) <= set(columns) else []
+        return _row_differences(_Leftover(table, key, columns, stage(rows)))
+
+    signed = [_signed(before[table].rows, after[table].rows, shared[table]) for table in shared]
+    found = zip(shared, surpluses(signed))
+    steps = [partial(describe, table, rows) for table, rows in found if rows is not None]
+    return notes, [part for parts in concurrently(old.spark, steps) for part in parts]
 
 
 def _flat_tables(erp: Snapshot, name: str) -> dict[str, FlatRows]:
@@ -113,65 +147,84 @@ def _column_notes(table: str, old: DataFrame, new: DataFrame) -> list[tuple]:
     ]
 
 
-def _leftover(table: str, old: FlatRows, new: FlatRows) -> DataFrame:
-    """The rows that one side has more often, as text. `surplus` is negative for the old side."""
-    shared = sorted(set(old.rows.columns) & set(new.rows.columns))
+def _shared_columns(old: DataFrame, new: DataFrame) -> dict[str, str]:
+    """The columns of both sides, each with a plain name that cannot clash with another."""
+    names = sorted(set(old.columns) & set(new.columns))
+    return {name: f"value_{place}" for place, name in enumerate(names)}
 
-    def signed(rows: DataFrame, other: DataFrame, sign: int) -> DataFrame:
+
+def _signed(old: DataFrame, new: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """The rows of both sides as they are compared, in common types. Old ones count negatively."""
+
+    def side(rows: DataFrame, other: DataFrame, sign: int) -> DataFrame:
         values = [
-            _comparable(name, rows.schema[name].dataType, other.schema[name].dataType).alias(name)
-            for name in shared
+            _comparable(name, rows.schema[name].dataType, other.schema[name].dataType).alias(plain)
+            for name, plain in columns.items()
         ]
-        return rows.select(*values, F.lit(sign).alias("_sign"))
-
-    rows = (
-        signed(old.rows, new.rows, -1)
-        .union(signed(new.rows, old.rows, 1))
-        .groupBy(*map(_column, shared))
-        .agg(F.sum("_sign").alias("_surplus"))
-        .where(F.col("_surplus") != 0)
+        return rows.select(*values, F.lit(sign).alias(SIGN))
+
+    return side(old, new, -1).union(side(new, old, 1))
+
+
+def _row_differences(leftover: _Leftover) -> list[DataFrame]:
+    """Pair the rows by key, except where one side has several rows left under a key."""
+    if not leftover.key:
+        return [_unmatched(leftover)]
+    # Within a struct, null equals null.
+    key = F.struct(*[leftover.columns[name] for name in leftover.key])
+    rows, surplus = leftover.rows, F.col("surplus")
+    crowded, crowded_count = stage_counted(
+        rows.groupBy(key.alias("key"))
+        .agg(F.greatest(*[F.sum(F.greatest(surplus * s, F.lit(0))) for s in (-1, 1)]).alias("most"))
+        .where(F.col("most") > 1)
     )
-    texts = {name: _as_text(_column(name), rows.schema[name].dataType) for name in shared}
-    key = [texts[name] for name in old.key] if set(old.key) <= set(shared) else []
-    label = [texts[name] for name in LABELS.get(table, ()) if name in texts] or key
-    cells = [F.struct(F.lit(name).alias("name"), texts[name].alias("text")) for name in shared]
-    return rows.select(
-        F.lit(table).alias("table_name"),
-        (F.array(*key) if key else F.lit(None)).cast("array<string>").alias("row_key"),
-        _label(label).alias("row_label"),
-        F.array(*cells).cast("array<struct<name: string, text: string>>").alias("cells"),
-        F.col("_surplus").alias("surplus"),
+    if not crowded_count:
+        return [_paired(leftover)]
+    single, several = (
+        leftover._replace(rows=rows.join(crowded, key == F.col("key"), how))
+        for how in ("left_anti", "left_semi")
     )
-
-
-def _row_differences(leftover: DataFrame) -> list[DataFrame]:
-    """The changed values of keys with one row left on each side, and all other rows left."""
-    key, surplus = ["table_name", "row_key"], F.col("surplus")
-    keyed = leftover.where(F.col("row_key").isNotNull())
-    pairs = (
-        keyed.groupBy(key)
-        .agg(
-            # The smaller of two labels is the same whichever snapshot is taken as the old one.
-            F.min("row_label").alias("row_label"),
-            F.first(F.when(surplus < 0, F.col("cells")), ignorenulls=True).alias("old"),
-            F.first(F.when(surplus > 0, F.col("cells")), ignorenulls=True).alias("new"),
-            ((F.sum(surplus) == 0) & (F.sum(F.abs(surplus)) == 2)).alias("is_pair"),
+    return [_paired(single), _unmatched(several)]
+
+
+def _paired(leftover: _Leftover) -> DataFrame:
+    """The changed values and the rows without a partner, where no side has a key twice."""
+    old, new, surplus = F.col("old"), F.col("new"), F.col("surplus")
+    row = F.struct(*leftover.columns.values())
+    same = {name: old[column].eqNullSafe(new[column]) for name, column in leftover.columns.items()}
+    changed = F.array(*[F.when(~is_same, name) for name, is_same in same.items()])
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+
+    def value(side: str) -> Column:
+        texts = [F.when(F.col("column_name") == n, leftover.text(n, f"{side}.")) for n in same]
+        return F.coalesce(*texts).alias(f"{side}_value")
+
+    before = leftover.rows.where(surplus < 0).select(row.alias("old"))
+    after = leftover.rows.where(surplus > 0).select(row.alias("new"))
+    is_pair = old.isNotNull() & new.isNotNull()
+    return (
+        before.join(after, [same[name] for name in leftover.key], "full")
+        # The smaller of two labels is the same whichever snapshot is taken as the old one.
+        .withColumn(
+            "row_label",
+            F.least(*[F.when(F.isnotnull(s), leftover.label(f"{s}.")) for s in ("old", "new")]),
         )
-        .where("is_pair")
-    )
-    changed = (
-        pairs.select("table_name", "row_label", F.inline(F.arrays_zip("old", "new")))
-        .where(~F.col("old.text").eqNullSafe(F.col("new.text")))
-        .select("table_name", "row_label", F.lit("changed"), "old.name", "old.text", "new.text")
-        .toDF(*DIFFERENCE_SCHEMA.names)
+        .withColumn("column_name", F.explode_outer(F.when(is_pair, changed)))
+        .where(~is_pair | F.col("column_name").isNotNull())
+        .select("row_label", change.alias("change_type"), "column_name", value("old"), value("new"))
+        .withColumn("table_name", F.lit(leftover.table))
     )
-    unmatched = (
-        join_summary(keyed, pairs.select(key), key, "left_anti")
-        .unionByName(leftover.where(F.col("row_key").isNull()))
-        .withColumn("change_type", F.when(surplus > 0, "added").otherwise("removed"))
-        .select("table_name", "row_label", "change_type", F.abs(surplus).alias("copies"))
+
+
+def _unmatched(leftover: _Leftover) -> DataFrame:
+    """Every row as added or removed, as often as it is left over."""
+    rows = leftover.rows.select(
+        F.lit(leftover.table).alias("table_name"),
+        leftover.label().alias("row_label"),
+        F.when(F.col("surplus") > 0, "added").otherwise("removed").alias("change_type"),
+        F.abs("surplus").alias("copies"),
     )
-    return [changed, repeated(unmatched, "copies")]
+    return repeated(rows, "copies")
 
 
 def _column(name: str) -> Column:
@@ -198,9 +251,3 @@ def _as_text(value: Column, data_type: DataType) -> Column:
         fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 6, "0")
         return F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction)
     return text
-
-
-def _label(parts: Sequence[Column]) -> Column:
-    if not parts:
-        return F.lit(None).cast("string")
-    return F.array_join(F.array(*parts), "/", null_replacement="")

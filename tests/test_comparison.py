@@ -1,5 +1,6 @@
 """Comparing two snapshots value by value."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from depotkit.operators.upkeep.queries import compare_snapshots
 from depotkit.plans.parallel import repeated
 from depotkit.sources import Snapshot, open_snapshot
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, shuffled_bytes, values
 
 SWAPPED = {"added": "removed", "removed": "added", "changed": "changed"}
 
@@ -90,6 +91,39 @@ def test_repeats_count_and_labels_do_not_depend_on_the_side(snapshot):
     assert_differences(old, new, expected)
 
 
+def test_one_changed_value_does_not_shuffle_the_whole_table(spark, snapshot):
+    # The descriptions are made up: random, so that a shuffle cannot compress them.
+    texts = [random.Random(n).randbytes(1000).hex() for n in range(2000)]
+    items = [{"inv_mast_uid": n, "item_desc": text} for n, text in enumerate(texts)]
+    old = snapshot(inv_mast=items)
+    new = snapshot(inv_mast=[*items[:0:-1], items[0] | {"item_id": "A"}])
+    found = []
+    moved = shuffled_bytes(spark, lambda: found.extend(values(differences(old, new))))
+    assert found == [("inv_mast", "0", "changed", "item_id", None, "A")]
+    assert 0 < moved < sum(map(len, texts)) / 10
+
+
+def test_values_that_only_change_places_are_found(snapshot):
+    def payments(*checks):
+        return [{"payment_no": key, "check_no": check} for key, check in zip((None, 1), checks)]
+
+    old = snapshot(document_line_bin=[{"document_no": 1}] * 2, payments=payments(7, 8))
+    new = snapshot(document_line_bin=[{"line_no": 1}] * 2, payments=payments(8, 7))
+    expected = [
+        *[("document_line_bin", None, how, None, None, None) for how in ("added", "removed")] * 2,
+        ("payments", "", "changed", "check_no", "7", "8"),
+        ("payments", "1", "changed", "check_no", "8", "7"),
+    ]
+    assert_differences(old, new, expected)
+
+
+def test_a_table_with_many_user_columns_is_compared(spark, snapshot):
+    stored = snapshot(invoice_changes=[{"change_id": 1}]).invoice_changes
+    wide = stored.withColumns({f"own_{n}": F.col("change_id") + n for n in range(60)})
+    old, new = (Snapshot(spark, invoice_changes=rows) for rows in (wide, wide.union(wide)))
+    assert values(differences(old, new)) == [("invoice_changes", None, "added", None, None, None)]
+
+
 def test_what_only_one_side_has_is_reported_and_the_rest_compared(spark, snapshot):
     stored = snapshot(payments=[{"payment_no": 1, "amount": 2}], invoice_changes=[])
     payments = stored.payments.withColumn("my.note", F.lit("a"))
