@@ -2,7 +2,7 @@
 
 The snapshots are compared as flat header and line tables, so the order of rows and of list entries
 does not matter, except for an item's suppliers. Checksums of all values show which parts of a table
-differ. There, equal rows cancel each other in one aggregation, which combines map-side and is
+differ. There, equal rows cancel each other in one aggregation over whole rows, which is
 indifferent to hot keys. Only what is left is paired by key, and only what changed becomes text.
 """
 
@@ -104,22 +104,22 @@ def publish_differences(store: TableStore, old: Snapshot, new: Snapshot) -> Vers
 def _compare(old: Snapshot, new: Snapshot, name: str) -> tuple[list[tuple], list[DataFrame]]:
     """How a table and its children differ in structure, and how they differ in their rows."""
     before, after = _flat_tables(old, name), _flat_tables(new, name)
-    notes, shared = [], {}
+    notes, shared, keys = [], {}, {}
     for table in before | after:
         if table in before and table in after:
             notes += _column_notes(table, before[table].rows, after[table].rows)
             shared[table] = _shared_columns(before[table].rows, after[table].rows)
+            keys[table] = before[table].key if set(before[table].key) <= set(shared[table]) else []
         else:
             change = "table_removed" if table in before else "table_added"
             notes.append((table, None, change, None, None, None))
 
     def describe(table: str, rows: DataFrame) -> list[DataFrame]:
-        columns = shared[table]
-        key = before[table].key if set(before[table].key) <= set(columns) else []
-        return _row_differences(_Leftover(table, key, columns, stage(rows)))
+        return _row_differences(_Leftover(table, keys[table], shared[table], stage(rows)))
 
     signed = [_signed(before[table].rows, after[table].rows, shared[table]) for table in shared]
-    found = zip(shared, surpluses(signed))
+    keyed = [number for number, table in enumerate(shared) if keys[table]]
+    found = zip(shared, surpluses(signed, keyed))
     steps = [partial(describe, table, rows) for table, rows in found if rows is not None]
     return notes, [part for parts in concurrently(old.spark, steps) for part in parts]
 
@@ -192,13 +192,13 @@ def _paired(leftover: _Leftover) -> DataFrame:
     old, new, surplus = F.col("old"), F.col("new"), F.col("surplus")
     row = F.struct(*leftover.columns.values())
     same = {name: old[column].eqNullSafe(new[column]) for name, column in leftover.columns.items()}
-    changed = F.array(*[F.when(~is_same, name) for name, is_same in same.items()])
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
 
-    def value(side: str) -> Column:
-        texts = [F.when(F.col("column_name") == n, leftover.text(n, f"{side}.")) for n in same]
-        return F.coalesce(*texts).alias(f"{side}_value")
+    def cell(name: str) -> Column:
+        texts = [leftover.text(name, f"{side}.").alias(f"{side}_value") for side in ("old", "new")]
+        return F.struct(F.lit(name).alias("column_name"), *texts)
 
+    changed = F.array_compact(F.array(*[F.when(~same[name], cell(name)) for name in same]))
     before = leftover.rows.where(surplus < 0).select(row.alias("old"))
     after = leftover.rows.where(surplus > 0).select(row.alias("new"))
     is_pair = old.isNotNull() & new.isNotNull()
@@ -209,9 +209,9 @@ def _paired(leftover: _Leftover) -> DataFrame:
             "row_label",
             F.least(*[F.when(F.isnotnull(s), leftover.label(f"{s}.")) for s in ("old", "new")]),
         )
-        .withColumn("column_name", F.explode_outer(F.when(is_pair, changed)))
-        .where(~is_pair | F.col("column_name").isNotNull())
-        .select("row_label", change.alias("change_type"), "column_name", value("old"), value("new"))
+        .select("row_label", change.alias("change_type"), F.when(is_pair, changed).alias("cells"))
+        .select("row_label", "change_type", F.inline_outer("cells"))
+        .where((F.col("change_type") != "changed") | F.col("column_name").isNotNull())
         .withColumn("table_name", F.lit(leftover.table))
     )
 
@@ -224,7 +224,8 @@ def _unmatched(leftover: _Leftover) -> DataFrame:
         F.when(F.col("surplus") > 0, "added").otherwise("removed").alias("change_type"),
         F.abs("surplus").alias("copies"),
     )
-    return repeated(rows, "copies")
+    no_cell = dict.fromkeys(("column_name", "old_value", "new_value"), F.lit(None).cast("string"))
+    return repeated(rows, "copies").withColumns(no_cell)
 
 
 def _column(name: str) -> Column:

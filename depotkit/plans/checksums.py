@@ -1,6 +1,6 @@
 """Cancelling the equal rows of two large tables, with a shuffle only of the parts that differ."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,16 +11,19 @@ SIGN = "sign"
 BUCKETS = 1_024
 
 
-def surpluses(tables: Sequence[DataFrame]) -> list[DataFrame | None]:
+def surpluses(tables: Sequence[DataFrame], keyed: Container[int] = ()) -> list[DataFrame | None]:
     """Each table's distinct rows whose signs add up to a `surplus`; None if there are none.
 
     All rows are dealt into buckets by a hash of their values. A bucket is equal if both sides have
     the same number of rows in it and the same sum of 64-bit row hashes. Those sums combine
     map-side. The rows of the other buckets are grouped by their values.
+
+    `keyed` holds the numbers of the tables in which one side seldom has a row twice. This changes
+    the plan, never the result.
     """
     unequal = _unequal_buckets(tables) if tables else {}
     return [
-        _surplus(rows, unequal[number]) if number in unequal else None
+        _surplus(rows, unequal[number], number in keyed) if number in unequal else None
         for number, rows in enumerate(tables)
     ]
 
@@ -42,14 +45,20 @@ def _unequal_buckets(tables: Sequence[DataFrame]) -> dict[int, list[int]]:
     return buckets
 
 
-def _surplus(rows: DataFrame, buckets: list[int]) -> DataFrame:
+def _surplus(rows: DataFrame, buckets: list[int], is_keyed: bool) -> DataFrame:
     if len(buckets) < BUCKETS:
         # With `where`, Spark would restate the condition for every mix of the columns' aliases.
         is_wanted = F.pmod(_hash(rows), BUCKETS).isin(buckets)
         rows = rows.withColumn(SIGN, F.explode(F.when(is_wanted, F.array(SIGN))))
     # A struct passes through the aggregation as bytes. Single decimals are decoded at every step.
+    row = F.struct(*rows.drop(SIGN).columns)
+    packed = rows.select(_hash(rows).alias("hash"), row.alias("row"), SIGN)
+    if is_keyed:
+        # A scan sees one side only, so combining map-side would hold all its rows and merge none.
+        packed = packed.repartition("hash")
+    # An aggregation that outgrows memory sorts its groups, which is quick if a number comes first.
     return (
-        rows.groupBy(F.struct(*rows.drop(SIGN).columns).alias("row"))
+        packed.groupBy("hash", "row")
         .agg(F.sum(SIGN).alias("surplus"))
         .where(F.col("surplus") != 0)
         .select("row.*", "surplus")

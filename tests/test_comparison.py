@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from depotkit.operators.upkeep.comparison import differences
 from depotkit.operators.upkeep.queries import compare_snapshots
+from depotkit.plans.checksums import SIGN, surpluses
 from depotkit.plans.parallel import repeated
 from depotkit.sources import Snapshot, open_snapshot
 from tests.awkward_tables import awkward_tables
@@ -117,6 +118,13 @@ def test_values_that_only_change_places_are_found(snapshot):
     assert_differences(old, new, expected)
 
 
+def test_repeats_count_even_in_a_table_said_to_have_a_key(spark):
+    signed = [("a", -1), ("a", 1), ("b", 1), ("b", 1), (None, -1), (None, -1), (None, 1)]
+    rows = spark.createDataFrame(signed, f"name string, {SIGN} int")
+    for found in surpluses([rows, rows], keyed=[1]):
+        assert_same_rows(found.collect(), [("b", 2), (None, -1)])
+
+
 def test_a_table_with_many_user_columns_is_compared(spark, snapshot):
     stored = snapshot(invoice_changes=[{"change_id": 1}]).invoice_changes
     wide = stored.withColumns({f"own_{n}": F.col("change_id") + n for n in range(60)})
